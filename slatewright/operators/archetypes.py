@@ -64,10 +64,11 @@ class StyleModel:
     def classify(self, points: DataFrame) -> DataFrame:
         """Add the `archetype` whose `center` is nearest to `point`."""
         centers = ", ".join(f"array({', '.join(f'{x!r}D' for x in c)})" for c in self.centers)
-        distance = "aggregate(zip_with(point, c, (a, b) -> a - b), 0D, (sum, x) -> sum + x * x)"
-        nearest = f"array_min(transform(array({centers}), (c, i) -> struct({distance}, i))).i"
-        return points.selectExpr("*", f"{nearest} AS archetype").selectExpr(
-            "*", f"array({centers})[archetype] AS center"
+        distances = f"array({', '.join(kmeans.squared_distances(self.centers))})"
+        return (
+            points.selectExpr("*", f"{distances} AS distances")
+            .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS archetype")
+            .selectExpr("* EXCEPT (distances)", f"array({centers})[archetype] AS center")
         )
 
 

@@ -39,7 +39,7 @@ def fit(points: DataFrame, counts: Sequence[int], seed: int = 0) -> dict[int, Cl
     `points` are read once per pass. They have an array `point`, and a `tag` that hashes whatever
     identifies the row.
     """
-    sample, weight = _sample(points, max(SEED_POINTS, *counts))
+    sample, weight = _summary(points, max(counts), seed)
     centers = {k: _seed(sample, weight, k, seed) for k in counts if k <= len(sample)}
     fitted: dict[int, Clustering] = {}
     for _ in range(MAX_PASSES):
@@ -60,37 +60,67 @@ def fit(points: DataFrame, counts: Sequence[int], seed: int = 0) -> dict[int, Cl
     return fitted
 
 
-def _sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def squared_distances(centers: Sequence[Sequence[float]]) -> list[str]:
+    """SQL for the squared distance from `point` to each center."""
+    gaps = ([f"(point[{i}] - {float(x)!r}D)" for i, x in enumerate(center)] for center in centers)
+    return [" + ".join(f"{gap} * {gap}" for gap in center) for center in gaps]
+
+
+def _summary(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A weighted sample that stands in for all points.
+
+    An even sample misses small, distant clusters. So it only places rough centers, and a second
+    sample favors the points that these serve badly.
+    """
+    size = max(SEED_POINTS, 2 * k)
+    sample, weight = _sample(points, size, "1")
+    if len(sample) < size:
+        return sample, weight
+    rough = _improve(sample, weight, k, np.random.default_rng(seed))
+    usual_cost = rough.within_ss / weight.sum()
+    cost = f"array_min(array({', '.join(squared_distances(rough.means))}))"
+    return _sample(points, size, f"{usual_cost}D + {cost}")
+
+
+def _sample(points: DataFrame, size: int, importance: str) -> tuple[np.ndarray, np.ndarray]:
     """At most `size` distinct points with weights, by priority sampling (Duffield et al., 2007)."""
     rows = (
         points.groupBy("point")
         .agg(F.expr("count(*) AS weight"), F.expr("xxhash64(min(tag)) AS draw"))
-        .selectExpr("*", "weight * 1e15 / (pmod(draw, bigint(1e15)) + 1) AS priority")
+        .selectExpr("*", f"{importance} AS importance")
+        .selectExpr("*", "weight * importance * 1e15 / (pmod(draw, bigint(1e15)) + 1) AS priority")
         .orderBy(F.desc("priority"), "point")
         .take(size + 1)
     )
     threshold = rows.pop().priority if len(rows) > size else 0
-    return np.array([row.point for row in rows]), np.maximum([row.weight for row in rows], threshold)
+    weights = [max(row.weight, threshold / row.importance) for row in rows]
+    return np.array([row.point for row in rows]), np.array(weights, float)
 
 
 def _seed(sample: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several greedy k-means++ starts, each improved on the sample."""
-    random, tries = np.random.default_rng([seed, k]), []
-    for _ in range(SEED_TRIES):
-        centers, cost, odds = [], np.full(len(sample), np.inf), weight
-        for _ in range(k):
-            options = sample[random.choice(len(sample), 3, p=odds / odds.sum())]
-            costs = [np.minimum(cost, weight * ((sample - o) ** 2).sum(1)) for o in options]
-            best = int(np.argmin(np.sum(costs, axis=1)))
-            centers.append(options[best])
-            cost = odds = costs[best]
-        current = _assign(sample, weight, np.array(centers))
-        for _ in range(MAX_PASSES):
-            before, current = current, _assign(sample, weight, _next_centers(current, sample))
-            if current.within_ss >= 0.999 * before.within_ss:
-                break
-        tries.append(current)
-    return _next_centers(min(tries, key=lambda clustering: np.float32(clustering.within_ss)), sample)
+    """The centers of the best try. Costs are compared coarsely, so rounding picks no winner."""
+    random = np.random.default_rng([seed, k])
+    tries = [_improve(sample, weight, k, random) for _ in range(SEED_TRIES)]
+    return _next_centers(min(tries, key=lambda found: np.float32(found.within_ss)), sample)
+
+
+def _improve(
+    sample: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator
+) -> Clustering:
+    """A greedy k-means++ start, followed by Lloyd's passes on the sample."""
+    centers, cost, odds = [], np.full(len(sample), np.inf), weight
+    for _ in range(k):
+        options = sample[random.choice(len(sample), 3, p=odds / odds.sum())]
+        costs = [np.minimum(cost, weight * ((sample - option) ** 2).sum(1)) for option in options]
+        best = int(np.argmin(np.sum(costs, axis=1)))
+        centers.append(options[best])
+        cost = odds = costs[best]
+    current = _assign(sample, weight, np.array(centers))
+    for _ in range(MAX_PASSES):
+        before, current = current, _assign(sample, weight, _next_centers(current, sample))
+        if current.within_ss >= 0.999 * before.within_ss:
+            break
+    return current
 
 
 def _next_centers(clustering: Clustering, sample: np.ndarray) -> np.ndarray:

@@ -112,7 +112,7 @@ def _visits(residents: DataFrame, cuts: list[DataFrame], keys: Sequence[str]) ->
     `gaps` holds, per axis, the squared distance from the point to the cell it has come down to.
     """
     visits = residents.selectExpr(
-        "* EXCEPT (cell)", "cell AS home", "'' AS cell", "array_repeat(0D, size(vector)) AS gaps"
+        "* EXCEPT (cell)", "cell AS home", "'' AS cell", "transform(vector, x -> 0 * x) AS gaps"
     )
     near = "CASE WHEN vector[axis] > border THEN '1' WHEN axis IS NOT NULL THEN '0' ELSE '' END"
     far = "CASE WHEN vector[axis] > border THEN '0' WHEN axis IS NOT NULL THEN '1' END"

@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing pages and picking lineups is much work per byte, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Streams and loops run the same plans again and again, so compiled code should be found again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

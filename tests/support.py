@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -35,10 +36,11 @@ def frame(spark, columns, rows):
 
 
 def write_inputs(folder, **tables):
-    """A data folder with the given rows. Tables that are not given are empty."""
+    """A data folder with the given rows. Tables that are not given are empty; None omits one."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in INPUTS.items():
-        pq.write_table(arrow_table(columns, tables.get(name, [])), f"{folder}/{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(arrow_table(columns, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -54,6 +56,24 @@ def run_sql(folder, sql):
     return pa.table(database(folder).sql(sql))
 
 
+@contextmanager
+def settings(spark, changes):
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def final_plan(result):
+    """The physical plan that really ran."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
 def rows_of(result, *columns):
     """Sorted tuples from a DataFrame, an Arrow table or any iterable of rows."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
