@@ -1,4 +1,9 @@
-"""Tables, rows and cells of web pages whose tables are flat and closed."""
+"""Tables, rows and cells of web pages whose tables are flat and closed.
+
+One pass over a page removes all markup but table, row and cell tags, and strips those of their
+attributes; a cell that spans 3 columns becomes `<td=3>`. All later patterns are then trivial,
+and work per cell is needed only in the rows that have a span or an entity.
+"""
 
 import json
 from html.entities import html5
@@ -11,19 +16,20 @@ from slatewright.functions.text import WHITE_SPACE, trim_space
 # Repeated groups are possessive throughout, which keeps the regex engine off the call stack.
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+"
-_AFTER_NAME = rf"(?:[\s/]{_ATTRIBUTES})?+"
-_TABLE_TAG = r"t(?:able|[rdh])"
-# Everything but text and table tags. Group 2 shields the attributes of table tags from the rest.
-_CLUTTER = (
-    r"(?is)(?=<)(?:<!--.*?(?:-->|\z)"
-    rf"|<(script|style){_AFTER_NAME}>.*?(?:</\1\s*>|\z)"
-    rf"|(<{_TABLE_TAG}\s{_ATTRIBUTES}>)"
-    rf"|<(?!/?{_TABLE_TAG}[\s/>])[/!?]?[a-z]{_ATTRIBUTES}>)"
-)
-_COLSPAN = (
-    rf"(?i)\A(?:[\s/]*+(?!colspan\s*=)[^\s/=]++(?:\s*+=\s*+(?:{_QUOTED}|\S*+))?+)*+"
-    r"""[\s/]*+colspan\s*=\s*["']?\s*([0-9]{1,6})(?![0-9])"""
+_NAME_ENDS = r"(?=[\s/>])"
+_TABLE_TAG = rf"/?t(?:able|[rdh]){_NAME_ENDS}"
+_NOT_COLSPAN = rf"[\s/]*+(?!colspan\s*=)[^\s/=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
+_COLSPAN = rf"""(?:{_NOT_COLSPAN})*+[\s/]*+colspan\s*(=)\s*["']?\s*([0-9]{{1,6}})(?![0-9])"""
+_MARKUP = (
+    r"<(?!/?t[dhr]>)(?is:"
+    r"!--.*?(?:-->|\z)"
+    rf"|(script|style){_NAME_ENDS}.*?(?:</\1\s*>|\z)"
+    rf"|(?={_TABLE_TAG})(?<=(<))({_TABLE_TAG})(?:{_COLSPAN})?+{_ATTRIBUTES}(>)"
+    rf"|[/!?]?[a-z]{_ATTRIBUTES}(?:>|\z))"
 )
+# The groups that are filled for table tags only: "<", the name, "=" and the span if any, ">".
+_WHAT_STAYS = "$2$3$4$5$6"
+_SPAN = "(?:=[0-9]++)?+"
 
 # Latin-1 entities are valid without a semicolon. They are also the common ones, and go first
 # because Spark searches a map in order.
@@ -44,8 +50,10 @@ def page_tables(html: Column | str) -> Column:
 
     Tables inside comments, scripts and styles do not count.
     """
-    bare = F.replace(F.regexp_replace(html, _CLUTTER, "$2"), F.lit("\r\n"), F.lit("\n"))
-    return _contents(bare, "table")
+    # The next cell ends a cell just as well, and dropping these tags is cheaper than matching them.
+    shorter = F.replace(html, F.lit("</td><td>"), F.lit("<td>"))
+    bare = F.regexp_replace(shorter, _MARKUP, _WHAT_STAYS)
+    return _contents(F.replace(bare, F.lit("\r\n"), F.lit("\n")), "table")
 
 
 def table_rows(table: Column | str) -> Column:
@@ -55,21 +63,24 @@ def table_rows(table: Column | str) -> Column:
 
 def row_cells(row: Column) -> Column:
     """The clean text of a row's `th` and `td` cells, each repeated as its `colspan` says."""
-    texts = _cell_texts(row, "t[dh]")
-    attributes = F.regexp_extract_all(row, F.lit(rf"(?i)<t[dh]({_AFTER_NAME})>"), 1)
-    spanned = F.zip_with(texts, attributes, lambda t, a: F.array_repeat(_clean(t), _colspan(a)))
-    return F.when(row.rlike("(?i)&|colspan"), F.flatten(spanned)).otherwise(texts)
+
+    def repeated(text: Column, span: Column) -> Column:
+        return F.array_repeat(text, F.greatest(F.lpad(span, 6, "0").cast("int"), F.lit(1)))
+
+    texts = _cell_texts(row, "[tT][dhDH]")
+    spans = F.regexp_extract_all(row, F.lit("<[tT][dhDH]=?([0-9]*)>"), 1)
+    spanned = F.flatten(F.zip_with(texts, spans, repeated))
+    return _decoded(row, F.when(row.contains("="), spanned).otherwise(texts))
 
 
 def row_data_cells(row: Column) -> Column:
     """The clean text of a row's `td` cells, one per element."""
-    texts = _cell_texts(row, "td")
-    return F.when(row.contains("&"), F.transform(texts, _clean)).otherwise(texts)
+    return _decoded(row, _cell_texts(row, "[tT][dD]"))
 
 
 def is_header_row(row: Column) -> Column:
     """Whether a row has cells and all of them are `th`."""
-    return row.rlike(r"(?i)</th\s*>") & ~row.rlike(r"(?i)</td\s*>")
+    return ~row.rlike("<[tT][dD][=>]") & row.rlike("<[tT][hH][=>]")
 
 
 def decode_entities(text: Column) -> Column:
@@ -88,24 +99,28 @@ def decode_entities(text: Column) -> Column:
 
 
 def _contents(markup: Column | str, tag: str) -> Column:
-    element = rf"(?is)<{tag}{_AFTER_NAME}>(.*?)(?:</{tag}\s*>|\z)"
-    return F.regexp_extract_all(markup, F.lit(element), 1)
+    """Splitting at the gaps between elements is much faster than matching their content.
+
+    A last element is added so that every closing tag has a gap to start, and removed again.
+    """
+    pieces = F.split(
+        F.concat(markup, F.lit(f"<{tag}><last>")), f"<(?is:(?:/{tag}>.*?<)?{tag}){_SPAN}>"
+    )
+    return F.array_remove(F.slice(pieces, 2, 1 << 30), "<last>")
 
 
 def _cell_texts(row: Column, tag: str) -> Column:
-    """All trimmed cells in one pass, so that rows without entities need no work per cell."""
-    space = f"[{WHITE_SPACE}]*+"
-    cell = rf"(?is)<{tag}{_AFTER_NAME}>{space}(|.*?[^{WHITE_SPACE}]){space}(?:</{tag}\s*>|\z)"
+    """All trimmed cells in one pass."""
+    trimmed = rf"{WHITE_SPACE}*+(|.*?[^{WHITE_SPACE}]){WHITE_SPACE}*+"
+    cell = rf"(?s)<{tag}[=0-9]*+>{trimmed}(?=</?[tT][dhDH][=>]|\z)"
     return F.regexp_extract_all(row, F.lit(cell), 1)
 
 
-def _clean(text: Column) -> Column:
-    return F.when(text.contains("&"), trim_space(decode_entities(text))).otherwise(text)
-
+def _decoded(row: Column, texts: Column) -> Column:
+    def clean(text: Column) -> Column:
+        return F.when(text.contains("&"), trim_space(decode_entities(text))).otherwise(text)
 
-def _colspan(attributes: Column) -> Column:
-    digits = F.concat(F.lit("0"), F.regexp_extract(attributes, _COLSPAN, 1))
-    return F.greatest(digits.cast("int"), F.lit(1))
+    return F.when(row.contains("&"), F.transform(texts, clean)).otherwise(texts)
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -11,6 +11,8 @@ _HANGUL = range(0xAC00, 0xD7A4)
 _LEADS = "".join(map(chr, range(0x1100, 0x1113)))
 _VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
 _TRAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+# The Indic scripts, and all from Hangul on: where a letter may decompose into several letters.
+_MAY_SPLIT = r"[\x{900}-\x{1BFF}\x{AC00}-\x{10FFFF}]"
 # No character beyond the first three planes has a decomposition.
 _DECOMPOSABLE = range(0x80, 0x30000)
 
@@ -21,11 +23,10 @@ def strip_accents(text: Column) -> Column:
     Letters without a decomposition, such as ø and ł, stay. Spark has no normalization function,
     so the decompositions come from tables built out of `unicodedata`.
     """
-    single, several = _decompositions()
-    splitting = f"[{chr(_HANGUL[0])}-{chr(_HANGUL[-1])}{''.join(several)}]"
+    single, _ = _decompositions()
     letters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
     split = F.when(
-        text.rlike(splitting), F.array_join(F.transform(letters, _split_letter), "")
+        text.rlike(_MAY_SPLIT), F.array_join(F.transform(letters, _split_letter), "")
     ).otherwise(text)
     bare = F.translate(split, "".join(single), "".join(single.values()))
     is_ascii = F.octet_length(text) == F.length(text)
@@ -37,8 +38,9 @@ def name_key(name: Column) -> Column:
 
     `A.J. Núñez Jr.` gives `AJ Nunez`. Case is kept, and a lone token stands alone.
     """
-    two_tokens = F.substring_index(strip_accents(name), " ", 2)
-    return F.regexp_replace(two_tokens, r"\G([^ .]*+)\.", "$1")
+    tokens = F.substring_index(name, " ", 2)
+    without_periods = F.regexp_replace(tokens, r"\G([^ .]*+)\.", "$1")
+    return strip_accents(F.when(tokens.contains("."), without_periods).otherwise(tokens))
 
 
 @cache

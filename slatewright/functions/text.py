@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, as the inside of a character class.
+# The characters with the Unicode White_Space property.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 COUNT = r"[0-9]{1,9}"
@@ -12,8 +12,7 @@ PLAIN_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 def trim_space(text: Column) -> Column:
     """Remove Unicode white space, no-break spaces included, from both ends."""
-    space = f"[{WHITE_SPACE}]"
-    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
 def filled_lines(text: Column) -> Column:
@@ -39,8 +38,3 @@ def parse_decimal(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """A whole number that fits an int, written as `12` or as `12.0`."""
     return F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]+(?=(?:\.0*)?\z)")).try_cast("int")
-
-
-def field_named(name: str, header: str, fields: Column | str) -> Column:
-    """The field under the first header called `name`; null if either is absent."""
-    return F.get(fields, F.expr(f"int(array_position({header}, '{name}')) - 1"))

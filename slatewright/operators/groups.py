@@ -18,6 +18,15 @@ TASK_ROWS = 1_000_000
 CHUNK_ROWS = 50_000
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of heavy work per row.
+
+    A scan with more splits than there are cores keeps them busy as it is, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

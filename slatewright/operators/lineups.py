@@ -85,6 +85,21 @@ def feasibility(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD)
     )
 
 
+def sheets(picks: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
+    """One row per lineup, with a column of player ids for each place, such as `pg_1`."""
+    places = (
+        f"sort_array(collect_list(player_id) FILTER (WHERE pos = '{pos}'))[{n}]"
+        f" AS `{pos.lower()}_{n + 1}`"
+        for pos, quota in rules.quotas.items()
+        for n in range(quota)
+    )
+    return picks.groupBy(*keys, "round_no").agg(
+        *map(F.expr, places),
+        (F.sum(millionths("fp")) / 1e6).alias("total_fp"),
+        F.expr("sum(salary) AS total_salary"),
+    )
+
+
 def variety(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per portfolio: its distinct lineups and players, the most picks of one, and the mean FP."""
     lineup = "sort_array(collect_list(player_id))"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions import markup
-from slatewright.operators.groups import top_per_group
+from slatewright.operators.groups import spread, top_per_group
 from slatewright.season import ALL_DAYS, Days
 
 URL = ("league_id", "url")
@@ -70,7 +70,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     rows = F.posexplode_outer(markup.table_rows("content")).alias("row_idx", "row")
     row = F.col("row")
     return (
-        with_tables(pages)
+        with_tables(spread(pages))
         .selectExpr("page_id", "n_tables", "posexplode_outer(tables) AS (table_idx, content)")
         .select("page_id", "n_tables", "table_idx", rows)
         .where("row_idx IS NOT NULL")

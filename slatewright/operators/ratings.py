@@ -18,7 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.dates import date_spine
@@ -47,7 +47,7 @@ def window_days(
 
 
 def in_daily_windows(
-    games: DataFrame, as_of: Days | date = ALL_DAYS, lookback: int = RATING_LOOKBACK
+    games: DataFrame, as_of: Days | date = ALL_DAYS, lookback: Column | int = RATING_LOOKBACK
 ) -> DataFrame:
     """Each row once for every wanted `as_of` day from its `game_date` to `lookback` days later."""
     wanted = Days.of(as_of)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slatewright.operators.groups import attach
 from slatewright.operators.identity import NAME, UNKNOWN
 from slatewright.season import ROSTER_DAYS, Days
+from slatewright.session import checkpoint
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -93,8 +94,8 @@ def stints(lines: DataFrame) -> DataFrame:
         F.expr("max(game_date) AS last_date"),
         F.expr("count(DISTINCT game_date) AS n_days"),
     )
-    per_player = lines.groupBy(*NAME).agg(F.expr("count(DISTINCT team) AS n_teams"))
-    return attach(per_team, per_player, NAME)
+    per_team = checkpoint(per_team)
+    return attach(per_team, per_team.groupBy(*NAME).agg(F.expr("count(*) AS n_teams")), NAME)
 
 
 def roster_sizes(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.functions.scoring import MOMENTS, fantasy_tenths, mean_and_deviation, moments
+from slatewright.functions.scoring import fantasy_tenths, mean_and_deviation, moments
 from slatewright.operators.groups import attach
 
 PLAYER = ("league_id", "player_name")
@@ -41,13 +41,18 @@ def fantasy_games(games: DataFrame, lines: DataFrame) -> DataFrame:
     return games.drop("score").join(totals, ["league_id", "game_date", "offense"])
 
 
-def with_zscores(lines: DataFrame) -> DataFrame:
-    """Add `fp`, the player's `mean_fp` and `std_fp`, and `perf`, the line's z-score.
+def player_norms(lines: DataFrame) -> DataFrame:
+    """Each player's `n_games`, `mean_fp` and sample deviation `std_fp`."""
+    norms = lines.groupBy(*PLAYER).agg(*moments()).withColumns(mean_and_deviation())
+    return norms.select(*PLAYER, "n_games", "mean_fp", "std_fp")
+
+
+def with_zscores(lines: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add the columns of the `player_norms`, the line's `fp`, and its z-score `perf`.
 
     `perf` is 0 for a player's only line, and null if all their lines are equal. The norms are
-    aggregated and joined back, because a window would gather a much-used name in one task.
+    joined rather than taken over a window, which would gather a much-used name in one task.
     """
-    norms = lines.groupBy(*PLAYER).agg(*moments()).withColumns(mean_and_deviation())
-    return attach(lines, norms.drop(*MOMENTS), PLAYER).selectExpr(
+    return attach(lines, norms, PLAYER).selectExpr(
         "*", "fp_tenths / 10 AS fp", "try_divide(fp_tenths / 10 - mean_fp, std_fp) AS perf"
     )

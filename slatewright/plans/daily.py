@@ -89,7 +89,7 @@ def _store_features(inputs: Inputs, store: Warehouse, day: date) -> None:
     pool = identity.with_name_key(projections, inputs.read("name_aliases"))
     pool = identity.recode_teams(pool, aliases, "team", "opp")
     pool = roster.orient(roster.with_team_from(pool, store.snapshot("roster").read(str(day))))
-    context = features.slate_context(projections, aliases, rated, "page_id")
-    pool = features.with_features(pool, context, rated, defense, "page_id")
+    pairs = features.matchups(projections, aliases, slate="page_id")
+    pool = features.with_features(pool, pairs, rated, defense)
     picks = store.table("page_lineups").read(day).select(*PICK)
     store.table("page_features").replace_days(picks.join(pool, ["page_id", "row_idx"]), day)

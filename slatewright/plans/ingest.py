@@ -79,6 +79,14 @@ def box_score_extract(
     return rows.select(*identity, "headers", "cells", "status")
 
 
+def projection_extract(
+    spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS
+) -> DataFrame:
+    """Every player row of the current projection pages as text, with any reason to reject it."""
+    current = pages.current_pages(Inputs(spark, data_dir).read("raw_pages"), "projections", days)
+    return projection_pages.read_projection_rows(current).where("row_idx IS NOT NULL").drop("lines")
+
+
 def box_page_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose FP changed between the first and the latest fetch of a box page."""
     return box_pages.corrections(pages.successful(Inputs(spark, data_dir).read("raw_pages"), "box"))
@@ -179,6 +187,6 @@ def load_projections(inputs: Inputs, store: Warehouse, days: Days | date) -> Non
 
 
 def _archived_lines(inputs: Inputs, store: Warehouse, days: Days) -> DataFrame:
-    files = checkpoint(archive.read_stat_files(inputs.read("stat_files"), days))
+    files = checkpoint(archive.read_stat_files(inputs.stat_files(days), days))
     store.quarantine("stat_files").replace_days(archive.corrupt_files(files), days)
     return archive.archived_lines(files)

@@ -95,10 +95,16 @@ def team_day_total(spark: SparkSession, data_dir: str, days: Days | date = ALL_D
     return stat_lines.team_totals(stat_lines.distinct_lines(box_scores))
 
 
+def player_mean_std(spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS) -> DataFrame:
+    """Every player's mean and deviation of FP."""
+    box_scores = Inputs(spark, data_dir).read("box_scores", days)
+    return stat_lines.player_norms(stat_lines.named_lines(box_scores))
+
+
 def group_zscore(spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """Every performance in deviations from that player's own mean."""
     lines = stat_lines.named_lines(Inputs(spark, data_dir).read("box_scores", days))
-    return stat_lines.with_zscores(lines).select(
+    return stat_lines.with_zscores(lines, stat_lines.player_norms(lines)).select(
         *stat_lines.PLAYER, "game_date", "team", "opp", "fp", "mean_fp", "std_fp", "perf"
     )
 
@@ -106,6 +112,7 @@ def group_zscore(spark: SparkSession, data_dir: str, days: Days | date = ALL_DAY
 def position_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far from their own norm each position's players perform against each opponent."""
     inputs = Inputs(spark, data_dir)
-    lines = stat_lines.with_zscores(stat_lines.named_lines(inputs.read("box_scores")))
+    lines = stat_lines.named_lines(inputs.read("box_scores"))
+    norms = views.with_position(inputs, stat_lines.player_norms(lines))
     keys = ["league_id", "opp", "pos"]
-    return group_median(views.with_position(inputs, lines).select(*keys, "perf"), keys, "perf")
+    return group_median(stat_lines.with_zscores(lines, norms).select(*keys, "perf"), keys, "perf")

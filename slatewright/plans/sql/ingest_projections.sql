@@ -1,11 +1,8 @@
 WITH listed AS (
     SELECT *,
-           [regexp_replace(line, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
-            FOR line IN string_split(data_cells[1], chr(10)) IF line NOT SIMILAR TO '[\s\pZ]*']
-               AS lines,
            [try_cast(regexp_extract(cell, '^[+-]?[0-9.]+$') AS DOUBLE) FOR cell IN data_cells] AS x
-    FROM {{current_pages}} JOIN {{page_rows}} USING (page_id)
-    WHERE kind = 'projections' AND table_idx = 3 AND len(data_cells) = 11
+    FROM {{projection_rows}}
+    WHERE len(data_cells) = 11
 )
 SELECT page_id, row_idx, league_id, slate_id, game_date, lines[2] AS player_name, lines[3] AS pos,
        lines[6] AS team, lines[4] AS opp, lines[7] AS game, x[2] AS fp,

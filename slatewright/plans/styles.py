@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from slatewright.operators import archetypes, stat_lines
 from slatewright.operators.archetypes import N_AXES, NO_ARCHETYPE, StyleModel
-from slatewright.operators.groups import attach, group_median
+from slatewright.operators.groups import group_median
 from slatewright.operators.kmeans import Clustering
 from slatewright.operators.neighbors import nearest_neighbors
 from slatewright.operators.stat_lines import PLAYER
 from slatewright.season import ALL_DAYS, ARCHETYPES_FITTED_UNTIL, Days
-from slatewright.session import checkpoint
+from slatewright.session import checkpoint, scratch_table
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.warehouse import Warehouse
 
@@ -63,10 +63,11 @@ def archetype_matchups(
 ) -> DataFrame:
     """How far from their own norm each archetype's players perform against each opponent."""
     lines = stat_lines.named_lines(Inputs(spark, data_dir).read("box_scores", days))
-    lines = checkpoint(lines.select(*PLAYER, "opp", "fp_tenths", *archetypes.PROFILE_STATS))
+    lines = scratch_table(lines.select(*PLAYER, "opp", "fp_tenths", *archetypes.PROFILE_STATS))
     profiles = checkpoint(archetypes.profiles(lines).select(*PLAYER, "unit_profile"))
     labels = _fit_labels(profiles, Warehouse(spark, warehouse))
-    rows = attach(stat_lines.with_zscores(lines), labels, PLAYER).fillna({"archetype": NO_ARCHETYPE})
+    norms = stat_lines.player_norms(lines).join(labels, list(PLAYER), "left")
+    rows = stat_lines.with_zscores(lines, norms).fillna({"archetype": NO_ARCHETYPE})
     keys = ["league_id", "opp", "archetype"]
     players = F.expr("sort_array(collect_set(player_name)) AS players")
     return group_median(rows.select(*keys, "player_name", "perf"), keys, "perf", players)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,18 +106,21 @@ def rating_forecast_backtest(
 ) -> DataFrame:
     """Per league, how well the previous day's ratings and plain means predict each score."""
     games = _season_games(spark, data_dir, season_start)
-    rated = checkpoint(point_ratings(games, ALL_DAYS, lookback))
-    games = with_prior_ratings(games, rated, "offense", "ortg", "mean_scored")
-    return (
-        with_prior_ratings(games, rated, "defense", "drtg", "mean_allowed")
-        .dropna(subset=["ortg", "drtg"])
-        .groupBy(*LEAGUE)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(abs(score - (ortg + drtg) / 2)) AS mae_adjusted"),
-            F.expr("avg(abs(score - (mean_scored + mean_allowed) / 2)) AS mae_plain"),
-        )
-    )
+    return _forecast_errors(games, point_ratings(games, ALL_DAYS, lookback), LEAGUE)
+
+
+def lookback_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[int] = (7, RATING_LOOKBACK, 30),
+    season_start: date = SEASON_START,
+) -> DataFrame:
+    """`rating_forecast_backtest` for several window lengths at once, to choose one per league."""
+    games = _season_games(spark, data_dir, season_start)
+    games = games.withColumn("lookback", F.explode(F.lit(sorted(set(lookbacks)))))
+    windows = ratings.in_daily_windows(games, lookback=F.col("lookback"))
+    rated = ratings.adjust(windows, [*WINDOW, "lookback"], POINT_ROUNDS, POINT_MISFIT_LIMIT)
+    return _forecast_errors(games, rated, [*LEAGUE, "lookback"])
 
 
 def point_ratings(
@@ -140,3 +144,18 @@ def fantasy_ratings(
 def _season_games(spark: SparkSession, data_dir: str, season_start: date) -> DataFrame:
     log = Inputs(spark, data_dir).read("team_games", Days(season_start))
     return checkpoint(game_log.results(log))
+
+
+def _forecast_errors(games: DataFrame, rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rated = checkpoint(rated)
+    games = with_prior_ratings(games, rated, "offense", "ortg", "mean_scored", keys=keys)
+    return (
+        with_prior_ratings(games, rated, "defense", "drtg", "mean_allowed", keys=keys)
+        .dropna(subset=["ortg", "drtg"])
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("avg(abs(score - (ortg + drtg) / 2)) AS mae_adjusted"),
+            F.expr("avg(abs(score - (mean_scored + mean_allowed) / 2)) AS mae_plain"),
+        )
+    )

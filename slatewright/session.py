@@ -21,8 +21,8 @@ SETTINGS = {
     # One league or player may hold a large share of the rows: split such join partitions even
     # where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parsing pages and picking lineups is much work per byte, so small shuffles stay spread out.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Parsing, solving and writing many days are much work per byte, so small shuffles stay spread.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Streams and loops run the same plans again and again, so compiled code should be found again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -15,6 +15,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in a folder that Spark would read."""
+    system, target = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(target))
+    return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     system, target = _locate(spark, path)

@@ -1,16 +1,24 @@
-"""The input tables: one Parquet file or folder per table, side by side in a data folder."""
+"""The input tables, which lie side by side in a data folder.
+
+Each is a file or folder named `<table>.parquet`, or else `<table>.csv` with a header. The archive
+`stat_files` may also be the daily files themselves, under `stat_files/<league_id>/`.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewright.season import ALL_DAYS, Days
-from slatewright.sources import folders
+from slatewright.sources import folders, formats
+from slatewright.sources.daily_files import read_daily_files
 from slatewright.sources.schemas import INPUTS
 
+FORMATS = ("parquet", "csv")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -19,11 +27,25 @@ class Inputs:
 
     def read(self, name: str, days: Days | date = ALL_DAYS) -> DataFrame:
         """A table under its declared schema, limited to the given game dates."""
-        rows = self.spark.read.schema(INPUTS[name]).parquet(self._path(name))
+        file_format = self._format(name)
+        if file_format is None:
+            raise FileNotFoundError(f"{self.folder} has no {name}.parquet or {name}.csv")
+        reader = formats.reader(self.spark, file_format, INPUTS[name])
+        rows = reader.load(f"{self.folder}/{name}.{file_format}")
         return rows if days == ALL_DAYS else rows.where(Days.of(days).holds())
 
+    def stat_files(self, days: Days) -> DataFrame:
+        """Archived files, one per row, including at least those of the given days."""
+        if self.has("stat_files") or "stat_files" not in self._entries:
+            return self.read("stat_files")
+        return read_daily_files(self.spark, f"{self.folder}/stat_files", "box_scores", days)
+
     def has(self, name: str) -> bool:
-        return folders.exists(self.spark, self._path(name))
+        return self._format(name) is not None
+
+    def _format(self, name: str) -> str | None:
+        return next((suffix for suffix in FORMATS if f"{name}.{suffix}" in self._entries), None)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    @cached_property
+    def _entries(self) -> list[str]:
+        return folders.children(self.spark, str(self.folder))

@@ -81,6 +81,12 @@ TABLES = {
         name_key string, pos string, team string, opp string, loc string, fp double,
         salary int""",
     ),
+    "lineup_sheets": (
+        "game_date",
+        """league_id bigint, game_date date, slate_id bigint, round_no int, pg_1 bigint,
+        pg_2 bigint, sg_1 bigint, sg_2 bigint, sf_1 bigint, sf_2 bigint, pf_1 bigint, pf_2 bigint,
+        c_1 bigint, total_fp double, total_salary bigint""",
+    ),
     "ratings": ("as_of", _RATINGS),
     "fantasy_defense": ("as_of", "league_id bigint, as_of date, defense string, drtg double"),
     "live_pages": (
@@ -129,19 +135,19 @@ TABLES = {
     ),
 }
 
-# Tables that are replaced whole, as (file format, columns).
+# Tables that are replaced whole.
 SNAPSHOTS = {
-    "teams": ("csv", INPUTS["teams"]),
-    "roster": ("csv", "league_id bigint, name_key string, team string, last_date date"),
-    "compacted_game_log": (
-        "parquet",
-        f"{_LOG_ENTRY}, n_copies bigint, revised boolean, mirrored boolean",
-    ),
-    "archetype_model": (
-        "parquet",
-        "mean array<double>, axes array<array<double>>, centers array<array<double>>",
-    ),
+    "teams": INPUTS["teams"],
+    "roster": "league_id bigint, name_key string, team string, last_date date",
+    "compacted_game_log": f"{_LOG_ENTRY}, n_copies bigint, revised boolean, mirrored boolean",
+    "archetype_model": """
+        mean array<double>, axes array<array<double>>, centers array<array<double>>""",
 }
 
 # Rejected input of any job. `source_id` is the page, file, slate or log entry that it came from.
 QUARANTINE = "league_id bigint, game_date date, source_id bigint, reason string, detail string"
+
+
+def file_format(stored_table: str) -> str:
+    """What people open by hand is stored as CSV, and all else as Parquet."""
+    return "csv" if stored_table in ("teams", "roster", "lineup_sheets") else "parquet"

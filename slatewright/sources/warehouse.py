@@ -1,4 +1,4 @@
-"""Where jobs keep their results: partitioned Parquet tables, snapshots and progress markers.
+"""Where jobs keep their results: partitioned tables, snapshots and progress markers.
 
 Each table expects one writer at a time.
 """
@@ -13,24 +13,21 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slatewright.operators.groups import attach
 from slatewright.season import ALL_DAYS, Days
-from slatewright.session import checkpoint, scratch_path
-from slatewright.sources import folders, schemas
-
-# CSV settings under which any text survives a round trip, and null differs from empty text.
-CSV_FORMAT = {"header": "true", "escape": '"', "lineSep": "\n"}
-CSV_WRITING = {**CSV_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READING = {**CSV_FORMAT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
+from slatewright.session import scratch_path
+from slatewright.sources import folders, formats, schemas
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with one partition column. Writes rewrite only the partitions they touch."""
+    """A table with one partition column. Writes rewrite only the partitions they touch."""
 
     spark: SparkSession
     path: str
     partition: str
     schema: StructType
+    file_format: str = "parquet"
 
     def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
         """The stored rows of the given days. A table that was never written has none."""
@@ -52,7 +49,7 @@ class Table:
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._partitioned(rows).save(self.path, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Days | date = ALL_DAYS) -> None:
         """Make `rows` the whole content of the given days, even of days that get no rows."""
@@ -61,16 +58,16 @@ class Table:
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `groups` in its columns.
 
-        Both are read more than once. Without the partition column in `groups`, the stored rows
-        are first located by a scan of the matching columns.
+        `groups` is read twice. If it lacks the partition column so are `rows`, and the stored
+        rows are first located by a scan of the matching columns.
         """
         keys, groups = groups.columns, groups.distinct()
         if self.partition in keys:
             touched = self.partitions_of(groups)
         else:
-            outdated = self.read().join(groups, keys, "left_semi").select(self.partition)
+            outdated = attach(self.read(), groups, keys, "left_semi").select(self.partition)
             touched = self.partitions_of(outdated.union(rows.select(self.partition)))
-        kept = self.read_partitions(touched).join(groups, keys, "left_anti")
+        kept = attach(self.read_partitions(touched), groups, keys, "left_anti")
         self._overwrite(kept.unionByName(rows.select(*self.schema.names)), may_empty=touched)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set:
@@ -81,26 +78,26 @@ class Table:
         return touched
 
     def _overwrite(self, rows: DataFrame, may_empty: Collection = ()) -> None:
-        """Spark overwrites only partitions that get rows, so emptied ones are written apart."""
-        emptied = set(map(str, may_empty)).intersection(self._stored()) if may_empty else set()
-        if emptied:
-            rows = checkpoint(rows)
-            emptied -= set(map(str, self.partitions_of(rows)))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for value in emptied:
-            self.empty().drop(self.partition).write.mode("overwrite").parquet(self._folder(value))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Spark swaps only the partitions that get rows. One that kept its old files got none."""
+        stored = sorted(set(map(str, may_empty)).intersection(self._stored())) if may_empty else []
+        old_files = {f: folders.any_data_file(self.spark, f) for f in map(self._folder, stored)}
+        writer = self._partitioned(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, mode="overwrite")
+        for folder, old_file in old_files.items():
+            if old_file and folders.exists(self.spark, old_file):
+                no_rows = self.empty().drop(self.partition)
+                formats.writer(no_rows, self.file_format).save(folder, mode="overwrite")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = rows.to(self.schema).hint("rebalance", self.partition)
-        return rows.write.partitionBy(self.partition)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema).hint("rebalance", self.partition)
+        return formats.writer(rows, self.file_format).partitionBy(self.partition)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.empty()
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*self.schema.names)
+        reader = formats.reader(self.spark, self.file_format, self.schema)
+        return reader.load(paths, basePath=self.path).selectExpr(*self.schema.names)
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"
@@ -164,16 +161,14 @@ class Snapshot(Versions):
         """Publish `rows`, unless `check` raises on what was written."""
 
         def write(folder: str) -> None:
-            options = CSV_WRITING if self.file_format == "csv" else {}
-            rows.to(self.schema).write.save(folder, self.file_format, **options)
+            formats.writer(rows.to(self.schema), self.file_format).save(folder)
             if check:
                 check(self._load(folder))
 
         self.publish(write, label)
 
     def _load(self, folder: str) -> DataFrame:
-        options = CSV_READING if self.file_format == "csv" else {}
-        return self.spark.read.load(folder, self.file_format, self.schema, **options)
+        return formats.reader(self.spark, self.file_format, self.schema).load(folder)
 
 
 @dataclass(frozen=True)
@@ -205,7 +200,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         partition, columns = schemas.TABLES[name]
-        return Table(self.spark, f"{self.root}/{name}", partition, StructType.fromDDL(columns))
+        schema, file_format = StructType.fromDDL(columns), schemas.file_format(name)
+        return Table(self.spark, f"{self.root}/{name}", partition, schema, file_format)
 
     def seeded_table(self, name: str, rows: DataFrame) -> Table:
         """A table that is filled with `rows` the first time it is asked for."""
@@ -221,8 +217,8 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/quarantine/{name}", "game_date", schema)
 
     def snapshot(self, name: str) -> Snapshot:
-        file_format, columns = schemas.SNAPSHOTS[name]
-        return Snapshot(self.spark, f"{self.root}/{name}", file_format, StructType.fromDDL(columns))
+        schema = StructType.fromDDL(schemas.SNAPSHOTS[name])
+        return Snapshot(self.spark, f"{self.root}/{name}", schemas.file_format(name), schema)
 
     def versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.root}/{name}")

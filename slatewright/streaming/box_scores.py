@@ -133,7 +133,7 @@ def stream_projection_actuals(
         sides.append(arrived)
         touched = arrived.select(*PLAYER_DAY)
         known = sides.read_partitions(sides.partitions_of(touched))
-        known = known.join(touched.distinct(), list(PLAYER_DAY), "left_semi")
+        known = attach(known, touched.distinct(), PLAYER_DAY, "left_semi")
         projections = known.where("slate_id IS NOT NULL").drop("fp_tenths").distinct()
         matches = with_actuals(projections, known.where("slate_id IS NULL")).where("n_matches > 0")
         table.replace_groups(matches.selectExpr("*", "actual - fp AS fp_error"), touched)

@@ -67,12 +67,12 @@ class Stream:
         )
 
     def _replay(self, table: str) -> tuple[str, int]:
-        """Cut a table by arrival time into files, enough for each batch to use the cluster."""
-        rows, folder = self.inputs.read(table), f"{self.store.root}/replay/{table}"
-        files_per_batch = max(rows.rdd.getNumPartitions() // self.feed.replay_batches, 1)
-        files = rows.repartitionByRange(
-            files_per_batch * self.feed.replay_batches, ARRIVAL[table], *rows.columns[:3]
-        )
-        progress = self.store.progress("replayed")
-        progress.once(table, lambda: files.write.mode("overwrite").parquet(folder))
-        return folder, files_per_batch
+        """Cut a table by arrival time into files, once. Returns their folder and a batch's share."""
+        rows, batches = self.inputs.read(table), self.feed.replay_batches
+        copies = self.store.versions(f"replay/{table}")
+        if not copies.current():
+            order = (ARRIVAL[table], "_metadata.row_index")
+            files = rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), *order)
+            copies.publish(files.write.parquet)
+        n_files = len(self.spark.read.schema(rows.schema).parquet(copies.require()).inputFiles())
+        return copies.require(), max(n_files // batches, 1)

@@ -23,7 +23,7 @@ def stream_box_ingest(
 ) -> DataFrame:
     """Keep the scored box scores current as scoreboards and box pages arrive in any order.
 
-    Each page is parsed once, on arrival, and its cells are kept. A batch then rebuilds the games
+    A page is parsed at most once, on arrival, and its cells are kept. A batch then rebuilds the games
     of the league-days it touches from the latest pages.
     """
     stream = Stream(spark, data_dir, "box_ingest", feed, warehouse)
@@ -31,7 +31,8 @@ def stream_box_ingest(
 
     def update(batch: DataFrame, _: int) -> None:
         new_boards, new_boxes = successful(batch, "scoreboard"), successful(batch, "box")
-        kept.append(parse_scoreboards(new_boards).union(parse_box_pages(new_boxes)))
+        parsed_boards = parse_scoreboards(latest_fetch(new_boards))
+        kept.append(parsed_boards.union(parse_box_pages(latest_fetch(new_boxes, GAME))))
         pages = kept.read()
         # A revised scoreboard also withdraws its games from any day it was about before.
         revised = successful(pages, "scoreboard").join(new_boards, list(URL), "left_semi")

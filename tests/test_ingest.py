@@ -1,7 +1,8 @@
 import json
 
-from slatewright.plans import ingest
+from slatewright.plans import audits, ingest, players
 from slatewright.season import Days
+from slatewright.sources.starter_lookups import TEAM_ALIASES, write_starter_lookups
 from slatewright.sources.warehouse import Warehouse
 from tests import plain
 from tests.made_up_pages import (
@@ -139,3 +140,40 @@ def test_history_holds_both_sources_once_however_often_it_runs(spark, rough_data
     expected += [("stored", None, *scored(line), loaded_at) for *line, loaded_at in stored]
     ingest.box_history_union(spark, rough_data, warehouse=root)
     assert_same_rows(ingest.box_history_union(spark, rough_data, warehouse=root), expected)
+
+
+def test_the_archive_may_be_folders_of_files(spark, small_data, tmp_path):
+    files = read_inputs(small_data)["stat_files"]
+    for file in files:
+        path = tmp_path.joinpath("stat_files", str(file["league_id"]), *file["file_path"].split("/")[-2:])
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["csv_text"].encode())
+    lines = [line[1:] for file in files for line in plain.archived_lines(file) if line[2].day > 10]
+    assert lines
+    assert_same_rows(ingest.dated_range_scan(spark, str(tmp_path)).drop("file_id"), lines)
+
+
+def test_starter_lookups_know_every_code_that_their_aliases_stand_for(spark, tmp_path):
+    listed = [{"league_id": 7, "player_id": n, "team": code} for n, code in enumerate(TEAM_ALIASES)]
+    data = write_inputs(tmp_path, projections=listed, teams=None, team_aliases=None)
+    write_starter_lookups(spark, data, league_id=7)
+    result = rows_of(players.team_code_resolution(spark, data), "raw_code", "code", "known")
+    assert result == sorted((*pair, True) for pair in TEAM_ALIASES.items())
+
+
+def test_quality_report_counts_every_outcome(spark, tmp_path):
+    pages = [
+        scoreboard(1, ("Cédar", 1, "Alder", 2), ("Nowhere", 1, "Alder", 2)),
+        box_page(2, "ALD", [line("Ann", 1), ["Bo", "Did Not Play"]], [line("Cy", 1), line("Di", "x")]),
+        page(3, "projections", table()),
+    ]
+    files = [(1, 1, "Stats/stats_2021-01-05.csv", moment(6), "Starters,PTS\nAnn")]
+    data = write_inputs(tmp_path, raw_pages=pages, teams=TEAMS, stat_files=files)
+    assert rows_of(audits.ingest_quality(spark, data), "source", "outcome", "n_items", "share") == [
+        ("box_rows", "bad_stat", 1, 0.25),
+        ("box_rows", "ok", 3, 0.75),
+        ("games", "ok", 1, 0.5),
+        ("games", "unknown_city", 1, 0.5),
+        ("projection_rows", "no_table", 1, 1.0),
+        ("stat_files", "field_count", 1, 1.0),
+    ]

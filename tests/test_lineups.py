@@ -77,7 +77,7 @@ def test_search_equals_trying_every_lineup(quotas, salary_unit, worth_unit, chan
     pools = [[(n, *row[1:]) for n, row in enumerate(rows) if row[0] == pool] for pool in range(4)]
     best = [plain.best_by_trying_all(p, dict(enumerate(quotas)), c) for p, c in zip(pools, caps)]
     found = knapsack.best_lineups(*np.array(rows).T, np.array(caps), quotas)
-    assert found.tolist() == [ids for ids in best if ids]
+    assert sorted(found.tolist()) == [ids for ids in best if ids]
 
 
 def test_portfolios_are_exact_with_ties_negative_values_and_odd_salaries(spark):

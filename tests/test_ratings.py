@@ -116,3 +116,11 @@ def test_rating_days_in_parts_equals_rating_them_at_once(spark, rough_data, root
         teams.fantasy_defense(spark, rough_data, days, warehouse=root)
     stored = Warehouse(spark, root).table("fantasy_defense").read()
     assert_same_rows(stored, run_sql(rough_data, statement("fantasy_defense")))
+
+
+def test_each_lookback_of_the_sweep_equals_its_own_backtest(spark, rough_data):
+    expected = []
+    for lookback in (2, 15):
+        sql = statement("rating_forecast_backtest").replace("range(16)", f"range({lookback + 1})")
+        expected += [(league, lookback, *rest) for league, *rest in rows_of(run_sql(rough_data, sql))]
+    assert_same_rows(teams.lookback_sweep(spark, rough_data, [2, 15]), expected)
