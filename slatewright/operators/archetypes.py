@@ -65,9 +65,10 @@ class StyleModel:
         """Add the `archetype` whose `center` is nearest to `point`."""
         centers = ", ".join(f"array({', '.join(f'{x!r}D' for x in c)})" for c in self.centers)
         distances = f"array({', '.join(kmeans.squared_distances(self.centers))})"
+        nearest = "int(array_position(distances, array_min(distances))) - 1"
         return (
             points.selectExpr("*", f"{distances} AS distances")
-            .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS archetype")
+            .selectExpr("*", f"{nearest} AS archetype")
             .selectExpr("* EXCEPT (distances)", f"array({centers})[archetype] AS center")
         )
 

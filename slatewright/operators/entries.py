@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from slatewright.operators.groups import attach
 from slatewright.rules import STANDARD, Rules
+from slatewright.session import checkpoint
 
 LINEUP = ("slate_id", "round_no")
 LISTING = ("slate_id", "player_id")
+# How many consecutive lineups of a slate are compared with the others in one task.
+BLOCK = 64
 
 
 def distinct_picks(entered: DataFrame) -> DataFrame:
@@ -48,50 +51,55 @@ def exposure(picks: DataFrame) -> DataFrame:
 def overlap(picks: DataFrame) -> DataFrame:
     """For each two lineups of a slate, the players in both and in either.
 
-    The pairs are the result itself. They are formed from lists of lineup numbers, and players
-    who are in the same lineups are counted together first, so nothing grows with lineup size.
+    The pairs are the result itself. Lineups meet block by block, so that a slate with very many
+    of them is spread over many tasks.
     """
     pair = ["slate_id", "round_a", "round_b"]
-    sizes = (
-        picks.groupBy(*LINEUP)
-        .agg(F.expr("count(player_id) AS size"))
-        .groupBy("slate_id")
-        .agg(F.expr("sort_array(collect_list(struct(round_no, size))) AS lineups"))
+    first, second = (picks.withColumnRenamed("round_no", name) for name in pair[1:])
+    shared = first.join(second, list(LISTING)).where("round_a < round_b").groupBy(*pair).count()
+    sizes = picks.groupBy(*LINEUP).agg(F.expr("count(player_id) AS size"))
+    earlier = sizes.selectExpr("slate_id", "round_no AS round_a", "size AS size_a")
+    later = sizes.selectExpr(
+        "slate_id", "round_no AS round_b", "size AS size_b", f"round_no div {BLOCK} AS block"
     )
-    memberships = (
-        picks.where("player_id IS NOT NULL")
-        .groupBy(*LISTING)
-        .agg(F.expr("sort_array(collect_list(struct(round_no))) AS lineups"))
-        .groupBy("slate_id", "lineups")
-        .count()
-    )
-    shared = _pairs_of_lineups(memberships).groupBy(*pair).agg(F.expr("sum(count) AS shared"))
     return (
-        _pairs_of_lineups(sizes)
-        .join(shared, pair, "left")
-        .selectExpr(*pair, "coalesce(shared, 0) AS n_shared", "a.size + b.size AS both")
-        .selectExpr(
-            *pair, "n_shared", "both - n_shared AS n_either", "both = 2 * n_shared AS identical"
-        )
+        earlier.join(later.select("slate_id", "block").distinct(), "slate_id")
+        .join(later.hint("merge"), ["slate_id", "block"])
+        .where("round_a < round_b")
+        .join(shared.hint("merge"), pair, "left")
+        .selectExpr(*pair, "coalesce(count, 0) AS n_shared", "size_a + size_b AS sizes")
+        .selectExpr(*pair, "n_shared", "sizes - n_shared AS n_either")
+        .selectExpr("*", "n_shared = n_either AS identical")
     )
 
 
-def standings(scored_picks: DataFrame) -> DataFrame:
-    """Each lineup's projected and real FP, and its `place` in the slate. Ties share a place."""
-    return (
-        scored_picks.groupBy(*LINEUP)
-        .agg(
-            F.expr("count(*) AS n_players"),
-            F.expr("count_if(actual_tenths IS NULL) AS n_absent"),
-            F.expr("coalesce(sum(fp), 0) AS projected"),
-            F.expr("coalesce(sum(actual_tenths), 0) / 10 AS actual"),
-        )
-        .selectExpr("*", "rank() OVER (PARTITION BY slate_id ORDER BY actual DESC) AS place")
+def totals(scored_picks: DataFrame) -> DataFrame:
+    """Each lineup's players, those who did not play, and its projected and real FP."""
+    return scored_picks.groupBy(*LINEUP).agg(
+        F.expr("count(*) AS n_players"),
+        F.expr("count_if(actual_tenths IS NULL) AS n_absent"),
+        F.expr("coalesce(sum(fp), 0) AS projected"),
+        F.expr("coalesce(sum(actual_tenths), 0) / 10 AS actual"),
+    )
+
+
+def with_places(lineups: DataFrame) -> DataFrame:
+    """Add each lineup's `place` in its slate to the `totals`. Ties share a place.
+
+    Only a slate's distinct scores are ranked, which stay few however many lineups it has.
+    """
+    lineups = checkpoint(lineups)
+    level_or_ahead = "sum(count) OVER (PARTITION BY slate_id ORDER BY actual DESC)"
+    places = (
+        lineups.groupBy("slate_id", "actual")
+        .count()
+        .selectExpr("slate_id", "actual", f"int({level_or_ahead} - count + 1) AS place")
     )
+    return attach(lineups, places, ["slate_id", "actual"])
 
 
 def portfolio_results(lineups: DataFrame) -> DataFrame:
-    """From `standings`, how each slate's first lineup compares with its best and its mean."""
+    """From `totals`, how each slate's first lineup compares with its best and its mean."""
     return lineups.groupBy("slate_id").agg(
         F.expr("min_by(actual, round_no) AS first_actual"),
         F.expr("max(actual) AS best_actual"),
@@ -99,11 +107,3 @@ def portfolio_results(lineups: DataFrame) -> DataFrame:
         F.expr("avg(actual) AS mean_actual"),
         F.expr("avg(projected) AS mean_projected"),
     )
-
-
-def _pairs_of_lineups(rows: DataFrame) -> DataFrame:
-    return (
-        rows.selectExpr("*", "posexplode(lineups) AS (i, a)")
-        .selectExpr("* EXCEPT (lineups)", "explode(slice(lineups, i + 2, size(lineups))) AS b")
-        .selectExpr("*", "a.round_no AS round_a", "b.round_no AS round_b")
-    )

@@ -13,7 +13,7 @@ SETTLED = 1e-13
 
 
 class Games:
-    """Teams are numbered by group and then by code. Side 2t is team t's offense, 2t+1 its defense."""
+    """Teams are numbered by group and code. Side 2t is team t's offense, 2t + 1 its defense."""
 
     def __init__(self, table: pa.Table, group: np.ndarray):
         self.table, self.group = table, group

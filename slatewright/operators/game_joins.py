@@ -28,7 +28,7 @@ def side_means(games: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rounds(games: DataFrame, keys: Sequence[str], stop_below: float) -> Iterator[DataFrame]:
-    """The sides after 0, 1, 2, ... rounds: `rating`, its last `change`, and its share of `misfit`."""
+    """The sides after 0, 1, 2, ... rounds: `rating`, last `change` and share of `misfit`."""
     sides = scratch_table(
         side_means(games, keys).selectExpr("*", "mean AS rating", "double(NULL) AS change")
     )
@@ -66,7 +66,8 @@ def limit(games: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
             .where("moving AND curvature > 0")
             .selectExpr("*", "energy / curvature AS step")
-            .selectExpr(*keys, "step", "1 + step * (step * quadratic - 2 * linear) / energy AS keep")
+            .selectExpr("*", "energy + step * (step * quadratic - 2 * linear) AS next_energy")
+            .selectExpr(*keys, "step", "next_energy / energy AS keep")
         )
         steps = scratch_table(steps)
         if steps.isEmpty():

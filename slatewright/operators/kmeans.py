@@ -127,7 +127,8 @@ def _next_centers(clustering: Clustering, sample: np.ndarray) -> np.ndarray:
     """The clusters' means. An empty cluster moves to the sample point that is served worst."""
     centers = clustering.means.copy()
     for empty in np.flatnonzero(clustering.sizes == 0):
-        centers[empty] = sample[((sample - centers[_nearest(sample, centers)]) ** 2).sum(1).argmax()]
+        cost = ((sample - centers[_nearest(sample, centers)]) ** 2).sum(1)
+        centers[empty] = sample[cost.argmax()]
     return centers
 
 

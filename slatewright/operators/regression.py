@@ -1,5 +1,6 @@
 """A linear model of real FP, given the `features` array."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ def fit(examples: DataFrame) -> LinearRegressionModel:
 def prediction(model: LinearRegressionModel) -> Column:
     """The model as a plain expression, rounded to the millionths that lineups are picked in.
 
-    The rounding also hides the last bits that the order of a distributed sum leaves in the fit.
+    Weights are cut to single precision, which hides the last bits that the order of a
+    distributed sum leaves in them. So a second fit to the same rows predicts the same.
     """
-    terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
-    return F.expr(f"rint(({model.intercept!r}D + {' + '.join(terms)}) * 1e6) / 1e6")
+    intercept, *weights = np.float32([model.intercept, *model.coefficients]).tolist()
+    terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights))
+    return F.expr(f"rint(({intercept!r}D + {' + '.join(terms)}) * 1e6) / 1e6")

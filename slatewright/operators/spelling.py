@@ -21,13 +21,14 @@ def closest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """The `suggestion` and its `distance` for each unknown key that has a close one in its league.
 
     Both inputs hold distinct league and name keys. Case is ignored, and ties go to the smallest.
+    Neither is broadcast, because Spark's size estimates miss how the signatures multiply them.
     """
     filed = _under_signatures(known, [(0, 0)]).withColumnsRenamed(
         {"name_key": "suggestion", "folded": "folded_suggestion"}
     )
     return (
         _under_signatures(unknown, list(product((-1, 0, 1), repeat=2)))
-        .join(filed, ["league_id", "signature"])
+        .join(filed.hint("merge"), ["league_id", "signature"])
         .withColumn("distance", F.levenshtein("folded", "folded_suggestion"))
         .where(f"distance <= {MAX_EDITS}")
         .groupBy(*NAME)

@@ -31,7 +31,7 @@ def resumable_box_backfill(
     days_per_step: int = DAYS_PER_STEP,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Load the fetched days that are not finished yet, and report what each league-day delivered."""
+    """Load the fetched days that are unfinished, and report what each league-day delivered."""
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     load_unfinished_days(inputs, store, days, days_per_step)
     return _report(inputs, store, days)

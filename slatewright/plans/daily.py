@@ -85,7 +85,8 @@ def _store_roster(inputs: Inputs, store: Warehouse, day: date) -> None:
 
 def _store_features(inputs: Inputs, store: Warehouse, day: date) -> None:
     projections, aliases = store.table("page_projections").read(day), inputs.read("team_aliases")
-    rated, defense = (store.table(t).read(day - timedelta(1)) for t in ("ratings", "fantasy_defense"))
+    eve = day - timedelta(1)
+    rated, defense = store.table("ratings").read(eve), store.table("fantasy_defense").read(eve)
     pool = identity.with_name_key(projections, inputs.read("name_aliases"))
     pool = identity.recode_teams(pool, aliases, "team", "opp")
     pool = roster.orient(roster.with_team_from(pool, store.snapshot("roster").read(str(day))))

@@ -23,7 +23,8 @@ from slatewright.sources.warehouse import Warehouse
 def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a name in box scores and projections, with the key that joins the two."""
     inputs = Inputs(spark, data_dir)
-    played, projected = (inputs.read(t).select("player_name") for t in ("box_scores", "projections"))
+    played = inputs.read("box_scores").select("player_name")
+    projected = inputs.read("projections").select("player_name")
     return identity.keyed_lines(played.union(projected).distinct(), inputs.read("name_aliases"))
 
 

@@ -69,7 +69,10 @@ def season_ratings(
 
 
 def rating_residual(
-    spark: SparkSession, data_dir: str, season_start: date = SEASON_START, rounds: int = POINT_ROUNDS
+    spark: SparkSession,
+    data_dir: str,
+    season_start: date = SEASON_START,
+    rounds: int = POINT_ROUNDS,
 ) -> DataFrame:
     """How each league's season ratings settle from one adjustment round to the next."""
     return ratings.trace(_season_games(spark, data_dir, season_start), LEAGUE, rounds)
@@ -124,7 +127,10 @@ def lookback_sweep(
 
 
 def point_ratings(
-    games: DataFrame, as_of: Days | date, lookback: int = RATING_LOOKBACK, rounds: int = POINT_ROUNDS
+    games: DataFrame,
+    as_of: Days | date,
+    lookback: int = RATING_LOOKBACK,
+    rounds: int = POINT_ROUNDS,
 ) -> DataFrame:
     """Daily ratings in points, from the scored `games` of the days that the windows hold."""
     windows = ratings.in_daily_windows(checkpoint(games), as_of, lookback)

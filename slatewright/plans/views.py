@@ -39,7 +39,8 @@ def oriented_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_
 def scored_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """The `keyed_projections` of league-days with box scores, with `actual` and `actual_tenths`."""
     listed = keyed_projections(inputs, *columns, days=days)
-    return with_actuals(inputs, actuals.on_played_days(listed, inputs.read("box_scores", days)), days)
+    played = actuals.on_played_days(listed, inputs.read("box_scores", days))
+    return with_actuals(inputs, played, days)
 
 
 def with_actuals(inputs: Inputs, rows: DataFrame, days: Days | date = ALL_DAYS) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql.types import StructType
 # Under these CSV settings any text survives a round trip, and null differs from empty text: an
 # unquoted empty field is always null, and no text equals the noncharacter named as `nullValue`.
 _CSV = {"header": "true", "escape": '"'}
-_WRITING = {"csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+_WRITING = {
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+}
 _READING = {
     "csv": {
         **_CSV,

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slatewright.operators.groups import attach
@@ -71,7 +70,7 @@ class Table:
         self._overwrite(kept.unionByName(rows.select(*self.schema.names)), may_empty=touched)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set:
-        """Store what `combine` makes of `rows` and their partitions' rows; return the partitions."""
+        """Store what `combine` makes of `rows` and their partitions' rows, and name these."""
         touched = self.partitions_of(rows)
         stored = self.read_partitions(touched)
         self._overwrite(combine(stored.unionByName(rows, allowMissingColumns=True)))

@@ -52,7 +52,8 @@ class Stream:
         else:
             folder, files_per_batch = self._replay(table)
         reader = self.spark.readStream.schema(INPUTS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(folder)
 
     def run(self, rows: DataFrame, update: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch and its id to `update`, resuming after the last batch that finished."""
@@ -67,12 +68,21 @@ class Stream:
         )
 
     def _replay(self, table: str) -> tuple[str, int]:
-        """Cut a table by arrival time into files, once. Returns their folder and a batch's share."""
+        """Cut a table by arrival time into files, once; give their folder and a batch's share."""
         rows, batches = self.inputs.read(table), self.feed.replay_batches
         copies = self.store.versions(f"replay/{table}")
         if not copies.current():
-            order = (ARRIVAL[table], "_metadata.row_index")
-            files = rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), *order)
-            copies.publish(files.write.parquet)
-        n_files = len(self.spark.read.schema(rows.schema).parquet(copies.require()).inputFiles())
-        return copies.require(), max(n_files // batches, 1)
+            parts = _in_parts(rows, ARRIVAL[table], batches)
+            copies.publish(parts.write.partitionBy("part").parquet)
+        files = self.spark.read.schema(rows.schema).parquet(copies.require()).inputFiles()
+        return copies.require(), max(len(files) // batches, 1)
+
+
+def _in_parts(rows: DataFrame, arrived_at: str, n_parts: int) -> DataFrame:
+    """Number about equal parts by arrival, with no shuffle. Even one second can be cut apart."""
+    moment = f"unix_seconds({arrived_at}) + monotonically_increasing_id() % 64 / 64 AS moment"
+    timed = rows.selectExpr("*", moment)
+    shares = [part / n_parts for part in range(1, n_parts)]
+    cuts = timed.approxQuantile("moment", shares, 0.01)
+    part = " + ".join(f"int(moment > {cut}D)" for cut in cuts) or "0"
+    return timed.selectExpr("* EXCEPT (moment)", f"{part} AS part")

@@ -23,8 +23,8 @@ def stream_box_ingest(
 ) -> DataFrame:
     """Keep the scored box scores current as scoreboards and box pages arrive in any order.
 
-    A page is parsed at most once, on arrival, and its cells are kept. A batch then rebuilds the games
-    of the league-days it touches from the latest pages.
+    A page is parsed at most once, on arrival, and its cells are kept. A batch then rebuilds the
+    games of the league-days it touches from the latest pages.
     """
     stream = Stream(spark, data_dir, "box_ingest", feed, warehouse)
     kept, table = stream.store.table("live_pages"), stream.store.table("live_box_scores")

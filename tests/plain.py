@@ -96,7 +96,7 @@ def archived_lines(file):
 
 
 def rating_rounds(games):
-    """(offense ratings, defense ratings, misfit) after 0, 1, ... rounds of (offense, defense, x)."""
+    """Both sides' ratings and the misfit after 0, 1, ... rounds on games (offense, defense, x)."""
 
     def means(pairs):
         values = defaultdict(list)
@@ -146,11 +146,12 @@ def best_by_salary_table(players, quotas=QUOTAS, cap=60_000):
         for player, _, salary, worth in sorted(p for p in players if p[1] == pos):
             for count in range(quota, 0, -1):
                 for spent, (loss, ids) in by_count[count - 1].items():
-                    choice = (loss - worth, (*ids, player))
-                    if spent + salary <= cap and choice <= by_count[count].get(spent + salary, choice):
-                        by_count[count][spent + salary] = choice
+                    cost, choice = spent + salary, (loss - worth, (*ids, player))
+                    if cost <= cap and choice <= by_count[count].get(cost, choice):
+                        by_count[count][cost] = choice
         table = by_count[-1]
-    return min(((loss, spent, list(ids)) for spent, (loss, ids) in table.items()), default=[None])[-1]
+    ranked = ((loss, spent, list(ids)) for spent, (loss, ids) in table.items())
+    return min(ranked, default=[None])[-1]
 
 
 def portfolio(players, n_lineups, decay_pct=95, best=best_by_salary_table, **rules):
@@ -169,7 +170,8 @@ def principal_axes(vectors, count=5):
 
 
 def within_ss(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(((cluster - cluster.mean(0)) ** 2).sum() for cluster in clusters)
 
 
 def nearest_center(points, centers):

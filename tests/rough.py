@@ -50,7 +50,11 @@ def roughen(source, target):
     add("box_scores", 20, lambda row, n: {"loaded_at": row["loaded_at"] + timedelta(hours=17 + n)})
     add("box_scores", 9, lambda row, n: {"player_name": ["", " ", ' "Q",\n\\'][n % 3]})
     add("team_games", 20, lambda row, n: {"log_id": 10_000 + n, "score": [None, 90][n % 2]})
-    add("team_games", 6, lambda row, n: {"log_id": 11_000 + n, "defense": [row["offense"], "é"][n % 2]})
+    add(
+        "team_games",
+        6,
+        lambda row, n: {"log_id": 11_000 + n, "defense": [row["offense"], "é"][n % 2]},
+    )
     add("team_games", 3, lambda row, n: {"log_id": 12_000 + n, "league_id": 99})
     add("projections", 30, lambda row, n: {"player_id": 10_000 + n, "salary": 3_333 + 7 * n})
     add("projections", 30, lambda row, n: {"player_id": 11_000 + n})

@@ -85,7 +85,8 @@ def test_csv_records_follow_standard_quoting(spark):
 
 
 def test_only_real_daily_files_have_a_date(spark):
-    others = ["Stats/stats_2021-02-30.csv", "stats/stats_2021-01-05.csv", "Stats/stats_2021-1-5.csv"]
+    others = ["Stats/stats_2021-02-30.csv", "stats/stats_2021-01-05.csv"]
+    others += ["Stats/stats_2021-1-5.csv", "Stats/stats_2021-13-05.csv"]
     others += ["Stats/stats_2021-01-05.csv.bak", "Stats/stats_2021-01-05 (copy).csv"]
     cases = {"a/Stats/stats_2021-01-05.csv": day(5)} | dict.fromkeys(others)
     check(spark, lambda path: dates.daily_file_date("box_scores", path), cases)

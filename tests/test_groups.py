@@ -5,7 +5,6 @@ from statistics import median
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slatewright.operators import groups
@@ -65,6 +64,8 @@ def test_medians_are_exact_for_groups_of_any_size(spark, task_rows):
     }
     rows = frame(spark, "key string, x double", [(key, x) for key in values for x in values[key]])
     filled = {key: [x for x in own if x is not None] for key, own in values.items()}
-    expected = [(key, len(values[key]), median(own) if own else None) for key, own in filled.items()]
+    expected = [
+        (key, len(values[key]), median(own) if own else None) for key, own in filled.items()
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(groups.group_median(rows, ["key"], "x", task_rows=task_rows), expected)

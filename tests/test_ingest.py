@@ -47,7 +47,11 @@ def test_tables_match_an_html_parser(spark, small_data, tmp_path):
 
 
 def test_schedule_takes_the_latest_success_and_rejects_games_alone(spark, tmp_path, root):
-    games = [("Alder", 99, "Birch &amp; Bay", 101), ("alder", 1, "Cédar", 2), ("Cédar", "", "Alder")]
+    games = [
+        ("Alder", 99, "Birch &amp; Bay", 101),
+        ("alder", 1, "Cédar", 2),
+        ("Cédar", "", "Alder"),
+    ]
     pages = [
         scoreboard(9, ("Alder", 1, "Cédar", 1), fetched_at=moment(5)),
         scoreboard(1, ("Alder", 2, "Cédar", 2)),
@@ -65,7 +69,12 @@ def test_schedule_takes_the_latest_success_and_rejects_games_alone(spark, tmp_pa
 
 
 def test_box_rows_are_rejected_alone_and_a_rerun_replaces_its_own_days(spark, tmp_path, root):
-    away = [line("Ann", 10), ["Reserves"], ["Ann", "Did Not Play"], ["Bo", "", 1, "", 5, 0, 0, 0, 1]]
+    away = [
+        line("Ann", 10),
+        ["Reserves"],
+        ["Ann", "Did Not Play"],
+        ["Bo", "", 1, "", 5, 0, 0, 0, 1],
+    ]
     home = [line("Cy", "ten"), ["Di", "Suspended"], [], line("Ed", 7), line("Team Totals", 7)]
     pages = [
         scoreboard(1, ("Cédar", 1, "Alder", 2), ("Alder", 1, "Cédar", 2)),
@@ -121,7 +130,8 @@ def test_archive_matches_a_csv_reader_and_exposes_corrupt_files(spark, medium_da
         {**files[0], "file_id": -n, "file_path": "Stats/stats_2020-12-20.csv", "csv_text": text}
         for n, text in enumerate(texts, 1)
     ]
-    result = ingest.dated_range_scan(spark, write_inputs(tmp_path, stat_files=files), warehouse=root)
+    data = write_inputs(tmp_path, stat_files=files)
+    result = ingest.dated_range_scan(spark, data, warehouse=root)
     lines = [line for file in files for line in plain.archived_lines(file)]
     assert_same_rows(result, [line for line in lines if line[2].day > 10])
     corrupt = quarantined(spark, root, "stat_files", "source_id", "reason")
@@ -145,7 +155,8 @@ def test_history_holds_both_sources_once_however_often_it_runs(spark, rough_data
 def test_the_archive_may_be_folders_of_files(spark, small_data, tmp_path):
     files = read_inputs(small_data)["stat_files"]
     for file in files:
-        path = tmp_path.joinpath("stat_files", str(file["league_id"]), *file["file_path"].split("/")[-2:])
+        *_, folder, name = file["file_path"].split("/")
+        path = tmp_path / "stat_files" / str(file["league_id"]) / folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["csv_text"].encode())
     lines = [line[1:] for file in files for line in plain.archived_lines(file) if line[2].day > 10]
@@ -164,7 +175,9 @@ def test_starter_lookups_know_every_code_that_their_aliases_stand_for(spark, tmp
 def test_quality_report_counts_every_outcome(spark, tmp_path):
     pages = [
         scoreboard(1, ("Cédar", 1, "Alder", 2), ("Nowhere", 1, "Alder", 2)),
-        box_page(2, "ALD", [line("Ann", 1), ["Bo", "Did Not Play"]], [line("Cy", 1), line("Di", "x")]),
+        box_page(
+            2, "ALD", [line("Ann", 1), ["Bo", "Did Not Play"]], [line("Cy", 1), line("Di", "x")]
+        ),
         page(3, "projections", table()),
     ]
     files = [(1, 1, "Stats/stats_2021-01-05.csv", moment(6), "Starters,PTS\nAnn")]

@@ -96,7 +96,9 @@ def test_portfolios_are_exact_with_ties_negative_values_and_odd_salaries(spark):
         2: pool(50, hundreds, lambda cost: cost * 5_000),
         3: pool(50, lambda: 5_000, lambda cost: 10**7),
         4: pool(40, hundreds, lambda cost: chance.randint(-30, 5)),
-        5: pool(28, lambda: chance.randint(0, 13_000), lambda cost: cost * 999 + chance.randint(0, 9)),
+        5: pool(
+            28, lambda: chance.randint(0, 13_000), lambda cost: cost * 999 + chance.randint(0, 9)
+        ),
         6: pool(8, hundreds, lambda cost: 1),
         7: pool(40, lambda: 6_667, lambda cost: 1),
     }
@@ -107,11 +109,25 @@ def test_portfolios_are_exact_with_ties_negative_values_and_odd_salaries(spark):
 
 def test_thinning_a_huge_pool_changes_no_pick(spark):
     chance, rules = random.Random(2), Rules({"G": 3, "C": 1}, cap=17, decay_pct=50)
-    players = [(n, "GC"[n % 2], chance.randint(3, 5), chance.randint(900, 999)) for n in range(6_000)]
+    players = [
+        (n, "GC"[n % 2], chance.randint(3, 5), chance.randint(900, 999)) for n in range(6_000)
+    ]
     expected = plain.portfolio(players, 6, rules.decay_pct, quotas=rules.quotas, cap=rules.cap)
     assert picked(spark, {1: players}, rules=rules, n_lineups=6)[1] == list(map(sorted, expected))
 
 
+def test_a_planted_optimum_is_found_among_a_million_players_of_any_salary():
+    chance, size = np.random.default_rng(0), 1_000_000
+    position, salary = np.arange(size) * 5 // size, chance.integers(3_000, 15_000, size)
+    planted = [5, 9, 200_001, 300_000, 400_001, 500_000, 600_001, 700_000, 900_000]
+    salary[planted] = [3_001, 14_999, 4_444, 5_556, 7_000, 7_001, 3_333, 8_666, 6_000]
+    value = 4_500 * salary - chance.integers(1, 5_000_000, size)
+    value[planted] = 4_500 * salary[planted]
+    pool, cap = np.zeros(size, int), np.array([60_000])
+    found = knapsack.best_lineups(pool, position, salary, value, cap, [2, 2, 2, 2, 1])
+    assert found.tolist() == [planted]
+
+
 @pytest.mark.parametrize("wrong", [{"quotas": {}}, {"quotas": {"C": 0}}, {"decay_pct": 101}])
 def test_impossible_rules_are_refused(wrong):
     with pytest.raises(ValueError):

@@ -26,7 +26,12 @@ def test_roster_holds_the_latest_team_and_forgets_the_older_roster(spark, tmp_pa
     data = write_inputs(tmp_path, box_scores=BOX_SCORES)
     assert ("Out Side",) in rows_of(upkeep.roster_refresh(spark, data, day(6), root), "name_key")
     roster = rows_of(upkeep.roster_refresh(spark, data, day(29), root), "name_key", "team")
-    assert roster == [("First Day", "NYK"), ("Re Turned", "BOS"), ("Ti Ed", "MIA"), ("Tra Ded", "MIA")]
+    assert roster == [
+        ("First Day", "NYK"),
+        ("Re Turned", "BOS"),
+        ("Ti Ed", "MIA"),
+        ("Tra Ded", "MIA"),
+    ]
 
 
 def test_pool_recodes_before_it_orients_and_never_looks_ahead(spark, tmp_path):

@@ -26,7 +26,9 @@ def chain(length):
 
 
 LEAGUES = {
-    "triangle": mirrored(("BOS", 110, "MIA", 100), ("MIA", 105, "NYK", 95), ("NYK", 90, "BOS", 120)),
+    "triangle": mirrored(
+        ("BOS", 110, "MIA", 100), ("MIA", 105, "NYK", 95), ("NYK", 90, "BOS", 120)
+    ),
     "perfect fit": mirrored(("BOS", 110, "MIA", 100)),
     "stops midway": [("A", "B", 100), ("A", "C", 101), ("D", "C", 101)],
     "lost mirrors": [("A", "B", 90), ("A", "B", 99), ("é", "B", 80), ("Z", "Z", 0), ("X", "Y", -4)],
@@ -88,7 +90,8 @@ def test_settled_ratings_are_the_limit_of_the_rounds(spark, task_rows):
 
 
 def test_a_long_chain_settles_although_its_rounds_barely_move(spark):
-    games = chain(150) + [(a, a, 100) for a, _, _ in chain(150)] + [(a, b, 9) for a, b, _ in chain(9)]
+    games = chain(150) + [(a, a, 100) for a, _, _ in chain(150)]
+    games += [(a, b, 9) for a, b, _ in chain(9)]
     result = ratings.settle(games_of(spark, {"chain": games}), ["league"])
     expected = per_team("chain", *plain.rating_limit(games))
     assert_same_rows(result.select("league", "team", "ortg", "drtg"), expected, tolerance=1e-6)
@@ -107,7 +110,9 @@ def test_season_ratings_are_the_limit_in_every_league(spark, rough_data):
 def test_components_follow_chains_of_any_length(spark, task_rows):
     leagues = {"chain": chain(40), "apart": LEAGUES["lost mirrors"]}
     groups = [("chain", [f"T{n}" for n in range(40)]), *(("apart", g) for g in ("ABé", "Z", "XY"))]
-    expected = [(league, team, min(group), len(group)) for league, group in groups for team in group]
+    expected = [
+        (league, team, min(group), len(group)) for league, group in groups for team in group
+    ]
     assert_same_rows(ratings.components(games_of(spark, leagues), ["league"], task_rows), expected)
 
 
@@ -122,5 +127,6 @@ def test_each_lookback_of_the_sweep_equals_its_own_backtest(spark, rough_data):
     expected = []
     for lookback in (2, 15):
         sql = statement("rating_forecast_backtest").replace("range(16)", f"range({lookback + 1})")
-        expected += [(league, lookback, *rest) for league, *rest in rows_of(run_sql(rough_data, sql))]
+        errors = rows_of(run_sql(rough_data, sql))
+        expected += [(league, lookback, *rest) for league, *rest in errors]
     assert_same_rows(teams.lookback_sweep(spark, rough_data, [2, 15]), expected)

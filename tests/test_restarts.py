@@ -41,7 +41,8 @@ def expected_contest_day(data):
         tables.execute(f"CREATE TABLE new_{name} AS {sql}")
         tables.execute(f"CREATE OR REPLACE VIEW {name} AS FROM new_{name}")
     sql = f"""
-        SELECT p.* EXCLUDE (game_date), f.team, f.opp, loc, ortg, drtg, games, l_ortg, l_drtg, dscore
+        SELECT p.* EXCLUDE (game_date), f.team, f.opp, loc, ortg, drtg, games,
+               l_ortg, l_drtg, dscore
         FROM picks p
         JOIN ({statement("player_features")}) f ON f.slate_id = page_id AND f.player_id = row_idx
         JOIN ({statement("player_pool")}) o ON o.slate_id = page_id AND o.player_id = row_idx"""
@@ -104,7 +105,8 @@ def test_refresh_adds_only_missing_days_and_only_once(spark, tmp_path, root):
     ]
     stored = Warehouse(spark, root).table("game_log")
     for save in (False, True, True):
-        assert rows_of(upkeep.game_log_refresh(spark, data, day(6), 3, save, warehouse=root)) == window
+        result = upkeep.game_log_refresh(spark, data, day(6), 3, save, warehouse=root)
+        assert rows_of(result) == window
         outside = [(1, day(1), "ALD", "CED", 70, False)]
         assert rows_of(stored.read()) == (outside + window if save else [])
 

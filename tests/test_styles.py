@@ -38,7 +38,8 @@ def assert_nearest(result, who, vectors, count):
     for group, name, place, neighbor, distance in rows_of(result):
         true = np.linalg.norm(vector[group, name] - vector[group, neighbor])
         found[group, name][neighbor] = distance
-        assert name != neighbor and place == len(found[group, name]) and abs(distance - true) < 1e-12
+        assert name != neighbor and place == len(found[group, name])
+        assert abs(distance - true) < 1e-12
     groups = np.array([group for group, _ in who])
     for player in who:
         distances = np.linalg.norm(vectors[groups == player[0]] - vector[player], axis=1)
@@ -54,7 +55,8 @@ def test_archetypes_are_tight_and_their_matchups_follow_from_them(spark, medium_
     result = rows_of(styles.player_archetypes(spark, medium_data, warehouse=root))
     archetype = {row[:2]: row[3] for row in result}
     who, points = points_of(medium_data)
-    assert [row[:2] for row in result if row[2]] == [p for p in archetype if archetype[p] >= 0] == who
+    assert [row[:2] for row in result if row[2]] == who
+    assert [player for player in archetype if archetype[player] >= 0] == who
     assert_good_archetypes(points, np.array([archetype[player] for player in who]))
     assert len(styles.load_model(Warehouse(spark, root)).centers) == 7
 
