@@ -30,19 +30,20 @@ def stream_roster(
 ) -> DataFrame:
     """Keep every player's latest team, and tell who played in the league's last 28 days.
 
-    Only one entry per player needs remembering, so this stream leaves that to Spark's state store.
+    The latest of the stored and the new teams is the same in any order, so a late or replayed
+    line never undoes a move.
     """
     stream = Stream(spark, data_dir, "roster", feed, warehouse)
     table = stream.store.table("live_roster")
 
-    def update(moves: DataFrame, _: int) -> None:
-        table.merge(
-            checkpoint(moves.selectExpr("*", BUCKET)),
-            lambda rows: latest_teams(rows, "last_date").selectExpr("*", BUCKET),
-        )
+    def latest(rows: DataFrame, day: str = "last_date") -> DataFrame:
+        return latest_teams(rows, day).selectExpr("*", BUCKET)
+
+    def update(batch: DataFrame, _: int) -> None:
+        lines = keyed_lines(batch, stream.inputs.read("name_aliases"))
+        table.merge(checkpoint(latest(lines, "game_date")), latest)
 
-    lines = keyed_lines(stream.read("box_scores"), stream.inputs.read("name_aliases"))
-    stream.run(latest_teams(lines), update)
+    stream.run(stream.read("box_scores"), update)
     roster = table.read().drop("bucket")
     newest = roster.groupBy("league_id").agg(F.expr("max(last_date) AS newest"))
     return attach(roster, newest, ["league_id"]).selectExpr(

@@ -59,8 +59,7 @@ class Stream:
         """Hand each batch and its id to `update`, resuming after the last batch that finished."""
         every = self.feed.every
         (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/checkpoint")
+            rows.writeStream.option("checkpointLocation", f"{self.store.root}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(update)
             .start()
