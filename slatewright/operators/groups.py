@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from slatewright.session import checkpoint
 
-# The most rows of one group that a task may hold in memory: about 100 MB of narrow rows.
-TASK_ROWS = 1_000_000
+# The most rows of one group that a task may hold in memory: a few hundred MB of narrow rows.
+TASK_ROWS = 3_000_000
 # Small groups are handed to NumPy together, in chunks of about this many rows.
 CHUNK_ROWS = 50_000
 

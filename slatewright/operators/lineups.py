@@ -135,7 +135,8 @@ def _contenders(pools: DataFrame, keys: Sequence[str], player: str, picks: int)
     """Leave out players who provably are never picked, which bounds a pool by the rules alone.
 
     All rounds together make only so many `picks` at a position. Behind that many better players
-    of the same position and salary, one of them is always both undiscounted and available.
+    of the same position and salary, one of them is always both undiscounted and available. Under
+    the standard rules that leaves at most 250 players per salary, however large the pool was.
     """
     peers = [*keys, "position", "salary"]
     return top_per_group(pools, peers, [F.desc("worth"), player], picks).drop("rank")

@@ -32,7 +32,7 @@ def ingest_quality(spark: SparkSession, data_dir: str, days: Days | date = ALL_D
         "games": checked_schedule(inputs, days),
         "box_rows": box_pages.check_rows(box_pages.read_box_rows(boxes)),
         "projection_rows": projection_pages.read_projection_rows(listings),
-        "stat_files": archive.read_stat_files(inputs.stat_files(days), days),
+        "stat_files": archive.read_files(inputs.stat_files(days), days),
     }
     outcomes = (
         checked.selectExpr(*LEAGUE_DAY, f"'{name}' AS source", "coalesce(problem, 'ok') AS outcome")

@@ -28,12 +28,18 @@ def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_extract(
-    spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: Days | date = ALL_DAYS,
+    strict: bool = False,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The games on the current scoreboards. Those with an unknown city go to quarantine."""
+    """The games on the current scoreboards, with team codes and scores.
+
+    Games with an unknown city go to quarantine, and with `strict` they also fail the job.
+    """
     games = checkpoint(checked_schedule(Inputs(spark, data_dir), days))
-    rejects = Warehouse(spark, warehouse).quarantine("games")
-    rejects.replace_days(schedule.rejected_games(games), days)
+    Warehouse(spark, warehouse).reject("games", schedule.rejected_games(games), days, strict)
     return schedule.scheduled_games(games)
 
 
@@ -55,8 +61,7 @@ def team_game_history(
     boards = pages.latest_fetch(pages.successful(inputs.read("raw_pages", days), "scoreboard"))
     boards = schedule.parse_scoreboards(boards)
     games = checkpoint(schedule.read_schedule(boards, inputs.read("teams")))
-    rejects = Warehouse(spark, warehouse).quarantine("games")
-    rejects.replace_days(schedule.rejected_games(games), days)
+    Warehouse(spark, warehouse).reject("games", schedule.rejected_games(games), days)
     return schedule.mirror_games(schedule.scheduled_games(games))
 
 
@@ -156,9 +161,10 @@ def box_batch(inputs: Inputs, days: Days | date) -> tuple[DataFrame, DataFrame]:
 def score_games(games: DataFrame, parsed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The scored lines of a checked schedule, and what was rejected. Both inputs are read once."""
     games = checkpoint(games)
-    rows = checkpoint(box_pages.read_game_rows(schedule.scheduled_games(games), parsed_pages))
+    rows = box_pages.read_game_rows(schedule.scheduled_games(games), parsed_pages)
+    rows = checkpoint(box_pages.score_rows(rows))
     rejects = box_pages.rejected_lines(rows).union(schedule.rejected_games(games))
-    return box_pages.scored_lines(rows), rejects
+    return box_pages.played(rows), rejects
 
 
 def projection_batch(inputs: Inputs, days: Days | date) -> tuple[DataFrame, DataFrame]:
@@ -173,7 +179,7 @@ def load_box_scores(inputs: Inputs, store: Warehouse, days: Days | date) -> None
     side_by_side(
         inputs.spark,
         lambda: store.table("page_box_scores").replace_days(lines, days),
-        lambda: store.quarantine("box_scores").replace_days(rejects, days),
+        lambda: store.reject("box_scores", rejects, days),
     )
 
 
@@ -182,11 +188,11 @@ def load_projections(inputs: Inputs, store: Warehouse, days: Days | date) -> Non
     side_by_side(
         inputs.spark,
         lambda: store.table("page_projections").replace_days(projections, days),
-        lambda: store.quarantine("projections").replace_days(rejects, days),
+        lambda: store.reject("projections", rejects, days),
     )
 
 
 def _archived_lines(inputs: Inputs, store: Warehouse, days: Days) -> DataFrame:
-    files = checkpoint(archive.read_stat_files(inputs.stat_files(days), days))
-    store.quarantine("stat_files").replace_days(archive.corrupt_files(files), days)
-    return archive.archived_lines(files)
+    files = checkpoint(archive.read_files(inputs.stat_files(days), days))
+    store.reject("stat_files", archive.corrupt_files(files), days)
+    return archive.archived_lines(files).drop("line_idx")

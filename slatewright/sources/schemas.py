@@ -39,6 +39,9 @@ _PROJECTED = """
     stl double, blk double, tov double"""
 _LOG_ENTRY = """
     league_id bigint, game_date date, offense string, log_id bigint, defense string, score int"""
+_PARSED_PAGE = """
+    page_id bigint, league_id bigint, url string, kind string, game_date date, home string,
+    fetched_at timestamp, http_status int, grids array<array<array<string>>>"""
 _RATINGS = "league_id bigint, as_of date, team string, ortg double, drtg double"
 _PAGE_PICK = """
     page_id bigint, round_no int, row_idx int, slate_id bigint, game_date date,
@@ -89,11 +92,8 @@ TABLES = {
     ),
     "ratings": ("as_of", _RATINGS),
     "fantasy_defense": ("as_of", "league_id bigint, as_of date, defense string, drtg double"),
-    "live_pages": (
-        "game_date",
-        """page_id bigint, league_id bigint, url string, kind string, game_date date, home string,
-        fetched_at timestamp, http_status int, grids array<array<array<string>>>""",
-    ),
+    "live_scoreboards": ("game_date", _PARSED_PAGE),
+    "live_box_pages": ("game_date", _PARSED_PAGE),
     "live_box_scores": ("game_date", _PAGE_BOX_LINE),
     "live_lineups": (
         "game_date",

@@ -70,7 +70,10 @@ class Table:
         self._overwrite(kept.unionByName(rows.select(*self.schema.names)), may_empty=touched)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set:
-        """Store what `combine` makes of `rows` and their partitions' rows, and name these."""
+        """Store what `combine` makes of `rows` together with the rows of their partitions.
+
+        Returns those partitions. `rows` are read twice.
+        """
         touched = self.partitions_of(rows)
         stored = self.read_partitions(touched)
         self._overwrite(combine(stored.unionByName(rows, allowMissingColumns=True)))
@@ -215,6 +218,15 @@ class Warehouse:
         schema = StructType.fromDDL(schemas.QUARANTINE)
         return Table(self.spark, f"{self.root}/quarantine/{name}", "game_date", schema)
 
+    def reject(
+        self, name: str, rejects: DataFrame, days: Days | date = ALL_DAYS, strict: bool = False
+    ) -> None:
+        """Make `rejects` the given days' content of a quarantine; if `strict`, raise on any."""
+        table = self.quarantine(name)
+        table.replace_days(rejects, days)
+        if strict and (example := table.read(days).first()):
+            raise ValueError(f"{example.reason} {example.detail}; see {table.path} for all rejects")
+
     def snapshot(self, name: str) -> Snapshot:
         schema = StructType.fromDDL(schemas.SNAPSHOTS[name])
         return Snapshot(self.spark, f"{self.root}/{name}", schemas.file_format(name), schema)

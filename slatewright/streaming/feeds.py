@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -74,7 +75,13 @@ class Stream:
             parts = _in_parts(rows, ARRIVAL[table], batches)
             copies.publish(parts.write.partitionBy("part").parquet)
         files = self.spark.read.schema(rows.schema).parquet(copies.require()).inputFiles()
-        return copies.require(), max(len(files) // batches, 1)
+        return copies.require(), _batch_share(len(files), batches)
+
+
+def _batch_share(n_files: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave the last batch empty."""
+    share = math.ceil(n_files / batches)
+    return share if share * (batches - 1) < n_files else max(share - 1, 1)
 
 
 def _in_parts(rows: DataFrame, arrived_at: str, n_parts: int) -> DataFrame:

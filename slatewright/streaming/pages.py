@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slatewright.operators import projection_pages
 from slatewright.operators.box_pages import parse_box_pages
 from slatewright.operators.game_log import LEAGUE_DAY
+from slatewright.operators.groups import attach
 from slatewright.operators.lineups import pick_lineups
 from slatewright.operators.pages import FETCH_ORDER, URL, current_pages, latest_fetch, successful
 from slatewright.operators.schedule import GAME, parse_scoreboards, read_schedule
@@ -27,28 +28,29 @@ def stream_box_ingest(
     games of the league-days it touches from the latest pages.
     """
     stream = Stream(spark, data_dir, "box_ingest", feed, warehouse)
-    kept, table = stream.store.table("live_pages"), stream.store.table("live_box_scores")
+    scoreboards, box_pages, table = map(
+        stream.store.table, ("live_scoreboards", "live_box_pages", "live_box_scores")
+    )
 
     def update(batch: DataFrame, _: int) -> None:
         new_boards, new_boxes = successful(batch, "scoreboard"), successful(batch, "box")
-        parsed_boards = parse_scoreboards(latest_fetch(new_boards))
-        kept.append(parsed_boards.union(parse_box_pages(latest_fetch(new_boxes, GAME))))
-        pages = kept.read()
         # A revised scoreboard also withdraws its games from any day it was about before.
-        revised = successful(pages, "scoreboard").join(new_boards, list(URL), "left_semi")
-        touched = revised.select(*LEAGUE_DAY).union(new_boxes.select(*LEAGUE_DAY))
-        touched = scratch_table(touched.distinct())
+        revised = attach(scoreboards.read(), new_boards.select(*URL).distinct(), URL, "left_semi")
+        arrived = successful(batch, "scoreboard", "box").select(*LEAGUE_DAY)
+        touched, *_ = side_by_side(
+            spark,
+            lambda: scratch_table(revised.select(*LEAGUE_DAY).union(arrived).distinct()),
+            lambda: scoreboards.append(parse_scoreboards(latest_fetch(new_boards))),
+            lambda: box_pages.append(parse_box_pages(latest_fetch(new_boxes, GAME))),
+        )
         days = table.partitions_of(touched)
         if not days:
             return
-
-        def on_touched_days(rows: DataFrame) -> DataFrame:
-            rows = rows.where(F.col("game_date").isin(days))
-            return rows.join(touched, list(LEAGUE_DAY), "left_semi")
-
-        boards = on_touched_days(current_pages(pages, "scoreboard", Days(min(days), max(days))))
-        boxes = latest_fetch(on_touched_days(successful(pages, "box")), GAME)
-        lines, rejects = score_games(read_schedule(boards, stream.inputs.read("teams")), boxes)
+        boards = current_pages(scoreboards.read(), "scoreboard", Days(min(days), max(days)))
+        boards = boards.join(touched, list(LEAGUE_DAY), "left_semi")
+        boxes = box_pages.read_partitions(days).join(touched, list(LEAGUE_DAY), "left_semi")
+        games = read_schedule(boards, stream.inputs.read("teams"))
+        lines, rejects = score_games(games, latest_fetch(boxes, GAME))
         side_by_side(
             spark,
             lambda: table.replace_groups(lines, touched),

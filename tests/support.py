@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slatewright.cli import jobs
 from slatewright.sources.schemas import INPUTS
 
 
@@ -68,6 +70,16 @@ def settings(spark, changes):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def started_jobs(request, spark, data):
+    """Futures of the jobs that a module's selected tests name. Small jobs overlap well."""
+    cases = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["job"] for test in cases if "job" in test.fixturenames]
+    threads = ThreadPoolExecutor(3)
+    yield {n: threads.submit(lambda job: job(spark, data).toArrow(), jobs()[n]) for n in names}
+    threads.shutdown(cancel_futures=True)
+
+
 def final_plan(result):
     """The physical plan that really ran."""
     result.collect()

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from slatewright.plans import audits, ingest, players
 from slatewright.season import Days
 from slatewright.sources.starter_lookups import TEAM_ALIASES, write_starter_lookups
@@ -66,6 +68,8 @@ def test_schedule_takes_the_latest_success_and_rejects_games_alone(spark, tmp_pa
     ]
     [(reason, detail)] = quarantined(spark, root, "games", "reason", "detail")
     assert (reason, json.loads(detail)["cities"]) == ("unknown_city", ["alder"])
+    with pytest.raises(ValueError, match="unknown_city.*alder"):
+        ingest.schedule_extract(spark, data, strict=True)
 
 
 def test_box_rows_are_rejected_alone_and_a_rerun_replaces_its_own_days(spark, tmp_path, root):

@@ -8,18 +8,18 @@ from slatewright import cli
 from slatewright.plans import players
 from slatewright.rules import Rules
 from slatewright.season import Days
-from tests.support import day, final_plan, rows_of, settings, write_inputs
+from tests.support import day, final_plan, rows_of, settings, started_jobs, write_inputs
 
 
 @pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def without_data(request, spark, tmp_path_factory):
+    with started_jobs(request, spark, write_inputs(tmp_path_factory.mktemp("empty"))) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", cli.jobs())
-def test_empty_tables_are_no_failure(spark, no_data, name):
-    rows = cli.jobs()[name](spark, no_data).collect()
-    assert len(rows) == (16 if name == "feature_correlations" else 0)
+@pytest.mark.parametrize("job", cli.jobs())
+def test_empty_tables_are_no_failure(without_data, job):
+    assert without_data[job].result().num_rows == (16 if job == "feature_correlations" else 0)
 
 
 def test_days_and_columns_reach_the_scans(spark, small_data):
