@@ -16,6 +16,7 @@ from slatewright.functions.scoring import millionths
 from slatewright.operators.groups import map_groups, schema_of, top_per_group
 from slatewright.operators.knapsack import best_lineups
 from slatewright.rules import STANDARD, Rules
+from slatewright.session import checkpoint
 
 
 def pick_lineups(
@@ -65,6 +66,30 @@ def pick_lineups(
     return map_groups(candidates, [*keys, *sweep], solve, schema, order=["position", player])
 
 
+def fallbacks(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
+    """For each player of a pool's best lineup, the best one without them and the FP it loses."""
+    valued = _eligible(pools.withColumn("worth", millionths("fp")), rules, "worth")
+    shortlist = _contenders(valued, keys, "player_id", max(rules.quotas.values()) + 1)
+    shortlist = checkpoint(shortlist.select(*pools.columns))
+    totals = (
+        F.expr("sort_array(collect_list(player_id)) AS player_ids"),
+        F.sum(millionths("fp")).alias("total"),
+    )
+    best = pick_lineups(shortlist, keys, rules=rules).groupBy(*keys).agg(*totals)
+    without_one = (
+        shortlist.join(best.hint("merge"), list(keys))
+        .selectExpr(*pools.columns, "total AS best_total", "explode(player_ids) AS scratched_id")
+        .where("player_id != scratched_id")
+    )
+    cases = [*keys, "scratched_id"]
+    return (
+        pick_lineups(without_one, cases, rules=rules)
+        .groupBy(*cases, "best_total")
+        .agg(*totals)
+        .selectExpr(*cases, "player_ids", "(best_total - total) / 1e6 AS fp_lost")
+    )
+
+
 def feasibility(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
     """Whether each pool allows a lineup: `ok`, `short` of a position, or `over_cap`."""
     is_eligible = _is_eligible(rules, "fp")

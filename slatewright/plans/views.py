@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from slatewright.operators import actuals, identity, roster, stat_lines
+from slatewright.operators import actuals, entries, identity, roster, stat_lines
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources.inputs import Inputs
 
 PROJECTION = ("slate_id", "player_id", "league_id", "game_date")
 POOL = ("pos", "fp", "salary")
+_MATCHUP = ("player_name", "team", "opp")
 
 
 def projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
@@ -30,10 +31,14 @@ def keyed_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAY
 
 def oriented_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """`keyed_projections` with `player_team`, `loc`, and own `team` and `opp` as of their day."""
-    listed = keyed_projections(inputs, "team", "opp", *columns, days=days)
-    recoded = identity.recode_teams(listed, inputs.read("team_aliases"), "team", "opp")
-    history = keyed_lines(inputs, roster.roster_window(days))
-    return roster.orient(roster.with_team_at_the_time(recoded, history))
+    return _oriented(inputs, projections(inputs, *_MATCHUP, *columns, days=days), days)
+
+
+def oriented_picks(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
+    """Like `oriented_projections`, once for each saved lineup that holds the player."""
+    picks = entries.distinct_picks(inputs.read("entered_lineups"))
+    listed = projections(inputs, *_MATCHUP, *columns, days=days)
+    return _oriented(inputs, listed.join(picks, list(entries.LISTING)), days)
 
 
 def scored_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
@@ -62,3 +67,10 @@ def with_position(inputs: Inputs, lines: DataFrame) -> DataFrame:
     """The named ones of `lines`, with the position that projections most often give the player."""
     keyed = identity.keyed_lines(lines, inputs.read("name_aliases"))
     return identity.with_usual_position(keyed, keyed_projections(inputs, "pos"))
+
+
+def _oriented(inputs: Inputs, listed: DataFrame, days: Days | date) -> DataFrame:
+    keyed = identity.with_name_key(listed, inputs.read("name_aliases")).drop("player_name")
+    recoded = identity.recode_teams(keyed, inputs.read("team_aliases"), "team", "opp")
+    history = keyed_lines(inputs, roster.roster_window(days))
+    return roster.orient(roster.with_team_at_the_time(recoded, history))
