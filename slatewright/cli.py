@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -51,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("slatewright").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -21,10 +21,15 @@ _TABLE_TAG = rf"/?t(?:able|[rdh]){_NAME_ENDS}"
 _NOT_COLSPAN = rf"[\s/]*+(?!colspan\s*=)[^\s/=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
 _COLSPAN = rf"""(?:{_NOT_COLSPAN})*+[\s/]*+colspan\s*(=)\s*["']?\s*([0-9]{{1,6}})(?![0-9])"""
 _MARKUP = (
+    # Most tags are bare row and cell tags, which need no change.
     r"<(?!/?t[dhr]>)(?is:"
+    # A comment.
     r"!--.*?(?:-->|\z)"
+    # A script or style with its content.
     rf"|(script|style){_NAME_ENDS}.*?(?:</\1\s*>|\z)"
+    # A table tag. It is recognized before "<" is captured, because Java never undoes that capture.
     rf"|(?={_TABLE_TAG})(?<=(<))({_TABLE_TAG})(?:{_COLSPAN})?+{_ATTRIBUTES}(>)"
+    # Any other tag.
     rf"|[/!?]?[a-z]{_ATTRIBUTES}(?:>|\z))"
 )
 # The groups that are filled for table tags only: "<", the name, "=" and the span if any, ">".

@@ -116,8 +116,10 @@ def cluster(points: DataFrame, counts: Sequence[int]) -> dict[int, kmeans.Cluste
 def fit_archetypes(profiles: DataFrame, k: int = N_ARCHETYPES) -> StyleModel | None:
     """Axes and `k` centers, numbered by their smallest member; None if there are too few points."""
     model = fit_axes(profiles)
-    points = model and model.project(profiles)
-    clustering = model and cluster(points, [k]).get(k)
+    if model is None:
+        return None
+    points = model.project(profiles)
+    clustering = cluster(points, [k]).get(k)
     if clustering is None:
         return None
     members = replace(model, centers=clustering.centers.tolist()).classify(points)

@@ -122,14 +122,17 @@ def _unit_profiles(spark: SparkSession, data_dir: str, days: Days | date) -> Dat
 
 def _points(profiles: DataFrame) -> DataFrame:
     model = archetypes.fit_axes(profiles)
-    return model.project(profiles) if model else _classified(profiles, None)
+    return model.project(profiles) if model else _nobody(profiles)
 
 
 def _classified(profiles: DataFrame, model: StyleModel | None) -> DataFrame:
-    if model:
-        return model.classify(model.project(profiles))
-    placeholders = ("array(0D) AS point", "0 AS archetype", "array(0D) AS center")
-    return profiles.limit(0).selectExpr("*", *placeholders)
+    return model.classify(model.project(profiles)) if model else _nobody(profiles)
+
+
+def _nobody(profiles: DataFrame) -> DataFrame:
+    """No rows, but the columns that a model adds: the result when there are too few players."""
+    columns = ("array(0D) AS point", "0 AS archetype", "array(0D) AS center")
+    return profiles.limit(0).selectExpr("*", *columns)
 
 
 def _fit_labels(profiles: DataFrame, store: Warehouse) -> DataFrame:

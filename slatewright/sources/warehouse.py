@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from slatewright.season import ALL_DAYS, Days
 from slatewright.session import scratch_path
 from slatewright.sources import folders, formats, schemas
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -188,9 +191,12 @@ class Progress:
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a step unless it is finished. One that stops midway runs again from its start."""
-        if step not in self.finished():
-            action()
-            self.mark(step)
+        if step in self.finished():
+            log.info("Skipping %s, which %s lists as finished", step, self.path)
+            return
+        log.info("Running %s", step)
+        action()
+        self.mark(step)
 
 
 class Warehouse:

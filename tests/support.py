@@ -71,12 +71,13 @@ def settings(spark, changes):
 
 
 @contextmanager
-def started_jobs(request, spark, data):
-    """Futures of the jobs that a module's selected tests name. Small jobs overlap well."""
-    cases = (test for test in request.session.items if test.module is request.module)
-    names = [test.callspec.params["job"] for test in cases if "job" in test.fixturenames]
+def started_jobs(request, run):
+    """Futures of `run` on each job that a fixture's tests name. Small jobs overlap well."""
+    own = (test for test in request.session.items if test.module is request.module)
+    users = (test for test in own if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["job"] for test in users]
     threads = ThreadPoolExecutor(3)
-    yield {n: threads.submit(lambda job: job(spark, data).toArrow(), jobs()[n]) for n in names}
+    yield {name: threads.submit(lambda job: run(job).toArrow(), jobs()[name]) for name in names}
     threads.shutdown(cancel_futures=True)
 
 

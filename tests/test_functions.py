@@ -1,4 +1,7 @@
+import csv
 import html
+import io
+import random
 import unicodedata
 from datetime import date
 from html.entities import html5
@@ -84,6 +87,16 @@ def test_csv_records_follow_standard_quoting(spark):
     check(spark, csv_text.csv_records, cases)
 
 
+def test_any_written_csv_reads_back(spark):
+    chance, cases = random.Random(1), {}
+    for _ in range(500):
+        fields = ["".join(chance.choices('ab ,"\r\n\\é', k=chance.randint(0, 4))) for _ in range(6)]
+        records, file = [fields[:3], fields[3:]], io.StringIO()
+        csv.writer(file, lineterminator=chance.choice(["\n", "\r\n"])).writerows(records)
+        cases[file.getvalue()] = records
+    check(spark, csv_text.csv_records, cases)
+
+
 def test_only_real_daily_files_have_a_date(spark):
     others = ["Stats/stats_2021-02-30.csv", "stats/stats_2021-01-05.csv"]
     others += ["Stats/stats_2021-1-5.csv", "Stats/stats_2021-13-05.csv"]

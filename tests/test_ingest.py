@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 
@@ -36,13 +37,36 @@ AWKWARD = [
 ]
 
 
+def random_markup(chance):
+    """A made-up page of flat, closed tables with clutter wherever HTML allows it."""
+    attributes = ["", "", "", " class=a", ' title="<td> & >"', " colspan=2", " x COLSPAN='03' y "]
+    clutter = ["", "", "\r\n", "<!--<tr>-->", "<script>a</td><td>b</script>", "<tbody>", "stray"]
+    texts = ["7", "a=b", "é", " ", "\n", "\N{NBSP}", " < ", ">", "& "]
+    texts += ["&#160;", "&lt;td&gt;", "<b>"]
+
+    def some(make, most):
+        return "".join(make() for _ in range(chance.randint(0, most)))
+
+    def element(tag, content):
+        opening, closing = (chance.choice([tag, tag, tag.upper(), tag.title()]) for _ in range(2))
+        inside, after = chance.choice(attributes), chance.choice(clutter)
+        return f"<{opening}{inside}>{content}</{closing}>{after}"
+
+    def cell():
+        content = some(lambda: chance.choice(texts + clutter), 4)
+        return element(chance.choice(["td", "td", "th"]), content)
+
+    return some(lambda: element("table", some(lambda: element("tr", some(cell, 4)), 3)), 3)
+
+
 def quarantined(spark, root, name, *columns):
     return rows_of(Warehouse(spark, root).quarantine(name).read(), *columns)
 
 
 def test_tables_match_an_html_parser(spark, small_data, tmp_path):
     pages = read_inputs(small_data)["raw_pages"]
-    pages += [page(-n, "box", html) for n, html in enumerate(AWKWARD)]
+    made_up = AWKWARD + [random_markup(random.Random(seed)) for seed in range(2_000)]
+    pages += [page(-n, "box", html) for n, html in enumerate(made_up)]
     expected = [row for p in pages for row in plain.table_rows(p["page_id"], p["html"])]
     result = ingest.html_table_extract(spark, write_inputs(tmp_path, raw_pages=pages))
     assert_same_rows(result, expected)

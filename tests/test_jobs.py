@@ -13,7 +13,8 @@ from tests.support import day, final_plan, rows_of, settings, started_jobs, writ
 
 @pytest.fixture(scope="module")
 def without_data(request, spark, tmp_path_factory):
-    with started_jobs(request, spark, write_inputs(tmp_path_factory.mktemp("empty"))) as futures:
+    data = write_inputs(tmp_path_factory.mktemp("empty"))
+    with started_jobs(request, lambda job: job(spark, data)) as futures:
         yield futures
 
 
