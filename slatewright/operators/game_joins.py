@@ -123,11 +123,11 @@ def _over_games(
     """Add aggregates over each side's games, where `paired` sums `column` of a game's two sides."""
     for role, wanted in (("offense", "attacks"), ("defense", "NOT attacks")):
         values = sides.where(wanted).selectExpr(*keys, f"team AS {role}", f"{column} AS of_{role}")
-        games = attach(games, values, [*keys, role], "inner")
+        games = attach(games, values, [*keys, role])
     side = [*keys, "team", "attacks"]
     totals = (
         games.selectExpr(*keys, "score", "of_offense + of_defense AS paired", _BOTH_SIDES)
         .groupBy(*side)
         .agg(*map(F.expr, aggregates))
     )
-    return attach(sides, totals, side, "inner")
+    return attach(sides, totals, side)

@@ -90,7 +90,10 @@ def _sample(points: DataFrame, size: int, importance: str) -> tuple[np.ndarray,
         .selectExpr("*", f"{importance} AS importance")
         .selectExpr("*", "weight * importance * 1e15 / (pmod(draw, bigint(1e15)) + 1) AS priority")
         .orderBy(F.desc("priority"), "point")
-        .take(size + 1)
+        .limit(size + 1)
+        # Merged by an executor, or every partition's best points would be collected.
+        .coalesce(1)
+        .collect()
     )
     threshold = rows.pop().priority if len(rows) > size else 0
     weights = [max(row.weight, threshold / row.importance) for row in rows]

@@ -19,7 +19,8 @@ from slatewright.season import ALL_DAYS, Days
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.warehouse import Warehouse
 
-DAYS_PER_STEP = 60
+# A stop costs at most this many days' work.
+DAYS_PER_STEP = 14
 
 log = logging.getLogger(__name__)
 
