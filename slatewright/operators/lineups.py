@@ -27,7 +27,7 @@ def pick_lineups(
     value: Column | None = None,
     rules: Rules = STANDARD,
     n_lineups: int = 1,
-    sweep: Mapping[str, Sequence[int]] = {},
+    sweep: Mapping[str, Sequence[int]] | None = None,
 ) -> DataFrame:
     """The picked rows of each pool, with `round_no` from 1. A pool without a lineup gives none.
 
@@ -36,6 +36,7 @@ def pick_lineups(
     the smaller ids. `sweep` solves every pool once per listed `cap` or `decay_pct`, and adds
     that column.
     """
+    sweep = sweep or {}
     settings = {"cap": [rules.cap], "decay_pct": [rules.decay_pct], **sweep}
     valued = pools.withColumn("worth", millionths("fp") if value is None else value)
     candidates = _contenders(

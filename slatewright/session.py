@@ -32,9 +32,12 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Jobs give the same results in any other."""
-    builder = SparkSession.builder.appName("slatewright").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("slatewright").config(map=SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -15,6 +15,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def children_holding(spark: SparkSession, path: str, marker: str) -> list[str]:
+    """The sorted names of the subfolders that hold a file called `marker`."""
+    system, pattern = _locate(spark, f"{path}/*/{marker}")
+    return sorted(hit.getPath().getParent().getName() for hit in system.globStatus(pattern) or [])
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in a folder that Spark would read."""
     system, target = _locate(spark, folder)

@@ -18,6 +18,11 @@ from slatewright.season import ALL_DAYS, Days
 from slatewright.session import scratch_path
 from slatewright.sources import folders, formats, schemas
 
+# Marks a partition that was replaced by no rows. Its files stay, but no longer count.
+WITHDRAWN = "_WITHDRAWN"
+# Marks a version that was written to the end.
+PUBLISHED = "_PUBLISHED"
+
 log = logging.getLogger(__name__)
 
 
@@ -33,14 +38,11 @@ class Table:
 
     def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
         """The stored rows of the given days. A table that was never written has none."""
-        if days != ALL_DAYS:
-            return self.read_partitions(self._stored_days(days))
-        return self._scan([self.path] if folders.exists(self.spark, self.path) else [])
+        return self._scan(self._stored() if days == ALL_DAYS else self._stored_days(days))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions, without listing the files of any other."""
-        wanted = sorted(set(map(str, values)).intersection(self._stored()))
-        return self._scan([self._folder(value) for value in wanted])
+        return self._scan(self._stored().intersection(map(str, values)))
 
     def empty(self) -> DataFrame:
         nulls = (f"cast(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
@@ -51,7 +53,11 @@ class Table:
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._partitioned(rows).save(self.path, mode="append")
+        """Add rows. A withdrawn partition would hide new files too, so it must be written anew."""
+        if self._withdrawn():
+            self.merge(rows, lambda together: together)
+        else:
+            self._partitioned(rows).save(self.path, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Days | date = ALL_DAYS) -> None:
         """Make `rows` the whole content of the given days, even of days that get no rows."""
@@ -84,35 +90,41 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, may_empty: Collection = ()) -> None:
         """Spark swaps only the partitions that get rows. One that kept its old files got none."""
-        stored = sorted(set(map(str, may_empty)).intersection(self._stored())) if may_empty else []
+        stored = self._stored().intersection(map(str, may_empty)) if may_empty else ()
         old_files = {f: folders.any_data_file(self.spark, f) for f in map(self._folder, stored)}
         writer = self._partitioned(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
         for folder, old_file in old_files.items():
             if old_file and folders.exists(self.spark, old_file):
-                no_rows = self.empty().drop(self.partition)
-                formats.writer(no_rows, self.file_format).save(folder, mode="overwrite")
+                folders.touch(self.spark, f"{folder}/{WITHDRAWN}")
 
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.selectExpr(*self.schema.names).to(self.schema).hint("rebalance", self.partition)
         return formats.writer(rows, self.file_format).partitionBy(self.partition)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, values: set[str]) -> DataFrame:
+        if not values:
             return self.empty()
+        paths = sorted(map(self._folder, values))
         reader = formats.reader(self.spark, self.file_format, self.schema)
         return reader.load(paths, basePath=self.path).selectExpr(*self.schema.names)
 
-    def _folder(self, value: object) -> str:
+    def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition}={value}"
 
-    def _stored(self) -> list[str]:
-        pairs = (name.partition("=") for name in folders.children(self.spark, self.path))
-        return [value for column, _, value in pairs if column == self.partition]
+    def _stored(self) -> set[str]:
+        return self._values(folders.children(self.spark, self.path)) - self._withdrawn()
+
+    def _stored_days(self, days: Days | date) -> set[str]:
+        return {value for value in self._stored() if date.fromisoformat(value) in Days.of(days)}
+
+    def _withdrawn(self) -> set[str]:
+        return self._values(folders.children_holding(self.spark, self.path, WITHDRAWN))
 
-    def _stored_days(self, days: Days | date) -> list[str]:
-        return [value for value in self._stored() if date.fromisoformat(value) in Days.of(days)]
+    def _values(self, folder_names: list[str]) -> set[str]:
+        pairs = (name.partition("=") for name in folder_names)
+        return {value for column, _, value in pairs if column == self.partition}
 
 
 @dataclass(frozen=True)
@@ -129,13 +141,12 @@ class Versions:
         """Let `write` fill a new folder, and make that folder current if it succeeds."""
         folder = f"{self.path}/{self._last_number() + 1:08d}{label and '-' + label}"
         write(folder)
-        folders.touch(self.spark, f"{folder}/_PUBLISHED")
+        folders.touch(self.spark, f"{folder}/{PUBLISHED}")
 
     def current(self, label: str = "") -> str | None:
         """The newest published folder, or the newest one with the given label."""
-        for name in reversed(folders.children(self.spark, self.path)):
-            wanted = not label or name.partition("-")[2] == label
-            if wanted and folders.exists(self.spark, f"{self.path}/{name}/_PUBLISHED"):
+        for name in reversed(folders.children_holding(self.spark, self.path, PUBLISHED)):
+            if not label or name.partition("-")[2] == label:
                 return f"{self.path}/{name}"
         return None
 

@@ -52,9 +52,13 @@ class Stream:
             folder, files_per_batch = f"{self.feed.landing}/{table}", self.feed.files_per_batch
         else:
             folder, files_per_batch = self._replay(table)
-        reader = self.spark.readStream.schema(INPUTS[table])
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(folder)
+        return (
+            self.spark.readStream.schema(INPUTS[table])
+            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+            # By default Spark silently skips a file that is a week older than the newest one.
+            .option("maxFileAge", "36500d")
+            .parquet(folder)
+        )
 
     def run(self, rows: DataFrame, update: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch and its id to `update`, resuming after the last batch that finished."""

@@ -1,5 +1,6 @@
 """Streams that get their files in awkward orders, stop in the middle of a batch, and resume."""
 
+import os
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -18,14 +19,16 @@ from tests.support import arrow_table, assert_same_rows, day, moment, rows_of, w
 
 @pytest.fixture
 def deliver(spark, tmp_path, root):
-    """Land one new file per given table, and run a stream until it has caught up."""
+    """Land one file per given table, each dated a year before the last, and run a stream."""
     data, numbers = write_inputs(tmp_path / "static", teams=TEAMS), count()
 
     def run(job, **files):
         for table, rows in files.items():
             (tmp_path / table).mkdir(exist_ok=True)
-            target = tmp_path / table / f"{next(numbers)}.parquet"
+            number = next(numbers)
+            target = tmp_path / table / f"{number}.parquet"
             pq.write_table(arrow_table(INPUTS[table], rows), target)
+            os.utime(target, (0, moment(-365 * number).timestamp()))
         return job(spark, data, feed=Feed(str(tmp_path)), warehouse=root)
 
     return run
