@@ -1,6 +1,8 @@
 """Reconciling how the sources spell players and teams."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.names import name_key
@@ -17,7 +19,7 @@ def with_name_key(rows: DataFrame, name_aliases: DataFrame) -> DataFrame:
     spelled = rows.join(aliases, "player_name", "left").selectExpr(
         "* EXCEPT (preferred_name)", "coalesce(preferred_name, player_name) AS spelling"
     )
-    return spelled.withColumn("name_key", name_key(F.col("spelling"))).drop("spelling")
+    return spelled.withColumn("name_key", _key_of("spelling")).drop("spelling")
 
 
 def keyed_lines(box_scores: DataFrame, name_aliases: DataFrame) -> DataFrame:
@@ -78,3 +80,9 @@ def with_usual_position(lines: DataFrame, projections: DataFrame) -> DataFrame:
     listings = projections.groupBy(*NAME, "pos").count()
     usual = top_per_group(listings, NAME, [F.desc("count"), "pos"]).select(*NAME, "pos")
     return attach(lines, usual, NAME).fillna({"pos": UNKNOWN})
+
+
+@cache
+def _key_of(column: str) -> Column:
+    """Built once, because it takes hundreds of calls into the JVM and streams need it per batch."""
+    return name_key(F.col(column))

@@ -6,6 +6,8 @@ A pool's rows need `pos`, `salary` and an id that is unique within the pool.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -37,34 +39,26 @@ def pick_lineups(
     that column.
     """
     sweep = sweep or {}
-    settings = {"cap": [rules.cap], "decay_pct": [rules.decay_pct], **sweep}
+    variants = [replace(rules, **dict(zip(sweep, tried))) for tried in product(*sweep.values())]
     valued = pools.withColumn("worth", millionths("fp") if value is None else value)
+    affordable = f"salary <= {max(variant.cap for variant in variants)}"
     candidates = _contenders(
-        _eligible(valued, rules, "worth").where(f"salary <= {max(settings['cap'])}"),
+        _eligible(valued, rules, "worth").where(affordable),
         keys,
         player,
         max(rules.quotas.values()) * n_lineups,
     )
-    for name, choices in settings.items():
-        candidates = candidates.withColumn(name, F.explode(F.lit(list(choices))))
-    carried = [*pools.columns, *sweep]
-    quotas = list(rules.quotas.values())
+    carried = pools.columns
 
     def solve(table: pa.Table, pool: np.ndarray) -> Iterator[pa.Table]:
-        position, salary, worth, cap, decay_pct = (
-            table[name].to_numpy().astype(np.int64)
-            for name in ("position", "salary", "worth", "cap", "decay_pct")
-        )
-        cap = cap[np.diff(pool, prepend=-1) != 0]
-        for round_no in range(1, n_lineups + 1):
-            picks = best_lineups(pool, position, salary, worth, cap, quotas).ravel()
-            hundreds, rest = np.divmod(worth[picks], 100)
-            worth[picks] = hundreds * decay_pct[picks] + rest * decay_pct[picks] // 100
-            number = pa.array(np.full(len(picks), round_no, np.int32))
-            yield table.select(carried).take(picks).append_column("round_no", number)
+        for variant in variants:
+            for round_no, picks in enumerate(islice(_rounds(table, pool, variant), n_lineups), 1):
+                labels = [*(getattr(variant, name) for name in sweep), round_no]
+                columns = [np.full(len(picks), label, np.int32) for label in labels]
+                yield pa.table(table.select(carried).take(picks).columns + columns, schema.names)
 
-    schema = schema_of(candidates, carried, "round_no int")
-    return map_groups(candidates, [*keys, *sweep], solve, schema, order=["position", player])
+    schema = schema_of(pools, carried, ", ".join(f"{name} int" for name in [*sweep, "round_no"]))
+    return map_groups(candidates, keys, solve, schema, order=["position", player])
 
 
 def fallbacks(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
@@ -148,6 +142,20 @@ def variety(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _rounds(table: pa.Table, pool: np.ndarray, rules: Rules) -> Iterator[np.ndarray]:
+    """The rows that each round picks from all pools, before it discounts them."""
+    position, salary, worth = (
+        table[name].to_numpy().astype(np.int64) for name in ("position", "salary", "worth")
+    )
+    cap, quotas = np.full(pool[-1] + 1, rules.cap), list(rules.quotas.values())
+    while True:
+        picks = best_lineups(pool, position, salary, worth, cap, quotas).ravel()
+        yield picks
+        # This is worth * decay_pct // 100, in a form that cannot overflow.
+        hundreds, rest = np.divmod(worth[picks], 100)
+        worth[picks] = hundreds * rules.decay_pct + rest * rules.decay_pct // 100
+
+
 def _is_eligible(rules: Rules, value: str) -> Column:
     return F.col("pos").isin(*rules.quotas) & F.expr(f"{value} IS NOT NULL AND salary >= 0")
 

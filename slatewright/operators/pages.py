@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions import markup
@@ -59,10 +60,7 @@ def with_tables(pages: DataFrame) -> DataFrame:
 
 def with_grids(pages: DataFrame, chosen_tables: str) -> DataFrame:
     """Replace `html` by `grids`: the rows of cells of each table that the expression chooses."""
-    grids = F.transform(
-        F.expr(chosen_tables), lambda table: F.transform(markup.table_rows(table), markup.row_cells)
-    )
-    return with_tables(pages).withColumn("grids", grids).drop("tables", "n_tables")
+    return with_tables(pages).withColumn("grids", _grids(chosen_tables)).drop("tables", "n_tables")
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
@@ -77,3 +75,11 @@ def table_cells(pages: DataFrame) -> DataFrame:
         .withColumns({"is_header": markup.is_header_row(row), "cells": markup.row_cells(row)})
         .drop("row")
     )
+
+
+@cache
+def _grids(tables: str) -> Column:
+    """Built once, because it takes hundreds of calls into the JVM and streams need it per batch."""
+    return F.transform(
+        F.expr(tables), lambda table: F.transform(markup.table_rows(table), markup.row_cells)
+    )

@@ -15,7 +15,7 @@ from slatewright.operators.ratings import in_daily_windows
 from slatewright.operators.roster import latest_teams
 from slatewright.operators.stat_lines import PLAYER, TEAM_DAY, with_tenths
 from slatewright.season import ROSTER_DAYS, SEASON_START, Days
-from slatewright.session import checkpoint
+from slatewright.session import checkpoint, side_by_side
 from slatewright.streaming.feeds import REPLAY, Feed, Stream
 from slatewright.streaming.tallies import tally
 
@@ -131,10 +131,11 @@ def stream_projection_actuals(
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(keyed_lines(batch, stream.inputs.read("name_aliases")))
-        sides.append(arrived)
         touched = arrived.select(*PLAYER_DAY)
-        known = sides.read_partitions(sides.partitions_of(touched))
-        known = attach(known, touched.distinct(), PLAYER_DAY, "left_semi")
+        days, _ = side_by_side(
+            spark, lambda: sides.partitions_of(touched), lambda: sides.append(arrived)
+        )
+        known = attach(sides.read_partitions(days), touched.distinct(), PLAYER_DAY, "left_semi")
         projections = known.where("slate_id IS NOT NULL").drop("fp_tenths").distinct()
         matches = with_actuals(projections, known.where("slate_id IS NULL")).where("n_matches > 0")
         table.replace_groups(matches.selectExpr("*", "actual - fp AS fp_error"), touched)
