@@ -8,7 +8,7 @@ only if two thirds of their letters already agree.
 
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.operators.identity import NAME
@@ -38,23 +38,22 @@ def closest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _under_signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    folded = names.select(*NAME, F.lower("name_key").alias("folded"))
-    return folded.withColumn("signature", F.explode_outer(_signatures(growths)))
-
-
-def _signatures(growths: list[tuple[int, int]]) -> Column:
-    """Hashes of `folded` without pieces i and j, supposing these grew by a and b letters."""
+    """Each name's hashes without pieces i and j, supposing these grew by a and b letters."""
     cases = ", ".join(
-        f"named_struct('i', {i}, 'j', {j}, 'a', {a}, 'b', {b})"
+        f"({i}, {j}, {a}, {b})"
         for (i, j), (a, b) in product(combinations(range(PIECES), 2), growths)
     )
-    known_length = "(length(folded) - c.a - c.b)"
 
     def edge(piece: str) -> str:
-        return f"int(({piece}) * {known_length} div {PIECES})"
+        return f"int(({piece}) * known_length div {PIECES})"
 
-    head = f"substring(folded, 1, {edge('c.i')})"
-    middle = f"substring(folded, {edge('c.i + 1')} + c.a + 1, {edge('c.j')} - {edge('c.i + 1')})"
-    tail = f"substring(folded, {edge('c.j + 1')} + c.a + c.b + 1)"
-    signature = f"xxhash64({known_length}, c.i, c.j, {head}, {middle}, {tail})"
-    return F.expr(f"array_distinct(transform(array({cases}), c -> {signature}))")
+    head = f"substring(folded, 1, {edge('i')})"
+    middle = f"substring(folded, {edge('i + 1')} + a + 1, {edge('j')} - {edge('i + 1')})"
+    tail = f"substring(folded, {edge('j + 1')} + a + b + 1)"
+    signature = f"xxhash64(known_length, i, j, {head}, {middle}, {tail})"
+    return (
+        names.selectExpr(*NAME, "lower(name_key) AS folded")
+        .selectExpr("*", f"inline(array({cases})) AS (i, j, a, b)")
+        .selectExpr("*", "length(folded) - a - b AS known_length")
+        .selectExpr(*NAME, "folded", f"{signature} AS signature")
+    )

@@ -45,8 +45,8 @@ class Table:
         return self._scan(self._stored().intersection(map(str, values)))
 
     def empty(self) -> DataFrame:
-        nulls = (f"cast(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        """No rows, in a form that lets Spark optimize joins and unions with them away."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that `rows` belong to: at most one per calendar day or bucket."""
