@@ -89,7 +89,7 @@ class GramCounter:
 
 
 def _gram_cells(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each inner letter the row and feature of: itself, with the one before, with both sides."""
+    """The row and feature of each inner letter: alone, with the one before, with both sides."""
     at = np.flatnonzero(points[1:-1] != SPACE)
     grams = np.empty((3, len(at)), np.uint32)
     grams[0] = points[1:].take(at) * FACTORS[0]

@@ -12,9 +12,11 @@ from slatewright.llm import (
     chat,
     chat_audit,
     decontamination,
+    jaccard,
     language,
     main_text,
     packing,
+    repeats,
     sharding,
     url_rules,
     vector_search,
@@ -88,12 +90,29 @@ def embedding_neighbors(
     return vector_search.top_k(vectors, vectors.where(f"vec_id % {query_every} = 0"), k)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where 75% of common five-word shingles make a link."""
+    groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text."""
     texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 400-byte stretches that occur twice are removed."""
+    return repeats.cut_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl rules allow each page's url. One that no rule fits is allowed."""
     rules = url_rules.rule_table(spark, CRAWL_RULES)
