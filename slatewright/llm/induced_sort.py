@@ -9,7 +9,8 @@ valleys are put in order by naming the stretches between them and sorting that s
 
 What travels through the queues is a *tuple*: a suffix's position and the length of the prefix that
 it shares with its neighbor, packed in one number. The queues spill, all longer arrays are mapped
-from files, and the work goes in batches, so the heap depends on `page` and not on the text.
+from files, and the work goes in batches, so the heap depends on `page` and the longest run of one
+symbol, and not on the length of the text.
 """
 
 from __future__ import annotations
@@ -19,14 +20,13 @@ from collections.abc import Iterable
 import numpy as np
 
 from slatewright.llm import spill
-from slatewright.llm.arrays import changes
+from slatewright.llm.arrays import changes, portions, ranges
 
 PREFIX_BITS = 16
 PREFIX_MASK = (1 << PREFIX_BITS) - 1
 MAX_DEPTH = (1 << 15) - 2
 LARGE, SMALL = 0, 1
-BATCH_BITS = 15
-BATCH = 1 << BATCH_BITS
+BATCH = 1 << 14
 
 Seeds = Iterable[tuple[np.ndarray, np.ndarray]]
 
@@ -45,7 +45,7 @@ def sort_suffixes(text: np.ndarray, n_symbols: int, depth: int, page: int) -> np
     names, n_names = level.name_valleys()
     # Valleys are at least two apart, so half as many names cover the depth.
     valleys = sort_suffixes(names, n_names, (depth + 1) // 2, page)
-    return level.induce(level.sorted_valleys(valleys), exact_seams=True)
+    return level.induce(level.sorted_valleys(valleys))
 
 
 def unpack(tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,36 +58,45 @@ def batches(size: int) -> list[slice]:
 
 
 class _Level:
-    """One text of the recursion. A suffix's *lane* is twice its first symbol, plus 1 if small.
+    """One text of the recursion.
 
-    The suffix array is the lanes in turn. A *seam* is where a symbol's two lanes meet.
+    Suffixes of one kind that start with equally long runs of one symbol form a *lane*, and the
+    suffix array is the lanes in turn. Lanes are numbered in steps of two, plus 1 if small. What the
+    suffixes of two neighboring lanes share follows from the runs alone, and is their *seam*.
     """
 
     def __init__(self, text: np.ndarray, n_symbols: int, depth: int, page: int):
         self.text, self.depth, self.page = text, depth, page
-        self.lanes = self._zeros(len(text), np.min_scalar_type(-2 * n_symbols))
-        self.sizes, self.seeded_sizes = (self._zeros(2 * n_symbols) for _ in range(2))
-        # The longest run of its symbol that a suffix of each lane, or else a valley, starts with.
-        self.longest, self.longest_valley = (self._zeros(2 * n_symbols) for _ in range(2))
-        self.valleys = self._classify()
+        place_type = np.min_scalar_type(-2 * len(text) - 2)
+        self.lanes = self._zeros(len(text), place_type)
+        # At the last symbol of each run: its length, negated if its suffixes are small.
+        self.run_ends = self._zeros(len(text) + 1, place_type)
+        # For each symbol and kind: the longest run, and how many lanes all lesser ones have.
+        self.longest, self.lanes_below = self._zeros(2 * n_symbols), self._zeros(2 * n_symbols + 1)
+        self.valleys = self._find_runs()
+        np.cumsum(self.longest, out=self.lanes_below[1:])
+        self.sizes, self.seeded_sizes = (self._zeros(2 * self.lanes_below[-1]) for _ in range(2))
+        self.seams = self._zeros(self.lanes_below[-1] + 1)
+        self._assign_lanes()
 
     def name_valleys(self) -> tuple[np.ndarray, int]:
         """For each valley, the rank of its stretch of text up to the next; and how many differ."""
-        ordered = self.induce(self._unsorted_valleys(), exact_seams=False)
+        ordered = self.induce(self._unsorted_valleys())
         name_type = np.min_scalar_type(-len(self.valleys))
         names_at = self._zeros(len(self.text) // 2 + 1, name_type)
-        n_names, n_breaks, last_kind = 0, 0, -1
+        n_names, n_breaks, last_step = 0, 0, -1
         for batch in batches(len(ordered)):
             positions, shared = unpack(ordered[batch])
-            differs = shared < self.depth
-            kinds = n_breaks + np.cumsum(differs) - differs
+            lanes, differs = self.lanes.take(positions), shared < self.depth
+            # This rises with each new lane, and after each suffix that differs from the next.
+            steps = lanes + (np.cumsum(differs) - differs + n_breaks)
             n_breaks += np.count_nonzero(differs)
-            is_valley = self.lanes.take(positions) & ~self.lanes.take(positions - 1) & 1
+            is_valley = lanes & ~self.lanes.take(positions - 1) & 1
             at = np.flatnonzero(is_valley | (positions == len(self.text) - 1))
             if len(at):
-                names = n_names - 1 + np.cumsum(np.diff(kinds[at], prepend=last_kind) > 0)
+                names = n_names - 1 + np.cumsum(np.diff(steps[at], prepend=last_step) > 0)
                 names_at[positions[at] >> 1] = names
-                n_names, last_kind = int(names[-1]) + 1, kinds[at[-1]]
+                n_names, last_step = int(names[-1]) + 1, steps[at[-1]]
         reduced = self._zeros(len(self.valleys), name_type)
         for batch in batches(len(reduced)):
             reduced[batch] = names_at[self.valleys[batch] >> 1]
@@ -106,19 +115,22 @@ class _Level:
                 growing = growing[self.text[ours] == self.text[theirs]]
                 shared[growing] += 1
                 growing = growing[shared[growing] < self.depth]
+            # A symbol's first valley follows that symbol's large suffix with the longest run.
             lanes, first = self.lanes[positions], np.flatnonzero(shared == 0)
-            shared[first] = self._seam(lanes[first], self.longest_valley)
+            large = 2 * self.text[positions[first]].astype(np.int64)
+            own_run = self.lanes_below[large + 2] - (lanes[first] >> 1)
+            shared[first] = np.minimum(own_run, self.longest[large]).clip(max=self.depth)
             yield lanes, positions << PREFIX_BITS | shared
 
-    def induce(self, valleys: Seeds, exact_seams: bool) -> np.ndarray:
+    def induce(self, valleys: Seeds) -> np.ndarray:
         risen = self._sweep(valleys, LARGE, self.seeded_sizes)
-        return self._sweep(self._large_from_top(risen, exact_seams), SMALL, self.sizes)[::-1]
+        return self._sweep(self._large_from_top(risen), SMALL, self.sizes)[::-1]
 
     def _sweep(self, seeds: Seeds, kind: int, sizes: np.ndarray) -> np.ndarray:
-        """Take suffixes from the queue in order, and queue the one before each if it is of `kind`.
+        """Take suffixes from the queue in order, and queue the run before each if it is of `kind`.
 
-        Two suffixes that follow each other into a lane share one symbol more than the two that
-        queued them, which is the least common-prefix length that left the queue in between.
+        Two suffixes that follow each other into a lane share their run and what the two that queued
+        them share, which is the least common-prefix length that left the queue in between.
         """
         tails, step = self._zeros(len(sizes)), 1 if kind == LARGE else -1
         np.cumsum(sizes[::step][:-1], out=tails[::step][1:])
@@ -132,49 +144,74 @@ class _Level:
             tails[lanes] = free + counts
             queue.push((free - edges[:-1]).repeat(counts) + np.arange(len(tuples)), tuples)
 
+        def queue_runs(positions: np.ndarray, senders: np.ndarray, lengths: np.ndarray) -> None:
+            senders, run = senders.repeat(lengths), ranges(1, lengths)
+            queued = positions.take(senders) - run
+            bits = len(run).bit_length()
+            by_lane = self.lanes.take(queued).astype(np.int64) << bits | np.arange(len(run))
+            by_lane.sort()
+            order, (lanes, edges) = by_lane & (1 << bits) - 1, _groups(by_lane >> bits)
+            senders = senders.take(order)
+            shared = passed.between(senders, edges[:-1], since.take(lanes)) + run.take(order)
+            since[lanes] = senders.take(edges[1:] - 1) + (n_out + 1)
+            push(lanes, edges, queued.take(order) << PREFIX_BITS | np.minimum(shared, self.depth))
+
         for lanes, tuples in seeds:
             push(*_groups(lanes), tuples)
         for tuples in queue.drain(BATCH):
             result[n_out : n_out + len(tuples)] = tuples
             passed.extend(tuples.astype(np.int16))
-            before = (tuples >> PREFIX_BITS) - 1
-            lanes = self.lanes.take(before)
-            senders = ((lanes & 1 == kind) & (before >= 0)).nonzero()[0]
-            if len(senders):
-                by_lane = lanes.take(senders).astype(np.int64) << BATCH_BITS | senders
-                by_lane.sort()
-                senders, (lanes, edges) = by_lane & BATCH - 1, _groups(by_lane >> BATCH_BITS)
-                shared = passed.between(senders, edges[:-1], since.take(lanes))
-                since[lanes] = senders.take(edges[1:] - 1) + (n_out + 1)
-                shared = np.minimum(shared + 1, self.depth)
-                push(lanes, edges, before.take(senders) << PREFIX_BITS | shared)
+            positions = tuples >> PREFIX_BITS
+            lengths = step * self.run_ends.take(positions - 1)
+            senders = (lengths > 0).nonzero()[0]
+            lengths = lengths.take(senders)
+            for first, end in portions(lengths, 2 * BATCH):
+                queue_runs(positions, senders[first:end], lengths[first:end])
             n_out += len(tuples)
         return result
 
-    def _classify(self) -> np.ndarray:
-        """Fill in the lanes and their figures, from the end of the text. Returns the valleys."""
+    def _find_runs(self) -> np.ndarray:
+        """Measure the runs from the end of the text, and return the valleys.
+
+        For now, `lanes` gets the length of the run that each suffix starts with, and its kind.
+        """
         valleys, n_valleys = self._zeros(len(self.text) // 2 + 1), 0
-        next_symbol, next_kind, next_length = 0, SMALL, 0
+        next_symbol, next_kind, next_end = 0, SMALL, len(self.text)
         for batch in reversed(batches(len(self.text))):
             symbols, edges = _groups(self.text[batch])
-            starts, lengths = batch.start + edges[:-1], np.diff(edges)
-            kinds, whole_lengths = symbols < np.append(symbols[1:], next_symbol), lengths.copy()
+            starts, ends = batch.start + edges[:-1], batch.start + edges[1:]
+            kinds = symbols < np.append(symbols[1:], next_symbol)
             if symbols[-1] == next_symbol:
-                kinds[-1], whole_lengths[-1] = next_kind, lengths[-1] + next_length
-            next_symbol, next_kind, next_length = symbols[0], kinds[0], whole_lengths[0]
-
-            lanes = 2 * symbols + kinds
-            self.lanes[batch] = lanes.astype(self.lanes.dtype).repeat(lengths)
-            np.add.at(self.sizes, lanes, lengths)
-            np.maximum.at(self.longest, lanes, whole_lengths)
-            at = np.flatnonzero(kinds & (self.text.take(starts - 1) > symbols) | (symbols == 0))
-            np.add.at(self.seeded_sizes, lanes[at], 1)
-            np.maximum.at(self.longest_valley, lanes[at], whole_lengths[at])
-            n_valleys += len(at)
-            valleys[len(valleys) - n_valleys :][: len(at)] = starts[at]
-        self.seeded_sizes[LARGE::2] = self.sizes[LARGE::2]
+                kinds[-1], ends[-1] = next_kind, next_end
+            next_symbol, next_kind, next_end = symbols[0], kinds[0], ends[0]
+
+            places = np.arange(batch.start, batch.stop)
+            self.lanes[batch] = (2 * ends + kinds).repeat(np.diff(edges)) - 2 * places
+            self.run_ends[ends - 1] = (ends - starts) * (1 - 2 * kinds)
+            np.maximum.at(self.longest, 2 * symbols + kinds, ends - starts)
+            found = starts[kinds & (self.text.take(starts - 1) > symbols) | (symbols == 0)]
+            n_valleys += len(found)
+            valleys[len(valleys) - n_valleys :][: len(found)] = found
         return valleys[len(valleys) - n_valleys :]
 
+    def _assign_lanes(self) -> None:
+        """Of large suffixes those with the longer run are greater, and of small ones lesser."""
+        for batch in batches(len(self.text)):
+            runs, kinds = self.lanes[batch] >> 1, self.lanes[batch] & 1
+            large = 2 * self.text[batch].astype(np.int64)
+            numbers = self.lanes_below.take(large + 2 * kinds) + np.where(kinds, -runs, runs - 1)
+            self.lanes[batch] = 2 * numbers + kinds
+            np.add.at(self.sizes, self.lanes[batch], 1)
+        for batch in batches(len(self.valleys)):
+            np.add.at(self.seeded_sizes, self.lanes[self.valleys[batch]], 1)
+        self.seeded_sizes[LARGE::2] = self.sizes[LARGE::2]
+        for batch in batches(len(self.seams) - 1):
+            numbers = np.arange(batch.start, batch.stop)
+            group = np.searchsorted(self.lanes_below, numbers, "right") - 1
+            rank, run = numbers - self.lanes_below[group], self.lanes_below[group + 1] - numbers
+            if_small = np.where(rank, run, np.minimum(run, self.longest[group - 1]))
+            self.seams[batch] = np.where(group & 1, if_small, rank).clip(max=self.depth)
+
     def _unsorted_valleys(self) -> Seeds:
         """The valleys by first symbol alone, all those of a lane counting as equal."""
         started = self._zeros(len(self.sizes), bool)
@@ -187,7 +224,7 @@ class _Level:
             started[used] = True
             yield lanes, tuples
 
-    def _large_from_top(self, risen: np.ndarray, exact_seams: bool) -> Seeds:
+    def _large_from_top(self, risen: np.ndarray) -> Seeds:
         """The large suffixes in falling order, each with what it shares with the next greater."""
         above_lane, above_shared = -1, 0
         for batch in reversed(batches(len(risen))):
@@ -195,16 +232,11 @@ class _Level:
             lanes = self.lanes.take(positions)
             tops = np.flatnonzero(np.diff(lanes, prepend=above_lane))
             shared, above_shared = np.append(above_shared, shared[:-1]), shared[-1]
-            shared[tops] = self._seam(lanes[tops], self.longest) if exact_seams else 0
+            shared[tops], above_lane = self.seams[(lanes[tops] >> 1) + 1], lanes[-1]
             # No suffix follows the final zero, so nothing would queue it.
             seeded = np.flatnonzero((lanes & 1 == LARGE) | (positions == len(self.text) - 1))
-            above_lane = lanes[-1]
             yield lanes.take(seeded), (positions << PREFIX_BITS | shared).take(seeded)
 
-    def _seam(self, lanes: np.ndarray, longest_small: np.ndarray) -> np.ndarray:
-        """The suffixes on either side of a seam start with their lanes' longest runs."""
-        return np.minimum(self.longest[lanes & ~1], longest_small[lanes | 1]).clip(max=self.depth)
-
     def _zeros(self, size: int, dtype=np.int64) -> np.ndarray:
         return spill.zeros(size, dtype, self.page)
 

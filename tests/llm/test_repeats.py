@@ -50,7 +50,6 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(text, depth, page):
 
 
 def test_runs_and_names_carry_over_between_batches(monkeypatch):
-    monkeypatch.setattr(induced_sort, "BATCH_BITS", 1)
     monkeypatch.setattr(induced_sort, "BATCH", 2)
     rng = random.Random(8)
     for depth in (3, 12, 500) * 8:
@@ -59,7 +58,6 @@ def test_runs_and_names_carry_over_between_batches(monkeypatch):
 
 
 def test_a_shard_is_sorted_in_far_less_heap_than_its_suffix_array(monkeypatch):
-    monkeypatch.setattr(induced_sort, "BATCH_BITS", 9)
     monkeypatch.setattr(induced_sort, "BATCH", 512)
     text = np.append(np.random.default_rng(0).integers(1, 5, 400_000), 0).astype(np.int16)
     tracemalloc.start()
