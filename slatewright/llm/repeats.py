@@ -127,7 +127,7 @@ def _repeated_windows(
 
     shard = bucket_of(count_parts(spark, volume.get("sorted"), sizes.shard), "route").alias("shard")
     shards = distinct("sorted").select(shard, "digest", "data").groupBy("shard")
-    found = shards.applyInArrow(sort_shard, "digest binary, first long, end long")
+    found = stage(shards.applyInArrow(sort_shard, "digest binary, first long, end long"))
     if "crowded" in volume:
         again = distinct("crowded").selectExpr("digest AS source", "data")
         found = found.union(_repeated_windows(again, volume["crowded"], length, length, sizes))
