@@ -19,7 +19,7 @@ _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+"
 _NAME_ENDS = r"(?=[\s/>])"
 _TABLE_TAG = rf"/?t(?:able|[rdh]){_NAME_ENDS}"
 _NOT_COLSPAN = rf"[\s/]*+(?!colspan\s*=)[^\s/=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_COLSPAN = rf"""(?:{_NOT_COLSPAN})*+[\s/]*+colspan\s*(=)\s*["']?\s*([0-9]{{1,6}})(?![0-9])"""
+_COLSPAN = rf"""(?:{_NOT_COLSPAN})*+[\s/]*+colspan\s*(=)\s*["']?\s*([0-9]++)"""
 _MARKUP = (
     # Most tags are bare row and cell tags, which need no change.
     r"<(?!/?t[dhr]>)(?is:"
@@ -35,6 +35,8 @@ _MARKUP = (
 # The groups that are filled for table tags only: "<", the name, "=" and the span if any, ">".
 _WHAT_STAYS = "$2$3$4$5$6"
 _SPAN = "(?:=[0-9]++)?+"
+# The most that Spark can hold in one row.
+_ROW_BYTES = 2**31
 
 # Latin-1 entities are valid without a semicolon. They are also the common ones, and go first
 # because Spark searches a map in order.
@@ -67,10 +69,16 @@ def table_rows(table: Column | str) -> Column:
 
 
 def row_cells(row: Column) -> Column:
-    """The clean text of a row's `th` and `td` cells, each repeated as its `colspan` says."""
+    """The clean text of a row's `th` and `td` cells, each repeated as its `colspan` says.
+
+    A span whose cells would not fit into a row raises an error.
+    """
 
     def repeated(text: Column, span: Column) -> Column:
-        return F.array_repeat(text, F.greatest(F.lpad(span, 6, "0").cast("int"), F.lit(1)))
+        count = F.greatest(F.concat(F.lit("0"), span).cast("double"), F.lit(1))
+        too_wide = F.raise_error(F.format_string("A colspan of %s cannot be built.", span))
+        fits = count * (F.octet_length(text) + 16) < _ROW_BYTES
+        return F.array_repeat(text, F.when(fits, count.cast("int")).otherwise(too_wide))
 
     texts = _cell_texts(row, "[tT][dhDH]")
     spans = F.regexp_extract_all(row, F.lit("<[tT][dhDH]=?([0-9]*)>"), 1)
