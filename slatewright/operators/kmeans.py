@@ -1,14 +1,16 @@
 """Repeatable k-means for several numbers of clusters at once.
 
 Spark's own k-means draws its start per partition, so its result depends on how the rows happen to
-lie, and it takes neither restarts nor given centers. Here the start is the best of many tries on
-a bounded sample that depends only on the data. Lloyd's passes then run over all points, and one
-pass serves every k.
+lie, and it takes neither restarts nor given centers. Here the starts are made as in Bahmani et al.,
+"Scalable K-Means++" (2012), but with draws that hash each row: candidates are drawn from all points
+and weighted by all points. The restarts for every k then share each pass over the data, and the
+cost over all points chooses among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 2048
-SEED_TRIES = 8
-MAX_PASSES = 100
-# Passes end once at most this share of the points would move, and no center farther than this.
+RESTARTS = 8
+# Candidates are drawn in at least this many passes, in each this many for every cluster.
+DRAW_PASSES = 2
+OVERSAMPLING = 64
+# A restart has settled once at most this share of the points would move, and no center farther.
 MOVING_SHARE = 0.02
 CENTER_SHIFT = 0.005
 
@@ -33,31 +36,33 @@ class Clustering(NamedTuple):
     within_ss: float
 
 
-def fit(points: DataFrame, counts: Sequence[int], seed: int = 0) -> dict[int, Clustering]:
+def fit(
+    points: DataFrame, counts: Sequence[int], seed: int = 0, max_passes: int = 100
+) -> dict[int, Clustering]:
     """A clustering for each k in `counts` that does not exceed the number of distinct points.
 
     `points` are read once per pass. They have an array `point`, and a `tag` that hashes whatever
-    identifies the row.
+    identifies the row. A k is finished when its cheapest restart has settled; if that takes more
+    than `max_passes`, an error is raised.
     """
-    sample, weight = _summary(points, max(counts), seed)
-    centers = {k: _seed(sample, weight, k, seed) for k in counts if k <= len(sample)}
-    fitted: dict[int, Clustering] = {}
-    for _ in range(MAX_PASSES):
+    candidates, weight = _candidates(points, max(counts), seed)
+    runs = [(k, restart) for k in counts if k <= len(candidates) for restart in range(RESTARTS)]
+    random = {run: np.random.default_rng([seed, *run]) for run in runs}
+    centers = {run: _start(candidates, weight, run[0], random[run]) for run in runs}
+    fitted, before = {}, {}
+    for n_passes in count():
         if not centers:
-            break
-        before = {k: fitted[k].centers for k in centers if k in fitted}
-        for k, (clustering, moving) in _assign_all(points, centers, before).items():
-            settled = (
-                k in fitted
-                and fitted[k].sizes.all()
-                and moving <= MOVING_SHARE * clustering.sizes.sum()
-                and np.linalg.norm(centers[k] - before[k], axis=1).max() <= CENTER_SHIFT
-            )
-            if settled:
-                del centers[k]
-            else:
-                fitted[k], centers[k] = clustering, _next_centers(clustering, sample)
-    return fitted
+            return dict(sorted(fitted.items()))
+        if n_passes == max_passes:
+            raise RuntimeError(f"k-means has not settled after {max_passes} passes.")
+        now, moving = _assign_all(points, centers, {run: before[run].centers for run in before})
+        for k in {k for k, _ in before} - fitted.keys():
+            # Costs are compared coarsely, so that rounding picks no winner.
+            best = min((np.float32(now[run].within_ss), run) for run in now if run[0] == k)[1]
+            if _has_settled(before[best], moving[best]):
+                fitted[k] = before[best]
+        before = {run: clustering for run, clustering in now.items() if run[0] not in fitted}
+        centers = {run: _next_centers(points, clustering) for run, clustering in before.items()}
 
 
 def squared_distances(centers: Sequence[Sequence[float]]) -> list[str]:
@@ -66,101 +71,99 @@ def squared_distances(centers: Sequence[Sequence[float]]) -> list[str]:
     return [" + ".join(f"{gap} * {gap}" for gap in center) for center in gaps]
 
 
-def _summary(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that stands in for all points.
+def _has_settled(clustering: Clustering, moving: float) -> bool:
+    shift = np.linalg.norm(clustering.means - clustering.centers, axis=1).max()
+    calm = moving <= MOVING_SHARE * clustering.sizes.sum() and shift <= CENTER_SHIFT
+    return calm and clustering.sizes.all()
 
-    An even sample misses small, distant clusters. So it only places rough centers, and a second
-    sample favors the points that these serve badly.
-    """
-    size = max(SEED_POINTS, 2 * k)
-    sample, weight = _sample(points, size, "1")
-    if len(sample) < size:
-        return sample, weight
-    rough = _improve(sample, weight, k, np.random.default_rng(seed))
-    usual_cost = rough.within_ss / weight.sum()
-    cost = f"array_min(array({', '.join(squared_distances(rough.means))}))"
-    return _sample(points, size, f"{usual_cost}D + {cost}")
-
-
-def _sample(points: DataFrame, size: int, importance: str) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` distinct points with weights, by priority sampling (Duffield et al., 2007)."""
-    rows = (
-        points.groupBy("point")
-        .agg(F.expr("count(*) AS weight"), F.expr("xxhash64(min(tag)) AS draw"))
-        .selectExpr("*", f"{importance} AS importance")
-        .selectExpr("*", "weight * importance * 1e15 / (pmod(draw, bigint(1e15)) + 1) AS priority")
-        .orderBy(F.desc("priority"), "point")
-        .limit(size + 1)
-        # Merged by an executor, or every partition's best points would be collected.
-        .coalesce(1)
-        .collect()
-    )
-    threshold = rows.pop().priority if len(rows) > size else 0
-    weights = [max(row.weight, threshold / row.importance) for row in rows]
-    return np.array([row.point for row in rows]), np.array(weights, float)
-
-
-def _seed(sample: np.ndarray, weight: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The centers of the best try. Costs are compared coarsely, so rounding picks no winner."""
-    random = np.random.default_rng([seed, k])
-    tries = [_improve(sample, weight, k, random) for _ in range(SEED_TRIES)]
-    return _next_centers(min(tries, key=lambda found: np.float32(found.within_ss)), sample)
-
-
-def _improve(
-    sample: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator
-) -> Clustering:
-    """A greedy k-means++ start, followed by Lloyd's passes on the sample."""
-    centers, cost, odds = [], np.full(len(sample), np.inf), weight
+
+def _candidates(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Many small clusters that together hold all points: the mean and the size of each."""
+    drawn = np.zeros((0, 0))
+    for number in count():
+        if number >= DRAW_PASSES and len(drawn) >= k:
+            break
+        uniform = f"(pmod(xxhash64(tag, {seed}, {number}), bigint(1e15)) + 0.5D) / 1e15"
+        more = _worst_served(points, drawn, OVERSAMPLING * k, luck=f"-1 / ln({uniform})")
+        more = np.unique([*drawn, *more], axis=0)
+        if len(more) == len(drawn):
+            break
+        drawn = more
+    if not len(drawn):
+        return drawn, np.zeros(0)
+    (_, sizes, means, _) = _assign_all(points, {"all": drawn}, {})[0]["all"]
+    return means[sizes > 0], sizes[sizes > 0]
+
+
+def _worst_served(points: DataFrame, centers: np.ndarray, size: int, luck: str = "1D") -> list:
+    """The points with the greatest squared distance from `centers` times `luck`, if above 0."""
+
+    def best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            priority = batch["luck"].to_numpy()
+            if len(centers):
+                block = _matrix(batch)
+                priority = priority * ((block - centers[_nearest(block, centers)]) ** 2).sum(1)
+            rows = np.argsort(-priority)[:size]
+            yield pa.record_batch({"point": batch["point"].take(rows), "luck": priority[rows]})
+
+    rows = points.selectExpr("point", f"{luck} AS luck")
+    rows = rows.mapInArrow(best_of_batches, rows.schema).where("luck > 0")
+    # Merged by an executor, or every partition's best points would be collected.
+    best = rows.orderBy(F.desc("luck"), "point").limit(size).coalesce(1)
+    return [row.point for row in best.collect()]
+
+
+def _start(
+    candidates: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ on the candidates, and Lloyd's steps on them while those pay."""
+    centers, cost, odds = [], np.full(len(candidates), np.inf), weight
     for _ in range(k):
-        options = sample[random.choice(len(sample), 3, p=odds / odds.sum())]
-        costs = [np.minimum(cost, weight * ((sample - option) ** 2).sum(1)) for option in options]
-        best = int(np.argmin(np.sum(costs, axis=1)))
+        options = candidates[random.choice(len(candidates), 3, p=odds / odds.sum())]
+        costs = [np.minimum(cost, weight * ((candidates - own) ** 2).sum(1)) for own in options]
+        best = int(np.argmin(np.sum(costs, axis=1).astype(np.float32)))
         centers.append(options[best])
         cost = odds = costs[best]
-    current = _assign(sample, weight, np.array(centers))
-    for _ in range(MAX_PASSES):
-        before, current = current, _assign(sample, weight, _next_centers(current, sample))
-        if current.within_ss >= 0.999 * before.within_ss:
-            break
-    return current
+    centers, within_ss = np.array(centers), np.inf
+    while True:
+        step = _describe(centers, _sums(candidates, weight, centers, _nearest(candidates, centers)))
+        if step.within_ss >= 0.9999 * within_ss:
+            return step.means
+        centers, within_ss = step.means, step.within_ss
 
 
-def _next_centers(clustering: Clustering, sample: np.ndarray) -> np.ndarray:
-    """The clusters' means. An empty cluster moves to the sample point that is served worst."""
+def _next_centers(points: DataFrame, clustering: Clustering) -> np.ndarray:
+    """The clusters' means. An empty cluster moves to the point that is served worst of all."""
     centers = clustering.means.copy()
     for empty in np.flatnonzero(clustering.sizes == 0):
-        cost = ((sample - centers[_nearest(sample, centers)]) ** 2).sum(1)
-        centers[empty] = sample[cost.argmax()]
+        (centers[empty],) = _worst_served(points, centers, 1)
     return centers
 
 
-def _assign_all(
-    points: DataFrame, centers: dict[int, np.ndarray], before: dict[int, np.ndarray]
-) -> dict[int, tuple[Clustering, float]]:
-    """One pass over all points: each k's clustering, and how many points changed their cluster."""
-    width = next(iter(centers.values())).shape[1]
+def _assign_all(points: DataFrame, centers: dict, before: dict) -> tuple[dict, dict]:
+    """One pass over all points: each run's clustering, and how many points changed cluster."""
+    ends = np.cumsum([own.size + 2 * len(own) + 1 for own in centers.values()])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {k: np.zeros(k * (width + 2) + 1) for k in centers}
-        for batch in batches:
-            block = batch["point"].flatten().to_numpy().reshape(-1, width)
-            for k, total in totals.items():
-                label = _nearest(block, centers[k])
-                total[:-1] += _sums(block, np.ones(len(block)), centers[k], label).ravel()
-                total[-1] += (label != _nearest(block, before[k])).sum() if k in before else 0
-        for k, total in totals.items():
-            slots = np.arange(len(total))
-            yield pa.record_batch({"k": np.full(len(total), k), "slot": slots, "amount": total})
-
-    partials = points.select("point").mapInArrow(partial_sums, "k long, slot long, amount double")
-    rows = sorted(partials.groupBy("k", "slot").sum("amount").collect())
-    totals = {k: np.array([amount for key, _, amount in rows if key == k]) for k in centers}
-    return {k: (_describe(centers[k], t[:-1].reshape(-1, k)), t[-1]) for k, t in totals.items()}
-
-
-def _assign(sample: np.ndarray, weight: np.ndarray, centers: np.ndarray) -> Clustering:
-    return _describe(centers, _sums(sample, weight, centers, _nearest(sample, centers)))
+        totals = np.zeros(ends[-1])
+        for block in map(_matrix, batches):
+            for run, total in zip(centers, np.split(totals, ends)):
+                label = _nearest(block, centers[run])
+                total[:-1] += _sums(block, np.ones(len(block)), centers[run], label).ravel()
+                total[-1] += (label != _nearest(block, before[run])).sum() if before else 0
+        yield pa.record_batch({"slot": np.arange(len(totals)), "amount": totals})
+
+    partials = points.select("point").mapInArrow(partial_sums, "slot long, amount double")
+    amounts = [amount for _, amount in sorted(partials.groupBy("slot").sum("amount").collect())]
+    clusterings, moving = {}, {}
+    for (run, own), total in zip(centers.items(), np.split(amounts, ends)):
+        clusterings[run], moving[run] = _describe(own, total[:-1].reshape(-1, len(own))), total[-1]
+    return clusterings, moving
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["point"].flatten().to_numpy().reshape(len(batch), -1)
 
 
 def _nearest(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
