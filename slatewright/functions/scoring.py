@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # FP per point, rebound, assist, block, steal and turnover. There are no bonuses.
 WEIGHTS = {"pts": 1, "trb": 1.2, "ast": 1.5, "blk": 3, "stl": 3, "tov": -1}
 SCORED_STATS = tuple(WEIGHTS)
+LARGEST = 2**63 - 1
 
 # Columns that summarize a set of stat lines exactly, and that add up over disjoint sets.
 MOMENTS = ("n_games", "sum_tenths", "sum_squares")
@@ -27,9 +28,9 @@ def fantasy_tenths() -> Column:
 
 
 def millionths(points: Column | str) -> Column:
-    """Projected points as the nearest whole number of millionths."""
+    """Projected points as the nearest whole number of millionths, or as near as 64 bits get."""
     points = F.col(points) if isinstance(points, str) else points
-    return F.round(points * 1e6).cast("bigint")
+    return F.coalesce(F.round(points * 1e6).try_cast("long"), F.sign(points).cast("long") * LARGEST)
 
 
 def moments() -> list[Column]:

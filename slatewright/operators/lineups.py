@@ -36,11 +36,12 @@ def pick_lineups(
     Each round takes the greatest total `value`, a whole number that defaults to `fp` in
     millionths, and then discounts the players it took. Ties go to the lower salary and then to
     the smaller ids. `sweep` solves every pool once per listed `cap` or `decay_pct`, and adds
-    that column.
+    that column. A pool with a value too large to be summed exactly gives no rows either, and
+    `feasibility` says so.
     """
     sweep = sweep or {}
     variants = [replace(rules, **dict(zip(sweep, tried))) for tried in product(*sweep.values())]
-    valued = pools.withColumn("worth", millionths("fp") if value is None else value)
+    valued = pools.withColumn("worth", _worth(millionths("fp") if value is None else value, rules))
     affordable = f"salary <= {max(variant.cap for variant in variants)}"
     candidates = _contenders(
         _eligible(valued, rules, "worth").where(affordable),
@@ -62,8 +63,11 @@ def pick_lineups(
 
 
 def fallbacks(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
-    """For each player of a pool's best lineup, the best one without them and the FP it loses."""
-    valued = _eligible(pools.withColumn("worth", millionths("fp")), rules, "worth")
+    """For each player of a pool's best lineup, the best one without them and the FP it loses.
+
+    Both are null for a player without whom there is no lineup.
+    """
+    valued = _eligible(pools.withColumn("worth", _worth(millionths("fp"), rules)), rules, "worth")
     shortlist = _contenders(valued, keys, "player_id", max(rules.quotas.values()) + 1)
     shortlist = checkpoint(shortlist.select(*pools.columns))
     totals = (
@@ -71,25 +75,26 @@ def fallbacks(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) ->
         F.sum(millionths("fp")).alias("total"),
     )
     best = pick_lineups(shortlist, keys, rules=rules).groupBy(*keys).agg(*totals)
-    without_one = (
-        shortlist.join(best.hint("merge"), list(keys))
-        .selectExpr(*pools.columns, "total AS best_total", "explode(player_ids) AS scratched_id")
-        .where("player_id != scratched_id")
-    )
-    cases = [*keys, "scratched_id"]
-    return (
-        pick_lineups(without_one, cases, rules=rules)
-        .groupBy(*cases, "best_total")
-        .agg(*totals)
-        .selectExpr(*cases, "player_ids", "(best_total - total) / 1e6 AS fp_lost")
+    picked = ("total AS best_total", "explode(player_ids) AS scratched_id")
+    scratches, cases = checkpoint(best.selectExpr(*keys, *picked)), [*keys, "scratched_id"]
+    without_one = shortlist.join(scratches.select(*cases).hint("merge"), list(keys))
+    next_best = pick_lineups(without_one.where("player_id != scratched_id"), cases, rules=rules)
+    return scratches.join(next_best.groupBy(*cases).agg(*totals), cases, "left").selectExpr(
+        *cases, "player_ids", "(best_total - total) / 1e6 AS fp_lost"
     )
 
 
 def feasibility(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
-    """Whether each pool allows a lineup: `ok`, `short` of a position, or `over_cap`."""
+    """Whether each pool allows a lineup: `ok`, `short` of a position, or `over_cap`.
+
+    One that does, but has a player worth hundreds of billions of FP, is `fp_out_of_range`.
+    """
     is_eligible = _is_eligible(rules, "fp")
+    is_absurd = _worth(millionths("fp"), rules) > _most_worth(rules)
     sizes = pools.groupBy(*keys).agg(
-        F.expr("count(*) AS n_players"), F.count_if(is_eligible).alias("n_eligible")
+        F.expr("count(*) AS n_players"),
+        F.count_if(is_eligible).alias("n_eligible"),
+        F.bool_or(is_eligible & (F.col("salary") <= rules.cap) & is_absurd).alias("absurd"),
     )
     quotas = list(rules.quotas.values())
     cheapest = (
@@ -99,9 +104,10 @@ def feasibility(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD)
         .agg(F.expr(f"if(count(*) = {rules.size}, sum(salary), NULL) AS min_salary"))
     )
     return sizes.join(cheapest, list(keys), "left").selectExpr(
-        "*",
+        "* EXCEPT (absurd)",
         f"""CASE WHEN min_salary IS NULL THEN 'short'
-                 WHEN min_salary > {rules.cap} THEN 'over_cap' ELSE 'ok' END AS status""",
+                 WHEN min_salary > {rules.cap} THEN 'over_cap'
+                 WHEN absurd THEN 'fp_out_of_range' ELSE 'ok' END AS status""",
     )
 
 
@@ -148,6 +154,8 @@ def _rounds(table: pa.Table, pool: np.ndarray, rules: Rules) -> Iterator[np.ndar
         table[name].to_numpy().astype(np.int64) for name in ("position", "salary", "worth")
     )
     cap, quotas = np.full(pool[-1] + 1, rules.cap), list(rules.quotas.values())
+    absurd = worth > _most_worth(rules)
+    salary[np.isin(pool, pool[absurd & (salary <= rules.cap)])], worth[absurd] = rules.cap + 1, 0
     while True:
         picks = best_lineups(pool, position, salary, worth, cap, quotas).ravel()
         yield picks
@@ -156,6 +164,16 @@ def _rounds(table: pa.Table, pool: np.ndarray, rules: Rules) -> Iterator[np.ndar
         worth[picks] = hundreds * rules.decay_pct + rest * rules.decay_pct // 100
 
 
+def _most_worth(rules: Rules) -> int:
+    """Up to this, the values of two lineups and their difference fit 64 bits."""
+    return (2**62 - 1) // rules.size
+
+
+def _worth(value: Column, rules: Rules) -> Column:
+    """The value, or one more than the most if it is out of range, so that no pruning hides it."""
+    return F.when(F.abs(value) > _most_worth(rules), _most_worth(rules) + 1).otherwise(value)
+
+
 def _is_eligible(rules: Rules, value: str) -> Column:
     return F.col("pos").isin(*rules.quotas) & F.expr(f"{value} IS NOT NULL AND salary >= 0")
 

@@ -6,4 +6,4 @@ WITH best AS (
     FROM {{slate_pools}} p JOIN best ON p.pool = slate_id AND id != scratched_id
 )
 SELECT slate_id, scratched_id, list_sort(ids) AS player_ids, (loss - least_loss) / 1e6 AS fp_lost
-FROM {{best_of_pools}} JOIN best ON pool = [slate_id, scratched_id]
+FROM {{best_of_pools}} RIGHT JOIN best ON pool = [slate_id, scratched_id]

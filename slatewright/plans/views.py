@@ -12,7 +12,7 @@ from slatewright.sources.inputs import Inputs
 
 PROJECTION = ("slate_id", "player_id", "league_id", "game_date")
 POOL = ("pos", "fp", "salary")
-_MATCHUP = ("player_name", "team", "opp")
+MATCHUP = ("player_name", "team", "opp")
 
 
 def projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
@@ -31,14 +31,14 @@ def keyed_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAY
 
 def oriented_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """`keyed_projections` with `player_team`, `loc`, and own `team` and `opp` as of their day."""
-    return _oriented(inputs, projections(inputs, *_MATCHUP, *columns, days=days), days)
+    return oriented(inputs, projections(inputs, *MATCHUP, *columns, days=days), days)
 
 
 def oriented_picks(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """Like `oriented_projections`, once for each saved lineup that holds the player."""
     picks = entries.distinct_picks(inputs.read("entered_lineups"))
-    listed = projections(inputs, *_MATCHUP, *columns, days=days)
-    return _oriented(inputs, listed.join(picks, list(entries.LISTING)), days)
+    listed = projections(inputs, *MATCHUP, *columns, days=days)
+    return oriented(inputs, listed.join(picks, list(entries.LISTING)), days)
 
 
 def scored_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
@@ -69,7 +69,8 @@ def with_position(inputs: Inputs, lines: DataFrame) -> DataFrame:
     return identity.with_usual_position(keyed, keyed_projections(inputs, "pos"))
 
 
-def _oriented(inputs: Inputs, listed: DataFrame, days: Days | date) -> DataFrame:
+def oriented(inputs: Inputs, listed: DataFrame, days: Days | date) -> DataFrame:
+    """Projections of the given days, with their `MATCHUP` turned into the player's own view."""
     keyed = identity.with_name_key(listed, inputs.read("name_aliases")).drop("player_name")
     recoded = identity.recode_teams(keyed, inputs.read("team_aliases"), "team", "opp")
     history = keyed_lines(inputs, roster.roster_window(days))

@@ -1,7 +1,9 @@
 import random
+import time
 from collections import Counter
 from itertools import chain
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slatewright.operators import knapsack
+from slatewright.operators import knapsack, pareto
 from slatewright.operators.lineups import pick_lineups
 from slatewright.plans import lineups
 from slatewright.rules import Rules
@@ -64,9 +66,10 @@ def test_worked_portfolio(spark):
     quotas=st.lists(st.integers(1, 3), min_size=1, max_size=4),
     salary_unit=st.sampled_from([1, 100, 20_000_000]),
     worth_unit=st.sampled_from([1, 10**6, 10**17]),
+    wide=st.sampled_from([pareto.WIDE, 3]),
     chance=st.randoms(use_true_random=True),
 )
-def test_search_equals_trying_every_lineup(quotas, salary_unit, worth_unit, chance):
+def test_search_equals_trying_every_lineup(quotas, salary_unit, worth_unit, wide, chance):
     rows = [
         (pool, position, chance.randint(0, 6) * salary_unit, chance.randint(-2, 4) * worth_unit)
         for pool in range(4)
@@ -76,7 +79,8 @@ def test_search_equals_trying_every_lineup(quotas, salary_unit, worth_unit, chan
     caps = [chance.randint(0, 5 * sum(quotas)) * salary_unit for _ in range(4)]
     pools = [[(n, *row[1:]) for n, row in enumerate(rows) if row[0] == pool] for pool in range(4)]
     best = [plain.best_by_trying_all(p, dict(enumerate(quotas)), c) for p, c in zip(pools, caps)]
-    found = knapsack.best_lineups(*np.array(rows).T, np.array(caps), quotas)
+    with patch.object(pareto, "WIDE", wide):
+        found = knapsack.best_lineups(*np.array(rows).T, np.array(caps), quotas)
     assert sorted(found.tolist()) == [ids for ids in best if ids]
 
 
@@ -128,6 +132,24 @@ def test_a_planted_optimum_is_found_among_a_million_players_of_any_salary():
     assert found.tolist() == [planted]
 
 
+def test_a_thousand_players_of_equal_value_for_money_take_seconds():
+    salary, position = np.random.default_rng(1).integers(3_500, 12_000, 1000), np.arange(1000) // 200
+    pool, cap, started = np.zeros(1000, int), np.array([60_000]), time.process_time()
+    (found,) = knapsack.best_lineups(pool, position, salary, 5_000 * salary, cap, [2, 2, 2, 2, 1])
+    assert time.process_time() - started < 10
+    assert salary[found].sum() == 60_000 and found[:2].tolist() == [0, 1]
+
+
+def test_an_absurd_projection_costs_only_its_own_slate(spark, tmp_path, root):
+    rows = listed(1, WORKED_POOL) + listed(2, [(1, "C", 1, 1e13)])
+    rows += listed(3, [*WORKED_POOL, (99, "C", 5000, -1e300)])
+    rows += listed(4, [*WORKED_POOL, (98, "C", 60_001, 1e13), (99, "C", 1, 1e11)])
+    picks = lineups.lineup_portfolio(spark, write_inputs(tmp_path, projections=rows), warehouse=root)
+    assert rows_of(picks.groupBy("slate_id").count()) == [(1, 225), (4, 225)]
+    report = rows_of(Warehouse(spark, root).quarantine("slates").read(), "source_id", "reason")
+    assert report == [(2, "short"), (3, "fp_out_of_range")]
+
+
 @pytest.mark.parametrize("wrong", [{"quotas": {}}, {"quotas": {"C": 0}}, {"decay_pct": 101}])
 def test_impossible_rules_are_refused(wrong):
     with pytest.raises(ValueError):
