@@ -35,6 +35,11 @@ def parse_decimal(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A{PLAIN_DECIMAL}\z")).cast("double")
 
 
+def parse_double(text: Column) -> Column:
+    """A decimal with or without an exponent, as programs write them."""
+    return F.regexp_substr(text, F.lit(rf"\A{PLAIN_DECIMAL}(?:[eE][+-]?[0-9]+)?\z")).cast("double")
+
+
 def parse_whole_number(text: Column) -> Column:
     """A whole number that fits an int, written as `12` or as `12.0`."""
     return F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]+(?=(?:\.0*)?\z)")).try_cast("int")

@@ -11,8 +11,11 @@ from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.operators.identity import NAME
 from slatewright.season import ROSTER_DAYS
+from slatewright.session import checkpoint
 
 PLAYER_DAY = (*NAME, "game_date")
+PICK_ORDER = ("game_date", "name_key", "round_no", "slate_id", "player_id")
+SCORES_PER_LIST = 4096
 SALARY_BAND = 1000
 # The quantile sketch misses a rank by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -37,10 +40,25 @@ def with_actuals(projections: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_each_actual(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the day's `actual` FP, with one row for each of several namesakes."""
-    return rows.join(
-        lines.selectExpr(*PLAYER_DAY, "fp_tenths / 10 AS actual"), list(PLAYER_DAY), "left"
+def with_each_actual(picks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the day's `actual` FP, with one row for each of several namesakes, by day and name.
+
+    Lines are first counted per score, so the join adds one short list to a pick. The picks are then
+    sorted into equal ranges, which spreads those of a common name, and only after that multiplied.
+    """
+    scores = lines.groupBy(*PLAYER_DAY, "fp_tenths").count()
+    scores = scores.groupBy(*PLAYER_DAY, F.expr(f"fp_tenths DIV {SCORES_PER_LIST} AS part")).agg(
+        F.expr("collect_list(struct(fp_tenths / 10 AS actual, count AS n_lines)) AS scores")
+    )
+    # A sort samples its input first, which would run the joins twice.
+    scored = checkpoint(attach(picks, scores.drop("part"), PLAYER_DAY))
+    n_ranges = int(picks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        scored.repartitionByRange(n_ranges, *PICK_ORDER)
+        .sortWithinPartitions(*PICK_ORDER)
+        .selectExpr(*picks.columns, "inline_outer(scores)")
+        .selectExpr("*", "explode_outer(sequence(1, n_lines)) AS line")
+        .drop("n_lines", "line")
     )
 
 

@@ -8,11 +8,13 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatewright.functions.scoring import MOMENTS, mean_and_deviation, moments
 from slatewright.operators import kmeans
 from slatewright.operators.stat_lines import PLAYER
+from slatewright.session import checkpoint
 
 # The box-score columns of a profile, in order. Mean FP follows as its last value.
 PROFILE_STATS = (
@@ -73,27 +75,34 @@ class StyleModel:
         )
 
 
-def profiles(lines: DataFrame, min_mean_fp: float = MIN_MEAN_FP) -> DataFrame:
-    """The mean stat line of each productive player, as it is and scaled to unit length."""
+def summaries(lines: DataFrame, *others: Column, min_mean_fp: float = MIN_MEAN_FP) -> DataFrame:
+    """Every player's `n_games`, `mean_fp`, `std_fp` and mean stat line, and any `others`.
+
+    Only productive players get their `profile` scaled to a `unit_profile`.
+    """
     means = [f"mean_{name}" for name in (*PROFILE_STATS, "fp")]
+    stats = (F.expr(f"coalesce(sum({s}), 0) / count(*) AS mean_{s}") for s in PROFILE_STATS)
+    scaled = f"array({', '.join(f'{m} / length' for m in means)})"
     return (
         lines.groupBy(*PLAYER)
-        .agg(
-            F.expr("count(*) AS n_games"),
-            F.expr("sum(fp_tenths) / (10 * count(*)) AS mean_fp"),
-            *(F.expr(f"coalesce(sum({s}), 0) / count(*) AS mean_{s}") for s in PROFILE_STATS),
-        )
-        .where(f"mean_fp > {min_mean_fp}")
+        .agg(*moments(), *stats, *others)
+        .withColumns(mean_and_deviation())
         .selectExpr("*", f"sqrt({' + '.join(f'{m} * {m}' for m in means)}) AS length")
         .selectExpr(
-            *PLAYER,
-            "n_games",
+            "*",
             f"array({', '.join(means)}) AS profile",
-            f"array({', '.join(f'{m} / length' for m in means)}) AS unit_profile",
+            f"if(mean_fp > {min_mean_fp}, {scaled}, NULL) AS unit_profile",
         )
+        .drop(*means[:-1], *MOMENTS[1:], "length")
     )
 
 
+def profiles(lines: DataFrame, min_mean_fp: float = MIN_MEAN_FP) -> DataFrame:
+    """The mean stat line of each productive player, as it is and scaled to unit length."""
+    players = summaries(lines, min_mean_fp=min_mean_fp).where(f"mean_fp > {min_mean_fp}")
+    return players.select(*PLAYER, "n_games", "profile", "unit_profile")
+
+
 def fit_axes(profiles: DataFrame, n_axes: int = N_AXES) -> StyleModel | None:
     """The principal axes of the unit profiles; None unless there are more players than axes.
 
@@ -118,7 +127,7 @@ def fit_archetypes(profiles: DataFrame, k: int = N_ARCHETYPES) -> StyleModel | N
     model = fit_axes(profiles)
     if model is None:
         return None
-    points = model.project(profiles)
+    points = checkpoint(model.project(profiles).select(*PLAYER, "point"))
     clustering = cluster(points, [k]).get(k)
     if clustering is None:
         return None

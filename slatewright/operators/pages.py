@@ -6,7 +6,7 @@ a filter on the array's size, which parses every page again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 
@@ -31,25 +31,40 @@ def latest_fetch(fetches: DataFrame, keys: Sequence[str] = URL) -> DataFrame:
     return top_per_group(fetches, keys, [F.desc(name) for name in FETCH_ORDER]).drop("rank")
 
 
-def current_pages(pages: DataFrame, kind: str, days: Days | date = ALL_DAYS) -> DataFrame:
-    """Each url's latest successful fetch, where that is about one of `days`.
+def current_pages(
+    pages: DataFrame,
+    kind: str,
+    parse: Callable[[DataFrame], DataFrame],
+    days: Days | date = ALL_DAYS,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Each url's latest successful fetch, parsed, where that is about one of `days`.
 
-    A url may come to be about another day, so later fetches outside the range count too. Their
-    markup is not read.
+    `only` narrows those to the league-days that it lists. A url may come to be about another day,
+    so later fetches outside the range count too. Their markup is not read.
     """
     fetches = successful(pages, kind)
-    if days == ALL_DAYS:
-        return latest_fetch(fetches)
-    wanted = Days.of(days).holds()
-    elsewhere = (
-        fetches.where(~wanted).groupBy(*URL).agg(F.max(F.struct(*FETCH_ORDER)).alias("elsewhere"))
-    )
-    return (
-        latest_fetch(fetches.where(wanted))
-        .join(elsewhere, list(URL), "left")
-        .where(F.isnull("elsewhere") | (F.col("elsewhere") < F.struct(*FETCH_ORDER)))
-        .drop("elsewhere")
-    )
+    latest = latest_fetch(parsed(fetches, parse, days, only))
+    if days == ALL_DAYS and only is None:
+        return latest
+    return latest.join(latest_fetch(fetches).select("page_id"), "page_id", "left_semi")
+
+
+def parsed(
+    fetches: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    days: Days | date = ALL_DAYS,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """The fetches of some days or league-days, cut down to the cells in use as they are scanned.
+
+    Parsing a page that is outdated costs less than sorting and shuffling all markup to find out.
+    """
+    wanted = fetches.where(Days.of(days).holds())
+    if only is not None:
+        dates = [row.game_date for row in only.select("game_date").distinct().collect()]
+        wanted = wanted.where(F.col("game_date").isin(dates)).join(only, only.columns, "left_semi")
+    return parse(spread(wanted))
 
 
 def with_tables(pages: DataFrame) -> DataFrame:

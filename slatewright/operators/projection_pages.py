@@ -19,15 +19,19 @@ PLAYER_LINES = {"player_name": 1, "pos": 2, "opp": 3, "team": 5, "game": 6}
 PAGE = ("page_id", "league_id", "slate_id", "game_date")
 
 
+def parse_projection_pages(pages: DataFrame) -> DataFrame:
+    """Reduce each page to the `grid` of its player table; null if it has none."""
+    rows = F.transform(markup.table_rows(F.get("tables", PLAYER_TABLE)), markup.row_data_cells)
+    return with_tables(pages).withColumn("grid", rows).drop("tables", "n_tables")
+
+
 def read_projection_rows(pages: DataFrame) -> DataFrame:
-    """The `cells` of each row of the player table but the header, and any `problem` with it.
+    """The `cells` of each row of the parsed pages but the header, and any `problem` with it.
 
-    A page without that table gives one row that says so.
+    A page without the player table gives one row that says so.
     """
-    rows = F.transform(markup.table_rows(F.get("tables", PLAYER_TABLE)), markup.row_data_cells)
     return (
-        with_tables(pages)
-        .select(*PAGE, F.posexplode_outer(rows).alias("row_idx", "cells"))
+        pages.select(*PAGE, F.posexplode_outer("grid").alias("row_idx", "cells"))
         .where("cells IS NULL OR size(cells) > 0")
         .withColumn("lines", filled_lines(F.get("cells", 0)))
         .selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slatewright.functions.dates import box_page_key, daily_file_path
 from slatewright.functions.text import parse_count
-from slatewright.operators.pages import with_grids, with_tables
+from slatewright.operators.pages import with_grids
 from slatewright.operators.quarantine import accepted, rejected
 
 TABLES_PER_GAME = 3
@@ -66,15 +66,11 @@ def rejected_games(schedule: DataFrame) -> DataFrame:
 
 
 def count_games(scoreboards: DataFrame) -> DataFrame:
-    """Pages and games per league and day. Counting tables is enough; no cell is read."""
+    """Pages and games per league and day. Each page's `n_tables` is enough; no cell is read."""
     game_tables = f"greatest(n_tables - {TRAILING_TABLES}, 0)"
-    return (
-        with_tables(scoreboards)
-        .groupBy("league_id", "game_date")
-        .agg(
-            F.expr("count(*) AS n_pages"),
-            F.expr(f"sum(ceil({game_tables} / {TABLES_PER_GAME})) AS n_games"),
-        )
+    return scoreboards.groupBy("league_id", "game_date").agg(
+        F.expr("count(*) AS n_pages"),
+        F.expr(f"sum(ceil({game_tables} / {TABLES_PER_GAME})) AS n_games"),
     )
 
 

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewright.operators import archive, box_pages, pages, projection_pages
+from slatewright.operators import archive, box_pages, pages
 from slatewright.operators.actuals import PLAYER_DAY
 from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.operators.identity import UNKNOWN
 from slatewright.plans import views
-from slatewright.plans.ingest import checked_schedule
+from slatewright.plans.ingest import checked_projections, checked_schedule
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources.inputs import Inputs
 
@@ -26,12 +26,11 @@ def ingest_quality(spark: SparkSession, data_dir: str, days: Days | date = ALL_D
     """
     inputs, days = Inputs(spark, data_dir), Days.of(days)
     fetches = inputs.read("raw_pages")
-    boxes = box_pages.parse_box_pages(pages.current_pages(fetches, "box", days))
-    listings = pages.current_pages(fetches, "projections", days)
+    boxes = pages.current_pages(fetches, "box", box_pages.parse_box_pages, days)
     sources = {
         "games": checked_schedule(inputs, days),
         "box_rows": box_pages.check_rows(box_pages.read_box_rows(boxes)),
-        "projection_rows": projection_pages.read_projection_rows(listings),
+        "projection_rows": checked_projections(inputs, days),
         "stat_files": archive.read_files(inputs.stat_files(days), days),
     }
     outcomes = (

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewright.operators import features, identity, roster
+from slatewright.operators.game_log import LEAGUE_DAY
+from slatewright.operators.groups import attach
+from slatewright.operators.pages import URL, latest_fetch, successful
 from slatewright.plans.ingest import load_projections
 from slatewright.plans.lineups import pick_page_lineups
 from slatewright.plans.modeling import CONTEXT
 from slatewright.plans.teams import fantasy_ratings, point_ratings
-from slatewright.plans.upkeep import publish_roster, top_up_game_log, upsert_box_scores
+from slatewright.plans.upkeep import SCORED_LINE, publish_roster, top_up_game_log, upsert_box_scores
 from slatewright.plans.views import POOL
 from slatewright.rules import PORTFOLIO_SIZE
 from slatewright.season import ALL_DAYS, RATING_LOOKBACK, RUN_DATE, SEASON_START, Days
-from slatewright.session import side_by_side
+from slatewright.session import scratch_table, side_by_side
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.warehouse import Warehouse
 
@@ -33,25 +37,28 @@ def daily_run(
 ) -> DataFrame:
     """Load results, top up the log, pick the day's lineups and attach their features.
 
-    Box pages of `result_days` are merged first; narrow the range to the days that may still be
-    revised. Stages hand over through stored tables, and independent ones run side by side. A
-    restart skips those that are finished, whereas a run after a finished one starts over.
+    Box pages of `result_days` are merged first. Stages hand over through stored tables, and
+    independent ones run side by side. A restart skips those that are finished. A run after a
+    finished one goes through all stages, but parses only the league-days that have new pages.
     """
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     eve = day - timedelta(1)
     window = Days.window(eve, RATING_LOOKBACK, season_start)
     once = store.open_attempt(f"daily_run/{day}", last_step="features").once
 
+    def ingest(stage: str, load: Callable, days: Days | date, *kinds: str) -> None:
+        once(stage, lambda: _load_new_pages(inputs, store, stage, load, days, kinds))
+
     def lineups() -> None:
-        once("projections", lambda: load_projections(inputs, store, day))
+        ingest("projections", load_projections, day, "projections")
         once("lineups", lambda: pick_page_lineups(store, day, n_lineups))
 
     def games() -> None:
-        once("game_log", lambda: top_up_game_log(inputs, store, window))
+        ingest("game_log", top_up_game_log, window, "scoreboard")
         once("ratings", lambda: _store_ratings(store, window))
 
     def box_scores() -> None:
-        once("box_scores", lambda: upsert_box_scores(inputs, store, result_days))
+        ingest("box_scores", upsert_box_scores, result_days, "scoreboard", "box")
 
     side_by_side(spark, box_scores, games, lineups)
     side_by_side(
@@ -64,6 +71,21 @@ def daily_run(
     return rows.select(*PICK, "slate_id", "player_name", *POOL, "team", "opp", "loc", *CONTEXT)
 
 
+def _load_new_pages(
+    inputs: Inputs, store: Warehouse, stage: str, load: Callable, days: Days | date, kinds: tuple
+) -> None:
+    """A page counts as new again once it is outdated, as its url may have moved to another day."""
+    fetches = successful(inputs.read("raw_pages"), *kinds)
+    newest = latest_fetch(fetches, [*URL, "kind"]).selectExpr("page_id", "true AS is_newest")
+    pages = attach(fetches.where(Days.of(days).holds()), newest, ["page_id"])
+
+    def load_league_days(new: DataFrame | None) -> None:
+        only = None if new is None else scratch_table(new.select(*LEAGUE_DAY).distinct())
+        load(inputs, store, days, only)
+
+    store.take_in(f"{stage}_pages", pages, load_league_days, "concat_ws(' ', page_id, is_newest)")
+
+
 def _scored_games(store: Warehouse, window: Days) -> DataFrame:
     return store.table("game_log").read(window).where("score IS NOT NULL")
 
@@ -74,7 +96,7 @@ def _store_ratings(store: Warehouse, window: Days) -> None:
 
 
 def _store_fantasy_defense(store: Warehouse, window: Days) -> None:
-    box_scores = store.table("box_scores").read(window)
+    box_scores = store.table("box_scores").read(window).select(*SCORED_LINE)
     rated = fantasy_ratings(_scored_games(store, window), box_scores, window.last)
     store.table("fantasy_defense").replace_days(rated, window.last)
 

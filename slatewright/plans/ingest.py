@@ -1,4 +1,7 @@
-"""From fetched pages and archived files to typed rows."""
+"""From fetched pages and archived files to typed rows.
+
+Where a step takes `only`, that lists the league-days to work on, and None stands for all.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +22,7 @@ from slatewright.season import (
 )
 from slatewright.session import checkpoint, side_by_side
 from slatewright.sources.inputs import Inputs
+from slatewright.sources.tables import Table
 from slatewright.sources.warehouse import Warehouse
 
 
@@ -46,7 +50,7 @@ def schedule_extract(
 def game_count(spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """The number of games on each league-day's scoreboards, days without games included."""
     fetches = Inputs(spark, data_dir).read("raw_pages")
-    return schedule.count_games(pages.current_pages(fetches, "scoreboard", days))
+    return schedule.count_games(pages.current_pages(fetches, "scoreboard", pages.with_tables, days))
 
 
 def team_game_history(
@@ -58,8 +62,8 @@ def team_game_history(
 ) -> DataFrame:
     """Offense-versus-defense rows from the scoreboards of the `lookback` days ending on `day`."""
     inputs, days = Inputs(spark, data_dir), Days(day - timedelta(lookback - 1), day)
-    boards = pages.latest_fetch(pages.successful(inputs.read("raw_pages", days), "scoreboard"))
-    boards = schedule.parse_scoreboards(boards)
+    fetches = inputs.read("raw_pages", days)
+    boards = pages.current_pages(fetches, "scoreboard", schedule.parse_scoreboards)
     games = checkpoint(schedule.read_schedule(boards, inputs.read("teams")))
     Warehouse(spark, warehouse).reject("games", schedule.rejected_games(games), days)
     return schedule.mirror_games(schedule.scheduled_games(games))
@@ -78,8 +82,9 @@ def box_score_extract(
     spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS
 ) -> DataFrame:
     """Every player row of the current box pages as text, marked as played, inactive or rejected."""
-    current = pages.current_pages(Inputs(spark, data_dir).read("raw_pages"), "box", days)
-    rows = box_pages.read_box_rows(box_pages.parse_box_pages(current)).where("row_idx IS NOT NULL")
+    fetches = Inputs(spark, data_dir).read("raw_pages")
+    current = pages.current_pages(fetches, "box", box_pages.parse_box_pages, days)
+    rows = box_pages.read_box_rows(current).where("row_idx IS NOT NULL")
     identity = ("page_id", "loc", "row_idx", "league_id", "game_date", "player_name")
     return rows.select(*identity, "headers", "cells", "status")
 
@@ -88,8 +93,8 @@ def projection_extract(
     spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS
 ) -> DataFrame:
     """Every player row of the current projection pages as text, with any reason to reject it."""
-    current = pages.current_pages(Inputs(spark, data_dir).read("raw_pages"), "projections", days)
-    return projection_pages.read_projection_rows(current).where("row_idx IS NOT NULL").drop("lines")
+    rows = checked_projections(Inputs(spark, data_dir), days)
+    return rows.where("row_idx IS NOT NULL").drop("lines")
 
 
 def box_page_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +151,29 @@ def box_history_union(
     return history.read()
 
 
-def checked_schedule(inputs: Inputs, days: Days | date) -> DataFrame:
+def checked_schedule(inputs: Inputs, days: Days | date, only: DataFrame | None = None) -> DataFrame:
     """All games on the current scoreboards of the given days, each with any `problem`."""
-    boards = pages.current_pages(inputs.read("raw_pages"), "scoreboard", days)
-    return schedule.read_schedule(schedule.parse_scoreboards(boards), inputs.read("teams"))
+    fetches = inputs.read("raw_pages")
+    boards = pages.current_pages(fetches, "scoreboard", schedule.parse_scoreboards, days, only)
+    return schedule.read_schedule(boards, inputs.read("teams"))
 
 
-def box_batch(inputs: Inputs, days: Days | date) -> tuple[DataFrame, DataFrame]:
+def checked_projections(
+    inputs: Inputs, days: Days | date, only: DataFrame | None = None
+) -> DataFrame:
+    """All rows on the current projection pages of the given days, each with any `problem`."""
+    fetches, parse = inputs.read("raw_pages"), projection_pages.parse_projection_pages
+    current = pages.current_pages(fetches, "projections", parse, days, only)
+    return projection_pages.read_projection_rows(current)
+
+
+def box_batch(
+    inputs: Inputs, days: Days | date, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The scored lines of the given days' games, and what was rejected."""
-    latest = pages.latest_fetch(pages.successful(inputs.read("raw_pages", days), "box"), GAME)
-    return score_games(checked_schedule(inputs, days), box_pages.parse_box_pages(latest))
+    fetches = pages.successful(inputs.read("raw_pages"), "box")
+    latest = pages.latest_fetch(pages.parsed(fetches, box_pages.parse_box_pages, days, only), GAME)
+    return score_games(checked_schedule(inputs, days, only), latest)
 
 
 def score_games(games: DataFrame, parsed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,10 +185,11 @@ def score_games(games: DataFrame, parsed_pages: DataFrame) -> tuple[DataFrame, D
     return box_pages.played(rows), rejects
 
 
-def projection_batch(inputs: Inputs, days: Days | date) -> tuple[DataFrame, DataFrame]:
+def projection_batch(
+    inputs: Inputs, days: Days | date, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The typed projections of the given days, and what was rejected. Pages are parsed once."""
-    current = pages.current_pages(inputs.read("raw_pages"), "projections", days)
-    rows = checkpoint(projection_pages.read_projection_rows(current))
+    rows = checkpoint(checked_projections(inputs, days, only))
     return projection_pages.typed_projections(rows), projection_pages.rejected_projections(rows)
 
 
@@ -183,15 +202,25 @@ def load_box_scores(inputs: Inputs, store: Warehouse, days: Days | date) -> None
     )
 
 
-def load_projections(inputs: Inputs, store: Warehouse, days: Days | date) -> None:
-    projections, rejects = projection_batch(inputs, days)
+def load_projections(
+    inputs: Inputs, store: Warehouse, days: Days | date, only: DataFrame | None = None
+) -> None:
+    projections, rejects = projection_batch(inputs, days, only)
     side_by_side(
         inputs.spark,
-        lambda: store.table("page_projections").replace_days(projections, days),
-        lambda: store.reject("projections", rejects, days),
+        lambda: renew(store.table("page_projections"), projections, days, only),
+        lambda: renew(store.quarantine("projections"), rejects, days, only),
     )
 
 
+def renew(table: Table, rows: DataFrame, days: Days | date, only: DataFrame | None) -> None:
+    """Make `rows` the content of the given days or league-days."""
+    if only is None:
+        table.replace_days(rows, days)
+    else:
+        table.replace_groups(rows, only)
+
+
 def _archived_lines(inputs: Inputs, store: Warehouse, days: Days) -> DataFrame:
     files = checkpoint(archive.read_files(inputs.stat_files(days), days))
     store.reject("stat_files", archive.corrupt_files(files), days)

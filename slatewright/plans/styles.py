@@ -15,15 +15,20 @@ from pyspark.sql.types import StructType
 
 from slatewright.operators import archetypes, stat_lines
 from slatewright.operators.archetypes import N_AXES, NO_ARCHETYPE, StyleModel
-from slatewright.operators.groups import group_median
+from slatewright.operators.groups import attach, group_median, top_per_group
+from slatewright.operators.identity import NAME, with_name_key
 from slatewright.operators.kmeans import Clustering
 from slatewright.operators.neighbors import nearest_neighbors
 from slatewright.operators.stat_lines import PLAYER
+from slatewright.plans import views
+from slatewright.plans.upkeep import upsert_box_scores
 from slatewright.season import ALL_DAYS, ARCHETYPES_FITTED_UNTIL, Days
-from slatewright.session import checkpoint, scratch_table
+from slatewright.session import checkpoint, scratch_table, side_by_side
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.warehouse import Warehouse
 
+MATCHUP = ["league_id", "opp", "archetype"]
+
 
 def player_profiles(spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """The mean stat line of every productive player, also scaled to unit length."""
@@ -49,12 +54,21 @@ def player_archetypes(
     spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS, warehouse: str | None = None
 ) -> DataFrame:
     """Fit and save the archetype model, and give every player their archetype or -1."""
-    labels = _fit_labels(_unit_profiles(spark, data_dir, days), Warehouse(spark, warehouse))
-    players = Inputs(spark, data_dir).read("box_scores", days).select(*PLAYER).dropna().distinct()
-    return players.join(labels, list(PLAYER), "left").selectExpr(
-        *PLAYER,
-        "archetype IS NOT NULL AS clustered",
-        f"coalesce(archetype, {NO_ARCHETYPE}) AS archetype",
+    lines = stat_lines.named_lines(Inputs(spark, data_dir).read("box_scores", days))
+    players = _with_archetypes(archetypes.summaries(lines), Warehouse(spark, warehouse))
+    return players.select(*PLAYER, "clustered", "archetype")
+
+
+def pages_to_archetypes(
+    spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS, warehouse: str | None = None
+) -> DataFrame:
+    """Merge the box pages into the stored box scores, then profile and cluster their players."""
+    store = Warehouse(spark, warehouse)
+    table = upsert_box_scores(Inputs(spark, data_dir), store, days)
+    from_pages = F.expr("count_if(origin = 'page') AS n_page_games")
+    players = archetypes.summaries(stat_lines.named_lines(table.read(days)), from_pages)
+    return _with_archetypes(players, store).select(
+        *PLAYER, "n_games", "n_page_games", "profile", "clustered", "archetype"
     )
 
 
@@ -62,15 +76,43 @@ def archetype_matchups(
     spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS, warehouse: str | None = None
 ) -> DataFrame:
     """How far from their own norm each archetype's players perform against each opponent."""
-    lines = stat_lines.named_lines(Inputs(spark, data_dir).read("box_scores", days))
-    lines = scratch_table(lines.select(*PLAYER, "opp", "fp_tenths", *archetypes.PROFILE_STATS))
-    profiles = checkpoint(archetypes.profiles(lines).select(*PLAYER, "unit_profile"))
-    labels = _fit_labels(profiles, Warehouse(spark, warehouse))
-    norms = stat_lines.player_norms(lines).join(labels, list(PLAYER), "left")
-    rows = stat_lines.with_zscores(lines, norms).fillna({"archetype": NO_ARCHETYPE})
-    keys = ["league_id", "opp", "archetype"]
+    _, games = _styled_games(Inputs(spark, data_dir), Warehouse(spark, warehouse), days)
     players = F.expr("sort_array(collect_set(player_name)) AS players")
-    return group_median(rows.select(*keys, "player_name", "perf"), keys, "perf", players)
+    return group_median(games, MATCHUP, "perf", players)
+
+
+def matchup_adjusted_projections(
+    spark: SparkSession,
+    data_dir: str,
+    last_fit_day: date = ARCHETYPES_FITTED_UNTIL,
+    fit: bool = True,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Shift each later projection by how the player's archetype has fared against the opponent.
+
+    Archetypes and matchups are learned from the games up to `last_fit_day` and saved. Without `fit`
+    those that an earlier run saved for that day are used. `box_name` is the most frequent spelling
+    of the player's name in those games; a projection without a known matchup stays as it is.
+    """
+    inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    styles, matchups = store.snapshot("player_styles"), store.snapshot("style_matchups")
+    label, later = str(last_fit_day), Days(last_fit_day + timedelta(1))
+    if fit:
+        players, games = _styled_games(inputs, store, Days(last=last_fit_day))
+        side_by_side(
+            spark,
+            lambda: styles.replace(players, label),
+            lambda: matchups.replace(group_median(games, MATCHUP, "perf"), label),
+        )
+    spellings = with_name_key(styles.read(label), inputs.read("name_aliases"))
+    usual = top_per_group(spellings, NAME, [F.desc("n_games"), "player_name"])
+    pool = views.with_actuals(inputs, views.oriented_projections(inputs, "fp", days=later), later)
+    pool = attach(pool, usual, NAME).fillna({"archetype": NO_ARCHETYPE})
+    listing = ("slate_id", "player_id", "league_id", "opp", "fp")
+    style = ("player_name AS box_name", "std_fp", "archetype", "perf")
+    return pool.join(matchups.read(label), MATCHUP, "left").selectExpr(
+        *listing, *style, "coalesce(fp + perf * std_fp, fp) AS adjusted_fp", "actual"
+    )
 
 
 def archetype_model_reuse(
@@ -135,8 +177,24 @@ def _nobody(profiles: DataFrame) -> DataFrame:
     return profiles.limit(0).selectExpr("*", *columns)
 
 
-def _fit_labels(profiles: DataFrame, store: Warehouse) -> DataFrame:
-    return _classified(profiles, fit_and_save(profiles, store)).select(*PLAYER, "archetype")
+def _with_archetypes(players: DataFrame, store: Warehouse) -> DataFrame:
+    """Fit and save the model on the players' summaries, and add `archetype` and `clustered`."""
+    players = checkpoint(players.withColumn("clustered", F.isnotnull("unit_profile")))
+    model = fit_and_save(players.where("clustered"), store)
+    if not model:
+        return players.withColumns({"clustered": F.lit(False), "archetype": F.lit(NO_ARCHETYPE)})
+    players = model.classify(model.project(players)).drop("point", "center")
+    return players.fillna({"archetype": NO_ARCHETYPE})
+
+
+def _styled_games(
+    inputs: Inputs, store: Warehouse, days: Days | date
+) -> tuple[DataFrame, DataFrame]:
+    """The players with their archetypes, and each of their lines as a z-score in a `MATCHUP`."""
+    lines = stat_lines.named_lines(inputs.read("box_scores", days))
+    lines = scratch_table(lines.select(*PLAYER, "opp", "fp_tenths", *archetypes.PROFILE_STATS))
+    players = _with_archetypes(archetypes.summaries(lines).drop("profile"), store)
+    return players, stat_lines.with_zscores(lines, players).select(*MATCHUP, "player_name", "perf")
 
 
 def _summary(clustering: Clustering) -> dict:

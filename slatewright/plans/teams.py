@@ -109,7 +109,7 @@ def rating_forecast_backtest(
 ) -> DataFrame:
     """Per league, how well the previous day's ratings and plain means predict each score."""
     games = _season_games(spark, data_dir, season_start)
-    return _forecast_errors(games, point_ratings(games, ALL_DAYS, lookback), LEAGUE)
+    return _errors(_forecasts(games, point_ratings(games, ALL_DAYS, lookback), LEAGUE), LEAGUE)
 
 
 def lookback_sweep(
@@ -118,12 +118,18 @@ def lookback_sweep(
     lookbacks: Sequence[int] = (7, RATING_LOOKBACK, 30),
     season_start: date = SEASON_START,
 ) -> DataFrame:
-    """`rating_forecast_backtest` for several window lengths at once, to choose one per league."""
-    games = _season_games(spark, data_dir, season_start)
-    games = games.withColumn("lookback", F.explode(F.lit(sorted(set(lookbacks)))))
+    """`rating_forecast_backtest` for several window lengths at once, to choose one per league.
+
+    All lengths are judged on the same games: those that every one of them can forecast.
+    """
+    games, lookbacks = _season_games(spark, data_dir, season_start), sorted(set(lookbacks))
+    games = games.withColumn("lookback", F.explode(F.lit(lookbacks)))
     windows = ratings.in_daily_windows(games, lookback=F.col("lookback"))
     rated = ratings.adjust(windows, [*WINDOW, "lookback"], POINT_ROUNDS, POINT_MISFIT_LIMIT)
-    return _forecast_errors(games, rated, [*LEAGUE, "lookback"])
+    keys = [*LEAGUE, "lookback"]
+    n_forecasts = f"count(*) OVER (PARTITION BY {', '.join(game_log.ENTRY)}) AS n_forecasts"
+    forecasts = _forecasts(games, rated, keys).selectExpr("*", n_forecasts)
+    return _errors(forecasts.where(f"n_forecasts = {len(lookbacks)}"), keys)
 
 
 def point_ratings(
@@ -131,37 +137,53 @@ def point_ratings(
     as_of: Days | date,
     lookback: int = RATING_LOOKBACK,
     rounds: int = POINT_ROUNDS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily ratings in points, from the scored `games` of the days that the windows hold."""
-    windows = ratings.in_daily_windows(checkpoint(games), as_of, lookback)
+    """Daily ratings in points, from the scored `games` of the days that the windows hold.
+
+    `only` narrows the windows to the leagues and `as_of` days that it lists.
+    """
+    windows = _windows(games, as_of, lookback, only)
     return ratings.adjust(windows, WINDOW, rounds, POINT_MISFIT_LIMIT)
 
 
 def fantasy_ratings(
-    games: DataFrame, box_scores: DataFrame, as_of: Days | date, lookback: int = RATING_LOOKBACK
+    games: DataFrame,
+    box_scores: DataFrame,
+    as_of: Days | date,
+    lookback: int = RATING_LOOKBACK,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Daily `drtg` in FP for each `defense`, from the rows of the days that the windows hold."""
     scored = stat_lines.fantasy_games(games, stat_lines.distinct_lines(box_scores))
-    windows = ratings.in_daily_windows(checkpoint(scored), as_of, lookback)
+    windows = _windows(scored, as_of, lookback, only)
     rated = ratings.adjust(windows, WINDOW, FANTASY_ROUNDS).where("n_against > 0")
     return rated.selectExpr(*WINDOW, "team AS defense", "drtg")
 
 
+def _windows(
+    games: DataFrame, as_of: Days | date, lookback: int, only: DataFrame | None
+) -> DataFrame:
+    windows = ratings.in_daily_windows(checkpoint(games), as_of, lookback)
+    return windows if only is None else windows.join(only, list(WINDOW), "left_semi")
+
+
 def _season_games(spark: SparkSession, data_dir: str, season_start: date) -> DataFrame:
     log = Inputs(spark, data_dir).read("team_games", Days(season_start))
     return checkpoint(game_log.results(log))
 
 
-def _forecast_errors(games: DataFrame, rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _forecasts(games: DataFrame, rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The games whose two sides were rated the day before, with those ratings and means."""
     rated = checkpoint(rated)
     games = with_prior_ratings(games, rated, "offense", "ortg", "mean_scored", keys=keys)
-    return (
-        with_prior_ratings(games, rated, "defense", "drtg", "mean_allowed", keys=keys)
-        .dropna(subset=["ortg", "drtg"])
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(abs(score - (ortg + drtg) / 2)) AS mae_adjusted"),
-            F.expr("avg(abs(score - (mean_scored + mean_allowed) / 2)) AS mae_plain"),
-        )
+    games = with_prior_ratings(games, rated, "defense", "drtg", "mean_allowed", keys=keys)
+    return games.dropna(subset=["ortg", "drtg"])
+
+
+def _errors(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return forecasts.groupBy(*keys).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(abs(score - (ortg + drtg) / 2)) AS mae_adjusted"),
+        F.expr("avg(abs(score - (mean_scored + mean_allowed) / 2)) AS mae_plain"),
     )

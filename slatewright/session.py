@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewright.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -70,13 +72,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table.
+    """Like `checkpoint`, but as a Parquet table, which lasts until the application ends.
 
     Its readers prune columns, and joins see its true size, whereas a checkpoint inherits the
     size estimate of its plan, which explodes in a loop of joins.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path = folders.until_exit(rows.sparkSession, shared_folder(rows.sparkSession), "table")
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,9 @@
-"""Folders of daily CSV files, read as a table with one row per file."""
+"""Folders of CSV files under `root/<league_id>/`, read as a table with one row per file.
+
+Files are chosen by their metadata, so Spark never opens the others.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,19 +11,26 @@ from slatewright.functions.dates import daily_file_date
 from slatewright.season import ALL_DAYS, Days
 
 
-def read_daily_files(
-    spark: SparkSession, root: str, dataset: str, days: Days = ALL_DAYS
-) -> DataFrame:
-    """A dataset's files under `root/<league_id>/`, in the layout of `stat_files`.
+class LeagueFolders:
+    """Lists the folders once, however many kinds of file are then read from them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+
+    def daily(self, dataset: str, days: Days = ALL_DAYS) -> DataFrame:
+        """A dataset's files of the given days, in the layout of `stat_files`."""
+        dated = self._files.withColumn("game_date", daily_file_date(dataset, "_metadata.file_path"))
+        return _at(dated.where(days.holds()).where("game_date IS NOT NULL"), "[^/]+/[^/]+")
+
+    def undated(self, name: str) -> DataFrame:
+        """Each league's file of that name, in the same layout."""
+        return _at(self._files, re.escape(name))
+
 
-    The date filter is on the files' metadata, so Spark never opens those outside the range.
-    """
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    within_root = r"r'/([0-9]+)/([^/]+/[^/]+)\z'"
+def _at(files: DataFrame, path_pattern: str) -> DataFrame:
+    within_root = rf"r'/([0-9]+)/({path_pattern})\z'"
     return (
-        files.withColumn("game_date", daily_file_date(dataset, "_metadata.file_path"))
-        .where(days.holds())
-        .where(f"game_date IS NOT NULL AND _metadata.file_path RLIKE {within_root}")
+        files.where(f"_metadata.file_path RLIKE {within_root}")
         .selectExpr(
             f"bigint(regexp_extract(_metadata.file_path, {within_root}, 1)) AS league_id",
             f"regexp_extract(_metadata.file_path, {within_root}, 2) AS file_path",

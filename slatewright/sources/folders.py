@@ -1,5 +1,9 @@
 """Listing folders and leaving markers, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +25,18 @@ def children_holding(spark: SparkSession, path: str, marker: str) -> list[str]:
     return sorted(hit.getPath().getParent().getName() for hit in system.globStatus(pattern) or [])
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files whose path matches a glob pattern."""
+    system, target = _locate(spark, pattern)
+    return [hit.getPath().getName() for hit in system.globStatus(target) or []]
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files match a glob pattern."""
+    system, target = _locate(spark, pattern)
+    return len(system.globStatus(target) or [])
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in a folder that Spark would read."""
     system, target = _locate(spark, folder)
@@ -34,6 +50,36 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def make(spark: SparkSession, path: str) -> None:
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder in `parent`. It is removed after the block, unless that fails."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    yield path
+    system, target = _locate(spark, path)
+    system.delete(target, True)
+
+
+def until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """The path of a new folder in `parent`, which is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources import folders, formats
-from slatewright.sources.daily_files import read_daily_files
+from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.schemas import INPUTS
 
 FORMATS = ("parquet", "csv")
@@ -38,7 +38,7 @@ class Inputs:
         """Archived files, one per row, including at least those of the given days."""
         if self.has("stat_files") or "stat_files" not in self._entries:
             return self.read("stat_files")
-        return read_daily_files(self.spark, f"{self.folder}/stat_files", "box_scores", days)
+        return LeagueFolders(self.spark, f"{self.folder}/stat_files").daily("box_scores", days)
 
     def has(self, name: str) -> bool:
         return self._format(name) is not None

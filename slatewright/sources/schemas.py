@@ -43,6 +43,8 @@ _PARSED_PAGE = """
     page_id bigint, league_id bigint, url string, kind string, game_date date, home string,
     fetched_at timestamp, http_status int, grids array<array<array<string>>>"""
 _RATINGS = "league_id bigint, as_of date, team string, ortg double, drtg double"
+# How Spark ML lays out a vector.
+_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 _PAGE_PICK = """
     page_id bigint, round_no int, row_idx int, slate_id bigint, game_date date,
     player_name string, pos string"""
@@ -62,16 +64,15 @@ TABLES = {
         f"""{_PAGE_PICK}, league_id bigint, {_PROJECTED}, team string, opp string, loc string,
         ortg double, drtg double, games double, l_ortg double, l_drtg double, dscore double""",
     ),
-    "box_scores": ("game_date", f"{_BOX_LINE}, origin string"),
+    "box_scores": ("game_date", f"{INPUTS['box_scores']}, fp double, origin string"),
     "box_history": (
         "game_date",
         f"origin string, file_id bigint, {_BOX_LINE}, loaded_at timestamp",
     ),
     "projections": (
         "game_date",
-        """slate_id bigint, league_id bigint, game_date date, player_id bigint,
-        player_name string, pos string, team string, opp string, fp double, salary int,
-        origin string""",
+        f"""slate_id bigint, league_id bigint, game_date date, player_id bigint, row_idx int,
+        player_name string, pos string, team string, opp string, {_PROJECTED}, origin string""",
     ),
     "game_log": (
         "game_date",
@@ -92,6 +93,26 @@ TABLES = {
     ),
     "ratings": ("as_of", _RATINGS),
     "fantasy_defense": ("as_of", "league_id bigint, as_of date, defense string, drtg double"),
+    "rating_store": ("as_of", f"{_RATINGS}, dscore double, old_dscore double, run_no int"),
+    "encoded_games": (
+        "game_date",
+        f"""league_id bigint, game_date date, offense string, defense string, width int,
+        offense_index int, defense_index int, offense_vector {_VECTOR}, defense_vector {_VECTOR}""",
+    ),
+    "imported_lineups": (
+        "game_date",
+        """league_id bigint, game_date date, round_no int, name_key string, pos string,
+        team string, opp string, fp double, salary int""",
+    ),
+    "imported_fantasy_defense": (
+        "game_date",
+        "league_id bigint, game_date date, defense string, drtg double",
+    ),
+    "live_urls": (
+        "bucket",
+        """league_id bigint, url string, fetched_at timestamp, page_id bigint, game_date date,
+        bucket int""",
+    ),
     "live_scoreboards": ("game_date", _PARSED_PAGE),
     "live_box_pages": ("game_date", _PARSED_PAGE),
     "live_box_scores": ("game_date", _PAGE_BOX_LINE),
@@ -104,8 +125,8 @@ TABLES = {
     "live_game_log": ("game_date", _LOG_ENTRY),
     "live_ratings": ("as_of", _RATINGS),
     "live_roster": (
-        "bucket",
-        "league_id bigint, name_key string, team string, last_date date, bucket int",
+        "batches",
+        "league_id bigint, name_key string, team string, last_date date, batches string",
     ),
     "live_seen_lines": ("load_date", f"{INPUTS['box_scores']}, batch_id bigint, load_date date"),
     "live_team_totals": (
@@ -119,9 +140,9 @@ TABLES = {
         batch_id bigint""",
     ),
     "live_baselines": (
-        "bucket",
+        "batches",
         """league_id bigint, player_name string, n_games bigint, sum_tenths bigint,
-        sum_squares decimal(38, 0), batch_id bigint, bucket int""",
+        sum_squares decimal(38, 0), batches string""",
     ),
     "live_match_sides": (
         "game_date",
@@ -142,6 +163,11 @@ SNAPSHOTS = {
     "compacted_game_log": f"{_LOG_ENTRY}, n_copies bigint, revised boolean, mirrored boolean",
     "archetype_model": """
         mean array<double>, axes array<array<double>>, centers array<array<double>>""",
+    "player_styles": """
+        league_id bigint, player_name string, n_games bigint, std_fp double, archetype int""",
+    "style_matchups": "league_id bigint, opp string, archetype int, n_rows bigint, perf double",
+    "imported_roster": "league_id bigint, name_key string, team string",
+    "rated_input": "league_id bigint, game_date date, n_rows bigint, checksum decimal(38, 0)",
 }
 
 # Rejected input of any job. `source_id` is the page, file, slate or log entry that it came from.

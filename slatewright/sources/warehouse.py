@@ -1,132 +1,29 @@
-"""Where jobs keep their results: partitioned tables, snapshots and progress markers.
-
-Each table expects one writer at a time.
-"""
+"""Where jobs keep their results: partitioned tables, snapshots and records of progress."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slatewright.operators.groups import attach
 from slatewright.season import ALL_DAYS, Days
-from slatewright.session import scratch_path
+from slatewright.session import scratch_path, side_by_side
 from slatewright.sources import folders, formats, schemas
+from slatewright.sources.tables import Table
 
-# Marks a partition that was replaced by no rows. Its files stay, but no longer count.
-WITHDRAWN = "_WITHDRAWN"
 # Marks a version that was written to the end.
 PUBLISHED = "_PUBLISHED"
+# What identifies an input file. One that is written anew counts as another.
+INPUT_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+                          unix_micros(_metadata.file_modification_time))"""
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table with one partition column. Writes rewrite only the partitions they touch."""
-
-    spark: SparkSession
-    path: str
-    partition: str
-    schema: StructType
-    file_format: str = "parquet"
-
-    def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
-        """The stored rows of the given days. A table that was never written has none."""
-        return self._scan(self._stored() if days == ALL_DAYS else self._stored_days(days))
-
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of the given partitions, without listing the files of any other."""
-        return self._scan(self._stored().intersection(map(str, values)))
-
-    def empty(self) -> DataFrame:
-        """No rows, in a form that lets Spark optimize joins and unions with them away."""
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that `rows` belong to: at most one per calendar day or bucket."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A withdrawn partition would hide new files too, so it must be written anew."""
-        if self._withdrawn():
-            self.merge(rows, lambda together: together)
-        else:
-            self._partitioned(rows).save(self.path, mode="append")
-
-    def replace_days(self, rows: DataFrame, days: Days | date = ALL_DAYS) -> None:
-        """Make `rows` the whole content of the given days, even of days that get no rows."""
-        self._overwrite(rows, may_empty=self._stored_days(days))
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Put `rows` in place of the stored rows that match a row of `groups` in its columns.
-
-        `groups` is read twice. If it lacks the partition column so are `rows`, and the stored
-        rows are first located by a scan of the matching columns.
-        """
-        keys, groups = groups.columns, groups.distinct()
-        if self.partition in keys:
-            touched = self.partitions_of(groups)
-        else:
-            outdated = attach(self.read(), groups, keys, "left_semi").select(self.partition)
-            touched = self.partitions_of(outdated.union(rows.select(self.partition)))
-        kept = attach(self.read_partitions(touched), groups, keys, "left_anti")
-        self._overwrite(kept.unionByName(rows.select(*self.schema.names)), may_empty=touched)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set:
-        """Store what `combine` makes of `rows` together with the rows of their partitions.
-
-        Returns those partitions. `rows` are read twice.
-        """
-        touched = self.partitions_of(rows)
-        stored = self.read_partitions(touched)
-        self._overwrite(combine(stored.unionByName(rows, allowMissingColumns=True)))
-        return touched
-
-    def _overwrite(self, rows: DataFrame, may_empty: Collection = ()) -> None:
-        """Spark swaps only the partitions that get rows. One that kept its old files got none."""
-        stored = self._stored().intersection(map(str, may_empty)) if may_empty else ()
-        old_files = {f: folders.any_data_file(self.spark, f) for f in map(self._folder, stored)}
-        writer = self._partitioned(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
-        for folder, old_file in old_files.items():
-            if old_file and folders.exists(self.spark, old_file):
-                folders.touch(self.spark, f"{folder}/{WITHDRAWN}")
-
-    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        rows = rows.selectExpr(*self.schema.names).to(self.schema).hint("rebalance", self.partition)
-        return formats.writer(rows, self.file_format).partitionBy(self.partition)
-
-    def _scan(self, values: set[str]) -> DataFrame:
-        if not values:
-            return self.empty()
-        paths = sorted(map(self._folder, values))
-        reader = formats.reader(self.spark, self.file_format, self.schema)
-        return reader.load(paths, basePath=self.path).selectExpr(*self.schema.names)
-
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition}={value}"
-
-    def _stored(self) -> set[str]:
-        return self._values(folders.children(self.spark, self.path)) - self._withdrawn()
-
-    def _stored_days(self, days: Days | date) -> set[str]:
-        return {value for value in self._stored() if date.fromisoformat(value) in Days.of(days)}
-
-    def _withdrawn(self) -> set[str]:
-        return self._values(folders.children_holding(self.spark, self.path, WITHDRAWN))
-
-    def _values(self, folder_names: list[str]) -> set[str]:
-        pairs = (name.partition("=") for name in folder_names)
-        return {value for column, _, value in pairs if column == self.partition}
-
-
 @dataclass(frozen=True)
 class Versions:
     """Numbered folders, of which readers see only those that were written to the end.
@@ -150,6 +47,10 @@ class Versions:
                 return f"{self.path}/{name}"
         return None
 
+    def published(self) -> list[str]:
+        names = folders.children_holding(self.spark, self.path, PUBLISHED)
+        return [f"{self.path}/{name}" for name in names]
+
     def require(self, label: str = "") -> str:
         folder = self.current(label)
         if folder is None:
@@ -222,14 +123,27 @@ class Warehouse:
         schema, file_format = StructType.fromDDL(columns), schemas.file_format(name)
         return Table(self.spark, f"{self.root}/{name}", partition, schema, file_format)
 
-    def seeded_table(self, name: str, rows: DataFrame) -> Table:
-        """A table that is filled with `rows` the first time it is asked for."""
-        table = self.table(name)
-        self.progress("seeded").once(name, lambda: table.replace_days(rows))
-        return table
+    def take_in(
+        self,
+        name: str,
+        rows: DataFrame,
+        load: Callable[[DataFrame | None], object],
+        unit: str = INPUT_FILE,
+    ) -> None:
+        """Let `load` act on the input that is new since the last call under this name.
 
-    def is_seeded(self, name: str) -> bool:
-        return name in self.progress("seeded").finished()
+        Input is remembered by the SQL expression `unit`, by default its file. `load` gets the new
+        rows, or None the first time. After a stop it gets them again.
+        """
+        versions = self.versions(f"taken_in/{name}")
+        marked = rows.selectExpr("*", f"{unit} AS unit")
+        if earlier := versions.published():
+            known = self.spark.read.schema(marked.select("unit").schema).parquet(*earlier)
+            marked = marked.join(known, "unit", "left_anti")
+        units, new = marked.select("unit").distinct(), marked.drop("unit") if earlier else None
+        versions.publish(
+            lambda to: side_by_side(self.spark, lambda: load(new), lambda: units.write.parquet(to))
+        )
 
     def quarantine(self, name: str) -> Table:
         schema = StructType.fromDDL(schemas.QUARANTINE)

@@ -16,11 +16,10 @@ from slatewright.operators.roster import latest_teams
 from slatewright.operators.stat_lines import PLAYER, TEAM_DAY, with_tenths
 from slatewright.season import ROSTER_DAYS, SEASON_START, Days
 from slatewright.session import checkpoint, side_by_side
+from slatewright.sources.tables import Increments
 from slatewright.streaming.feeds import REPLAY, Feed, Stream
-from slatewright.streaming.tallies import tally
+from slatewright.streaming.tallies import for_unseen_lines, tally
 
-# Tables without a date are partitioned by league, so a batch from few leagues rewrites little.
-BUCKET = "int(pmod(xxhash64(league_id), 8)) AS bucket"
 # A line loaded this many days after its game, or more, is late.
 LATE_DAYS = 2
 
@@ -35,16 +34,13 @@ def stream_roster(
     """
     stream = Stream(spark, data_dir, "roster", feed, warehouse)
     table = stream.store.table("live_roster")
+    latest = Increments(table, lambda rows: latest_teams(rows, "last_date"))
 
-    def latest(rows: DataFrame, day: str = "last_date") -> DataFrame:
-        return latest_teams(rows, day).selectExpr("*", BUCKET)
-
-    def update(batch: DataFrame, _: int) -> None:
-        lines = keyed_lines(batch, stream.inputs.read("name_aliases"))
-        table.merge(checkpoint(latest(lines, "game_date")), latest)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        latest.add(latest_teams(keyed_lines(batch, stream.inputs.read("name_aliases"))), batch_id)
 
     stream.run(stream.read("box_scores"), update)
-    roster = table.read().drop("bucket")
+    roster = latest.read()
     newest = roster.groupBy("league_id").agg(F.expr("max(last_date) AS newest"))
     return attach(roster, newest, ["league_id"]).selectExpr(
         *NAME, "team", "last_date", f"datediff(newest, last_date) < {ROSTER_DAYS} AS active"
@@ -110,14 +106,14 @@ def stream_player_baselines(
 ) -> DataFrame:
     """Keep every player's running mean and deviation of FP, from exact sums."""
     stream = Stream(spark, data_dir, "baselines", feed, warehouse)
-    table = stream.store.table("live_baselines")
+    table, totals = stream.store.table("live_baselines"), [F.sum(m).alias(m) for m in MOMENTS]
+    sums = Increments(table, lambda rows: rows.groupBy(*PLAYER).agg(*totals))
 
-    def summarize(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(*PLAYER).agg(*moments()).selectExpr("*", BUCKET)
+    def add(lines: DataFrame, batch_id: int) -> None:
+        sums.add(lines.groupBy(*PLAYER).agg(*moments()), batch_id)
 
-    named = stream.read("box_scores").where("player_name IS NOT NULL")
-    tally(stream, named, table, summarize, dict.fromkeys(MOMENTS, "sum"))
-    baselines = table.read().withColumns(mean_and_deviation())
+    for_unseen_lines(stream, stream.read("box_scores").where("player_name IS NOT NULL"), add)
+    baselines = sums.read().withColumns(mean_and_deviation())
     return baselines.select(*PLAYER, "n_games", "mean_fp", "std_fp")
 
 

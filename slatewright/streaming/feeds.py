@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewright.sources import folders
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
 from slatewright.sources.warehouse import Warehouse
@@ -72,14 +73,19 @@ class Stream:
         )
 
     def _replay(self, table: str) -> tuple[str, int]:
-        """Cut a table by arrival time into files, once; give their folder and a batch's share."""
+        """Land the table's new files, cut by arrival time; give the folder and a batch's share.
+
+        Rows that land twice, after a stop or because their file was written anew, count once.
+        """
         rows, batches = self.inputs.read(table), self.feed.replay_batches
-        copies = self.store.versions(f"replay/{table}")
-        if not copies.current():
-            parts = _in_parts(rows, ARRIVAL[table], batches)
-            copies.publish(parts.write.partitionBy("part").parquet)
-        files = self.spark.read.schema(rows.schema).parquet(copies.require()).inputFiles()
-        return copies.require(), _batch_share(len(files), batches)
+        landing = f"{self.store.root}/replay/{table}"
+
+        def land(new: DataFrame | None) -> None:
+            parts = _in_parts(rows if new is None else new, ARRIVAL[table], batches)
+            parts.write.partitionBy("part").parquet(landing, mode="append")
+
+        self.store.take_in(table, rows, land)
+        return landing, _batch_share(folders.count(self.spark, f"{landing}/*/*.parquet"), batches)
 
 
 def _batch_share(n_files: int, batches: int) -> int:

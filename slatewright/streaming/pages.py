@@ -10,14 +10,16 @@ from slatewright.operators.box_pages import parse_box_pages
 from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.operators.lineups import pick_lineups
-from slatewright.operators.pages import FETCH_ORDER, URL, current_pages, latest_fetch, successful
+from slatewright.operators.pages import FETCH_ORDER, URL, latest_fetch, parsed, successful
 from slatewright.operators.schedule import GAME, parse_scoreboards, read_schedule
 from slatewright.plans.ingest import score_games
 from slatewright.rules import STANDARD, Rules
-from slatewright.season import Days
-from slatewright.session import checkpoint, scratch_table, side_by_side
+from slatewright.session import checkpoint, side_by_side
 from slatewright.streaming.feeds import REPLAY, Feed, Stream
 
+# The index of urls has this many partitions, of which a batch reads those of its own urls.
+URL_BUCKETS = 16
+
 
 def stream_box_ingest(
     spark: SparkSession, data_dir: str, feed: Feed = REPLAY, warehouse: str | None = None
@@ -32,22 +34,28 @@ def stream_box_ingest(
         stream.store.table, ("live_scoreboards", "live_box_pages", "live_box_scores")
     )
 
+    def store_boards(fetches: DataFrame) -> DataFrame:
+        """A scoreboard is stored without games under every other day that its url was about."""
+        places = _superseded(stream, fetches)
+        boards = latest_fetch(parsed(fetches, parse_scoreboards))
+        boards = boards.withColumnRenamed("game_date", "own_date").join(places, [*URL, "page_id"])
+        grids = F.expr("if(game_date = own_date, grids, NULL)")
+        scoreboards.append(boards.withColumn("grids", grids))
+        return places.select(*LEAGUE_DAY)
+
     def update(batch: DataFrame, _: int) -> None:
-        new_boards, new_boxes = successful(batch, "scoreboard"), successful(batch, "box")
-        # A revised scoreboard also withdraws its games from any day it was about before.
-        revised = attach(scoreboards.read(), new_boards.select(*URL).distinct(), URL, "left_semi")
-        arrived = successful(batch, "scoreboard", "box").select(*LEAGUE_DAY)
-        touched, *_ = side_by_side(
+        new_boxes = successful(batch, "box")
+        revised, _ = side_by_side(
             spark,
-            lambda: scratch_table(revised.select(*LEAGUE_DAY).union(arrived).distinct()),
-            lambda: scoreboards.append(parse_scoreboards(latest_fetch(new_boards))),
-            lambda: box_pages.append(parse_box_pages(latest_fetch(new_boxes, GAME))),
+            lambda: store_boards(successful(batch, "scoreboard")),
+            lambda: box_pages.append(latest_fetch(parsed(new_boxes, parse_box_pages), GAME)),
         )
+        touched = checkpoint(revised.union(new_boxes.select(*LEAGUE_DAY)).distinct())
         days = table.partitions_of(touched)
         if not days:
             return
-        boards = current_pages(scoreboards.read(), "scoreboard", Days(min(days), max(days)))
-        boards = boards.join(touched, list(LEAGUE_DAY), "left_semi")
+        boards = scoreboards.read_partitions(days).join(touched, list(LEAGUE_DAY), "left_semi")
+        boards = latest_fetch(boards, [*URL, "game_date"])
         boxes = box_pages.read_partitions(days).join(touched, list(LEAGUE_DAY), "left_semi")
         games = read_schedule(boards, stream.inputs.read("teams"))
         lines, rejects = score_games(games, latest_fetch(boxes, GAME))
@@ -77,20 +85,32 @@ def stream_lineup_refresh(
     player = ("player_name", "pos", "fp", "salary")
 
     def update(batch: DataFrame, _: int) -> None:
-        stored = table.read().select(*URL, F.struct(*FETCH_ORDER).alias("stored"))
-        pages = checkpoint(
-            latest_fetch(successful(batch, "projections"))
-            .join(stored, list(URL), "left")
-            .where(F.isnull("stored") | (F.col("stored") <= F.struct(*FETCH_ORDER)))
-            .transform(latest_fetch)
-        )
+        fetches = successful(batch, "projections")
+        places = _superseded(stream, fetches)
+        pages = latest_fetch(parsed(fetches, projection_pages.parse_projection_pages))
+        pages = checkpoint(pages.join(places, "page_id", "left_semi"))
         listed = projection_pages.typed_projections(projection_pages.read_projection_rows(pages))
         pools = projection_pages.page_pools(listed)
         picks = pick_lineups(pools, ["page_id"], player="row_idx", rules=rules).groupBy("page_id")
         picks = picks.agg(F.collect_list(F.struct("row_idx", *player)).alias("picks"))
-        lineups = checkpoint(pages.drop("html").join(picks, "page_id", "left"))
-        table.replace_groups(lineups, lineups.select(*URL))
+        table.replace_groups(pages.join(picks, "page_id", "left"), places.drop("page_id"))
 
     stream.run(stream.read("raw_pages"), update)
     picks = table.read().selectExpr("*", "inline(picks)")
     return picks.select(*URL, "row_idx", "page_id", "slate_id", *player)
+
+
+def _superseded(stream: Stream, fetches: DataFrame) -> DataFrame:
+    """Each url whose newest fetch is in this batch, with that `page_id` and all the url's days."""
+    index = stream.store.table("live_urls")
+    bucket = f"int(pmod(xxhash64({', '.join(URL)}), {URL_BUCKETS})) AS bucket"
+    arrived = checkpoint(latest_fetch(fetches.selectExpr(*URL, *FETCH_ORDER, "game_date", bucket)))
+    known = index.read_partitions(index.partitions_of(arrived))
+    known = attach(known, arrived.select(*URL), URL, "left_semi").unionByName(arrived)
+    newest = latest_fetch(known).join(arrived, "page_id", "left_semi").select(*URL, "page_id")
+    places, _ = side_by_side(
+        stream.spark,
+        lambda: checkpoint(known.select(*URL, "game_date").distinct().join(newest, list(URL))),
+        lambda: index.append(arrived),
+    )
+    return places

@@ -8,10 +8,24 @@ from pyspark.sql import functions as F
 from slatewright.functions.dates import utc_date
 from slatewright.operators.stat_lines import with_tenths
 from slatewright.session import checkpoint, side_by_side
-from slatewright.sources.warehouse import Table
+from slatewright.sources.tables import Table
 from slatewright.streaming.feeds import Stream
 
 
+def for_unseen_lines(
+    stream: Stream, box_scores: DataFrame, add: Callable[[DataFrame, int], object]
+) -> None:
+    """Hand `add` the lines of each batch that no earlier one had, scored, and the batch's id."""
+    seen = stream.store.table("live_seen_lines")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(_first_seen(batch, batch_id, seen))
+        scored = with_tenths(lines)
+        side_by_side(stream.spark, lambda: seen.append(lines), lambda: add(scored, batch_id))
+
+    stream.run(box_scores, update)
+
+
 def tally(
     stream: Stream,
     box_scores: DataFrame,
@@ -19,24 +33,17 @@ def tally(
     summarize: Callable[[DataFrame], DataFrame],
     measures: Mapping[str, str],
 ) -> None:
-    """Add what `summarize` makes of each batch's unseen lines to the running totals in `table`.
+    """Add what `summarize` makes of each batch's unseen lines to the daily totals in `table`.
 
     `measures` names the aggregate that merges each measured column. The table's other columns,
     but for `batch_id`, are its key.
     """
-    seen = stream.store.table("live_seen_lines")
     keys = [name for name in table.schema.names if name not in (*measures, "batch_id")]
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(_first_seen(batch, batch_id, seen))
-        increments = summarize(with_tenths(lines))
-        side_by_side(
-            stream.spark,
-            lambda: seen.append(lines),
-            lambda: table.merge(increments, lambda rows: _add_once(rows, batch_id, keys, measures)),
-        )
+    def add(lines: DataFrame, batch_id: int) -> None:
+        table.merge(summarize(lines), lambda rows: _add_once(rows, batch_id, keys, measures))
 
-    stream.run(box_scores, update)
+    for_unseen_lines(stream, box_scores, add)
 
 
 def _first_seen(batch: DataFrame, batch_id: int, seen: Table) -> DataFrame:

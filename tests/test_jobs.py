@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from slatewright import cli
-from slatewright.plans import players
+from slatewright.plans import backtests, ingest, players
 from slatewright.rules import Rules
 from slatewright.season import Days
+from slatewright.sources.inputs import Inputs
+from tests.made_up_pages import page
+from tests.made_up_rows import played, projected, saved
 from tests.support import day, final_plan, rows_of, settings, started_jobs, write_inputs
 
 
@@ -31,6 +35,42 @@ def test_days_and_columns_reach_the_scans(spark, small_data):
     assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python"))
 
 
+def test_no_markup_is_shuffled_once_the_pages_fill_the_cores(spark, small_data, tmp_path):
+    data = write_inputs(tmp_path, raw_pages=None)
+    fetches = Inputs(spark, small_data).read("raw_pages")
+    fetches.repartition(12).write.parquet(f"{data}/raw_pages.parquet")
+    jobs = (ingest.box_score_extract, ingest.projection_extract, ingest.box_page_fetch_list)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        plans = [job(spark, data)._jdf.queryExecution() for job in jobs]
+        for plan in (spark._jvm.PythonSQLUtils.explainString(own, "formatted") for own in plans):
+            moved = [node for node in plan.split("\n\n")[1:] if "Exchange" in node or "Sort" in node]
+            assert "html" in plan and moved and not any("html" in node for node in moved)
+
+
+def test_any_colspan_is_read_in_full_or_refused(spark, tmp_path):
+    def widths(*spans):
+        rows = "".join(f"<tr><td colspan={span}>x</td></tr>" for span in spans)
+        data = write_inputs(tmp_path, raw_pages=[page(1, "box", f"<table>{rows}</table>")])
+        return rows_of(ingest.html_table_extract(spark, data).selectExpr("size(cells)"))
+
+    assert widths("0000002", "1000000", "0" * 30 + "3") == [(2,), (3,), (1_000_000,)]
+    with pytest.raises(Exception, match="colspan of 9{30} cannot be built"):
+        widths("9" * 30)
+
+
+def test_the_rows_of_a_very_common_name_are_made_by_many_tasks(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        projections=[projected(n, "Ann" if n % 3 == 0 else f"P{n}", 1) for n in range(900)],
+        entered_lineups=saved(1, *range(900)),
+        box_scores=[played("Ann", n % 7, team=f"T{n}") for n in range(200)],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        rows = backtests.projected_vs_actual(spark, data).withColumn("task", F.spark_partition_id())
+        sizes = [n for _, n in rows.where("name_key = 'Ann'").groupBy("task").count().collect()]
+    assert sum(sizes) == 300 * 200 and max(sizes) < sum(sizes) / 8
+
+
 def test_options_are_read_by_their_type():
     arguments = ["lineup_portfolio", "in", "--days", "2021-01-05..", "--rules", '{"cap": 5}']
     options = cli.build_parser().parse_args([*arguments, "--save", "false"])

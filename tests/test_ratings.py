@@ -123,10 +123,17 @@ def test_rating_days_in_parts_equals_rating_them_at_once(spark, rough_data, root
     assert_same_rows(stored, run_sql(rough_data, statement("fantasy_defense")))
 
 
-def test_each_lookback_of_the_sweep_equals_its_own_backtest(spark, rough_data):
+def test_each_lookback_of_the_sweep_is_judged_on_the_games_that_all_forecast(spark, rough_data):
+    def backtest(lookback):
+        return statement("rating_forecast_backtest").replace("range(16)", f"range({lookback + 1})")
+
+    columns = "SELECT league_id, game_date, offense, count(*) AS n_rows"
+    shared = backtest(2).replace("SELECT league_id, count(*) AS n_rows", columns)
     expected = []
     for lookback in (2, 15):
-        sql = statement("rating_forecast_backtest").replace("range(16)", f"range({lookback + 1})")
+        sql = f"""{backtest(lookback).rpartition("GROUP BY")[0]}
+                  SEMI JOIN ({shared}) USING (league_id, game_date, offense) GROUP BY ALL"""
         errors = rows_of(run_sql(rough_data, sql))
         expected += [(league, lookback, *rest) for league, *rest in errors]
+    assert errors != rows_of(run_sql(rough_data, backtest(15)))
     assert_same_rows(teams.lookback_sweep(spark, rough_data, [2, 15]), expected)

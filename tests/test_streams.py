@@ -3,6 +3,7 @@
 import os
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slatewright.sources.schemas import INPUTS
+from slatewright.sources.tables import Table
 from slatewright.sources.warehouse import Warehouse
 from slatewright.streaming import box_scores, games, pages
 from slatewright.streaming.feeds import REPLAY, Feed, Stream
@@ -143,3 +145,44 @@ def test_a_page_without_a_lineup_still_outranks_older_pages(deliver):
     with stop_before_commit():
         deliver(job, raw_pages=[fetch(3, full_pool(30)[:-1])])
     assert deliver(job, raw_pages=[fetch(2, full_pool(20))]).isEmpty()
+
+
+def fetched_on(number):
+    about = {"game_date": day(number)}
+    return [
+        scoreboard(number, ("Cédar", 1, "Alder", 2), **about),
+        box_page(100 + number, "ALD", [line("Ann", 1)], [], **about),
+        projections_page(200 + number, full_pool(10), **about),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        box_scores.stream_roster,
+        box_scores.stream_player_baselines,
+        pages.stream_box_ingest,
+        pages.stream_lineup_refresh,
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_what_is_stored(spark, deliver, root, job):
+    def arrive(number):
+        lines = [stat_line(f"P{number}", 1, on=number, loaded=number)]
+        return deliver(job, box_scores=lines, raw_pages=fetched_on(number))
+
+    def watched_run(stream, rows, update):
+        with patch.object(Table, "_scan", watched_scan):
+            run(stream, rows, update)
+
+    def watched_scan(table, values):
+        rows = scan(table, values)
+        scanned.update(Path(file).name for file in rows.inputFiles())
+        return rows
+
+    n_rows, run, scan, scanned = arrive(1).count(), Stream.run, Table._scan, set()
+    stored = set(Path(root).glob("streams/*/live_*/*/*.parquet"))
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))
+    with patch.object(Stream, "run", watched_run):
+        assert arrive(2).count() == 2 * n_rows > 0
+    assert all(file.exists() and file.name not in scanned for file in stored)
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*")) == scratch

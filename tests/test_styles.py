@@ -9,7 +9,7 @@ from slatewright.plans import styles
 from slatewright.sources.warehouse import Warehouse
 from slatewright.statements import statement
 from tests import plain
-from tests.support import assert_same_rows, day, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_same_rows, day, frame, rows_of, run_sql, settings, write_inputs
 
 
 def profiles_of(data, when="true"):
@@ -109,6 +109,22 @@ def test_planted_clusters_are_found_however_the_rows_lie(spark):
     assert np.allclose(first[8].centers, second[8].centers)
 
 
+def test_archetypes_are_the_same_under_any_partitioning(spark, rough_data):
+    results = []
+    for n_partitions in ("1", "11"):
+        split = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, split):
+            results.append(rows_of(styles.player_archetypes(spark, rough_data)))
+    assert results[0] == results[1]
+    assert_good_archetypes(points_of(rough_data)[1], np.array([r[3] for r in results[0] if r[2]]))
+
+
+def test_a_clustering_that_has_not_settled_is_an_error(spark):
+    rows = frame(spark, "tag bigint, point array<double>", [(n, [n / 2]) for n in range(9)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.fit(rows, [2], max_passes=1)
+
+
 @pytest.mark.parametrize("n_players, n_styles", [(5, 5), (12, 1), (12, 6)])
 def test_too_few_distinct_players_are_not_clustered(spark, tmp_path, n_players, n_styles):
     game = {"league_id": 1, "game_date": day(1), "opp": "BOS"}
