@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewright.llm.arrays import binary_array, changes, flat_bytes, portions, ranges
+from slatewright.llm.arrays import binary_array, changes, flat_bytes, mix, portions, ranges
 
 # What can be known about a key: the type, and how two values combine. Counts are floats, which are
 # exact while small and cannot wrap around.
@@ -31,6 +31,7 @@ FIELDS = {
 }
 LOW_BITS = np.uint64(32)
 QUESTIONS = "block long, bucket long, keys binary, askers binary, floors binary"
+REPLIES = "part long, askers binary, blocks binary"
 
 Columns = dict[str, np.ndarray]
 
@@ -87,7 +88,18 @@ class Census:
     def holders(self, offers: DataFrame, questions: DataFrame) -> DataFrame:
         """Each `asker` with every `block` that answers one of its questions."""
         both = offers.groupBy("bucket").cogroup(questions.groupBy("bucket"))
-        return both.applyInArrow(_find_holders, "asker long, block long").distinct()
+        replies = both.applyInArrow(lambda own, asked: self._reply(own, asked), REPLIES)
+        return replies.groupBy("part").applyInArrow(_distinct_pairs, "asker long, block long")
+
+    def _reply(self, offers: pa.Table, questions: pa.Table) -> pa.Table:
+        """Nearly every bucket finds the same pairs, so they stay packed until they meet."""
+        found = _matches(offers, questions) if len(questions) else []
+        askers, blocks = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        parts = (mix(askers) % np.uint64(self.n_buckets)).view(np.int64)
+        order = np.argsort(parts, kind="stable")
+        starts = np.flatnonzero(changes(parts[order]))
+        labels = pa.table({"part": parts[order[starts]]})
+        return _with_packed(labels, starts, {"askers": askers[order], "blocks": blocks[order]})
 
     def _shorten(self, keys: np.ndarray) -> np.ndarray:
         buckets = (keys >> LOW_BITS) * np.uint64(self.n_buckets) >> LOW_BITS
@@ -116,11 +128,9 @@ class Census:
         return _with_packed(senders, starts, columns)
 
 
-def _find_holders(offers: pa.Table, questions: pa.Table) -> pa.Table:
-    pairs = np.zeros((2, 0), np.int64)
-    if len(questions):
-        pairs = np.concatenate([pairs, *_matches(offers, questions)], axis=1)
-    return pa.table({"asker": pairs[0], "block": pairs[1]})
+def _distinct_pairs(replies: pa.Table) -> pa.Table:
+    pairs = pa.table({name: _values(replies, f"{name}s", np.int64) for name in ("asker", "block")})
+    return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
 
 
 def _matches(offers: pa.Table, questions: pa.Table) -> Iterator[np.ndarray]:

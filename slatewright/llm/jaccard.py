@@ -21,7 +21,15 @@ from slatewright.llm.arrays import small_batches
 from slatewright.llm.census import QUESTIONS, count_parts
 from slatewright.llm.columns import IDENTITY, bucket_of, identified, with_findings
 from slatewright.llm.components import connect
-from slatewright.llm.segment_probes import LINKS, PROBES, SCREENED, Gathering, Probing, Screening
+from slatewright.llm.segment_probes import (
+    FOLLOWERS,
+    LINKS,
+    PROBES,
+    SCREENED,
+    Gathering,
+    Probing,
+    Screening,
+)
 from slatewright.llm.shingles import Similarity
 from slatewright.llm.staging import stage
 from slatewright.operators.groups import attach
@@ -49,13 +57,17 @@ def near_duplicate_groups(
     texts = identified(docs).selectExpr(*IDENTITY, "binary(text) AS data")
     texts = texts.withColumn("digest", F.unhex(F.sha2("data", 256)))
     rows = stage(texts.select(*IDENTITY, "digest", _weight("data").alias("weight")))
-    distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    distinct = stage(rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
 
     screening = Screening(similarity, _count_blocks(rows, F.col("weight"), block_bytes), crowd)
     sets = stage(_screen(texts, distinct, screening))
     open_sets = sets.where("data IS NOT NULL")
-    gathered = connect(_gather(open_sets.where("crowded"), similarity, block_bytes))
-    links = _probe(open_sets, gathered, similarity, block_bytes)
+    # With their neighborhoods, sets take twice the room.
+    n_blocks = _count_blocks(open_sets, _weight("data"), block_bytes // 2)
+    open_sets = stage(_find_leaders(open_sets, Gathering(similarity, n_blocks)))
+    gathered = connect(_links_to_leaders(open_sets, similarity, block_bytes))
+    members = stage(_settle(open_sets, gathered, n_blocks, block_bytes // 4))
+    links = _probe(members, Probing(similarity, n_blocks), block_bytes)
     roots = connect(links.union(gathered)).withColumnRenamed("node", "set_id")
 
     sets = sets.select("digest", "set_id", "n_shingles").join(distinct, "digest")
@@ -93,22 +105,23 @@ def _screen(texts: DataFrame, distinct: DataFrame, step: Screening) -> DataFrame
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _gather(crowded: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    step = Gathering(similarity, _count_blocks(crowded, _weight("data"), block_bytes))
-    members = crowded.select(
+def _find_leaders(sets: DataFrame, step: Gathering) -> DataFrame:
+    members = sets.select(
         bucket_of(step.n_blocks, "digest").alias("block"),
         "set_id",
         _standing(1024 * F.col("typical"), 15, "digest"),
+        "crowded",
         "data",
     )
     offers = members.groupBy("block").applyInArrow(lambda own: step.offer(own), step.census.schema)
-    followers = members.groupBy("block").cogroup(step.census.answers(offers).groupBy("block"))
-    followers = followers.applyInArrow(
-        lambda own, answers: step.choose(own, answers), "set_id long, data binary, leader long"
-    )
-    # A leader may have a third of the corpus behind it, so it goes to its followers' blocks.
-    followers = stage(followers.withColumn("block", bucket_of(step.n_blocks, "set_id")))
-    leaders = members.selectExpr("standing AS leader", "set_id AS b", "data AS other")
+    informed = members.groupBy("block").cogroup(step.census.answers(offers).groupBy("block"))
+    return informed.applyInArrow(lambda own, answers: step.choose(own, answers), FOLLOWERS)
+
+
+def _links_to_leaders(sets: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """A leader may have a third of the corpus behind it, so it goes to its followers' blocks."""
+    followers = sets.where("crowded AND leader != standing")
+    leaders = sets.selectExpr("standing AS leader", "set_id AS b", "data AS other")
     leaders = followers.select("leader", "block").distinct().join(leaders, "leader")
     pairs = followers.join(leaders, ["leader", "block"])
 
@@ -120,23 +133,26 @@ def _gather(crowded: DataFrame, similarity: Similarity, block_bytes: int) -> Dat
     return pairs.selectExpr("set_id AS a", "b", "data", "other").mapInArrow(confirm, LINKS)
 
 
-def _probe(
-    sets: DataFrame, gathered: DataFrame, similarity: Similarity, block_bytes: int
-) -> DataFrame:
-    """The links still missing. Larger groups stand higher, so their members seek little."""
-    step = Probing(similarity, _count_blocks(sets, _weight("data"), block_bytes // 2))
+def _settle(sets: DataFrame, gathered: DataFrame, n_blocks: int, part_bytes: int) -> DataFrame:
+    """Give each set its component so far, a standing by that component's size, and a block.
+
+    A leader's followers fill as few blocks as they can, so whoever seeks among them visits few.
+    """
+    parts = sets.groupBy("leader").agg(F.ceil(F.sum(_weight("data")) / part_bytes).alias("n_parts"))
     sizes = gathered.groupBy(F.col("root").alias("component")).count()
-    members = sets.join(gathered.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = sets.select("set_id", "leader").join(gathered, F.expr("set_id = node"), "left")
     members = members.withColumn("component", F.coalesce("root", "set_id"))
-    members = attach(members, sizes, ["component"]).select(
-        bucket_of(step.n_blocks, "digest").alias("block"),
+    members = attach(attach(members, sizes, ["component"]), parts, ["leader"]).select(
+        bucket_of(n_blocks, "leader", bucket_of(F.col("n_parts"), "set_id")).alias("block"),
         "set_id",
         "component",
         _standing(F.log2(F.coalesce("count", F.lit(0)) + 1), 6, "component"),
-        "data",
     )
-    members = stage(members)
+    return members.join(sets.select("set_id", "data"), "set_id")
+
 
+def _probe(members: DataFrame, step: Probing, block_bytes: int) -> DataFrame:
+    """The links still missing. Larger components stand higher, so their members seek little."""
     offers = members.groupBy("block").applyInArrow(lambda own: step.offer(own), step.census.schema)
     seekers = members.groupBy("block").cogroup(step.census.answers(offers).groupBy("block"))
     seekers = stage(seekers.applyInArrow(lambda own, answers: step.allocate(own, answers), PROBES))

@@ -16,6 +16,7 @@ from slatewright.llm.arrays import binary_array, changes, flat_bytes, offsets_of
 from slatewright.llm.census import Census
 from slatewright.llm.shingles import Segments, Similarity
 
+FOLLOWERS = "block long, set_id long, standing long, crowded boolean, data binary, leader long"
 SCREENED = "digest binary, n_shingles long, crowded boolean, typical double, data binary"
 PROBES = "set_id long, component long, standing long, data binary, keys binary"
 LINKS = "a long, b long"
@@ -75,9 +76,9 @@ class Screening(_Step):
 
 
 class Gathering(_Step):
-    """Points each crowded set at the set that stands highest in most of its segments.
+    """Gives each set a `leader`: the standing that is highest in most of its shared segments.
 
-    With the most typical sets standing highest, one comparison each ties up a group of near copies.
+    With the most typical sets standing highest, a group of near copies follows its very middle.
     """
 
     @property
@@ -93,13 +94,13 @@ class Gathering(_Step):
         segments = self._segments(block)
         owners = segments.view_set[segments.cell_view[segments.filled]]
         tops = self.census.look_up(answers, segments.filled_keys())["top"]
-        votes = pa.table({"row": owners, "leader": tops})
-        votes = votes.filter(tops > block["standing"].to_numpy()[owners])
+        votes = pa.table({"row": owners, "leader": tops}).filter(tops > 0)
         votes = votes.group_by(["row", "leader"], use_threads=False).aggregate([([], "count_all")])
         votes = votes.sort_by([(name, "descending") for name in ("row", "count_all", "leader")])
         votes = votes.filter(changes(votes["row"].to_numpy()))
-        followers = block.select(["set_id", "data"]).take(votes["row"])
-        return followers.append_column("leader", votes["leader"])
+        leaders = block["standing"].to_numpy().copy()
+        leaders[votes["row"].to_numpy()] = votes["leader"].to_numpy()
+        return block.append_column("leader", pa.array(leaders))
 
 
 class Probing(_Step):
