@@ -2,8 +2,8 @@
 
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010): the ratios are
 smoothed with a Gaussian kernel, and two clusters of them give the threshold for content. The
-regions above it are then widened to the element that holds them, which brings back the headline and
-the short lines of the article.
+region with the most content is then widened to the element that holds it, which brings back the
+headline and the short lines of the article.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from slatewright.llm.arrays import offsets_of, small_batches
 from slatewright.llm.page_lines import HEADINGS, Element, Line, LineReader
 
 # Elements that can hold a whole article, as opposed to a paragraph, list or table within it.
-CONTAINERS = frozenset(["", "article", "body", "div", "form", "html", "main", "section", "td"])
-WHOLE_PAGE = frozenset(["", "html", "body"])
-# The share of the content's characters that an element must hold to be the article.
-MOST = 0.8
+CONTAINERS = frozenset("article body div form html main section td".split())
+PARAGRAPHS = HEADINGS | {"p"}
+# How much more the text below a headline counts, and how many lines above it that may stand.
+HEADLINE_FAVOR = 8
+HEADLINE_REACH = 3
 # Numbers this long are beyond Unicode, and Python refuses to read the longest of them.
 ENDLESS_REFERENCE = re.compile(r"&#(\d{32,})")
 
@@ -60,15 +61,14 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not content.any():
         return ""
 
-    holder = _holder(page.blocks, plain * content, plain)
-    first, end = holder.first, holder.end
     prose = 2 * plain > [len(line.text) for line in lines]
-    if holder.tag in WHOLE_PAGE:
-        first, end = _widen(content, prose)
-    elif not holder.article and first and lines[first - 1].block.tag == "h1" and prose[first - 1]:
-        first -= 1
-    inside = (i for i in range(first, end) if eligible[i])
-    return "\n".join(lines[i].text for i in inside if prose[i] or _is_part(lines[i], holder))
+    if article := _marked_article(page.blocks, plain * content, plain):
+        kept = range(article.first, article.end)
+    else:
+        region = _densest_region(page, plain * content, prose)
+        # A line of mostly links is an unmarked menu, unless it is a paragraph or heading.
+        kept = (i for i in region if prose[i] or lines[i].block.tag in PARAGRAPHS)
+    return "\n".join(lines[i].text for i in kept if eligible[i])
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -117,32 +117,54 @@ def _outside_furniture(blocks: list[Element], lines: list[Line]) -> np.ndarray:
     return np.array([line.block not in marked for line in lines])
 
 
-def _holder(blocks: list[Element], content_chars: np.ndarray, plain_chars: np.ndarray) -> Element:
-    """The page's article if it has one, else the innermost container of most of the content."""
+def _marked_article(
+    blocks: list[Element], content_chars: np.ndarray, plain_chars: np.ndarray
+) -> Element | None:
+    """The fullest `article` with a headline, or else the `article` or `main` with most content."""
     content, plain = offsets_of(content_chars), offsets_of(plain_chars)
 
     def weight(block: Element) -> tuple[int, int]:
         return content[block.end] - content[block.first], plain[block.end] - plain[block.first]
 
     headed = {block.article for block in blocks if block.tag == "h1"}
-    best = max((block for block in blocks if block.tag == "article"), key=weight, default=None)
-    if best and (2 * weight(best)[0] > content[-1] or best in headed and weight(best)[1]):
-        return best
-    holders = (block for block in reversed(blocks) if block.tag in CONTAINERS)
-    return next(block for block in holders if weight(block)[0] >= MOST * content[-1])
-
-
-def _widen(content: np.ndarray, prose: np.ndarray) -> tuple[int, int]:
-    """From the first to the last line of content, and on through the prose next to them."""
-    first, last = np.flatnonzero(content)[[0, -1]]
-    while first and prose[first - 1]:
-        first -= 1
-    while last + 1 < len(prose) and prose[last + 1]:
-        last += 1
-    return first, last + 1
-
-
-def _is_part(line: Line, holder: Element) -> bool:
-    """Whether a line of mostly links belongs to the text instead of to an unmarked menu."""
-    is_paragraph = line.block.tag == "p" or line.block.tag in HEADINGS
-    return holder.tag == "article" or is_paragraph and holder.tag not in WHOLE_PAGE
+    marked = (block for block in blocks if block.tag in ("article", "main") and weight(block)[1])
+    fit = (block for block in marked if block in headed or 2 * weight(block)[0] > content[-1])
+    return max(fit, key=lambda own: (own in headed, own.tag != "main", weight(own)), default=None)
+
+
+def _densest_region(page: LineReader, content_chars: np.ndarray, prose: np.ndarray) -> range:
+    """The lines from the first to the last of the family that has the most content.
+
+    An article's paragraphs are one family, whereas each comment or notice is in a small one of its
+    own. The family that opens the text below the headline is favored, and takes the headline along.
+    """
+    family = _families(page)
+    weights = np.bincount(family, content_chars)
+    headlines = [i for i, line in enumerate(page.lines) if line.block.tag == "h1" and prose[i]]
+    below = np.setdiff1d(np.flatnonzero(content_chars), headlines)
+    openings = np.searchsorted(below, headlines)
+    weights[family[below[openings[openings < len(below)]]]] *= HEADLINE_FAVOR
+    is_text = prose | (content_chars > 0)
+    first, last = np.flatnonzero((family == weights.argmax()) & is_text)[[0, -1]]
+    near = (i for i in headlines if first - HEADLINE_REACH <= i <= first)
+    return range(max(near, default=first), last + 1)
+
+
+def _families(page: LineReader) -> np.ndarray:
+    """A number per line, the same for lines that stand alike in one container or in like ones.
+
+    A container around a single line is only that line's wrapping. Sibling containers are alike if
+    they are sections or have the same class.
+    """
+    root = page.blocks[0]
+    places = {root: (root, None)}
+    for block in page.blocks[1:]:
+        home, wrapping = places[block.parent]
+        if block.tag in CONTAINERS and block.end - block.first > 1:
+            is_series = block.tag == "section" or block.classes
+            home, wrapping = (block.parent, block.tag, block.classes) if is_series else block, None
+        elif block.tag in CONTAINERS and block.tag != "td":
+            wrapping = wrapping or (block.tag, block.classes)
+        places[block] = home, wrapping
+    numbers = {}
+    return np.array([numbers.setdefault(places[line.block], len(numbers)) for line in page.lines])

@@ -46,6 +46,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Classes such as `has-sidebar` or `tag-cookies` describe a wrapper instead of naming it.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# An `entry-header` is the head of the article and not of the page.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,6 +60,7 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
+    classes: str | None = None
     furniture: bool = False
     unseen: bool = False
     article: Element | None = None
@@ -93,6 +96,7 @@ class LineReader(HTMLParser):
             return
         parent, attributes = self._open_blocks[-1], dict(attrs)
         element = Element(tag, parent, len(self.lines), article=parent.article)
+        element.classes = attributes.get("class")
         element.furniture = tag in FURNITURE_TAGS or bool(attrs) and _is_marked(tag, attributes)
         element.unseen = self._open[-1].unseen or tag in UNSEEN or _is_hidden(tag, attributes)
         if is_block:
@@ -169,6 +173,8 @@ def _is_marked(tag: str, attributes: dict) -> bool:
         return True
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = {word.lower() for word in NAME_PARTS.findall(name)}
+        if words & ARTICLE_WORDS:
+            words.discard("header")
         if words & FURNITURE_WORDS and not words & QUALIFIERS:
             return True
     return False
