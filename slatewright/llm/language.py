@@ -171,9 +171,12 @@ def _calibrate(model: LanguageModel, rows: DataFrame, strictness: float) -> Lang
     totals = _sum_over_tasks(rows, count, len(owners) + np.prod(shape))
     margins, below = totals[: len(owners)], totals[len(owners) :].reshape(shape).cumsum(2)
     medians = (2 * below >= below[..., -1:]).argmax(2) / COSINE_STEPS
-    # A length without examples takes the bar of the next shorter one.
+    # A length without examples takes the bar of the next shorter one. Below the shortest, cosines
+    # fall with the square root of the number of n-grams.
     for band in range(1, N_BANDS):
         medians[:, band] = np.where(below[:, band, -1], medians[:, band], medians[:, band - 1])
+    for band in reversed(range(N_BANDS - 1)):
+        medians[:, band] += (medians[:, band] == 0) * medians[:, band + 1] / np.sqrt(2)
 
     best = np.array([margins[owners == owner].max() for owner in owners])
     kept = np.flatnonzero(margins >= np.minimum(best, 0))
