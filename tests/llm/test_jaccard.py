@@ -73,7 +73,8 @@ def test_any_allocation_meets_every_similar_set(percent):
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(random.Random(6), 150_000)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, ""), (5, "A\x0bb"), (6, "a  B"), (7, "a\xa0b")]
-    rows += [(8, "É"), (9, "é"), (10, "1 2 3 4 5 6 7"), (11, "1 2 3 4 5 6 7 8"), (12, "1 2 3 4 5 6")]
+    rows += [(8, "É"), (9, "é")]
+    rows += [(10, "1 2 3 4 5 6 7"), (11, "1 2 3 4 5 6 7 8"), (12, "1 2 3 4 5 6")]
     rows += [(13, long), (14, f"x {long}"), (15, "x" * 100_000), (16, "x" * 100_001)]
     docs = documents(spark, [*rows, rows[5], (None, "a b"), (None, "alone")])
     expected = [*plain_groups(rows), (6, 1, 5), (None, 1, 5), (None, 1, None)]

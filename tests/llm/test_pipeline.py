@@ -54,7 +54,7 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, folder, roo
 
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 5, 4, 6, 6])])
 def test_every_stage_takes_odd_rows_or_none(spark, folder, n_rows, expected):
-    rows = [(None, None), (1, "", "xx"), (2, "abc", "xx"), (2, "abc", "xx"), (3, "ABC"), (None, "ab")]
+    rows = [(None, None), (1, "", "xx"), *[(2, "abc", "xx")] * 2, (3, "ABC"), (None, "ab")]
     docs = with_clashes(frame(spark, DOCUMENTS, rows[:n_rows]))
     with ThreadPoolExecutor(3) as threads:
         stages = (stage for _, stage in corpus_pipeline.STAGES)

@@ -23,7 +23,7 @@ def assert_gapless(rows, column="position"):
 
 def test_the_sample_fills_24_shards_evenly_and_keeps_copies_together(spark, medium_data):
     rows = queries.document_shards(spark, medium_data).collect()
-    texts = {i: text.encode() for i, text in stored_rows(medium_data, "documents", "doc_id", "text")}
+    texts = {i: own.encode() for i, own in stored_rows(medium_data, "documents", "doc_id", "text")}
     assert sorted(row[:3] for row in rows) == sorted(
         (i, len(text) + 8, zlib.crc32(text)) for i, text in texts.items()
     )

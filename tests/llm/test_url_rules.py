@@ -29,7 +29,7 @@ def plain_verdict(host, path, rules):
 
 def test_the_longest_rule_decides_and_odd_urls_are_split(spark):
     cases = {
-        "HTTP://WWW.Example.COM/en/A?x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "A://WWW.Example.COM/en/A?x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
         "a://m.example.com/en/#b://c": ("m.example.com", "/en/", "example.com/en/", "block"),
         "a://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "a://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -62,7 +62,8 @@ def test_the_token_index_misses_no_rule(spark, broadcast_bytes):
     parts = [(name("a b ab . -", 6), "/" + name("a B / + é (", 5)) for _ in range(500)]
     urls = pages(spark, [(i, f"x://{host}{path}") for i, (host, path) in enumerate(parts)])
     judged = judge_urls(urls, rule_table(spark, rules), broadcast_bytes=broadcast_bytes)
-    assert rows_of(judged) == [(i, *own, *plain_verdict(*own, rules)) for i, own in enumerate(parts)]
+    expected = [(i, *own, *plain_verdict(*own, rules)) for i, own in enumerate(parts)]
+    assert rows_of(judged) == expected
 
 
 def test_empty_tables_and_null_rules(spark):
