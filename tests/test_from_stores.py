@@ -98,17 +98,18 @@ def test_windows_whose_only_game_is_withdrawn_leave_the_store(spark, tmp_path, r
     data = write_inputs(tmp_path, team_games=[*log, logged(3, 1, "A", "B", None, arrived=30)])
     assert rating_store_refresh(spark, data, Days(last=day(29)), warehouse=root).count() == 64
     result = rating_store_refresh(spark, data, warehouse=root).where("team = 'A'")
-    assert rows_of(result, "as_of", "ortg", "touched") == [(day(n), 80, False) for n in range(20, 36)]
+    expected = [(day(n), 80, False) for n in range(20, 36)]
+    assert rows_of(result, "as_of", "ortg", "touched") == expected
 
 
 def test_stored_lineups_are_reviewed_as_they_are_and_in_order(spark, tmp_path, root):
     lines = [played("P3", 7), played("P3", 8, team="X")]
     data = write_inputs(tmp_path, projections=nine_players(mins=30.0), box_scores=lines)
     lineups.lineup_portfolio(spark, data, n_lineups=2, warehouse=root)
-    review = backtests.generated_lineup_review(spark, data, generate=False, warehouse=root).collect()
-    names = [f"P{n}" for n in [*range(9), 3]]
-    assert [(r.name_key, r.round_no) for r in review] == sorted((x, n) for x in names for n in (1, 2))
-    assert {(row.mins, row.actual) for row in review} == {(30, None), (30, 7), (30, 8)}
+    review = backtests.generated_lineup_review(spark, data, generate=False, warehouse=root)
+    expected = sorted((f"P{n}", round_no) for n in [*range(9), 3] for round_no in (1, 2))
+    assert [(row.name_key, row.round_no) for row in review.collect()] == expected
+    assert set(rows_of(review, "mins", "actual")) == {(30, None), (30, 7), (30, 8)}
 
 
 def test_projections_shift_by_the_saved_matchups(spark, rough_data, root):

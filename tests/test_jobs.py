@@ -43,7 +43,8 @@ def test_no_markup_is_shuffled_once_the_pages_fill_the_cores(spark, small_data,
     with settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
         plans = [job(spark, data)._jdf.queryExecution() for job in jobs]
         for plan in (spark._jvm.PythonSQLUtils.explainString(own, "formatted") for own in plans):
-            moved = [node for node in plan.split("\n\n")[1:] if "Exchange" in node or "Sort" in node]
+            nodes = plan.split("\n\n")[1:]
+            moved = [node for node in nodes if "Exchange" in node or "Sort" in node]
             assert "html" in plan and moved and not any("html" in node for node in moved)
 
 

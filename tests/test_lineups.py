@@ -133,7 +133,8 @@ def test_a_planted_optimum_is_found_among_a_million_players_of_any_salary():
 
 
 def test_a_thousand_players_of_equal_value_for_money_take_seconds():
-    salary, position = np.random.default_rng(1).integers(3_500, 12_000, 1000), np.arange(1000) // 200
+    chance, position = np.random.default_rng(1), np.arange(1000) // 200
+    salary = chance.integers(3_500, 12_000, 1000)
     pool, cap, started = np.zeros(1000, int), np.array([60_000]), time.process_time()
     (found,) = knapsack.best_lineups(pool, position, salary, 5_000 * salary, cap, [2, 2, 2, 2, 1])
     assert time.process_time() - started < 10
@@ -144,7 +145,8 @@ def test_an_absurd_projection_costs_only_its_own_slate(spark, tmp_path, root):
     rows = listed(1, WORKED_POOL) + listed(2, [(1, "C", 1, 1e13)])
     rows += listed(3, [*WORKED_POOL, (99, "C", 5000, -1e300)])
     rows += listed(4, [*WORKED_POOL, (98, "C", 60_001, 1e13), (99, "C", 1, 1e11)])
-    picks = lineups.lineup_portfolio(spark, write_inputs(tmp_path, projections=rows), warehouse=root)
+    data = write_inputs(tmp_path, projections=rows)
+    picks = lineups.lineup_portfolio(spark, data, warehouse=root)
     assert rows_of(picks.groupBy("slate_id").count()) == [(1, 225), (4, 225)]
     report = rows_of(Warehouse(spark, root).quarantine("slates").read(), "source_id", "reason")
     assert report == [(2, "short"), (3, "fp_out_of_range")]

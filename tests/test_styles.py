@@ -111,8 +111,8 @@ def test_planted_clusters_are_found_however_the_rows_lie(spark):
 
 def test_archetypes_are_the_same_under_any_partitioning(spark, rough_data):
     results = []
-    for n_partitions in ("1", "11"):
-        split = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.enabled": "false"}
+    for count in ("1", "11"):
+        split = {"spark.sql.shuffle.partitions": count, "spark.sql.adaptive.enabled": "false"}
         with settings(spark, split):
             results.append(rows_of(styles.player_archetypes(spark, rough_data)))
     assert results[0] == results[1]

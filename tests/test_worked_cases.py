@@ -103,7 +103,8 @@ def test_position_matchups_take_the_usual_position_and_skip_undefined_scores(run
 def test_slate_context_counts_each_recoded_team_once_as_of_the_day_before(run):
     log = [logged(1, 4, "ALD", "CED", 100), logged(2, 4, "CED", "ALD", 80)]
     log += [logged(3, 5, "ALD", "CED", 0), logged(4, 4, "BIR", "X", 60)]
-    listed = [projected(1, "A", 1, team="AL"), projected(2, "B", 1), projected(3, "C", 1, opp="BIR")]
+    listed = [projected(1, "A", 1, team="AL"), projected(2, "B", 1)]
+    listed += [projected(3, "C", 1, opp="BIR")]
     listed += [projected(4, "D", 1, slate_id=2, team=None, opp=None)]
     aliases = [(1, "AL", "ALD")]
     result = run(modeling.slate_context, team_games=log, projections=listed, team_aliases=aliases)
@@ -114,7 +115,8 @@ def test_slate_context_counts_each_recoded_team_once_as_of_the_day_before(run):
 def test_saved_lineups_are_checked_up_to_the_very_cap(run):
     centers = [projected(n, "C", 1, salary=x) for n, x in [(9, 20_000), (10, 20_001), (11, None)]]
     entered = [row for n in (9, 10, 11, 99) for row in saved(n, *range(8), n, n, None)]
-    tables = {"projections": nine_players() + centers * 2, "entered_lineups": entered + saved(1, None)}
+    entered += saved(1, None)
+    tables = {"projections": nine_players() + centers * 2, "entered_lineups": entered}
     expected = [
         (1, 0, 0, 0, False, True, False),
         (9, 9, 0, 60_000, True, True, True),
@@ -149,17 +151,20 @@ def test_a_second_center_takes_every_other_lineup_and_wins_in_hindsight(run):
     tables = {"box_scores": lines, "projections": listed}
     means = (13 * 13 + 12 * 38) / 25, (13 * 90 + 12 * 89.75) / 25
     assert_same_rows(run(backtests.portfolio_backtest, **tables), [(1, 13.0, 38.0, 2, *means)])
-    assert_same_rows(run(backtests.hindsight_best_lineup, **tables), [(1, 38.0, 44_000, 13.0, 25.0)])
+    hindsight = run(backtests.hindsight_best_lineup, **tables)
+    assert_same_rows(hindsight, [(1, 38.0, 44_000, 13.0, 25.0)])
 
 
 def test_an_irreplaceable_player_has_a_row_without_a_fallback(run):
-    result = run(lineups.late_scratch_lineups, projections=[*nine_players(), projected(9, "S", 7.5)])
+    listed = [*nine_players(), projected(9, "Spare", 7.5)]
+    result = run(lineups.late_scratch_lineups, projections=listed)
     irreplaceable = [(1, n, None, None) for n in range(8)]
     assert_same_rows(result, [*irreplaceable, (1, 8, [*range(8), 9], 2.5)])
 
 
 def test_reconciliation_names_the_side_that_is_missing(run):
-    log = [logged(n, 5, team, "X", 10) for n, team in enumerate("ABCD")] + [logged(9, 5, "D", "X", None)]
+    log = [logged(n, 5, team, "X", 10) for n, team in enumerate("ABCD")]
+    log += [logged(9, 5, "D", "X", None)]
     lines = [played(None, 4, team="A"), played("Ann", 6, team="A"), played("Ann", 6, team="A")]
     lines += [played("Bo", None, team="B"), played("Di", 10, team="D")]
     result = run(upkeep.score_reconciliation, team_games=log, box_scores=lines)
