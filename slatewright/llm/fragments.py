@@ -108,9 +108,14 @@ class Cutter:
             opens = changes(places)
             opens[0], previous = start + places[0] != previous, start + places[-1]
             inside = slice(*np.searchsorted(offsets, [start, start + len(places)]))
-            opens[offsets[inside] - start] = True
+            opens[text_starts := offsets[inside] - start] = True
             opens = np.flatnonzero(opens)
-            found.append(np.array([start + opens, hashes[places[opens]].view(np.int64)]))
+            anchors = hashes[places[opens]].view(np.int64)
+            # Periodic text has one anchor at very many places. Two runs show that it repeats.
+            is_new = changes(anchors)
+            is_new[opens.searchsorted(text_starts)] = True
+            is_new[1:] |= is_new[:-1].copy()
+            found.append(np.array([start + opens, anchors])[:, is_new])
         firsts, anchors = np.concatenate(found, axis=1)
         rows = np.searchsorted(offsets, firsts, "right") - 1
         ends = np.minimum(np.append(firsts, len(data))[1:], stops[rows])
