@@ -80,15 +80,10 @@ class Table:
         """Like `overwrite`, where `rows` may stem from the partitions that they replace."""
         self._finish_pending()
         at_stake = self._stored().intersection(map(str, values))
-        if not at_stake:
-            return self.overwrite(rows, values) if values else None
-        with folders.temporary(self.spark, f"{self.path}/{STAGED}") as folder:
-            staged = replace(self, path=folder)
-            self._writer(self._arranged(rows)).save(folder)
-            for value in at_stake - staged._stored():
-                folders.make(self.spark, staged._folder(value))
-            folders.touch(self.spark, f"{folder}/{READY}")
-            self._apply(staged)
+        if at_stake:
+            self._stage_and_apply(rows, at_stake)
+        elif values:
+            self.overwrite(rows, values)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `groups` in its columns.
@@ -115,6 +110,16 @@ class Table:
         self.rewrite(combine(stored.unionByName(rows, allowMissingColumns=True)), touched)
         return touched
 
+    def _stage_and_apply(self, rows: DataFrame, at_stake: set[str]) -> None:
+        """An empty folder stands for a partition that loses all its rows."""
+        with folders.temporary(self.spark, f"{self.path}/{STAGED}") as folder:
+            staged = replace(self, path=folder)
+            self._writer(self._arranged(rows)).save(folder)
+            for value in at_stake - staged._stored():
+                folders.make(self.spark, staged._folder(value))
+            folders.touch(self.spark, f"{folder}/{READY}")
+            self._apply(staged)
+
     def _pending(self) -> Table | None:
         ready = folders.children_holding(self.spark, f"{self.path}/{STAGED}", READY)
         return replace(self, path=f"{self.path}/{STAGED}/{ready[0]}") if ready else None
