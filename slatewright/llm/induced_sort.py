@@ -270,7 +270,8 @@ class _RangeMinima:
         values = np.concatenate([self._lows, self._batch])
         stops = ends + (len(self._lows) + 1)
         starts = np.empty_like(stops)
-        starts[1:], starts[restarts] = stops[:-1], self._places.searchsorted(places)
+        starts[1:] = stops[:-1]
+        starts[restarts] = self._places.searchsorted(places) + np.maximum(places - self._first, 0)
 
         table = np.empty((len(values).bit_length(), len(values)), np.int16)
         table[0] = values
