@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from slatewright.llm.arrays import small_batches
 from slatewright.llm.columns import or_empty
+from slatewright.operators.groups import attach
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 RENDERED = pa.schema(
@@ -33,6 +34,7 @@ RENDERED = pa.schema(
         "conv_id": pa.int64(),
         "part": pa.int64(),
         "piece": pa.int32(),
+        "is_whole": pa.bool_(),
         "n_turns": pa.int32(),
         "text": pa.string(),
         "loss_spans": pa.list_(SPAN),
@@ -94,14 +96,14 @@ def format_chats(
     """Fold each conversation's events into its final messages, and render those.
 
     Returns `conv_id`, `part`, `piece`, `n_turns`, the rendered `text` and its `loss_spans`: the
-    ranges of code points that hold the texts of trained roles. An ordinary conversation is one row.
-    A long one is shared among tasks in parts of `turns_per_part` turn numbers, and a part is closed
-    into a new piece after `piece_chars`; in order of part (null last) and piece they are the whole.
+    ranges of code points that hold the texts of trained roles. An ordinary conversation is one row,
+    which `is_whole`. A long one is shared among tasks in parts of `turns_per_part` turn numbers,
+    and a part starts a new piece after `piece_chars`; it is then its rows by part and piece.
 
     Null roles and texts are empty, and a null kind is `message`. A null `conv_id` is a conversation
-    like any other. Null turns and sequence numbers come last; ties go by kind (messages first),
-    role and text. An event other than a message that is delivered twice counts once. Events of
-    unknown kinds are skipped. A conversation whose messages are all withdrawn has an empty text.
+    like any other. Null parts, turns and sequence numbers come last; ties go by kind (messages
+    first), role and text. An event other than a message that is delivered twice counts once, and
+    one of an unknown kind is skipped. If all messages are withdrawn, the text is empty.
     """
     log = events.select(
         F.col("conv_id").cast("long"),
@@ -112,9 +114,14 @@ def format_chats(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    order = [F.asc_nulls_last(name) for name in ("conv_id", "part", "turn", "seq")]
+    # Each part of a divided conversation is told so by a leading row without a kind.
+    parts = log.select("conv_id", "part").distinct()
+    divided = parts.groupBy("conv_id").count().where("count > 1")
+    notices = attach(parts, divided, ["conv_id"], "left_semi")
+    log = log.unionByName(notices, allowMissingColumns=True)
+    in_turn = [F.asc_nulls_last("seq"), F.col("kind") != "message", "kind", "role", "text"]
     in_order = log.repartition("conv_id", "part").sortWithinPartitions(
-        *order, F.col("kind") != "message", "kind", "role", "text"
+        "conv_id", "part", F.isnotnull("kind"), F.asc_nulls_last("turn"), *in_turn
     )
     render = partial(_format_partition, template, piece_chars)
     return in_order.mapInArrow(render, from_arrow_schema(RENDERED))
@@ -142,18 +149,21 @@ def fold(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
             yield role, "".join(chunks)
 
 
-def _render(messages: Iterable[tuple[str, str]], template: Template, limit: int) -> Iterator[dict]:
+def _render(
+    messages: Iterable[tuple[str, str]], template: Template, limit: int
+) -> Iterator[tuple[dict, bool]]:
+    """The pieces of a part, each with whether it is the last."""
     turns, spans, length = [], [], 0
     for role, text in messages:
         if length >= limit:
-            yield {"n_turns": len(turns), "text": "".join(turns), "loss_spans": spans}
+            yield {"n_turns": len(turns), "text": "".join(turns), "loss_spans": spans}, False
             turns, spans, length = [], [], 0
         header, body = template.header(role), template.escape(text)
         if role in template.trained_roles:
             spans.append((length + len(header), length + len(header) + len(body)))
         turns.append(header + body + template.turn_end)
         length += len(turns[-1])
-    yield {"n_turns": len(turns), "text": "".join(turns), "loss_spans": spans}
+    yield {"n_turns": len(turns), "text": "".join(turns), "loss_spans": spans}, True
 
 
 def _format_partition(
@@ -163,8 +173,11 @@ def _format_partition(
     events = (row for batch in batches for row in batch.to_pylist())
     rows, held = [], 0
     for (conv_id, part), own in groupby(events, itemgetter("conv_id", "part")):
-        for piece, rendered in enumerate(_render(fold(own), template, piece_chars)):
-            rows.append({"conv_id": conv_id, "part": part, "piece": piece, **rendered})
+        is_only_part = (first := next(own))["kind"] is not None
+        pieces = _render(fold(chain([first], own)), template, piece_chars)
+        for piece, (rendered, is_last) in enumerate(pieces):
+            place = {"conv_id": conv_id, "part": part, "piece": piece}
+            rows.append({**place, "is_whole": is_only_part and is_last and not piece, **rendered})
             held += len(rendered["text"]) + 64
             if held >= BATCH_CHARS:
                 yield pa.RecordBatch.from_pylist(rows, RENDERED)

@@ -33,13 +33,17 @@ def read_back(rendered: DataFrame, template: Template = Template()) -> DataFrame
 
     `turns_sha256` covers the role, a newline, the text and a newline of each turn. `loss_sha256`
     and `loss_chars` cover the unescaped text under the mask. SHA-256 cannot be split, so the pieces
-    of a conversation stream through one task, which holds one batch of them at a time.
+    of a long conversation stream through one task, which holds one batch of them at a time. Whole
+    conversations are read where they lie.
     """
-    pieces = rendered.select("conv_id", "part", "piece", "text", "loss_spans")
-    in_order = pieces.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part"), "piece"
-    )
-    return in_order.mapInArrow(partial(_digest_partition, template), from_arrow_schema(DIGESTS))
+
+    def digest(rows: DataFrame) -> DataFrame:
+        rows = rows.select("conv_id", "text", "loss_spans")
+        return rows.mapInArrow(partial(_digest_partition, template), from_arrow_schema(DIGESTS))
+
+    pieces = rendered.where("NOT is_whole").repartition("conv_id")
+    pieces = pieces.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    return digest(rendered.where("is_whole")).union(digest(pieces))
 
 
 def _digest_partition(
