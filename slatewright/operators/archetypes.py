@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,16 +104,21 @@ def profiles(lines: DataFrame, min_mean_fp: float = MIN_MEAN_FP) -> DataFrame:
 def fit_axes(profiles: DataFrame, n_axes: int = N_AXES) -> StyleModel | None:
     """The principal axes of the unit profiles; None unless there are more players than axes.
 
-    Each axis points so that its largest loading is positive. `profiles` are read several times.
+    Each axis points so that its largest loading is positive. One pass gives all that is needed.
     """
-    means = (f"avg(unit_profile[{i}])" for i in range(PROFILE_WIDTH))
-    n_players, *mean = profiles.selectExpr("count(*)", *means).first()
-    if n_players <= n_axes:
+
+    def products(block: np.ndarray) -> np.ndarray:
+        with_ones = np.pad(block, [(0, 0), (1, 0)], constant_values=1)
+        return (with_ones.T @ with_ones).ravel()
+
+    sums = kmeans.sum_over_points(profiles.selectExpr("unit_profile AS point"), products)
+    if not len(sums) or sums[0] <= n_axes:
         return None
-    vectors = profiles.select(array_to_vector("unit_profile").alias("vector"))
-    axes = PCA(k=n_axes, inputCol="vector").fit(vectors).pc.toArray().T
+    means = sums.reshape(PROFILE_WIDTH + 1, -1) / sums[0]
+    mean = means[0, 1:]
+    axes = np.linalg.eigh(means[1:, 1:] - np.outer(mean, mean)).eigenvectors.T[::-1][:n_axes]
     signs = np.sign(axes[np.arange(n_axes), np.abs(axes).argmax(1)])
-    return StyleModel(mean, (axes * signs[:, None]).tolist())
+    return StyleModel(mean.tolist(), (axes * signs[:, None]).tolist())
 
 
 def cluster(points: DataFrame, counts: Sequence[int]) -> dict[int, kmeans.Clustering]:

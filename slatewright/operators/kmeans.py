@@ -9,7 +9,7 @@ cost over all points chooses among them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -65,6 +65,19 @@ def fit(
         centers = {run: _next_centers(points, clustering) for run, clustering in before.items()}
 
 
+def sum_over_points(points: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what `measure` makes of each block of `point` rows. It is empty without any."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(measure(_matrix(batch)) for batch in batches)
+        if np.ndim(totals):
+            yield pa.record_batch({"slot": np.arange(len(totals)), "amount": totals})
+
+    partials = points.select("point").mapInArrow(partial_sums, "slot long, amount double")
+    totals = partials.groupBy("slot").sum("amount").collect()
+    return np.array([amount for _, amount in sorted(totals)])
+
+
 def squared_distances(centers: Sequence[Sequence[float]]) -> list[str]:
     """SQL for the squared distance from `point` to each center."""
     gaps = ([f"(point[{i}] - {float(x)!r}D)" for i, x in enumerate(center)] for center in centers)
@@ -145,17 +158,15 @@ def _assign_all(points: DataFrame, centers: dict, before: dict) -> tuple[dict, d
     """One pass over all points: each run's clustering, and how many points changed cluster."""
     ends = np.cumsum([own.size + 2 * len(own) + 1 for own in centers.values()])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(block: np.ndarray) -> np.ndarray:
         totals = np.zeros(ends[-1])
-        for block in map(_matrix, batches):
-            for run, total in zip(centers, np.split(totals, ends)):
-                label = _nearest(block, centers[run])
-                total[:-1] += _sums(block, np.ones(len(block)), centers[run], label).ravel()
-                total[-1] += (label != _nearest(block, before[run])).sum() if before else 0
-        yield pa.record_batch({"slot": np.arange(len(totals)), "amount": totals})
+        for run, total in zip(centers, np.split(totals, ends)):
+            label = _nearest(block, centers[run])
+            total[:-1] = _sums(block, np.ones(len(block)), centers[run], label).ravel()
+            total[-1] = (label != _nearest(block, before[run])).sum() if before else 0
+        return totals
 
-    partials = points.select("point").mapInArrow(partial_sums, "slot long, amount double")
-    amounts = [amount for _, amount in sorted(partials.groupBy("slot").sum("amount").collect())]
+    amounts = sum_over_points(points, sums)
     clusterings, moving = {}, {}
     for (run, own), total in zip(centers.items(), np.split(amounts, ends)):
         clusterings[run], moving[run] = _describe(own, total[:-1].reshape(-1, len(own))), total[-1]
