@@ -164,4 +164,6 @@ def _without(data: Column, spans: Column, join, result_type: str) -> Column:
         kept = [spans and keep(text.as_py(), spans) for text, spans in pairs]
         return pa.array(kept, pa.type_for_alias(result_type))
 
-    return F.arrow_udf(keep_each, result_type)(F.when(spans.isNotNull(), data), spans)
+    # Otherwise a later filter on the result would run it again, in a second Python worker per task.
+    once = F.arrow_udf(keep_each, result_type).asNondeterministic()
+    return once(F.when(spans.isNotNull(), data), spans)
