@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.llm.arrays import binary_array, offsets_of, portions, ranges, small_batches
+from slatewright.llm.arrays import binary_array, offsets_of, ranges, small_batches
 from slatewright.llm.columns import bucket_of
 from slatewright.llm.tokens import Encoder
 from slatewright.operators.groups import attach
@@ -29,9 +29,9 @@ from slatewright.session import scratch_table
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = "piece_id long, sequence_id long, offset long"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Large batches repeat more words; small results keep the memory of a task low.
+# Large batches repeat more words; working through them in parts keeps the memory of a task low.
 TEXT_BATCH_BYTES = 16 << 20
-RESULT_BATCH_TOKENS = 1 << 19
+PART_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -152,21 +152,25 @@ def _cut_pieces(
     encode = None
     for batch in small_batches(batches, "text", TEXT_BATCH_BYTES):
         encode = encode or Encoder(definition)
-        ids, offsets = encode(batch["text"])
-        for first, end in portions(np.diff(offsets), RESULT_BATCH_TOKENS):
-            bounds = offsets[first : end + 1]
-            ended = np.insert(ids[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], end_id)
-            totals = np.diff(bounds) + 1
-            n_pieces = -(-totals // window)
-            rows = np.repeat(np.arange(len(totals)), n_pieces)
-            starts = ranges(np.zeros_like(totals), n_pieces) * window
-            lengths = np.minimum(totals[rows] - starts, window)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(first + rows),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": totals[rows],
-                    "ids": binary_array(ended.astype("<u4", copy=False), 4 * offsets_of(lengths)),
-                }
-            )
+        parts = list(small_batches([batch], "text", PART_BYTES))
+        for part, encoded in zip(parts, encode.in_parts([part["text"] for part in parts])):
+            yield _pieces_of(part["doc_id"], *encoded, window, end_id)
+
+
+def _pieces_of(
+    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, window: int, end_id: int
+) -> pa.RecordBatch:
+    ended, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    n_pieces = -(-totals // window)
+    rows = np.repeat(np.arange(len(totals)), n_pieces)
+    starts = ranges(np.zeros_like(totals), n_pieces) * window
+    lengths = np.minimum(totals[rows] - starts, window)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": totals[rows],
+            "ids": binary_array(ended.astype("<u4", copy=False), 4 * offsets_of(lengths)),
+        }
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -21,8 +22,11 @@ WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 BETWEEN_WORDS = "\n|\n"
 # Longer words go to `tokenizers`, whose time and stack do not grow with the square of their length.
 LONGEST_WORD = 1000
+WORDS_AT_ONCE = 1 << 15
 ID_LISTS = pa.list_(pa.uint32())
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 class Encoder:
     """Gives what `Tokenizer.encode` gives without added special tokens, truncation or padding.
@@ -47,17 +51,36 @@ class Encoder:
                 special_tokens={**self._added, BETWEEN_WORDS: self._gap},
             )
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> Encoded:
         """The ids of all texts end to end, and the offsets of each text. A null has none."""
-        if not self._by_words:
+        return next(self.in_parts([texts]))
+
+    def in_parts(self, parts: list[pa.Array]) -> Iterator[Encoded]:
+        """Encode one part after the other. They share the work on their common words."""
+        if self._by_words:
+            yield from self._by_distinct_words(parts)
+            return
+        for texts in parts:
             ids = self._encode_whole(texts.fill_null("").to_pylist())
-            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+            yield ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _by_distinct_words(self, parts: list[pa.Array]) -> Iterator[Encoded]:
+        words, word_offsets = zip(*map(self._split, parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        distinct = words.dictionary.cast(pa.string())
+        starts = range(0, len(distinct) + 1, WORDS_AT_ONCE)
+        slices = (distinct.slice(start, WORDS_AT_ONCE) for start in starts)
+        known = pa.concat_arrays(map(self._encode_words, slices))
+        remaining = words.indices
+        for offsets in word_offsets:
+            ids, remaining = known.take(remaining[: offsets[-1]]), remaining[offsets[-1] :]
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts end to end, and the offsets of each text among them."""
         data, offsets = flat_bytes(texts)
         cuts = self._word_starts(data, offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary.cast(pa.string())).take(words.indices)
-        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return ids.values.to_numpy(), ends.astype(np.int64)
+        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Byte offsets at which the tokenizer splits for certain, whatever stands around them."""
