@@ -88,12 +88,13 @@ class Encoder:
         visible[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
         this, following = data[:-1], data[1:]
         cut = np.zeros(len(data) + 1, bool)
-        before_word = visible[following]
+        cut[offsets] = True
+        # White space that ends a text stands before no word, whatever the next text starts with.
+        before_word = visible[following] & ~cut[1:-1]
         newline = before_word & (this == ord("\n"))
-        cut[:-2] = newline | before_word & (this == ord(" "))
+        cut[:-2] |= newline | before_word & (this == ord(" "))
         after_word = (this - np.uint8(ord("a")) < 26) & np.isin(following, list(b".,"), kind="sort")
         cut[1:-1] |= newline | after_word
-        cut[offsets] = True
         return np.flatnonzero(cut)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

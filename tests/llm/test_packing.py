@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -53,6 +54,27 @@ def test_the_encoder_agrees_with_the_tokenizer(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+@settings(deadline=None, max_examples=100)
+@given(parts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_parts_that_share_their_words_agree_with_the_tokenizer(encoders, parts):
+    encode, tokenizer = encoders
+    with pytest.MonkeyPatch.context() as patches:
+        patches.setattr("slatewright.llm.tokens.WORDS_AT_ONCE", 3)
+        encoded = list(encode.in_parts([pa.array(texts, pa.string()) for texts in parts]))
+    for texts, (ids, offsets) in zip(parts, encoded, strict=True):
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+
+
+def test_the_ids_of_a_text_do_not_depend_on_its_neighbors(encoders):
+    encode, tokenizer = encoders
+    texts = ["".join(scraps) for scraps in product(["", *" \n|a.'", "<|endoftext|>"], repeat=4)]
+    random.Random(14).shuffle(texts)
+    ids, offsets = encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+
+
 @given(st.lists(st.integers(1, 16)), st.integers(16, 33))
 def test_the_tree_finds_the_tightest_sequence(lengths, window):
     rooms = []
