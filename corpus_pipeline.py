@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slatewright.llm import decontamination, jaccard, language, packing, repeats
 from slatewright.llm.queries import piece_manifest, read_table
-from slatewright.sources.warehouse import Warehouse
+from slatewright.sources.warehouse import INPUT_FILE, Warehouse
 
 # A repeated passage is cut from about fifty words on, counting five bytes to a word and its space.
 PASSAGE_BYTES = 250
@@ -56,18 +56,30 @@ STAGES = [
     ("decontamination", drop_benchmark_leaks),
     ("packing", pack_sequences),
 ]
+# The input table that a stage is the first to depend on.
+FIRST_READS = {"language_id": "documents", "decontamination": "benchmark"}
 
 
 def run(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` of a data folder, and return the last one's result.
 
-    Each result is published as Parquet under `warehouse`, and read back from there. A run on the
-    warehouse of a stopped one resumes after its last finished stage.
+    Each result is published as Parquet under `warehouse`, and read back from there. It is reused
+    only while the input files behind it stay the same. So a stopped run resumes after its last
+    finished stage, a new benchmark repeats the last two stages, and new documents repeat all.
     """
     store, docs = Warehouse(spark, warehouse), read_table(spark, sf_dir, "documents")
+    inputs = ""
     for name, apply_stage in STAGES:
+        if name in FIRST_READS:
+            inputs += _stamp_of_files(read_table(spark, sf_dir, FIRST_READS[name]))
         results = store.versions(f"corpus/{name}")
-        if not results.current():
-            results.publish(apply_stage(spark, docs, sf_dir).write.parquet)
-        docs = spark.read.parquet(results.require())
+        if not results.current(inputs):
+            results.publish(apply_stage(spark, docs, sf_dir).write.parquet, inputs)
+        docs = spark.read.parquet(results.require(inputs))
     return docs
+
+
+def _stamp_of_files(table: DataFrame) -> str:
+    """Sixteen hex digits that change when a file of the table is added, rewritten or removed."""
+    files = table.selectExpr(f"{INPUT_FILE} AS file").distinct()
+    return files.selectExpr("printf('%016x', nvl(bit_xor(xxhash64(file)), 0))").first()[0]

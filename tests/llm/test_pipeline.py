@@ -1,4 +1,5 @@
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -52,6 +53,24 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, folder, roo
     assert rows_of(corpus_pipeline.run(spark, folder, root)) == pieces
 
 
+def test_new_input_repeats_the_stages_that_depend_on_it(spark, folder, root, tmp_path, monkeypatch):
+    data, ran = shutil.copytree(folder, tmp_path / "data"), []
+    names = [name for name, _ in corpus_pipeline.STAGES]
+
+    def noting(name):
+        return lambda spark, docs, sf_dir: ran.append(name) or docs
+
+    def rerun_with(table, columns, rows):
+        pq.write_table(arrow_table(columns, rows), data / f"{table}.parquet")
+        ran.clear()
+        return corpus_pipeline.run(spark, str(data), root).count(), ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting(name)) for name in names])
+    n_docs = corpus_pipeline.run(spark, str(data), root).count()
+    assert rerun_with("benchmark", "item_id bigint, text string", []) == (n_docs, names[3:])
+    assert rerun_with("documents", DOCUMENTS, [(1, "new")]) == (1, names)
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 5, 4, 6, 6])])
 def test_every_stage_takes_odd_rows_or_none(spark, folder, n_rows, expected):
     rows = [(None, None), (1, "", "xx"), *[(2, "abc", "xx")] * 2, (3, "ABC"), (None, "ab")]
