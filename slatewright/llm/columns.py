@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # What tells documents apart even where ids are null or repeat. Rows equal in both are copies.
 IDENTITY = ["doc_id", "variant"]
+# Rows are repeated in runs of this length, so that no array is as long as a group of copies.
+RUN_LENGTH = 1 << 16
 
 
 def lower_ascii(text: Column) -> Column:
@@ -52,7 +54,9 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as many times as its column `count` says, without that column."""
-    return rows.withColumn(count, F.explode(F.sequence(F.lit(1), F.col(count)))).drop(count)
+    runs = rows.withColumn(count, F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-RUN_LENGTH))))
+    run = F.sequence(F.lit(1), F.least(F.col(count), F.lit(RUN_LENGTH)))
+    return runs.withColumn(count, F.explode(run)).drop(count)
 
 
 def _variant() -> Column:

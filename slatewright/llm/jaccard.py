@@ -21,6 +21,7 @@ from slatewright.llm.arrays import small_batches
 from slatewright.llm.census import QUESTIONS, count_parts
 from slatewright.llm.columns import IDENTITY, bucket_of, identified, with_findings
 from slatewright.llm.components import connect
+from slatewright.llm.piles import fold_piles
 from slatewright.llm.segment_probes import (
     FOLLOWERS,
     LINKS,
@@ -59,11 +60,13 @@ def near_duplicate_groups(
     rows = stage(texts.select(*IDENTITY, "digest", _weight("data").alias("weight")))
     distinct = stage(rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
 
-    screening = Screening(similarity, _count_blocks(rows, F.col("weight"), block_bytes), crowd)
+    texts, weight = fold_piles(texts, rows, block_bytes)
+    screening = Screening(similarity, count_parts(docs.sparkSession, weight, block_bytes), crowd)
     sets = stage(_screen(texts, distinct, screening))
     open_sets = sets.where("data IS NOT NULL")
     # With their neighborhoods, sets take twice the room.
-    n_blocks = _count_blocks(open_sets, _weight("data"), block_bytes // 2)
+    weight = open_sets.agg(F.sum(_weight("data"))).first()[0]
+    n_blocks = count_parts(docs.sparkSession, weight, block_bytes // 2)
     open_sets = stage(_find_leaders(open_sets, Gathering(similarity, n_blocks)))
     gathered = connect(_links_to_leaders(open_sets, similarity, block_bytes))
     members = stage(_settle(open_sets, gathered, n_blocks, block_bytes // 4))
@@ -187,7 +190,3 @@ def _standing(merit: Column, merit_bits: int, tie_breaker: str) -> Column:
 
 def _weight(column: str) -> Column:
     return F.octet_length(column).cast("long") + ROW_BYTES
-
-
-def _count_blocks(rows: DataFrame, weight: Column, block_bytes: int) -> int:
-    return count_parts(rows.sparkSession, rows.agg(F.sum(weight)).first()[0], block_bytes)

@@ -18,6 +18,7 @@ from slatewright.llm.census import Census, count_parts
 from slatewright.llm.columns import IDENTITY, bucket_of, identified, or_empty, with_findings
 from slatewright.llm.fragments import Cutter, repeats_in_shard
 from slatewright.llm.induced_sort import MAX_DEPTH
+from slatewright.llm.piles import fold_piles
 from slatewright.llm.staging import stage
 from slatewright.operators.groups import attach, schema_of
 
@@ -46,10 +47,10 @@ def find_repeats(docs: DataFrame, length: int = 400, sizes: Sizes = Sizes()) ->
     """
     if not 0 < length <= MAX_DEPTH:
         raise ValueError(f"The length must be from 1 to {MAX_DEPTH}.")
-    source = F.struct(*IDENTITY).alias("source")
-    texts = identified(docs).select(source, _bytes("text").alias("data"))
-    texts = texts.where(F.octet_length("data") >= length)
-    n_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0]
+    size = F.octet_length("data")
+    texts = identified(docs).select(*IDENTITY, _bytes("text").alias("data")).where(size >= length)
+    texts, n_bytes = fold_piles(texts, texts.withColumn("weight", size), sizes.block)
+    texts = texts.select(F.struct(*IDENTITY).alias("source"), "data")
     windows = _repeated_windows(texts, n_bytes, length, (length + 1) // 2, sizes)
 
     covered = F.struct(F.col("first").alias("start"), (F.col("end") + length - 1).alias("end"))
