@@ -9,6 +9,7 @@ headline and the short lines of the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slatewright.llm.arrays import offsets_of, small_batches
-from slatewright.llm.page_lines import HEADINGS, Element, Line, LineReader
+from slatewright.llm.furniture import outside_furniture
+from slatewright.llm.page_lines import CONTAINERS, HEADINGS, Element, LineReader
 
-# Elements that can hold a whole article, as opposed to a paragraph, list or table within it.
-CONTAINERS = frozenset("article body div form html main section td".split())
 PARAGRAPHS = HEADINGS | {"p"}
 # How much more the text below a headline counts, and how many lines above it that may stand.
 HEADLINE_FAVOR = 8
@@ -51,7 +51,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not lines:
         return ""
 
-    eligible = _outside_furniture(page.blocks, lines)
+    eligible = outside_furniture(page.blocks, lines)
     plain = np.array([max(len(line.text) - line.link_chars, 0) for line in lines]) * eligible
     ratios = plain / np.maximum([line.n_tags for line in lines], 1)
     smoothed = smooth(np.log1p(ratios), sigma)
@@ -93,30 +93,6 @@ def _extract(sigma: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
 
-def _outside_furniture(blocks: list[Element], lines: list[Line]) -> np.ndarray:
-    """Which lines lie in nothing that is marked as a menu, an advert or the like.
-
-    Pages also wrap their article in a form, or in a `div` named for its sidebar. So a mark does not
-    count around the `main` element or around an article's own headline.
-    """
-    headlines = [block for block in blocks if block.tag == "h1" and block.article]
-    cores = [block for block in blocks if block.tag == "main"]
-    wrappers = set()
-    for block in cores + [headline.article for headline in headlines[:1]]:
-        while block and block not in wrappers and block.tag in CONTAINERS:
-            wrappers.add(block)
-            block = block.parent
-    marked = set()
-    for block in blocks:
-        is_headline = block.tag in HEADINGS and block.article and block.article not in marked
-        if is_headline and (block.tag == "h1" or block.parent.tag == "header"):
-            if block.parent.parent not in marked:
-                continue
-        if block.parent in marked or block.furniture and block not in wrappers:
-            marked.add(block)
-    return np.array([line.block not in marked for line in lines])
-
-
 def _marked_article(
     blocks: list[Element], content_chars: np.ndarray, plain_chars: np.ndarray
 ) -> Element | None:
@@ -127,6 +103,11 @@ def _marked_article(
         return content[block.end] - content[block.first], plain[block.end] - plain[block.first]
 
     headed = {block.article for block in blocks if block.tag == "h1"}
+    # Without an `h1` the highest heading stands in, unless it heads a teaser after the real text.
+    shown = (block for block in blocks if block.tag in HEADINGS and weight(block)[1])
+    top = min(shown, key=lambda heading: heading.tag, default=None)
+    if top and top.article and content[top.article.first] <= weight(top.article)[1]:
+        headed.add(top.article)
     marked = (block for block in blocks if block.tag in ("article", "main") and weight(block)[1])
     fit = (block for block in marked if block in headed or 2 * weight(block)[0] > content[-1])
     return max(fit, key=lambda own: (own in headed, own.tag != "main", weight(own)), default=None)
@@ -154,13 +135,15 @@ def _families(page: LineReader) -> np.ndarray:
     """A number per line, the same for lines that stand alike in one container or in like ones.
 
     A container around a single line is only that line's wrapping. Sibling containers are alike if
-    they are sections or have the same class.
+    they are sections or have the same class. Chapters belong to the family of the text around them.
     """
-    root = page.blocks[0]
+    root, chapters = page.blocks[0], _chapters(page)
     places = {root: (root, None)}
     for block in page.blocks[1:]:
         home, wrapping = places[block.parent]
-        if block.tag in CONTAINERS and block.end - block.first > 1:
+        if block in chapters:
+            wrapping = None
+        elif block.tag in CONTAINERS and block.end - block.first > 1:
             is_series = block.tag == "section" or block.classes
             home, wrapping = (block.parent, block.tag, block.classes) if is_series else block, None
         elif block.tag in CONTAINERS and block.tag != "td":
@@ -168,3 +151,23 @@ def _families(page: LineReader) -> np.ndarray:
         places[block] = home, wrapping
     numbers = {}
     return np.array([numbers.setdefault(places[line.block], len(numbers)) for line in page.lines])
+
+
+def _chapters(page: LineReader) -> set[Element]:
+    """The runs of paragraphs nested below the headline, in an element with paragraphs of its own.
+
+    A series of like `div`s without headings is no part of the text, but a list of something else.
+    """
+    with_paragraphs = {block.parent for block in page.blocks if block.tag == "p"}
+    holders = {block for block in with_paragraphs if block.tag in ("div", "section")}
+    alike = Counter((block.parent, block.tag, block.classes) for block in holders)
+    stories, chapters = set(), set()
+    for block in page.blocks:
+        is_nested = block.parent in stories or block.parent in chapters
+        if block.tag == "h1" and block.parent in holders:
+            stories.add(block.parent)
+        elif is_nested and block in holders and block.end - block.first > 1:
+            is_headed = block.tag == "section" or page.lines[block.first].block.tag in HEADINGS
+            if is_headed or alike[block.parent, block.tag, block.classes] == 1:
+                chapters.add(block)
+    return chapters - stories

@@ -17,6 +17,8 @@ BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that can hold a whole article, as opposed to a paragraph, list or table within it.
+CONTAINERS = frozenset("article body div form html main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader never sees as running text.
 UNSEEN = frozenset(
@@ -39,10 +41,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
+    """ad ads adsbygoogle adslot advert advertisement adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topnav widget""".split()
 )
 # Classes such as `has-sidebar` or `tag-cookies` describe a wrapper instead of naming it.
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -171,7 +173,7 @@ def _is_marked(tag: str, attributes: dict) -> bool:
         return False
     if (attributes.get("role") or "").lower() in FURNITURE_ROLES:
         return True
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split():
         words = {word.lower() for word in NAME_PARTS.findall(name)}
         if words & ARTICLE_WORDS:
             words.discard("header")
