@@ -85,11 +85,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` whose `doc_id` names their group, unchanged.
 
-    Documents are told apart by id here: rows that share the kept id all stay.
+    Of rows that repeat both id and text one stays, the first by their columns as JSON. Different
+    texts that share the kept id all stay.
     """
-    others = near_duplicate_groups(docs, similarity).where("NOT component_id <=> doc_id")
-    joined, other = with_findings(docs, stage(others.select(*IDENTITY).distinct()))
-    return joined.where(F.col(other).isNull()).drop(other)
+    groups = near_duplicate_groups(docs, similarity)
+    fates = groups.groupBy(*IDENTITY, F.expr("component_id <=> doc_id AS stays")).count()
+    affected = stage(fates.where("count > 1 OR NOT stays"))
+    joined, fate = with_findings(docs, affected)
+    kept = joined.where(F.col(fate).isNull())
+    if not affected.where("stays").isEmpty():
+        repeated = joined.where(F.col(fate)["stays"]).select(fate, F.struct("*").alias("row"))
+        firsts = repeated.groupBy(fate).agg(F.min_by("row", F.to_json("row")).alias("row"))
+        kept = kept.union(firsts.select("row.*"))
+    return kept.drop(fate)
 
 
 def _screen(texts: DataFrame, distinct: DataFrame, step: Screening) -> DataFrame:

@@ -82,6 +82,12 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert rows_of(jaccard.near_duplicate_groups(docs).drop("variant")) == rows_of(expected)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b", "y"), (1, "a b", "x"), (1, "a b", "x"), (2, "A b", "w"), (2, "A b", "w")]
+    docs = frame(spark, "doc_id bigint, text string, row string", [*rows, (3, "c", None)])
+    assert rows_of(jaccard.drop_near_duplicates(docs)) == [(1, "a b", "x"), (3, "c", None)]
+
+
 def test_the_sample_matches_all_pairs(spark, medium_data):
     expected = plain_groups(stored_rows(medium_data, "documents", "doc_id", "text"))
     assert rows_of(queries.near_duplicate_components(spark, medium_data)) == expected

@@ -71,7 +71,7 @@ def test_new_input_repeats_the_stages_that_depend_on_it(spark, folder, root, tmp
     assert rerun_with("documents", DOCUMENTS, [(1, "new")]) == (1, names)
 
 
-@pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 5, 4, 6, 6])])
+@pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 4, 4, 6, 6])])
 def test_every_stage_takes_odd_rows_or_none(spark, folder, n_rows, expected):
     rows = [(None, None), (1, "", "xx"), *[(2, "abc", "xx")] * 2, (3, "ABC"), (None, "ab")]
     docs = with_clashes(frame(spark, DOCUMENTS, rows[:n_rows]))
