@@ -12,15 +12,20 @@ from slatewright.llm import (
     chat,
     chat_audit,
     decontamination,
+    divergence,
+    fill_in_middle,
     jaccard,
     language,
     main_text,
     packing,
     repeats,
+    secret_scan,
     sharding,
     url_rules,
     vector_search,
 )
+from slatewright.llm.secret_patterns import RULES
+from slatewright.operators.groups import spread
 from slatewright.session import checkpoint, scratch_path
 
 # Verdict, host and path of the rules for crawled urls.
@@ -138,3 +143,34 @@ def piece_manifest(packed: packing.Packing, *more: str) -> DataFrame:
     return pieces.join(packed.places, "piece_id").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *more
     )
+
+
+def secret_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Where each document has secrets, by the rules and by a scanner fitted to labelled findings.
+
+    `base_sha256` digests the rules' spans alone, and so does not depend on what was learned.
+    """
+    found = secret_scan.find_secrets(spread(docs), secret_scan.fit_scanner(findings))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counted = "bigint(size(filter(spans, s -> s.kind = '{0}'))) AS n_{0}".format
+    by_rule = f"filter(spans, s -> s.kind != '{secret_scan.LEARNED}')"
+    return found.selectExpr(
+        "doc_id",
+        *map(counted, RULES),
+        f"sha2({listed(by_rule)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        counted(secret_scan.LEARNED),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with proof that it can be put back."""
+    examples = fill_in_middle.fill_in_middle(spread(read_table(spark, data_dir, "documents")))
+    texts = {"output_sha256": F.col("output"), "restored_sha256": fill_in_middle.restored()}
+    digests = {name: F.sha2(text, 256) for name, text in texts.items()}
+    return examples.withColumns(digests).drop("output")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how far each source is from every other, and its 50 most typical terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
