@@ -36,8 +36,10 @@ def pick_lineups(
     Each round takes the greatest total `value`, a whole number that defaults to `fp` in
     millionths, and then discounts the players it took. Ties go to the lower salary and then to
     the smaller ids. `sweep` solves every pool once per listed `cap` or `decay_pct`, and adds
-    that column. A pool with a value too large to be summed exactly gives no rows either, and
-    `feasibility` says so.
+    that column.
+
+    Values must be summed exactly in 64 bits. A player too far below zero for that is never picked,
+    and one too far above leaves their pool without a lineup. `feasibility` reports both.
     """
     sweep = sweep or {}
     variants = [replace(rules, **dict(zip(sweep, tried))) for tried in product(*sweep.values())]
@@ -87,27 +89,34 @@ def fallbacks(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) ->
 def feasibility(pools: DataFrame, keys: Sequence[str], rules: Rules = STANDARD) -> DataFrame:
     """Whether each pool allows a lineup: `ok`, `short` of a position, or `over_cap`.
 
-    One that does, but has a player worth hundreds of billions of FP, is `fp_out_of_range`.
+    One that does, but has a player worth hundreds of billions of FP or needs one as far below zero,
+    is `fp_out_of_range`.
     """
-    is_eligible = _is_eligible(rules, "fp")
-    is_absurd = _worth(millionths("fp"), rules) > _most_worth(rules)
+    is_eligible, worth = _is_eligible(rules, "fp"), _worth(millionths("fp"), rules)
+    is_absurd = is_eligible & (F.col("salary") <= rules.cap) & (worth > _most_worth(rules))
     sizes = pools.groupBy(*keys).agg(
         F.expr("count(*) AS n_players"),
         F.count_if(is_eligible).alias("n_eligible"),
-        F.bool_or(is_eligible & (F.col("salary") <= rules.cap) & is_absurd).alias("absurd"),
+        F.bool_or(is_absurd).alias("absurd"),
     )
-    quotas = list(rules.quotas.values())
-    cheapest = (
-        top_per_group(_eligible(pools, rules, "fp"), [*keys, "position"], ["salary"], max(quotas))
-        .where(F.col("rank") <= F.get(F.lit(quotas), F.col("position")))
-        .groupBy(*keys)
-        .agg(F.expr(f"if(count(*) = {rules.size}, sum(salary), NULL) AS min_salary"))
+
+    def least_salary(among: str) -> Column:
+        listed = "sort_array(collect_list(salary) FILTER (WHERE position = {} AND {}))".format
+        places = [(p, n) for p, quota in enumerate(rules.quotas.values()) for n in range(quota)]
+        return F.expr(" + ".join(f"bigint(get({listed(p, among)}, {n}))" for p, n in places))
+
+    players = _eligible(pools, rules, "fp").withColumn("in_range", worth.isNotNull())
+    peers, most = [*keys, "position", "in_range"], max(rules.quotas.values())
+    cheapest = top_per_group(players, peers, ["salary"], most).groupBy(*keys)
+    cheapest = cheapest.agg(
+        least_salary("true").alias("min_salary"), least_salary("in_range").alias("min_in_range")
     )
     return sizes.join(cheapest, list(keys), "left").selectExpr(
-        "* EXCEPT (absurd)",
+        "* EXCEPT (absurd, min_in_range)",
         f"""CASE WHEN min_salary IS NULL THEN 'short'
                  WHEN min_salary > {rules.cap} THEN 'over_cap'
-                 WHEN absurd THEN 'fp_out_of_range' ELSE 'ok' END AS status""",
+                 WHEN absurd IS NOT TRUE AND min_in_range <= {rules.cap} THEN 'ok'
+                 ELSE 'fp_out_of_range' END AS status""",
     )
 
 
@@ -170,8 +179,9 @@ def _most_worth(rules: Rules) -> int:
 
 
 def _worth(value: Column, rules: Rules) -> Column:
-    """The value, or one more than the most if it is out of range, so that no pruning hides it."""
-    return F.when(F.abs(value) > _most_worth(rules), _most_worth(rules) + 1).otherwise(value)
+    """The value if it is in range; null below, and one more than the most above."""
+    most = _most_worth(rules)
+    return F.when(value >= -most, F.least(value, F.lit(most + 1)))
 
 
 def _is_eligible(rules: Rules, value: str) -> Column:

@@ -143,7 +143,7 @@ def test_a_thousand_players_of_equal_value_for_money_take_seconds():
 
 def test_an_absurd_projection_costs_only_its_own_slate(spark, tmp_path, root):
     rows = listed(1, WORKED_POOL) + listed(2, [(1, "C", 1, 1e13)])
-    rows += listed(3, [*WORKED_POOL, (99, "C", 5000, -1e300)])
+    rows += listed(3, [*WORKED_POOL, (99, "C", 5000, 1e300)])
     rows += listed(4, [*WORKED_POOL, (98, "C", 60_001, 1e13), (99, "C", 1, 1e11)])
     data = write_inputs(tmp_path, projections=rows)
     picks = lineups.lineup_portfolio(spark, data, warehouse=root)
@@ -152,6 +152,19 @@ def test_an_absurd_projection_costs_only_its_own_slate(spark, tmp_path, root):
     assert report == [(2, "short"), (3, "fp_out_of_range")]
 
 
+def test_a_player_far_below_zero_matters_only_where_the_lineup_needs_them(spark, tmp_path):
+    hopeless = [(98, "C", 0, -1e12), (99, "C", 5000, -1e300)]
+    no_center = [player for player in WORKED_POOL if player[1] != "C"]
+    pools = [WORKED_POOL, [*WORKED_POOL, *hopeless], [*no_center, *hopeless]]
+    rows = [row for slate, pool in enumerate(pools) for row in listed(slate, pool)]
+    data = write_inputs(tmp_path, projections=rows)
+    picks = lineups.lineup_portfolio(spark, data, save=False)
+    picks = rows_of(picks, "slate_id", "round_no", "player_id")
+    assert len(picks) == 450 and [(1, *pick[1:]) for pick in picks[:225]] == picks[225:]
+    statuses = rows_of(lineups.slate_feasibility(spark, data), "slate_id", "status")
+    assert statuses == [(0, "ok"), (1, "ok"), (2, "fp_out_of_range")]
+
+
 @pytest.mark.parametrize("wrong", [{"quotas": {}}, {"quotas": {"C": 0}}, {"decay_pct": 101}])
 def test_impossible_rules_are_refused(wrong):
     with pytest.raises(ValueError):
