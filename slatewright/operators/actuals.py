@@ -11,11 +11,11 @@ from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.operators.identity import NAME
 from slatewright.season import ROSTER_DAYS
-from slatewright.session import checkpoint
 
 PLAYER_DAY = (*NAME, "game_date")
 PICK_ORDER = ("game_date", "name_key", "round_no", "slate_id", "player_id")
-SCORES_PER_LIST = 4096
+# A pick is multiplied by at most this many of its namesakes' lines at a time.
+RUN_LINES = 1024
 SALARY_BAND = 1000
 # The quantile sketch misses a rank by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -40,25 +40,36 @@ def with_actuals(projections: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_each_actual(picks: DataFrame, lines: DataFrame) -> DataFrame:
+def with_each_actual(picks: DataFrame, lines: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """Add the day's `actual` FP, with one row for each of several namesakes, by day and name.
 
-    Lines are first counted per score, so the join adds one short list to a pick. The picks are then
-    sorted into equal ranges, which spreads those of a common name, and only after that multiplied.
+    A name's lines are counted per score and cut into runs, so the join adds one short list to a
+    pick per run. These rows are dealt out before they multiply, and the sort that follows cuts its
+    ranges by the rows that come out. So even a single pick with millions of namesakes spreads.
     """
-    scores = lines.groupBy(*PLAYER_DAY, "fp_tenths").count()
-    scores = scores.groupBy(*PLAYER_DAY, F.expr(f"fp_tenths DIV {SCORES_PER_LIST} AS part")).agg(
-        F.expr("collect_list(struct(fp_tenths / 10 AS actual, count AS n_lines)) AS scores")
+    by_score = Window.partitionBy(*PLAYER_DAY).orderBy("fp_tenths")
+    runs = f"explode(sequence((last - count + 1) DIV {run_lines}, last DIV {run_lines})) AS run"
+    in_run = f"""struct(
+        fp_tenths / 10 AS actual, greatest(last - count + 1, run * {run_lines}) AS first_line,
+        least(last, (run + 1) * {run_lines} - 1) AS last_line)"""
+    scores = (
+        lines.groupBy(*PLAYER_DAY, "fp_tenths")
+        .count()
+        .withColumn("last", F.sum("count").over(by_score) - 1)
+        .selectExpr("*", runs)
+        .groupBy(*PLAYER_DAY, "run")
+        .agg(F.expr(f"collect_list({in_run}) AS scores"))
     )
-    # A sort samples its input first, which would run the joins twice.
-    scored = checkpoint(attach(picks, scores.drop("part"), PLAYER_DAY))
-    n_ranges = int(picks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit number keeps Spark from merging partitions that are small only before they grow.
+    n_tasks = int(picks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        scored.repartitionByRange(n_ranges, *PICK_ORDER)
-        .sortWithinPartitions(*PICK_ORDER)
+        attach(picks, scores, PLAYER_DAY)
+        .repartition(n_tasks, *PICK_ORDER, "run")
         .selectExpr(*picks.columns, "inline_outer(scores)")
-        .selectExpr("*", "explode_outer(sequence(1, n_lines)) AS line")
-        .drop("n_lines", "line")
+        .selectExpr(*picks.columns, "actual", "explode_outer(sequence(first_line, last_line)) AS n")
+        .repartitionByRange(n_tasks, *PICK_ORDER, "n")
+        .sortWithinPartitions(*PICK_ORDER, "n")
+        .drop("n")
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewright import cli
+from slatewright.operators.actuals import with_each_actual
 from slatewright.plans import backtests, ingest, players
 from slatewright.rules import Rules
 from slatewright.season import Days
@@ -72,6 +73,19 @@ def test_the_rows_of_a_very_common_name_are_made_by_many_tasks(spark, tmp_path):
     assert sum(sizes) == 300 * 200 and max(sizes) < sum(sizes) / 8
 
 
+def test_one_pick_with_very_many_namesakes_spreads_over_tasks_in_order(spark):
+    player = ("1L AS league_id", f"DATE '{day(5)}' AS game_date")
+    pick = ("string(id) AS name_key", "1 AS round_no", "1L AS slate_id", "id AS player_id")
+    picks = spark.range(300).selectExpr(*player, *pick)
+    score = "if(id % 2 = 0, 7, id % 5000) AS fp_tenths"
+    lines = spark.range(1_000_000).selectExpr(*player, "'150' AS name_key", score)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = with_each_actual(picks, lines).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 1_000_299 and rows.name_key.is_monotonic_increasing
+    assert rows.task.value_counts().max() < len(rows) / 10
+    assert (rows.actual == 0.7).sum() == 500_200 and rows.actual.isna().sum() == 299
+
+
 def test_options_are_read_by_their_type():
     arguments = ["lineup_portfolio", "in", "--days", "2021-01-05..", "--rules", '{"cap": 5}']
     options = cli.build_parser().parse_args([*arguments, "--save", "false"])
