@@ -52,15 +52,26 @@ _C1_CONTROLS = "".join(map(chr, range(128, 160)))
 _WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
 
 
-def page_tables(html: Column | str) -> Column:
-    """The content of each table in document order, reduced to row tags, cell tags and text.
-
-    Tables inside comments, scripts and styles do not count.
-    """
+def bare_markup(html: Column | str) -> Column:
+    """A page reduced to table, row and cell tags and text. Comments, scripts and styles go."""
     # The next cell ends a cell just as well, and dropping these tags is cheaper than matching them.
     shorter = F.replace(html, F.lit("</td><td>"), F.lit("<td>"))
-    bare = F.regexp_replace(shorter, _MARKUP, _WHAT_STAYS)
-    return _contents(F.replace(bare, F.lit("\r\n"), F.lit("\n")), "table")
+    return F.replace(F.regexp_replace(shorter, _MARKUP, _WHAT_STAYS), F.lit("\r\n"), F.lit("\n"))
+
+
+def page_tables(bare: Column | str) -> Column:
+    """The content of each table of some `bare_markup`, in document order."""
+    return _contents(bare, "table")
+
+
+def has_unclosed_table(bare: Column | str) -> Column:
+    """Whether a table of some `bare_markup` is still open at its end. Stray end tags close none."""
+    tags = F.regexp_extract_all(bare, F.lit(f"<(/?)(?i:table){_SPAN}>"), 1)
+
+    def depth_after(depth: Column, slash: Column) -> Column:
+        return F.when(slash == "", depth + 1).otherwise(F.greatest(depth - 1, F.lit(0)))
+
+    return F.aggregate(tags, F.lit(0), depth_after) > 0
 
 
 def table_rows(table: Column | str) -> Column:
@@ -81,11 +92,22 @@ def row_cells(row: Column) -> Column:
         return F.array_repeat(text, F.when(fits, count.cast("int")).otherwise(too_wide))
 
     texts = _cell_texts(row, "[tT][dhDH]")
-    spans = F.regexp_extract_all(row, F.lit("<[tT][dhDH]=?([0-9]*)>"), 1)
-    spanned = F.flatten(F.zip_with(texts, spans, repeated))
+    spanned = F.flatten(F.zip_with(texts, _span_digits(row), repeated))
     return _decoded(row, F.when(row.contains("="), spanned).otherwise(texts))
 
 
+def row_spans(row: Column) -> Column:
+    """A row's `th` and `td` cells as `texts` and `spans`, the form that `functions.spans` reads."""
+
+    def columns(digits: Column) -> Column:
+        count = F.concat(F.lit("0"), digits).try_cast("long")
+        return F.when(count == 0, 1).otherwise(count)
+
+    spans = F.when(row.contains("="), F.transform(_span_digits(row), columns))
+    texts = _decoded(row, _cell_texts(row, "[tT][dhDH]"))
+    return F.struct(texts.alias("texts"), spans.alias("spans"))
+
+
 def row_data_cells(row: Column) -> Column:
     """The clean text of a row's `td` cells, one per element."""
     return _decoded(row, _cell_texts(row, "[tT][dD]"))
@@ -129,6 +151,10 @@ def _cell_texts(row: Column, tag: str) -> Column:
     return F.regexp_extract_all(row, F.lit(cell), 1)
 
 
+def _span_digits(row: Column) -> Column:
+    return F.regexp_extract_all(row, F.lit("<[tT][dhDH]=?([0-9]*)>"), 1)
+
+
 def _decoded(row: Column, texts: Column) -> Column:
     def clean(text: Column) -> Column:
         return F.when(text.contains("&"), trim_space(decode_entities(text))).otherwise(text)

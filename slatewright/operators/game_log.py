@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.dates import date_spine
-from slatewright.operators.groups import attach, top_per_group
+from slatewright.operators.groups import top_per_group
 from slatewright.operators.schedule import mirror_games
 from slatewright.season import Days
 
@@ -12,10 +12,10 @@ LEAGUE_DAY = ("league_id", "game_date")
 ENTRY = (*LEAGUE_DAY, "offense")
 
 
-def newest_entries(log: DataFrame) -> DataFrame:
+def newest_entries(log: DataFrame, *more: str) -> DataFrame:
     """Of the rows appended for the same league, day and offense, that with the greatest id."""
     newest = top_per_group(log, ENTRY, [F.desc("log_id")])
-    return newest.select(*ENTRY, "log_id", "defense", "score")
+    return newest.select(*ENTRY, "log_id", "defense", "score", *more)
 
 
 def results(log: DataFrame) -> DataFrame:
@@ -23,12 +23,10 @@ def results(log: DataFrame) -> DataFrame:
     return newest_entries(log).where("score IS NOT NULL").drop("log_id")
 
 
-def entries_for_missing_days(log: DataFrame, games: DataFrame) -> DataFrame:
-    """Log entries for the scheduled `games` of league-days on which the log has nothing."""
-    unlogged = attach(games, log.select(*LEAGUE_DAY).distinct(), LEAGUE_DAY, "left_anti")
+def scheduled_entries(games: DataFrame) -> DataFrame:
+    """Log entries for games from scoreboards. Of a team's games on one day the last counts."""
     last_listed = [F.desc("page_id"), F.desc("table_idx"), F.desc("loc")]
-    entries = top_per_group(mirror_games(unlogged), ENTRY, last_listed)
-    return entries.select(*ENTRY, "defense", "score")
+    return top_per_group(mirror_games(games), ENTRY, last_listed).select(*ENTRY, "defense", "score")
 
 
 def missing_days(leagues: DataFrame, log: DataFrame, days: Days) -> DataFrame:

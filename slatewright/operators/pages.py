@@ -19,6 +19,8 @@ from slatewright.season import ALL_DAYS, Days
 
 URL = ("league_id", "url")
 FETCH_ORDER = ("fetched_at", "page_id")
+# Why a whole page can be unreadable: it was cut off, or it lacks the table that its kind needs.
+UNCLOSED_TABLE, NO_TABLE = PAGE_PROBLEMS = ("unclosed_table", "no_table")
 
 
 def successful(pages: DataFrame, *kinds: str) -> DataFrame:
@@ -59,6 +61,7 @@ def parsed(
     """The fetches of some days or league-days, cut down to the cells in use as they are scanned.
 
     Parsing a page that is outdated costs less than sorting and shuffling all markup to find out.
+    It is harmless too: parsing never fails, and a page's problem goes wherever the page does.
     """
     wanted = fetches.where(Days.of(days).holds())
     if only is not None:
@@ -67,19 +70,34 @@ def parsed(
     return parse(spread(wanted))
 
 
-def with_tables(pages: DataFrame) -> DataFrame:
-    """Replace `html` by the array `tables` and its length `n_tables`."""
-    parsed = pages.withColumn("tables", markup.page_tables(F.expr("coalesce(html, '')")))
-    return parsed.drop("html").withColumn("n_tables", F.size("tables"))
+def with_tables(pages: DataFrame, fewest: int = 0) -> DataFrame:
+    """Replace `html` by the array `tables`, its length `n_tables`, and any `page_problem`.
 
+    A page with an unclosed table, or with fewer than `fewest`, counts as having none.
+    """
+    bare, tables, unclosed = _page_columns()
+    problem = f"""CASE WHEN unclosed THEN '{UNCLOSED_TABLE}'
+                       WHEN size(tables) < {fewest} THEN '{NO_TABLE}' END AS page_problem"""
+    return (
+        pages.withColumn("html", bare)
+        .withColumns({"tables": tables, "unclosed": unclosed})
+        .selectExpr("* EXCEPT (html, unclosed)", problem)
+        .withColumn("tables", F.expr("if(page_problem IS NULL, tables, array())"))
+        .withColumn("n_tables", F.size("tables"))
+    )
 
-def with_grids(pages: DataFrame, chosen_tables: str) -> DataFrame:
-    """Replace `html` by `grids`: the rows of cells of each table that the expression chooses."""
-    return with_tables(pages).withColumn("grids", _grids(chosen_tables)).drop("tables", "n_tables")
+
+def with_grids(pages: DataFrame, chosen_tables: str, fewest: int) -> DataFrame:
+    """Like `with_tables`, with `grids`: the rows of each table that the expression chooses.
+
+    Cells keep their spans as numbers, so no page takes more memory than its markup.
+    """
+    tables = with_tables(pages, fewest)
+    return tables.withColumn("grids", _grids(chosen_tables)).drop("tables", "n_tables")
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
-    """One row per page, table and table row, with the text of its cells."""
+    """One row per page, table and table row, with its cells' texts. Cut-off pages give none."""
     rows = F.posexplode_outer(markup.table_rows("content")).alias("row_idx", "row")
     row = F.col("row")
     return (
@@ -92,9 +110,15 @@ def table_cells(pages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _page_columns() -> tuple[Column, Column, Column]:
+    bare = markup.bare_markup(F.expr("coalesce(html, '')"))
+    return bare, markup.page_tables("html"), markup.has_unclosed_table("html")
+
+
 @cache
 def _grids(tables: str) -> Column:
     """Built once, because it takes hundreds of calls into the JVM and streams need it per batch."""
     return F.transform(
-        F.expr(tables), lambda table: F.transform(markup.table_rows(table), markup.row_cells)
+        F.expr(tables), lambda table: F.transform(markup.table_rows(table), markup.row_spans)
     )

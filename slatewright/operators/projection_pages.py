@@ -20,23 +20,23 @@ PAGE = ("page_id", "league_id", "slate_id", "game_date")
 
 
 def parse_projection_pages(pages: DataFrame) -> DataFrame:
-    """Reduce each page to the `grid` of its player table; null if it has none."""
+    """Reduce each page to the `grid` of its player table; null if it is unreadable."""
     rows = F.transform(markup.table_rows(F.get("tables", PLAYER_TABLE)), markup.row_data_cells)
-    return with_tables(pages).withColumn("grid", rows).drop("tables", "n_tables")
+    return with_tables(pages, PLAYER_TABLE + 1).withColumn("grid", rows).drop("tables", "n_tables")
 
 
 def read_projection_rows(pages: DataFrame) -> DataFrame:
     """The `cells` of each row of the parsed pages but the header, and any `problem` with it.
 
-    A page without the player table gives one row that says so.
+    A page that is unreadable, or whose player table is empty, gives one row that says so.
     """
     return (
-        pages.select(*PAGE, F.posexplode_outer("grid").alias("row_idx", "cells"))
+        pages.select(*PAGE, "page_problem", F.posexplode_outer("grid").alias("row_idx", "cells"))
         .where("cells IS NULL OR size(cells) > 0")
         .withColumn("lines", filled_lines(F.get("cells", 0)))
         .selectExpr(
-            "*",
-            f"""CASE WHEN row_idx IS NULL THEN 'no_table'
+            "* EXCEPT (page_problem)",
+            f"""CASE WHEN row_idx IS NULL THEN nvl(page_problem, 'no_rows')
                      WHEN size(cells) != {len(CELLS)} THEN 'incomplete_row'
                      WHEN size(lines) <= {max(PLAYER_LINES.values())} THEN 'cut_player_cell'
                      END AS problem""",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.dates import box_page_key, daily_file_path
+from slatewright.functions.spans import cell_at
 from slatewright.functions.text import parse_count
 from slatewright.operators.pages import with_grids
 from slatewright.operators.quarantine import accepted, rejected
@@ -20,23 +21,25 @@ GAME = ("league_id", "game_date", "home")
 def parse_scoreboards(pages: DataFrame) -> DataFrame:
     """Reduce each page to the `grids` of its games' first tables."""
     starts_game = f"i % {TABLES_PER_GAME} = 0 AND i < n_tables - {TRAILING_TABLES}"
-    return with_grids(pages, f"filter(tables, (content, i) -> {starts_game})")
+    return with_grids(pages, f"filter(tables, (content, i) -> {starts_game})", fewest=1)
 
 
 def read_schedule(scoreboards: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every game on parsed scoreboards with codes and scores, or the `problem` with a city."""
+    """Every game on parsed scoreboards with codes and scores, or the `problem` with a city.
+
+    An unreadable page gives one row with its problem.
+    """
+    page = ("page_id", "league_id", "game_date", "page_problem")
     games = (
-        scoreboards.selectExpr(
-            "page_id", "league_id", "game_date", "posexplode_outer(grids) AS (game, sides)"
-        )
-        .where("game IS NOT NULL")
+        scoreboards.selectExpr(*page, "posexplode_outer(grids) AS (game, sides)")
+        .where("game IS NOT NULL OR page_problem IS NOT NULL")
         .selectExpr("* EXCEPT (game)", f"game * {TABLES_PER_GAME} AS table_idx")
         .withColumns(
             {
-                "home_city": F.expr("get(get(sides, 1), 0)"),
-                "away_city": F.expr("get(get(sides, 0), 0)"),
-                "home_score": parse_count(F.expr("get(get(sides, 1), 1)")),
-                "away_score": parse_count(F.expr("get(get(sides, 0), 1)")),
+                "home_city": F.expr("get(get(sides, 1).texts, 0)"),
+                "away_city": F.expr("get(get(sides, 0).texts, 0)"),
+                "home_score": parse_count(F.expr(cell_at("get(sides, 1)", "1L"))),
+                "away_score": parse_count(F.expr(cell_at("get(sides, 0)", "1L"))),
             }
         )
         .drop("sides")
@@ -45,8 +48,9 @@ def read_schedule(scoreboards: DataFrame, teams: DataFrame) -> DataFrame:
         codes = teams.selectExpr("league_id", f"city AS {side}_city", f"code AS {side}")
         games = games.join(codes, ["league_id", f"{side}_city"], "left")
     return games.selectExpr(
-        "*",
-        """CASE WHEN home_city IS NULL OR away_city IS NULL THEN 'absent_city'
+        "* EXCEPT (page_problem)",
+        """CASE WHEN page_problem IS NOT NULL THEN page_problem
+                WHEN home_city IS NULL OR away_city IS NULL THEN 'absent_city'
                 WHEN home IS NULL OR away IS NULL THEN 'unknown_city' END AS problem""",
     )
 
@@ -59,7 +63,7 @@ def scheduled_games(schedule: DataFrame) -> DataFrame:
 
 
 def rejected_games(schedule: DataFrame) -> DataFrame:
-    """The other games of `read_schedule`, naming the cities that are unknown."""
+    """The other games of `read_schedule`, naming unknown cities, and the unreadable pages."""
     unknown = "array(if(away IS NULL, away_city, NULL), if(home IS NULL, home_city, NULL))"
     named = schedule.selectExpr("*", f"array_compact({unknown}) AS cities")
     return rejected(named, "page_id", "table_idx", "cities")

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slatewright.operators import features, identity, roster
-from slatewright.operators.game_log import LEAGUE_DAY
-from slatewright.operators.groups import attach
-from slatewright.operators.pages import URL, latest_fetch, successful
 from slatewright.plans.ingest import load_projections
 from slatewright.plans.lineups import pick_page_lineups
+from slatewright.plans.mirrors import BOX_SCORES, GAME_LOG
 from slatewright.plans.modeling import CONTEXT
+from slatewright.plans.page_upkeep import PROJECTION_PAGES, RESULT_PAGES, load_changed_pages
 from slatewright.plans.teams import fantasy_ratings, point_ratings
 from slatewright.plans.upkeep import SCORED_LINE, publish_roster, top_up_game_log, upsert_box_scores
 from slatewright.plans.views import POOL
 from slatewright.rules import PORTFOLIO_SIZE
 from slatewright.season import ALL_DAYS, RATING_LOOKBACK, RUN_DATE, SEASON_START, Days
-from slatewright.session import scratch_table, side_by_side
+from slatewright.session import side_by_side
 from slatewright.sources.inputs import Inputs
-from slatewright.sources.warehouse import Versions, Warehouse
+from slatewright.sources.warehouse import Warehouse
 
 PICK = ("page_id", "round_no", "row_idx")
 
@@ -40,34 +38,35 @@ def daily_run(
 
     Box pages of `result_days` are merged first. Stages hand over through stored tables, and
     independent ones run side by side. A restart skips those that are finished. A run after a
-    finished one goes through all stages, but parses only the league-days that have new pages, and
-    the leagues whose teams have changed.
+    finished one goes through all stages, but parses only the league-days whose pages have changed,
+    and the leagues whose teams have.
     """
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     eve = day - timedelta(1)
     window = Days.window(eve, RATING_LOOKBACK, season_start)
     once = store.open_attempt(f"daily_run/{day}", last_step="features").once
-    seen_teams = store.versions("taken_in/teams")
-    editions = _team_editions(inputs, seen_teams)
+    ingest = partial(load_changed_pages, inputs, store)
 
-    def ingest(stage: str, load: Callable, days: Days | date, *kinds: str) -> None:
-        once(stage, lambda: _load_new_pages(inputs, store, editions, stage, load, days, kinds))
+    def load_log() -> None:
+        """A day that leaves the log may have to come from a scoreboard that has not changed."""
+        logged = inputs.files("team_games").narrowed(str(window), lambda r: r.where(window.holds()))
+        if not ingest("game_log", top_up_game_log, window, ["scoreboard"], logged):
+            GAME_LOG.follow_files(inputs, store)
+
+    def load_box_scores() -> None:
+        if not ingest("box_scores", upsert_box_scores, result_days, RESULT_PAGES):
+            BOX_SCORES.follow_files(inputs, store)
 
     def lineups() -> None:
-        ingest("projections", load_projections, day, "projections")
+        load = partial(ingest, "page_projections", load_projections, day, PROJECTION_PAGES)
+        once("projections", load)
         once("lineups", lambda: pick_page_lineups(store, day, n_lineups))
 
     def games() -> None:
-        ingest("game_log", top_up_game_log, window, "scoreboard")
+        once("game_log", load_log)
         once("ratings", lambda: _store_ratings(store, window))
 
-    def box_scores() -> None:
-        ingest("box_scores", upsert_box_scores, result_days, "scoreboard", "box")
-
-    def teams() -> None:
-        seen_teams.publish(editions.write.parquet)
-
-    side_by_side(spark, box_scores, games, lineups, teams)
+    side_by_side(spark, lambda: once("box_scores", load_box_scores), games, lineups)
     side_by_side(
         spark,
         lambda: once("roster", lambda: _store_roster(inputs, store, day)),
@@ -78,44 +77,6 @@ def daily_run(
     return rows.select(*PICK, "slate_id", "player_name", *POOL, "team", "opp", "loc", *CONTEXT)
 
 
-def _team_editions(inputs: Inputs, seen: Versions) -> DataFrame:
-    """Per league, an `edition` that rises whenever its teams differ from those last seen."""
-    stamp = F.expr("bit_xor(xxhash64(city, code)) AS stamp")
-    stamps, earlier = inputs.read("teams").groupBy("league_id").agg(stamp), seen.published()
-    editions = stamps.withColumn("edition", F.lit(len(earlier)))
-    if not earlier:
-        return editions
-    last = inputs.spark.read.schema(editions.schema).parquet(earlier[-1])
-    return stamps.join(last, stamps.columns, "left").fillna(len(earlier), "edition")
-
-
-def _load_new_pages(
-    inputs: Inputs,
-    store: Warehouse,
-    editions: DataFrame,
-    stage: str,
-    load: Callable,
-    days: Days | date,
-    kinds: tuple,
-) -> None:
-    """A page counts as new again once it is outdated, as its url may have moved to another day.
-
-    So does a scoreboard under a new edition of its league's teams, which give its cities' codes.
-    """
-    fetches = successful(inputs.read("raw_pages"), *kinds)
-    newest = latest_fetch(fetches, [*URL, "kind"]).selectExpr("page_id", "true AS is_newest")
-    pages = attach(fetches.where(Days.of(days).holds()), newest, ["page_id"])
-    unit = "page_id, is_newest"
-    if "scoreboard" in kinds:
-        pages, unit = attach(pages, editions, ["league_id"]), f"{unit}, edition"
-
-    def load_league_days(new: DataFrame | None) -> None:
-        only = None if new is None else scratch_table(new.select(*LEAGUE_DAY).distinct())
-        load(inputs, store, days, only)
-
-    store.take_in(f"{stage}_pages", pages, load_league_days, f"concat_ws(' ', {unit})")
-
-
 def _scored_games(store: Warehouse, window: Days) -> DataFrame:
     return store.table("game_log").read(window).where("score IS NOT NULL")
 

@@ -10,8 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewright.functions.scoring import fantasy_points
+from slatewright.functions.spans import expanded
 from slatewright.operators import archive, box_pages, pages, projection_pages, schedule
-from slatewright.operators.schedule import GAME
 from slatewright.season import (
     ALL_DAYS,
     ARCHIVE_END,
@@ -40,10 +40,12 @@ def schedule_extract(
 ) -> DataFrame:
     """The games on the current scoreboards, with team codes and scores.
 
-    Games with an unknown city go to quarantine, and with `strict` they also fail the job.
+    Unreadable pages and games with an unknown city go to quarantine. With `strict` they also fail
+    the job, except for pages without any table, which days without games have.
     """
     games = checkpoint(checked_schedule(Inputs(spark, data_dir), days))
-    Warehouse(spark, warehouse).reject("games", schedule.rejected_games(games), days, strict)
+    rejects = schedule.rejected_games(games)
+    Warehouse(spark, warehouse).reject("games", rejects, days, strict, tolerated=[pages.NO_TABLE])
     return schedule.scheduled_games(games)
 
 
@@ -79,14 +81,19 @@ def box_page_fetch_list(
 
 
 def box_score_extract(
-    spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS
+    spark: SparkSession, data_dir: str, days: Days | date = ALL_DAYS, keep_spans: bool = False
 ) -> DataFrame:
-    """Every player row of the current box pages as text, marked as played, inactive or rejected."""
+    """Every player row of the current box pages as text, marked as played, inactive or rejected.
+
+    `headers` and `cells` have one text per column, or are null where spans would make that millions
+    of them. With `keep_spans` they are the cells' `texts` and `spans` instead, which hold any row.
+    """
     fetches = Inputs(spark, data_dir).read("raw_pages")
     current = pages.current_pages(fetches, "box", box_pages.parse_box_pages, days)
     rows = box_pages.read_box_rows(current).where("row_idx IS NOT NULL")
     identity = ("page_id", "loc", "row_idx", "league_id", "game_date", "player_name")
-    return rows.select(*identity, "headers", "cells", "status")
+    lists = (own if keep_spans else f"{expanded(own)} AS {own}" for own in ("headers", "cells"))
+    return rows.selectExpr(*identity, *lists, "status")
 
 
 def projection_extract(
@@ -107,7 +114,7 @@ def ingest_box_scores(
 ) -> DataFrame:
     """Store the scored player lines of all scheduled games, replacing the given days.
 
-    Unusable rows, and games without a usable box page, go to quarantine.
+    Unusable rows, unreadable pages and games without a box page go to quarantine.
     """
     store = Warehouse(spark, warehouse)
     load_box_scores(Inputs(spark, data_dir), store, days)
@@ -119,7 +126,7 @@ def ingest_projections(
 ) -> DataFrame:
     """Store the typed rows of the current projection pages, replacing the given days.
 
-    Incomplete rows, and pages without the player table, go to quarantine.
+    Incomplete rows and unreadable pages go to quarantine.
     """
     store = Warehouse(spark, warehouse)
     load_projections(Inputs(spark, data_dir), store, days)
@@ -171,14 +178,17 @@ def box_batch(
     inputs: Inputs, days: Days | date, only: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The scored lines of the given days' games, and what was rejected."""
+    games = checkpoint(checked_schedule(inputs, days, only))
+    return score_games(games, latest_box_pages(inputs, days, only))
+
+
+def latest_box_pages(inputs: Inputs, days: Days | date, only: DataFrame | None) -> DataFrame:
     fetches = pages.successful(inputs.read("raw_pages"), "box")
-    latest = pages.latest_fetch(pages.parsed(fetches, box_pages.parse_box_pages, days, only), GAME)
-    return score_games(checked_schedule(inputs, days, only), latest)
+    return box_pages.latest_per_game(pages.parsed(fetches, box_pages.parse_box_pages, days, only))
 
 
 def score_games(games: DataFrame, parsed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The scored lines of a checked schedule, and what was rejected. Both inputs are read once."""
-    games = checkpoint(games)
+    """The scored lines of a checked schedule, which is read twice, and what was rejected."""
     rows = box_pages.read_game_rows(schedule.scheduled_games(games), parsed_pages)
     rows = checkpoint(box_pages.score_rows(rows))
     rejects = box_pages.rejected_lines(rows).union(schedule.rejected_games(games))

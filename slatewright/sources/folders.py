@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +63,15 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be moved to {new_path}")
 
 
+def dated_name() -> str:
+    """A new name that starts with today's UTC date, by which it can be expired later."""
+    return f"{datetime.now(UTC).date()}_{uuid.uuid4().hex}"
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     """The path of a new folder in `parent`. It is removed after the block, unless that fails."""
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = f"{parent}/{dated_name()}"
     yield path
     system, target = _locate(spark, path)
     system.delete(target, True)

@@ -11,13 +11,17 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources import folders, formats
 from slatewright.sources.daily_files import LeagueFolders
+from slatewright.sources.ledger import Files
 from slatewright.sources.schemas import INPUTS
 
 FORMATS = ("parquet", "csv")
+# The stores can do without these tables, as pages can stand in for them.
+OPTIONAL = ("team_games",)
 
 
 @dataclass(frozen=True)
@@ -31,9 +35,16 @@ class Inputs:
         if file_format is None:
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet or {name}.csv")
         reader = formats.reader(self.spark, file_format, INPUTS[name])
-        rows = reader.load(f"{self.folder}/{name}.{file_format}")
+        # Folders such as `delivery=1` within the table would add a column.
+        rows = reader.load(self._path(name)).selectExpr(*StructType.fromDDL(INPUTS[name]).names)
         return rows if days == ALL_DAYS else rows.where(Days.of(days).holds())
 
+    def files(self, name: str) -> Files:
+        """A table together with the listing of its files, for a ledger to follow."""
+        if name in OPTIONAL and not self.has(name):
+            return Files.none(self.spark.createDataFrame([], INPUTS[name]))
+        return Files.of(self.read(name), self._path(name))
+
     def stat_files(self, days: Days) -> DataFrame:
         """Archived files, one per row, including at least those of the given days."""
         if self.has("stat_files") or "stat_files" not in self._entries:
@@ -43,6 +54,9 @@ class Inputs:
     def has(self, name: str) -> bool:
         return self._format(name) is not None
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.{self._format(name)}"
+
     def _format(self, name: str) -> str | None:
         return next((suffix for suffix in FORMATS if f"{name}.{suffix}" in self._entries), None)
 

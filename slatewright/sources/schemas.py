@@ -41,7 +41,8 @@ _LOG_ENTRY = """
     league_id bigint, game_date date, offense string, log_id bigint, defense string, score int"""
 _PARSED_PAGE = """
     page_id bigint, league_id bigint, url string, kind string, game_date date, home string,
-    fetched_at timestamp, http_status int, grids array<array<array<string>>>"""
+    fetched_at timestamp, http_status int, page_problem string,
+    grids array<array<struct<texts: array<string>, spans: array<bigint>>>>"""
 _RATINGS = "league_id bigint, as_of date, team string, ortg double, drtg double"
 # How Spark ML lays out a vector.
 _VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
@@ -51,6 +52,11 @@ _PAGE_PICK = """
 
 # Partitioned tables, as (partition column, columns). Streams keep the `live_` ones.
 TABLES = {
+    "page_games": (
+        "game_date",
+        """page_id bigint, table_idx int, league_id bigint, game_date date, home string,
+        away string, home_score int, away_score int""",
+    ),
     "page_box_scores": ("game_date", _PAGE_BOX_LINE),
     "page_projections": (
         "game_date",
@@ -69,15 +75,11 @@ TABLES = {
         "game_date",
         f"origin string, file_id bigint, {_BOX_LINE}, loaded_at timestamp",
     ),
-    "projections": (
+    "projections": ("game_date", f"{INPUTS['projections']}, row_idx int, origin string"),
+    "game_log": ("game_date", f"{INPUTS['team_games']}, added boolean"),
+    "daily_rosters": (
         "game_date",
-        f"""slate_id bigint, league_id bigint, game_date date, player_id bigint, row_idx int,
-        player_name string, pos string, team string, opp string, {_PROJECTED}, origin string""",
-    ),
-    "game_log": (
-        "game_date",
-        """league_id bigint, game_date date, offense string, defense string, score int,
-        added boolean""",
+        "league_id bigint, game_date date, name_key string, team string, last_date date",
     ),
     "lineups": (
         "game_date",
@@ -156,6 +158,9 @@ TABLES = {
     ),
 }
 
+# The tables whose history is corrected league by league, and whose days are therefore in buckets.
+BY_LEAGUE = ("box_scores", "game_log", "projections", "rating_store", "page_box_scores")
+
 # Tables that are replaced whole.
 SNAPSHOTS = {
     "teams": INPUTS["teams"],
@@ -167,7 +172,9 @@ SNAPSHOTS = {
         league_id bigint, player_name string, n_games bigint, std_fp double, archetype int""",
     "style_matchups": "league_id bigint, opp string, archetype int, n_rows bigint, perf double",
     "imported_roster": "league_id bigint, name_key string, team string",
-    "rated_input": "league_id bigint, game_date date, n_rows bigint, checksum decimal(38, 0)",
+    "page_accounts": """
+        page_id bigint, league_id bigint, kind string, game_date date, status string,
+        n_rows bigint""",
 }
 
 # Rejected input of any job. `source_id` is the page, file, slate or log entry that it came from.

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +20,8 @@ from slatewright.sources import folders, formats
 STAGED, SET_ASIDE = "_staged", "_set_aside"
 # A staged change carries the first marker from when it is complete until it is applied.
 READY, APPLIED = "_READY", "_APPLIED"
+# The folder level below the day, and the marker whose name ends in a table's number of buckets.
+BUCKET, BUCKETS = "league_bucket", "_BUCKETS_"
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,10 @@ log = logging.getLogger(__name__)
 class Table:
     """A table with one partition column. Writes rewrite only the partitions they touch.
 
+    With `n_buckets`, a partition is divided by the remainder of `league_id`, and a change to some
+    leagues leaves the other buckets' files alone. Wherever partitions are named, so may be these
+    *parts* of them, as `parts_of` gives them.
+
     Spark drops a partition before it moves the new one in. So a change that keeps stored rows is
     first staged in full: after a stop, readers see it there and the next writer finishes it.
     """
@@ -38,14 +43,28 @@ class Table:
     partition: str
     schema: StructType
     file_format: str = "parquet"
+    n_buckets: int = 0
+
+    def by_league(self, n_buckets: int) -> Table:
+        """The table with the buckets that it was first written with, or else with that many."""
+        names = folders.children(self.spark, self.path)
+        marked = (int(name.removeprefix(BUCKETS)) for name in names if name.startswith(BUCKETS))
+        return replace(self, n_buckets=next(marked, 0 if names else n_buckets))
 
     def read(self, days: Days | date = ALL_DAYS) -> DataFrame:
         """The stored rows of the given days. A table that was never written has none."""
-        return self._read_where(_among(days))
+        staged = self._pending()
+        values = self._stored() | (staged._stored() if staged else set())
+        return self.read_partitions(set(filter(_among(days), values)))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions, without listing the files of any other."""
-        return self._read_where(set(map(str, values)).__contains__)
+        values = set(map(str, values))
+        if not (staged := self._pending()):
+            whole = self._stored() & values
+            return self._scan(whole | self._parts(values - whole))
+        changed = staged._parts(values)
+        return self._scan(self._parts(values) - changed).union(staged._scan(changed))
 
     def empty(self) -> DataFrame:
         """No rows, in a form that lets Spark optimize joins and unions with them away."""
@@ -58,6 +77,27 @@ class Table:
         """The partitions that `rows` belong to: at most one per calendar day or bucket."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The smallest parts that are sure to hold `rows`."""
+        if not self.n_buckets or "league_id" not in rows.columns:
+            return set(map(str, self.partitions_of(rows)))
+        places = rows.select(self.partition, self._bucket()).distinct().collect()
+        return {f"{value}/{BUCKET}={bucket}" for value, bucket in places}
+
+    def leftovers(self, before: date) -> list[str]:
+        """The set-aside folders and abandoned staged changes that date from before a day.
+
+        No reader or writer needs them. A change that is waiting to be finished is never listed.
+        """
+        waiting = self._pending()
+        paths = (
+            f"{self.path}/{area}/{name}"
+            for area in (SET_ASIDE, STAGED)
+            for name in folders.children(self.spark, f"{self.path}/{area}")
+            if name.rpartition("_")[0] < str(before)
+        )
+        return [path for path in paths if not waiting or path != waiting.path]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. A stop may leave only some of them, so readers must bear a second delivery."""
         self._finish_pending()
@@ -79,12 +119,19 @@ class Table:
     def rewrite(self, rows: DataFrame, values: Collection) -> None:
         """Like `overwrite`, where `rows` may stem from the partitions that they replace."""
         self._finish_pending()
-        at_stake = self._stored().intersection(map(str, values))
-        if at_stake:
+        if at_stake := self._parts(values):
             self._stage_and_apply(rows, at_stake)
         elif values:
             self.overwrite(rows, values)
 
+    def rewrite_all(self, rows: DataFrame) -> None:
+        """Make `rows`, which may stem from this table, its whole content."""
+        self._finish_pending()
+        if at_stake := self._parts(self._stored()):
+            self._stage_and_apply(rows, at_stake)
+        else:
+            self.replace_days(rows)
+
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `groups` in its columns.
 
@@ -93,10 +140,10 @@ class Table:
         """
         keys, groups = groups.columns, groups.distinct()
         if self.partition in keys:
-            touched = self.partitions_of(groups)
+            touched = self.parts_of(groups)
         else:
-            outdated = attach(self.read(), groups, keys, "left_semi").select(self.partition)
-            touched = self.partitions_of(outdated.union(rows.select(self.partition)))
+            outdated = attach(self.read(), groups, keys, "left_semi")
+            touched = self.parts_of(outdated.unionByName(rows.select(*self.schema.names)))
         kept = attach(self.read_partitions(touched), groups, keys, "left_anti")
         self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
@@ -115,7 +162,7 @@ class Table:
         with folders.temporary(self.spark, f"{self.path}/{STAGED}") as folder:
             staged = replace(self, path=folder)
             self._writer(self._arranged(rows)).save(folder)
-            for value in at_stake - staged._stored():
+            for value in at_stake - staged._parts(at_stake):
                 folders.make(self.spark, staged._folder(value))
             folders.touch(self.spark, f"{folder}/{READY}")
             self._apply(staged)
@@ -131,33 +178,40 @@ class Table:
 
     def _apply(self, staged: Table) -> None:
         values = staged._stored()
-        self._swap_in(staged._scan(values), values)
+        self._swap_in(staged._scan(values), staged._parts(values))
         folders.move(self.spark, f"{staged.path}/{READY}", f"{staged.path}/{APPLIED}")
 
     def _swap_in(self, rows: DataFrame, values: set[str]) -> None:
-        """Spark swaps only the partitions that get rows. One that kept its old files got none."""
-        stored = self._stored() & values
-        old_files = {f: folders.any_data_file(self.spark, f) for f in map(self._folder, stored)}
+        """Spark swaps only the partitions that get rows. One that kept its old files got none.
+
+        One of those gets an empty file, so that plain readers always find the table's columns.
+        """
+        stored = map(self._folder, self._parts(values))
+        old_files = {folder: folders.any_data_file(self.spark, folder) for folder in stored}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
-        for folder, old_file in old_files.items():
-            if old_file and folders.exists(self.spark, old_file):
-                folders.move(self.spark, folder, f"{self.path}/{SET_ASIDE}/{uuid.uuid4().hex}")
-                formats.writer(self.empty().drop(self.partition), self.file_format).save(folder)
+        emptied = [f for f, old in old_files.items() if old and folders.exists(self.spark, old)]
+        for folder in emptied:
+            folders.move(self.spark, folder, f"{self.path}/{SET_ASIDE}/{folders.dated_name()}")
+        if emptied:
+            formats.writer(self.empty().drop(self.partition), self.file_format).save(emptied[0])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.selectExpr(*self.schema.names).to(self.schema).hint("rebalance", self.partition)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if not self.n_buckets:
+            return rows.hint("rebalance", self.partition)
+        return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", self.partition, BUCKET)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return formats.writer(rows, self.file_format).partitionBy(self.partition)
+        if not self.n_buckets:
+            return formats.writer(rows, self.file_format).partitionBy(self.partition)
+        folders.touch(self.spark, f"{self.path}/{BUCKETS}{self.n_buckets}")
+        bucketed = formats.writer(rows.withColumn(BUCKET, self._bucket()), self.file_format)
+        return bucketed.partitionBy(self.partition, BUCKET)
 
-    def _read_where(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        values = set(filter(is_wanted, self._stored()))
-        if not (staged := self._pending()):
-            return self._scan(values)
-        changed = set(filter(is_wanted, staged._stored()))
-        return self._scan(values - changed).union(staged._scan(changed))
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(nvl(league_id, 0), {self.n_buckets})")
 
     def _scan(self, values: set[str]) -> DataFrame:
         if not values:
@@ -173,6 +227,19 @@ class Table:
         pairs = (name.partition("=") for name in folders.children(self.spark, self.path))
         return {value for column, _, value in pairs if column == self.partition}
 
+    def _parts(self, values: Collection) -> set[str]:
+        """The stored innermost folders that lie in the given partitions or parts."""
+        values = set(map(str, values))
+        partitions = values and self._stored() & {value.partition("/")[0] for value in values}
+        if not self.n_buckets:
+            return partitions
+        return {
+            f"{value}/{name}"
+            for value in partitions
+            for name in folders.children(self.spark, self._folder(value))
+            if name.startswith(BUCKET) and values & {value, f"{value}/{name}"}
+        }
+
 
 @dataclass(frozen=True)
 class Increments:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slatewright.season import ALL_DAYS, Days
@@ -17,6 +18,10 @@ from slatewright.sources.tables import Table
 
 # Marks a version that was written to the end.
 PUBLISHED = "_PUBLISHED"
+# How many league buckets a day of a new table gets. A prime spreads ids with a pattern evenly.
+BUCKET_SETTING, LEAGUE_BUCKETS = "spark.slatewright.leagueBuckets", 5
+# Files that left a table are worth keeping this many days, to undo a bad run by hand.
+RETENTION_DAYS = 7
 # What identifies an input file. One that is written anew counts as another.
 INPUT_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
                           unix_micros(_metadata.file_modification_time))"""
@@ -34,11 +39,12 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def publish(self, write: Callable[[str], None], label: str = "") -> None:
+    def publish[T](self, write: Callable[[str], T], label: str = "") -> T:
         """Let `write` fill a new folder, and make that folder current if it succeeds."""
         folder = f"{self.path}/{self._last_number() + 1:08d}{label and '-' + label}"
-        write(folder)
+        result = write(folder)
         folders.touch(self.spark, f"{folder}/{PUBLISHED}")
+        return result
 
     def current(self, label: str = "") -> str | None:
         """The newest published folder, or the newest one with the given label."""
@@ -51,6 +57,11 @@ class Versions:
         names = folders.children_holding(self.spark, self.path, PUBLISHED)
         return [f"{self.path}/{name}" for name in names]
 
+    def unfinished(self) -> list[str]:
+        """The folders that were begun after the newest published one."""
+        newest, names = self.current() or "", folders.children(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if f"{self.path}/{name}" > newest]
+
     def require(self, label: str = "") -> str:
         folder = self.current(label)
         if folder is None:
@@ -121,22 +132,38 @@ class Warehouse:
     def table(self, name: str) -> Table:
         partition, columns = schemas.TABLES[name]
         schema, file_format = StructType.fromDDL(columns), schemas.file_format(name)
-        return Table(self.spark, f"{self.root}/{name}", partition, schema, file_format)
+        table = Table(self.spark, f"{self.root}/{name}", partition, schema, file_format)
+        if name not in schemas.BY_LEAGUE:
+            return table
+        return table.by_league(int(self.spark.conf.get(BUCKET_SETTING, str(LEAGUE_BUCKETS))))
+
+    def expired(self, keep_days: int = RETENTION_DAYS) -> list[str]:
+        """The tables' set-aside and abandoned folders that are more than `keep_days` days old.
+
+        They are safe to remove. The library leaves that to the storage's owner.
+        """
+
+        def inside(folder: str) -> list[str]:
+            return folders.children(self.spark, f"{self.root}/{folder}")
+
+        tables = [self.table(name) for name in inside("") if name in schemas.TABLES]
+        tables += map(self.quarantine, inside("quarantine"))
+        before = datetime.now(UTC).date() - timedelta(keep_days)
+        paths = [path for table in tables for path in table.leftovers(before)]
+        for nested in (f"{area}/{name}" for area in ("streams", "replay") for name in inside(area)):
+            paths += Warehouse(self.spark, f"{self.root}/{nested}").expired(keep_days)
+        return paths
 
     def take_in(
-        self,
-        name: str,
-        rows: DataFrame,
-        load: Callable[[DataFrame | None], object],
-        unit: str = INPUT_FILE,
+        self, name: str, rows: DataFrame, load: Callable[[DataFrame | None], object]
     ) -> None:
-        """Let `load` act on the input that is new since the last call under this name.
+        """Let `load` act on the files that are new since the last call under this name.
 
-        Input is remembered by the SQL expression `unit`, by default its file. `load` gets the new
-        rows, or None the first time. After a stop it gets them again.
+        It gets their rows, or None the first time. After a stop it gets them again. This suits
+        input that only grows; `ledger.Ledger` also follows files that change or go.
         """
         versions = self.versions(f"taken_in/{name}")
-        marked = rows.selectExpr("*", f"{unit} AS unit")
+        marked = rows.selectExpr("*", f"{INPUT_FILE} AS unit")
         if earlier := versions.published():
             known = self.spark.read.schema(marked.select("unit").schema).parquet(*earlier)
             marked = marked.join(known, "unit", "left_anti")
@@ -150,12 +177,21 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/quarantine/{name}", "game_date", schema)
 
     def reject(
-        self, name: str, rejects: DataFrame, days: Days | date = ALL_DAYS, strict: bool = False
+        self,
+        name: str,
+        rejects: DataFrame,
+        days: Days | date = ALL_DAYS,
+        strict: bool = False,
+        tolerated: Sequence[str] = (),
     ) -> None:
-        """Make `rejects` the given days' content of a quarantine; if `strict`, raise on any."""
+        """Make `rejects` the given days' content of a quarantine.
+
+        If `strict`, raise on any whose reason is not `tolerated`.
+        """
         table = self.quarantine(name)
         table.replace_days(rejects, days)
-        if strict and (example := table.read(days).first()):
+        is_fatal = ~F.col("reason").isin(*tolerated)
+        if strict and (example := table.read(days).where(is_fatal).first()):
             raise ValueError(f"{example.reason} {example.detail}; see {table.path} for all rejects")
 
     def snapshot(self, name: str) -> Snapshot:

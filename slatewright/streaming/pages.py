@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.operators import projection_pages
-from slatewright.operators.box_pages import parse_box_pages
+from slatewright.operators.box_pages import latest_per_game, parse_box_pages
 from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.operators.lineups import pick_lineups
@@ -27,7 +27,8 @@ def stream_box_ingest(
     """Keep the scored box scores current as scoreboards and box pages arrive in any order.
 
     A page is parsed at most once, on arrival, and its cells are kept. A batch then rebuilds the
-    games of the league-days it touches from the latest pages.
+    games of the league-days it touches from the latest pages. An unreadable page goes to quarantine
+    until a later fetch replaces it, and holds up nothing else.
     """
     stream = Stream(spark, data_dir, "box_ingest", feed, warehouse)
     scoreboards, box_pages, table = map(
@@ -39,8 +40,9 @@ def stream_box_ingest(
         places = _superseded(stream, fetches)
         boards = latest_fetch(parsed(fetches, parse_scoreboards))
         boards = boards.withColumnRenamed("game_date", "own_date").join(places, [*URL, "page_id"])
-        grids = F.expr("if(game_date = own_date, grids, NULL)")
-        scoreboards.append(boards.withColumn("grids", grids))
+        is_own = F.expr("game_date = own_date")
+        content = {name: F.when(is_own, F.col(name)) for name in ("grids", "page_problem")}
+        scoreboards.append(boards.withColumns(content))
         return places.select(*LEAGUE_DAY)
 
     def update(batch: DataFrame, _: int) -> None:
@@ -48,7 +50,7 @@ def stream_box_ingest(
         revised, _ = side_by_side(
             spark,
             lambda: store_boards(successful(batch, "scoreboard")),
-            lambda: box_pages.append(latest_fetch(parsed(new_boxes, parse_box_pages), GAME)),
+            lambda: box_pages.append(latest_per_game(parsed(new_boxes, parse_box_pages))),
         )
         touched = checkpoint(revised.union(new_boxes.select(*LEAGUE_DAY)).distinct())
         days = table.partitions_of(touched)
@@ -57,8 +59,10 @@ def stream_box_ingest(
         boards = scoreboards.read_partitions(days).join(touched, list(LEAGUE_DAY), "left_semi")
         boards = latest_fetch(boards, [*URL, "game_date"])
         boxes = box_pages.read_partitions(days).join(touched, list(LEAGUE_DAY), "left_semi")
-        games = read_schedule(boards, stream.inputs.read("teams"))
-        lines, rejects = score_games(games, latest_fetch(boxes, GAME))
+        # A batch that is replayed after a stop has stored its pages twice.
+        boxes = latest_per_game(boxes).dropDuplicates([*GAME, "page_id"])
+        games = checkpoint(read_schedule(boards, stream.inputs.read("teams")))
+        lines, rejects = score_games(games, boxes)
         side_by_side(
             spark,
             lambda: table.replace_groups(lines, touched),

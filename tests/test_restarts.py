@@ -108,7 +108,7 @@ def test_refresh_adds_only_missing_days_and_only_once(spark, tmp_path, root):
         result = upkeep.game_log_refresh(spark, data, day(6), 3, save, warehouse=root)
         assert rows_of(result) == window
         outside = [(1, day(1), "ALD", "CED", 70, False)]
-        assert rows_of(stored.read()) == (outside + window if save else [])
+        assert rows_of(stored.read(), *upkeep.LOG_ENTRY) == (outside + window if save else [])
 
 
 def test_without_a_log_the_refresh_builds_one_from_pages(spark, tmp_path):
