@@ -8,7 +8,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, time
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,8 @@ def _option_form(default: object) -> tuple[Callable[[str], object], str]:
         return _parse_days, "DAY|[FIRST]..[LAST]"
     if isinstance(default, date):
         return date.fromisoformat, "YYYY-MM-DD"
+    if isinstance(default, time):
+        return time.fromisoformat, "HH:MM"
     if isinstance(default, (Rules, Feed)):
         return lambda text: type(default)(**json.loads(text)), "JSON"
     return (str, "TEXT") if default is None or isinstance(default, str) else (json.loads, "JSON")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ RUN_DATE = date(2021, 2, 7)
 RATING_LOOKBACK = 15
 # A roster sees this many days, ending the day before its own.
 ROSTER_DAYS = 28
+# A replayed contest day knows the results that had arrived before this time of that day, in UTC.
+CUTOFF = time(12)
 
 
 @dataclass(frozen=True)
