@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -27,28 +27,25 @@ THREAD_TRIMMINGS = 2
 SHORTEST_MENU = 3
 
 
-def outside_furniture(blocks: list[Element], lines: list[Line]) -> np.ndarray:
-    """Which lines lie in no menu, advert, thread of comments or the like."""
-    marked = _marked(blocks)
-    outside = np.array([line.block not in marked for line in lines]) & ~_in_menus(lines)
+def outside_shapes(blocks: list[Element], lines: list[Line], shown: np.ndarray) -> np.ndarray:
+    """Which of the `shown` lines lie in nothing that is shaped like a menu or a thread."""
+    outside = shown & ~_in_menus(lines)
     for thread in _threads(blocks, lines, _opening(lines, outside)):
         outside[thread.first : thread.end] = False
     return outside
 
 
-def _marked(blocks: list[Element]) -> set[Element]:
-    """The elements in anything whose tag, role or name says that it is furniture.
+def headline(lines: list[Line], shown: np.ndarray) -> int:
+    """The first of the highest headings among the `shown` lines; past the end if there is none."""
+    headings = (i for i in np.flatnonzero(shown).tolist() if lines[i].block.tag in HEADINGS)
+    return min(headings, key=lambda i: lines[i].block.tag, default=len(lines))
 
-    Pages also wrap their article in a form, or in a `div` named for its sidebar. So a mark does not
-    count around the `main` element or around an article's own headline.
-    """
+
+def outside_marks(
+    blocks: list[Element], lines: list[Line], counts: Callable[[Element], bool]
+) -> np.ndarray:
+    """Which lines lie in no element with a mark that `counts`. An article keeps its headline."""
     titles = [block for block in blocks if block.tag == "h1"]
-    articles = [title.article for title in titles if title.article]
-    wrappers = set()
-    for block in [block for block in blocks if block.tag == "main"] + articles[:1]:
-        while block and block not in wrappers and block.tag in CONTAINERS:
-            wrappers.add(block)
-            block = block.parent
     with_paragraphs = {block.parent for block in blocks if block.tag == "p"}
 
     def is_headline(heading: Element) -> bool:
@@ -64,9 +61,9 @@ def _marked(blocks: list[Element]) -> set[Element]:
     for block in blocks:
         if block.tag in HEADINGS and block.parent.parent not in marked and is_headline(block):
             continue
-        if block.parent in marked or block.furniture and block not in wrappers:
+        if block.parent in marked or block.mark and counts(block):
             marked.add(block)
-    return marked
+    return np.array([line.block not in marked for line in lines])
 
 
 def _in_menus(lines: list[Line]) -> np.ndarray:
@@ -79,9 +76,8 @@ def _in_menus(lines: list[Line]) -> np.ndarray:
 
 def _opening(lines: list[Line], outside: np.ndarray) -> int:
     """The first line of text below the headline, or the last line if the page has none such."""
-    tags = {i: lines[i].block.tag for i in np.flatnonzero(outside).tolist()}
-    headline = min((i for i in tags if tags[i] in HEADINGS), key=tags.get, default=len(lines))
-    return next((i for i in tags if i > headline and tags[i] not in HEADINGS), len(lines) - 1)
+    below = (i for i in range(headline(lines, outside) + 1, len(lines)) if outside[i])
+    return next((i for i in below if lines[i].block.tag not in HEADINGS), len(lines) - 1)
 
 
 def _threads(blocks: list[Element], lines: list[Line], opening: int) -> Iterator[Element]:

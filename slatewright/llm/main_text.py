@@ -1,30 +1,34 @@
 """The main text of web pages, by the text-to-tag ratio of their lines.
 
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010): the ratios are
-smoothed with a Gaussian kernel, and two clusters of them give the threshold for content. The
-region with the most content is then widened to the element that holds it, which brings back the
-headline and the short lines of the article.
+smoothed with a Gaussian kernel, and two clusters of them give the threshold for content. Marks of
+furniture only weigh the ratios. The region with the most content is then widened to the element
+that holds it, which brings back the headline and the short lines of the article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slatewright.llm.arrays import offsets_of, small_batches
-from slatewright.llm.furniture import outside_furniture
-from slatewright.llm.page_lines import CONTAINERS, HEADINGS, Element, LineReader
+from slatewright.llm.arrays import changes, offsets_of, small_batches
+from slatewright.llm.furniture import headline, outside_marks, outside_shapes
+from slatewright.llm.page_lines import CONTAINERS, HEADINGS, Element, LineReader, Mark
 
 PARAGRAPHS = HEADINGS | {"p"}
 # How much more the text below a headline counts, and how many lines above it that may stand.
 HEADLINE_FAVOR = 8
 HEADLINE_REACH = 3
+# What is left of a line's ratio and text under a mere hint of furniture.
+HINT_WEIGHT = 0.25
+# Where no element holds the article, it takes in stretches below the threshold up to this long.
+LONGEST_GAP = 8
 # Numbers this long are beyond Unicode, and Python refuses to read the longest of them.
 ENDLESS_REFERENCE = re.compile(r"&#(\d{32,})")
 
@@ -36,7 +40,10 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     out. References are decoded, white space in a block becomes one space, and blocks are joined by
     newlines; `<br>` ends a block. Null, empty and contentless pages give an empty text. Broken
     markup is read as far as it goes, and pages are read whole however long. `sigma` is the width of
-    the smoothing in lines. Each row is handled alone, so nothing is shuffled.
+    the smoothing in lines. Of regions with equally much content the first is taken.
+
+    Each row is handled alone, so repeated rows give repeated results and nothing is shuffled. Other
+    columns are ignored whatever their names, and an empty table gives an empty one.
     """
     schema = pages.select("page_id", "url").schema.add("text", "string")
     return pages.select("page_id", "url", "html").mapInArrow(partial(_extract, sigma), schema)
@@ -51,24 +58,28 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not lines:
         return ""
 
-    eligible = outside_furniture(page.blocks, lines)
-    plain = np.array([max(len(line.text) - line.link_chars, 0) for line in lines]) * eligible
+    plain = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
     ratios = plain / np.maximum([line.n_tags for line in lines], 1)
-    smoothed = smooth(np.log1p(ratios), sigma)
-    content = (smoothed >= two_means_threshold(smoothed)) & (plain > 0)
-    if not content.any():
-        content = plain > 0
-    if not content.any():
+    weights = _weights(page, plain, ratios, sigma)
+    content = content_lines(ratios * weights, sigma)
+    if not (mass := plain * weights * content).any():
         return ""
 
-    prose = 2 * plain > [len(line.text) for line in lines]
-    if article := _marked_article(page.blocks, plain * content, plain):
-        kept = range(article.first, article.end)
-    else:
-        region = _densest_region(page, plain * content, prose)
-        # A line of mostly links is an unmarked menu, unless it is a paragraph or heading.
-        kept = (i for i in region if prose[i] or lines[i].block.tag in PARAGRAPHS)
-    return "\n".join(lines[i].text for i in kept if eligible[i])
+    region, core = _densest_region(page, mass, content, headline(lines, weights))
+    around, dense = set(_outwards(core)), content_lines(ratios * (weights > 0), sigma)
+    shown = outside_marks(
+        page.blocks, lines, lambda own: not (own in around or _is_chapter(page, own, dense))
+    )
+    return "\n".join(lines[i].text for i in region if weights[i] and shown[i])
+
+
+def content_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """Which lines fall into the upper cluster of the smoothed text-to-tag ratios.
+
+    Dense lines weigh far more, so that the many sparse ones of a page do not drag the threshold down.
+    """
+    smoothed = smooth(np.log1p(ratios), sigma)
+    return smoothed >= two_means_threshold(smoothed, (1 + ratios) ** 2)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -79,10 +90,10 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     return (np.convolve(values, kernel) / weights)[radius:-radius]
 
 
-def two_means_threshold(values: np.ndarray) -> float:
+def two_means_threshold(values: np.ndarray, weights: np.ndarray | int = 1) -> float:
     """The border between two clusters, of which the one for boilerplate is centered on zero."""
-    threshold = values.mean() / 2
-    while (moved := values[values >= threshold].mean() / 2) > threshold:
+    threshold = 0
+    while (moved := np.average(values, weights=weights * (values >= threshold)) / 2) > threshold:
         threshold = moved
     return threshold
 
@@ -93,42 +104,72 @@ def _extract(sigma: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
 
-def _marked_article(
-    blocks: list[Element], content_chars: np.ndarray, plain_chars: np.ndarray
-) -> Element | None:
-    """The fullest `article` with a headline, or else the `article` or `main` with most content."""
-    content, plain = offsets_of(content_chars), offsets_of(plain_chars)
+def _weights(page: LineReader, plain: np.ndarray, ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """How much each line counts: not at all in furniture, and little under a hint of it.
+
+    Pages also wrap their article in a form, or in a `div` named for its sidebar. So no name counts
+    on an element that holds the headline and, by the ratios alone, most of the content.
+    """
+    blocks, lines = page.blocks, page.lines
+    shown = outside_marks(blocks, lines, lambda own: own.mark is Mark.DECLARED)
+    top, so_far = headline(lines, shown), offsets_of(plain * shown * content_lines(ratios, sigma))
 
-    def weight(block: Element) -> tuple[int, int]:
-        return content[block.end] - content[block.first], plain[block.end] - plain[block.first]
+    def has(marks: tuple[Mark, ...], own: Element) -> bool:
+        has_most = 2 * (so_far[own.end] - so_far[own.first]) > so_far[-1]
+        wraps = has_most and own.first <= top < own.end
+        return own.mark is Mark.DECLARED or own.mark in marks and not wraps
 
-    headed = {block.article for block in blocks if block.tag == "h1"}
-    # Without an `h1` the highest heading stands in, unless it heads a teaser after the real text.
-    shown = (block for block in blocks if block.tag in HEADINGS and weight(block)[1])
-    top = min(shown, key=lambda heading: heading.tag, default=None)
-    if top and top.article and content[top.article.first] <= weight(top.article)[1]:
-        headed.add(top.article)
-    marked = (block for block in blocks if block.tag in ("article", "main") and weight(block)[1])
-    fit = (block for block in marked if block in headed or 2 * weight(block)[0] > content[-1])
-    return max(fit, key=lambda own: (own in headed, own.tag != "main", weight(own)), default=None)
+    unnamed = outside_marks(blocks, lines, partial(has, (Mark.NAMED,)))
+    unhinted = outside_marks(blocks, lines, partial(has, (Mark.NAMED, Mark.HINTED)))
+    return outside_shapes(blocks, lines, unnamed) * np.where(unhinted, 1, HINT_WEIGHT)
 
 
-def _densest_region(page: LineReader, content_chars: np.ndarray, prose: np.ndarray) -> range:
-    """The lines from the first to the last of the family that has the most content.
+def _densest_region(
+    page: LineReader, mass: np.ndarray, content: np.ndarray, top: int
+) -> tuple[Iterable[int], Element]:
+    """The lines around the family with the greatest `mass` of content, and its fullest block.
 
     An article's paragraphs are one family, whereas each comment or notice is in a small one of its
-    own. The family that opens the text below the headline is favored, and takes the headline along.
+    own. The family that opens the text below the headline `top` is favored, twice over in an
+    `article`, unless more content stands above it, as it does above a teaser.
     """
-    family = _families(page)
-    weights = np.bincount(family, content_chars)
-    headlines = [i for i, line in enumerate(page.lines) if line.block.tag == "h1" and prose[i]]
-    below = np.setdiff1d(np.flatnonzero(content_chars), headlines)
-    openings = np.searchsorted(below, headlines)
-    weights[family[below[openings[openings < len(below)]]]] *= HEADLINE_FAVOR
-    is_text = prose | (content_chars > 0)
-    first, last = np.flatnonzero((family == weights.argmax()) & is_text)[[0, -1]]
-    near = (i for i in headlines if first - HEADLINE_REACH <= i <= first)
-    return range(max(near, default=first), last + 1)
+    lines, family = page.lines, _families(page)
+    totals = np.bincount(family, mass)
+    if len(below := top + 1 + np.flatnonzero(mass[top + 1 :])):
+        if mass[:top].sum() <= totals[opening := family[below[0]]]:
+            totals[opening] *= HEADLINE_FAVOR ** (2 if lines[below[0]].block.article else 1)
+    own = family == totals.argmax()
+    core = lines[np.argmax(mass * own)].block
+    if holder := next((x for x in _outwards(core) if x.tag in ("article", "main")), None):
+        return range(holder.first, holder.end), core
+
+    # A line of mostly links is an unmarked menu, unless it is a paragraph or heading.
+    prose = np.array([len(line.text) > 2 * line.link_chars for line in lines])
+    fitting = prose | [line.block.tag in PARAGRAPHS for line in lines]
+    if not any(x.tag in CONTAINERS and x.end - x.first < len(lines) for x in _outwards(core)):
+        stretch = np.cumsum(changes(content))
+        fitting &= content | (np.bincount(stretch)[stretch] <= LONGEST_GAP)
+    first, last = np.flatnonzero(own & (fitting & prose | (mass > 0)))[[0, -1]]
+    near = range(max(first - HEADLINE_REACH, 0), first + 1)
+    start = max((i for i in near if lines[i].block.tag == "h1" and prose[i]), default=first)
+    return (i for i in range(start, last + 1) if fitting[i] or i == start), core
+
+
+def _outwards(block: Element | None) -> Iterator[Element]:
+    while block:
+        yield block
+        block = block.parent
+
+
+def _is_chapter(page: LineReader, block: Element, content: np.ndarray) -> bool:
+    """A hint is overruled for a part of the text whose own paragraphs are mostly content."""
+    lines = page.lines[block.first : block.end]
+    if block.mark is not Mark.HINTED or block.tag == "form" or not lines:
+        return False
+    is_running = [line.block.tag == "p" and line.block.parent is block for line in lines]
+    lengths = np.array([len(line.text) for line in lines])
+    is_part = block.tag == "section" or lines[0].block.tag in HEADINGS
+    return is_part and 2 * lengths @ (content[block.first : block.end] & is_running) > lengths.sum()
 
 
 def _families(page: LineReader) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import Enum
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,7 +37,7 @@ ENDS = {
 }
 
 # Tags, ARIA roles, and words in classes and ids by which pages mark what surrounds the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -54,6 +55,17 @@ NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(Enum):
+    """How an element says that it is furniture."""
+
+    # By its tag or role.
+    DECLARED = 1
+    # By a class or id made of nothing but furniture words, such as `cookie-notice`.
+    NAMED = 2
+    # By a name that may mean something else, such as `related-work`, or by being a form.
+    HINTED = 3
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element that holds the lines from `first` up to `end`."""
@@ -63,7 +75,8 @@ class Element:
     first: int
     end: int = 0
     classes: str | None = None
-    furniture: bool = False
+    mark: Mark | None = None
+    in_marked_span: bool = False
     unseen: bool = False
     article: Element | None = None
 
@@ -87,6 +100,7 @@ class LineReader(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._chunks: list[str] = []
         self._n_tags = self._link_chars = 0
+        self._has_own_text = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         is_block = tag in BLOCKS
@@ -99,14 +113,14 @@ class LineReader(HTMLParser):
         parent, attributes = self._open_blocks[-1], dict(attrs)
         element = Element(tag, parent, len(self.lines), article=parent.article)
         element.classes = attributes.get("class")
-        element.furniture = tag in FURNITURE_TAGS or bool(attrs) and _is_marked(tag, attributes)
+        element.mark, element.in_marked_span = _mark(tag, attributes), self._open[-1].in_marked_span
         element.unseen = self._open[-1].unseen or tag in UNSEEN or _is_hidden(tag, attributes)
         if is_block:
             element.article = element if tag == "article" else parent.article
             self.blocks.append(element)
             self._open_blocks.append(element)
-        elif element.furniture and not self._open_tags["pre"] + self._open_tags["code"]:
-            element.unseen = True
+        elif element.mark and not self._open_tags["pre"] + self._open_tags["code"]:
+            element.in_marked_span = True
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -120,6 +134,7 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._chunks.append(data)
+            self._has_own_text |= not (self._open[-1].in_marked_span or data.isspace())
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
@@ -155,10 +170,11 @@ class LineReader(HTMLParser):
         return element
 
     def _end_line(self) -> None:
-        if self._chunks and (text := " ".join("".join(self._chunks).split())):
+        """Marked spans go only where they are the whole line, so no sentence loses words."""
+        if self._has_own_text and (text := " ".join("".join(self._chunks).split())):
             self.lines.append(Line(text, self._n_tags, self._link_chars, self._open_blocks[-1]))
             self._n_tags = 0
-        self._chunks, self._link_chars = [], 0
+        self._chunks, self._link_chars, self._has_own_text = [], 0, False
 
 
 def _is_hidden(tag: str, attributes: dict) -> bool:
@@ -168,15 +184,19 @@ def _is_hidden(tag: str, attributes: dict) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(styled_away)
 
 
-def _is_marked(tag: str, attributes: dict) -> bool:
+def _mark(tag: str, attributes: dict) -> Mark | None:
     if tag in ("html", "body", "main") or tag in HEADINGS:
-        return False
-    if (attributes.get("role") or "").lower() in FURNITURE_ROLES:
-        return True
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split():
+        return None
+    if tag in FURNITURE_TAGS or (attributes.get("role") or "").lower() in FURNITURE_ROLES:
+        return Mark.DECLARED
+    mark = Mark.HINTED if tag == "form" else None
+    names = (attributes[key] or "" for key in attributes if key in ("class", "id", "itemprop"))
+    for name in " ".join(names).split():
         words = {word.lower() for word in NAME_PARTS.findall(name)}
         if words & ARTICLE_WORDS:
             words.discard("header")
+        if words and words <= FURNITURE_WORDS:
+            return Mark.NAMED
         if words & FURNITURE_WORDS and not words & QUALIFIERS:
-            return True
-    return False
+            mark = Mark.HINTED
+    return mark
