@@ -5,6 +5,7 @@ texts, each on what the one before left open:
 
 1. Count the segments of all sets. A set whose cheapest allocation costs nothing is alone.
 2. Tie the sets in crowded segments to a typical one of them, so that no group is compared pairwise.
+   Those that only share a template are set apart, as no two of them can be similar.
 3. Index the remaining sets with their one-deletion neighborhoods, and allocate by the cost of the
    sets in other groups. A set travels to the blocks that hold its probes, and is verified there.
 """
@@ -37,6 +38,8 @@ from slatewright.operators.groups import attach
 
 # What a row costs a task beyond its text.
 ROW_BYTES = 100
+# The standing of all templated sets that are still alone. They seek others, but not each other.
+LOWEST = -1
 
 
 def near_duplicate_groups(
@@ -53,7 +56,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have no shingles and are alone. Rows are judged by their text, so
     repeated rows get the same result, and a null id never names a component that has another.
-    `block_bytes` and `crowd` shape the work and never the result.
+    Texts are read whole however long, other columns are ignored whatever their names, and an empty
+    table gives an empty one. `block_bytes` and `crowd` shape the work and never the result.
     """
     texts = identified(docs).selectExpr(*IDENTITY, "binary(text) AS data")
     texts = texts.withColumn("digest", F.unhex(F.sha2("data", 256)))
@@ -151,13 +155,15 @@ def _settle(sets: DataFrame, gathered: DataFrame, n_blocks: int, part_bytes: int
     """
     parts = sets.groupBy("leader").agg(F.ceil(F.sum(_weight("data")) / part_bytes).alias("n_parts"))
     sizes = gathered.groupBy(F.col("root").alias("component")).count()
-    members = sets.select("set_id", "leader").join(gathered, F.expr("set_id = node"), "left")
+    members = sets.select("set_id", "leader", "templated")
+    members = members.join(gathered, F.expr("set_id = node"), "left")
     members = members.withColumn("component", F.coalesce("root", "set_id"))
+    standing = _standing(F.log2(F.coalesce("count", F.lit(0)) + 1), 6, "component")
     members = attach(attach(members, sizes, ["component"]), parts, ["leader"]).select(
         bucket_of(n_blocks, "leader", bucket_of(F.col("n_parts"), "set_id")).alias("block"),
         "set_id",
         "component",
-        _standing(F.log2(F.coalesce("count", F.lit(0)) + 1), 6, "component"),
+        F.when(F.expr("templated AND count IS NULL"), LOWEST).otherwise(standing).alias("standing"),
     )
     return members.join(sets.select("set_id", "data"), "set_id")
 
@@ -179,7 +185,7 @@ def _probe(members: DataFrame, step: Probing, block_bytes: int) -> DataFrame:
 
     # A block with many visitors receives them in several shifts, each in a task of its own.
     shifts = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_shifts"))
-    hosts = members.join(shifts, "block")
+    hosts = members.where(f"standing > {LOWEST}").join(shifts, "block")
     hosts = hosts.selectExpr("*", "explode(sequence(0, n_shifts - 1)) AS shift")
     guests = attach(visits, shifts, ["block"]).select(
         "block", bucket_of(F.col("n_shifts"), "set_id").alias("shift"), "set_id"

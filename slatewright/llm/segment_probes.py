@@ -14,9 +14,11 @@ import pyarrow.compute as pc
 
 from slatewright.llm.arrays import binary_array, changes, flat_bytes, offsets_of, ranges
 from slatewright.llm.census import Census
-from slatewright.llm.shingles import Segments, Similarity
+from slatewright.llm.shingles import Segments, Sets, Similarity
 
-FOLLOWERS = "block long, set_id long, standing long, crowded boolean, data binary, leader long"
+FOLLOWERS = """
+    block long, set_id long, standing long, crowded boolean, data binary, leader long,
+    templated boolean"""
 SCREENED = "digest binary, n_shingles long, crowded boolean, typical double, data binary"
 PROBES = "set_id long, component long, standing long, data binary, keys binary"
 LINKS = "a long, b long"
@@ -79,6 +81,11 @@ class Gathering(_Step):
     """Gives each set a `leader`: the standing that is highest in most of its shared segments.
 
     With the most typical sets standing highest, a group of near copies follows its very middle.
+
+    It also counts the shingles of the crowded sets. Such a set is *templated* if so many of them
+    occur in no other that it would miss the threshold even with its equal in all the rest. Two
+    templated sets are never similar: their overlap is at most the lesser of their shared parts, and
+    each alone brings over half of the shingles by which they could differ.
     """
 
     @property
@@ -86,21 +93,33 @@ class Gathering(_Step):
         return Census(self.n_blocks, ("top",))
 
     def offer(self, block: pa.Table) -> pa.Table:
-        segments = self._segments(block)
-        tops = block["standing"].to_numpy()[segments.view_set[segments.cell_view[segments.filled]]]
-        return self.census.offer(block["block"][0].as_py(), segments.filled_keys(), top=tops)
+        _, keys, owners = self._keys(block)
+        tops = np.pad(block["standing"].to_numpy()[owners], (0, len(keys) - len(owners)))
+        return self.census.offer(block["block"][0].as_py(), keys, top=tops)
 
     def choose(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        segments = self._segments(block)
-        owners = segments.view_set[segments.cell_view[segments.filled]]
-        tops = self.census.look_up(answers, segments.filled_keys())["top"]
+        sets, keys, owners = self._keys(block)
+        totals, crowded = self.census.look_up(answers, keys), block["crowded"].to_numpy()
+        holders = np.repeat(np.arange(len(block)), sets.sizes * crowded)
+        shared = np.bincount(holders[totals["count"][len(owners) :] > 0], minlength=len(block))
+        templated = crowded & ~self.similarity.suffices(shared, sets.sizes, sets.sizes)
+
+        tops = totals["top"][: len(owners)]
         votes = pa.table({"row": owners, "leader": tops}).filter(tops > 0)
         votes = votes.group_by(["row", "leader"], use_threads=False).aggregate([([], "count_all")])
         votes = votes.sort_by([(name, "descending") for name in ("row", "count_all", "leader")])
         votes = votes.filter(changes(votes["row"].to_numpy()))
         leaders = block["standing"].to_numpy().copy()
         leaders[votes["row"].to_numpy()] = votes["leader"].to_numpy()
-        return block.append_column("leader", pa.array(leaders))
+        return block.append_column("leader", [leaders]).append_column("templated", [templated])
+
+    def _keys(self, block: pa.Table) -> tuple[Sets, np.ndarray, np.ndarray]:
+        """The sets; their segments' keys, then the crowded ones' shingles; each segment's set."""
+        sets = self.similarity.sets(block["data"])
+        segments = Segments(sets, self.similarity.percent)
+        shingles = sets.tokens[np.repeat(block["crowded"].to_numpy(), sets.sizes)]
+        owners = segments.view_set[segments.cell_view[segments.filled]]
+        return sets, np.concatenate([segments.filled_keys(), shingles]), owners
 
 
 class Probing(_Step):

@@ -82,6 +82,32 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert rows_of(jaccard.near_duplicate_groups(docs).drop("variant")) == rows_of(expected)
 
 
+def test_pages_of_one_template_never_meet_each_other(spark, monkeypatch):
+    rng, sought = random.Random(8), []
+    footer, stage = prose(rng, 100), jaccard.stage
+
+    def noting_seekers(rows):
+        rows = stage(rows)
+        sought.extend([rows.count()] if "keys" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(jaccard, "stage", noting_seekers)
+    rows = [(i, f"{prose(rng, 20)} {footer}") for i in range(2000)]
+    groups = jaccard.near_duplicate_groups(documents(spark, rows))
+    assert groups.where("component_id = doc_id").count() == 2000 and sought == [0]
+
+
+def test_templates_around_the_threshold_match_all_pairs(spark):
+    rng, texts = random.Random(9), []
+    for own_words in ([14, 15, 16, 17, 18, 19, 20], [16, 17, 18], [17] * 50 + [15]):
+        footer = prose(rng, 100)
+        texts += [f"{prose(rng, n)} {footer}" for n in (own_words * 30)[:90]]
+        texts += [edited(rng, text, 1) for text in texts[-3:]]
+    rows = list(enumerate(texts))
+    found = jaccard.near_duplicate_groups(documents(spark, rows), block_bytes=40_000, crowd=4)
+    assert rows_of(found.drop("variant")) == plain_groups(rows)
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, "a b", "y"), (1, "a b", "x"), (1, "a b", "x"), (2, "A b", "w"), (2, "A b", "w")]
     docs = frame(spark, "doc_id bigint, text string, row string", [*rows, (3, "c", None)])
