@@ -82,13 +82,15 @@ class KdTree:
         k: int,
         metric: str,
         slack: float = 0,
+        best: Leaders | None = None,
     ) -> Leaders:
         """Each query's `k` best points that score at least its floor and have another id.
 
         The node whose box promises any query the most is opened next, for those queries whose kth
         score it can still reach. `slack` covers rounding in the bounds of fractional vectors.
+        The search carries on from the `best` points of other trees, if given.
         """
-        measure, best = METRICS[metric], Leaders(floors, k)
+        measure, best = METRICS[metric], best or Leaders(floors, k)
         frontier = [(0, 0, np.arange(len(queries)), floors)]
         while frontier:
             _, node, asking, bounds = heapq.heappop(frontier)

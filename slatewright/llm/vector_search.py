@@ -3,10 +3,14 @@
 Vectors are hashed into shards of bounded size, and queries into blocks. A block first searches one
 shard, which gives each query a kth score. That score travels with the block to all shards, where it
 closes the boxes that cannot reach it and holds back all lesser results.
+
+Shards and blocks meet in *tiles* of many of each, so neither is copied once per partner. Within a
+tile the kth score rises from shard to shard.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +40,7 @@ def top_k(
     shard_values: int = 1 << 19,
     block_values: int = 1 << 16,
     leaf_size: int = 64,
+    tile_values: int = 1 << 23,
 ) -> DataFrame:
     """The `k` best of `vectors` for each of `queries`: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -45,7 +50,9 @@ def top_k(
     smaller id, a query never finds its own id, and it gets all candidates if there are fewer.
 
     Rows without an id or a usable vector take no part, and repeated rows count once. Short vectors
-    are padded with zeros. A shard holds about `shard_values` components, a block `block_values`.
+    are padded with zeros. Other columns are ignored whatever their names, and an empty side gives
+    no rows. A shard holds about `shard_values` components, a block `block_values`, and a tile
+    `tile_values` of either side.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive, and the metric one of {list(METRICS)}.")
@@ -73,13 +80,20 @@ def top_k(
     blocks = queries.distinct().groupBy(bucket_of(n_blocks, "vec_id", "embedding").alias("block"))
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
 
-    at_home = blocks.selectExpr("queries", f"block % {n_shards} AS shard")
-    floored = at_home.join(trees, "shard", "left").mapInArrow(
-        search.find_floors, blocks.select("queries").schema.add("floors", "binary")
-    )
-    visits = floored.withColumn("shard", F.explode(F.expr(f"sequence(0L, {n_shards - 1})")))
-    found = visits.join(trees, "shard").mapInArrow(
-        search.find_best, f"query_id long, vec_id long, score {number}"
+    at_home = blocks.selectExpr("*", f"block % {n_shards} AS shard")
+    floored = at_home.join(trees, "shard", "left")
+    floored = floored.mapInArrow(search.find_floors, "block long, packed binary")
+
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_rows = min(n_shards, max(cores, math.ceil(n_vectors * width / tile_values)))
+    n_columns = min(n_blocks, max(cores // n_rows, math.ceil(n_queries * width / tile_values), 1))
+    every = "explode(sequence(0L, {} - 1)) AS {}".format
+    tiles = trees.selectExpr("tree", f"shard % {n_rows} AS y", every(n_columns, "x"))
+    visitors = floored.selectExpr("packed", every(n_rows, "y"), f"block % {n_columns} AS x")
+    meetings = tiles.groupBy("y", "x").cogroup(visitors.groupBy("y", "x"))
+    found = meetings.applyInArrow(
+        lambda own, asking: search.find_best(own, asking),
+        f"query_id long, vec_id long, score {number}",
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -110,45 +124,50 @@ class _Search:
         return np.dtype(np.int64 if self.whole and self.reach >= 2**53 else np.float64)
 
     def grow(self, shard: pa.Table) -> pa.Table:
-        points = self._matrix(shard["embedding"].combine_chunks())
-        if self.whole:
-            points = points.astype(np.min_scalar_type(-int(self.largest) - 1))
+        points = self._compact(self._matrix(shard["embedding"].combine_chunks()))
         tree = KdTree.build(shard["vec_id"].to_numpy(), points, self.leaf_size)
         return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
 
     def find_floors(self, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack each block's ids and queries with their kth scores in one shard."""
         for batch in visits:
-            found = []
+            packed = []
             for queries, tree in zip(batch["queries"], batch["tree"]):
-                floors = np.full(len(queries), lowest(self.dtype))
-                if tree.is_valid:
-                    floors = self._visit(queries.values, tree, floors).floors
-                found.append(floors.tobytes())
-            yield pa.record_batch({"queries": batch["queries"], "floors": found})
-
-    def find_best(self, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in visits:
-            for queries, tree, floors in zip(batch["queries"], batch["tree"], batch["floors"]):
-                floors = np.frombuffer(floors.as_py(), self.dtype) - self._slack
-                best = self._visit(queries.values, tree, floors)
-                rows, ranks = np.nonzero(best.scores > lowest(self.dtype))
-                scores = best.scores[rows, ranks]
-                yield pa.record_batch(
-                    {
-                        "query_id": queries.values.field("vec_id").to_numpy()[rows],
-                        "vec_id": best.ids[rows, ranks],
-                        "score": scores.astype(np.int64) if self.whole else scores,
-                    }
-                )
+                ids = queries.values.field("vec_id").to_numpy()
+                matrix = self._matrix(queries.values.field("embedding"))
+                floors = np.full(len(ids), lowest(self.dtype))
+                trees = [KdTree.from_bytes(tree.as_py())] if tree.is_valid else []
+                floors = self._visit(trees, ids, matrix, floors).floors - self._slack
+                np.savez(buffer := io.BytesIO(), ids, self._compact(matrix), floors)
+                packed.append(buffer.getvalue())
+            yield pa.record_batch({"block": batch["block"], "packed": packed})
+
+    def find_best(self, shards: pa.Table, blocks: pa.Table) -> pa.Table:
+        """Each query's best `k` among all shards of a tile."""
+        trees, parts = [KdTree.from_bytes(tree.as_py()) for tree in shards["tree"]], []
+        for packed in blocks["packed"]:
+            ids, matrix, floors = np.load(io.BytesIO(packed.as_py())).values()
+            best = self._visit(trees, ids, matrix.astype(self.dtype), floors)
+            found = best.scores > lowest(self.dtype)
+            parts.append([np.repeat(ids, found.sum(1)), best.ids[found], best.scores[found]])
+        kinds = {"query_id": int, "vec_id": int, "score": int if self.whole else float}
+        columns = zip(kinds, zip(*parts, [np.zeros(0, int)] * 3))
+        return pa.table({name: np.concatenate(own).astype(kinds[name]) for name, own in columns})
 
     @property
     def _slack(self) -> float:
         return 0 if self.whole else 1e-12 * self.reach
 
-    def _visit(self, queries: pa.StructArray, tree: pa.Scalar, floors: np.ndarray) -> Leaders:
-        ids, matrix = queries.field("vec_id").to_numpy(), self._matrix(queries.field("embedding"))
-        shard = KdTree.from_bytes(tree.as_py())
-        return shard.search(ids, matrix, floors, self.k, self.metric, self._slack)
+    def _visit(
+        self, trees: list[KdTree], ids: np.ndarray, matrix: np.ndarray, floors: np.ndarray
+    ) -> Leaders:
+        best = Leaders(floors, self.k)
+        for tree in trees:
+            tree.search(ids, matrix, best.floors, self.k, self.metric, self._slack, best)
+        return best
+
+    def _compact(self, matrix: np.ndarray) -> np.ndarray:
+        return matrix.astype(np.min_scalar_type(-int(self.largest) - 1)) if self.whole else matrix
 
     def _matrix(self, vectors: pa.ListArray) -> np.ndarray:
         matrix = np.zeros((len(vectors), self.width), self.dtype)
