@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,33 +20,37 @@ from slatewright.sources.warehouse import Versions
 RECORD_OVERHEAD = 8
 # Positions are counted in this many lanes per shard, so that no task sees a whole shard.
 LANES = 1024
-MAP_SCHEMA = "version int, n_shards int, shards array<int>, split_groups array<bigint>"
+MAP_SCHEMA = """
+    version int, n_shards int, shards array<int>, split_groups array<bigint>, bounds array<int>"""
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """The shard of every virtual slot.
 
-    Equal texts share a slot, and so a shard. The exception are `split_groups`: fingerprints of
-    texts whose copies would fill over half a shard, and which are dealt out by `doc_id` instead.
+    Equal texts share a slot below `bounds[0]`, and so a shard. The exception are `split_groups`:
+    fingerprints of texts whose copies would overfill a shard. Each is dealt out by `doc_id` to
+    slots of its own, between two consecutive `bounds`, and these fill one shard after the other.
     """
 
     version: int
     n_shards: int
     shards: list[int]
     split_groups: list[int]
+    bounds: list[int]
 
     def virtual_slot(self, group: Column) -> Column:
-        return _virtual_slot(group, len(self.shards), self.split_groups)
+        return _virtual_slot(group, self.split_groups, self.bounds)
 
     def shard(self, virtual_slot: Column) -> Column:
-        return F.from_json(F.lit(str(self.shards)), "array<int>")[virtual_slot]
+        return _constant(self.shards, "int")[virtual_slot]
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """One record per row of `docs`: `doc_id`, `size`, `text_crc32` and its `group` of equal texts.
 
-    The size is the text's UTF-8 bytes plus 8. A null text counts as empty.
+    The size is the text's UTF-8 bytes plus 8, however long it is. A null text counts as empty, and
+    other columns are ignored whatever their names.
     """
     data = or_empty("text").cast("binary")
     return docs.select(
@@ -64,26 +69,35 @@ def plan_shards(
     If the folder holds a map, that one is edited: it keeps its number of slots, and slots move only
     until the shards are within `tolerance` of the mean of each other. A map that needs no edit is
     returned as it is. Without records the slots are dealt out evenly.
+
+    A group that fits a shard stays whole. The groups that do not take the fewest shards that hold
+    them together, and each takes at most one more than it would need alone.
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError("There must be at least one shard, and at least as many slots.")
     spark = records.sparkSession
     previous = load_map(spark, folder)
-    shards = np.array(previous.shards if previous else [-1] * n_slots)
+    n_slots = previous.bounds[0] if previous else n_slots
 
     total = records.agg(F.sum("size")).first()[0] or 0
-    groups = records.groupBy("group").agg(F.sum("size").alias("size"))
-    # Fewer than two such groups per shard can exist.
-    heavy = sorted(row.group for row in groups.where(f"size > {total // (2 * n_shards)}").collect())
-    loads = np.zeros(len(shards), np.int64)
-    slot = _virtual_slot(F.col("group"), len(shards), heavy)
+    groups = records.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    # There are fewer such groups than shards, so each gets at least one of the further slots.
+    heavy = sorted(groups.where(f"size > {total // n_shards} AND n > 1").collect())
+    bounds = list(accumulate((row.size * n_slots // total for row in heavy), initial=n_slots))
+    heavy, loads = [row.group for row in heavy], np.zeros(bounds[-1], np.int64)
+    slot = _virtual_slot(F.col("group"), heavy, bounds)
     for index, size in records.groupBy(slot).sum("size").collect():
         loads[index] = size
 
-    shards = _even_out(_place_homeless(shards, loads, n_shards), loads, n_shards, tolerance)
-    if previous and previous == SlotMap(previous.version, n_shards, shards.tolist(), heavy):
+    middles = np.cumsum(loads[n_slots:]) - (loads[n_slots:] + 1) / 2
+    in_turn = (middles * n_shards / max(total, 1)).astype(int)
+    shards = np.append(previous.shards[:n_slots] if previous else [-1] * n_slots, in_turn)
+    shards = _place_homeless(shards, loads, n_shards)
+    shards = _even_out(shards, loads, n_slots, n_shards, tolerance)
+    layout = n_shards, shards.tolist(), heavy, bounds
+    if previous and previous == SlotMap(previous.version, *layout):
         return previous
-    edited = SlotMap(previous.version + 1 if previous else 1, n_shards, shards.tolist(), heavy)
+    edited = SlotMap(previous.version + 1 if previous else 1, *layout)
     row = spark.range(1, numPartitions=1).select(
         F.from_json(F.lit(str(asdict(edited))), MAP_SCHEMA).alias("map")
     )
@@ -135,8 +149,14 @@ def _group() -> Column:
     return F.xxhash64(or_empty("text"))
 
 
-def _virtual_slot(group: Column, n_slots: int, split_groups: list[int]) -> Column:
-    return bucket_of(n_slots, group, F.when(group.isin(split_groups), F.col("doc_id"))).cast("int")
+def _constant(values: list[int], kind: str) -> Column:
+    return F.from_json(F.lit(str(values)), f"array<{kind}>")
+
+
+def _virtual_slot(group: Column, split_groups: list[int], bounds: list[int]) -> Column:
+    place = F.array_position(_constant(split_groups, "bigint"), group).cast("int")
+    first, end = _constant([0, *bounds], "int")[place], _constant(bounds, "int")[place]
+    return (first + bucket_of(end - first, group, F.when(place > 0, F.col("doc_id")))).cast("int")
 
 
 def _shard_bytes(shards: np.ndarray, loads: np.ndarray, n_shards: int) -> np.ndarray:
@@ -158,13 +178,15 @@ def _place_homeless(shards: np.ndarray, loads: np.ndarray, n_shards: int) -> np.
     return shards
 
 
-def _even_out(shards: np.ndarray, loads: np.ndarray, n_shards: int, tolerance: float) -> np.ndarray:
+def _even_out(
+    shards: np.ndarray, loads: np.ndarray, n_movable: int, n_shards: int, tolerance: float
+) -> np.ndarray:
     """Move one slot at a time to the lightest shard, from the heaviest that has one to spare."""
-    totals = _shard_bytes(shards, loads, n_shards)
+    totals, loads = _shard_bytes(shards, loads, n_shards), loads[:n_movable]
     while True:
         taker = totals.argmin()
         gaps = totals - totals[taker]
-        gap = gaps[shards]
+        gap = gaps[shards[:n_movable]]
         movable = np.flatnonzero((loads > 0) & (loads < gap) & (gap > tolerance * totals.mean()))
         if not len(movable):
             return shards

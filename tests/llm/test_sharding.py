@@ -2,6 +2,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+import xxhash
+
 from slatewright.llm import queries, sharding
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import rows_of
@@ -47,6 +50,33 @@ def test_a_third_of_copies_is_split_and_odd_rows_get_places(spark, root):
     assert_gapless(placed)
 
 
+@pytest.mark.parametrize(("n_copies", "n_homes"), [(180, 1), (245, 1), (300, 2), (1900, 8)])
+def test_copies_take_the_fewest_shards_that_hold_them(spark, root, n_copies, n_homes):
+    """All 6,000 texts are equally long, so a shard holds 250."""
+    rows = [(i, f"{max(i, n_copies - 1):09}") for i in range(6000)]
+    records = sharding.measure(documents(spark, rows))
+    placed = sharding.assign_shards(records, sharding.plan_shards(records, 24, root)).collect()
+    assert len({row.shard for row in placed if row.doc_id < n_copies}) == n_homes
+    assert max(shard_bytes(placed).values()) < 1.03 * min(shard_bytes(placed).values())
+
+
+def test_slots_and_the_first_map_match_a_plain_greedy_plan(spark, root):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randint(1, 99)) for _ in range(500)]
+    groups = (xxhash.xxh64_intdigest(text.encode(), 42) for text in texts)
+    slots = [xxhash.xxh64_intdigest(group.to_bytes(8, "little"), 42) % 64 for group in groups]
+    loads, totals, homes = Counter(), [0] * 5, {}
+    for slot, text in zip(slots, texts):
+        loads[slot] += len(text) + 8
+    for slot in sorted(loads, key=lambda own: (-loads[own], own)):
+        homes[slot] = totals.index(min(totals))
+        totals[homes[slot]] += loads[slot]
+    records = sharding.measure(documents(spark, list(enumerate(texts))))
+    placed = sharding.assign_shards(records, sharding.plan_shards(records, 5, root, 64, 0.5))
+    expected = [(i, slot, homes[slot]) for i, slot in enumerate(slots)]
+    assert rows_of(placed, "doc_id", "virtual_slot", "shard") == expected
+
+
 def test_rebalancing_moves_little_and_keeps_old_versions(spark, root):
     rng = random.Random(2)
     records = sharding.measure(documents(spark, [(i, prose(rng, 9)) for i in range(4000)]))
