@@ -90,6 +90,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole text decides. One that is null or has no letter is `und`, scores 0 and is
     rejected. Any other gets its nearest language even if rejected, ties going to the first in the
     alphabet. A model that learned nothing calls every text `und`, but rejects none with letters.
+    Each row is judged alone however long its text, other columns are ignored whatever their names,
+    and an empty table gives an empty one.
     """
     verdicts = docs.select("doc_id", _judge(model)("text").alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

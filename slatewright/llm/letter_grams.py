@@ -16,6 +16,8 @@ FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 SPACE = np.uint32(32)
 # A long text is counted this many letters at a time.
 STEP = 1 << 19
+# Cosines in single precision that are this close count as equal.
+ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -98,15 +100,18 @@ def _gram_cells(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (grams >> np.uint32(32 - FEATURE_BITS) | rows.take(at)).ravel()
 
 
-def cluster(vectors: Vectors, k: int, passes: int = 12) -> np.ndarray:
-    """Up to `k` centroids of non-empty unit vectors.
+def cluster(vectors: Vectors, k: int) -> np.ndarray:
+    """Up to `k` centroids of non-empty unit vectors, once no row changes its cluster any more.
 
-    The clusters start as equal shares of the rows, from the least to the most typical.
+    The clusters start as equal shares of the rows, from the least to the most typical. A row moves
+    only for a gain beyond rounding, so every pass raises the total cosine and the passes must end.
     """
     typical = vectors.cosines(vectors.centroids(np.zeros(len(vectors.sizes), int)))[:, 0]
     clusters = np.argsort(np.argsort(typical, kind="stable")) * k // len(typical)
-    for _ in range(passes):
-        previous, clusters = clusters, vectors.cosines(vectors.centroids(clusters)).argmax(1)
-        if np.array_equal(previous, clusters):
-            break
-    return vectors.centroids(clusters)
+    while True:
+        centroids = vectors.centroids(clusters)
+        cosines, clusters = vectors.cosines(centroids), np.unique(clusters, return_inverse=True)[1]
+        moves = cosines.max(1) > cosines[np.arange(len(clusters)), clusters] + ROUNDING
+        if not moves.any():
+            return centroids
+        clusters[moves] = cosines[moves].argmax(1)
