@@ -104,6 +104,7 @@ def format_chats(
     like any other. Null parts, turns and sequence numbers come last; ties go by kind (messages
     first), role and text. An event other than a message that is delivered twice counts once, and
     one of an unknown kind is skipped. If all messages are withdrawn, the text is empty.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     log = events.select(
         F.col("conv_id").cast("long"),

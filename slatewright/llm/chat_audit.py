@@ -11,7 +11,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slatewright.llm.arrays import small_batches
 from slatewright.llm.chat import BATCH_CHARS, Template
@@ -26,6 +27,7 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+PIECE = ("part", "piece", "text", "loss_spans")
 
 
 def read_back(rendered: DataFrame, template: Template = Template()) -> DataFrame:
@@ -34,24 +36,35 @@ def read_back(rendered: DataFrame, template: Template = Template()) -> DataFrame
     `turns_sha256` covers the role, a newline, the text and a newline of each turn. `loss_sha256`
     and `loss_chars` cover the unescaped text under the mask. SHA-256 cannot be split, so the pieces
     of a long conversation stream through one task, which holds one batch of them at a time. Whole
-    conversations are read where they lie.
+    conversations are read where they lie, in the same pass, and only their digests travel.
     """
+    rows = rendered.select("conv_id", "is_whole", *PIECE)
+    schema = StructType([*from_arrow_schema(DIGESTS), *rows.select(*PIECE).schema]).toNullable()
+    mixed = rows.mapInArrow(partial(_digest_whole, template, to_arrow_schema(schema)), schema)
+    mixed = mixed.repartition("conv_id")
+    mixed = mixed.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    return mixed.mapInArrow(partial(_digest_rest, template), from_arrow_schema(DIGESTS))
 
-    def digest(rows: DataFrame) -> DataFrame:
-        rows = rows.select("conv_id", "text", "loss_spans")
-        return rows.mapInArrow(partial(_digest_partition, template), from_arrow_schema(DIGESTS))
 
-    pieces = rendered.where("NOT is_whole").repartition("conv_id")
-    pieces = pieces.sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
-    return digest(rendered.where("is_whole")).union(digest(pieces))
+def _digest_whole(
+    template: Template, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each whole conversation by its digests, and pass the pieces of the others on."""
+    for part in small_batches(batches, "text", BATCH_CHARS):
+        rows = [
+            {"conv_id": row["conv_id"], **_digest([row], template)} if row["is_whole"] else row
+            for row in part.to_pylist()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _digest_partition(
-    template: Template, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _digest_rest(template: Template, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = small_batches(batches, "text", BATCH_CHARS)
-    chats = groupby((row for part in parts for row in part.to_pylist()), itemgetter("conv_id"))
-    rows = ({"conv_id": conv_id, **_digest(pieces, template)} for conv_id, pieces in chats)
+    mixed = (row for part in parts for row in part.to_pylist())
+    rows = (
+        next(own) if digest else {"conv_id": conv_id, **_digest(own, template)}
+        for (conv_id, digest), own in groupby(mixed, itemgetter("conv_id", "turns_sha256"))
+    )
     for some in batched(rows, 10_000):
         yield pa.RecordBatch.from_pylist(list(some), DIGESTS)
 
