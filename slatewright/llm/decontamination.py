@@ -34,7 +34,8 @@ def find_hits(
     `items` has `item_id` and `text`. `hit_words` are the positions of the hit words from 0, and
     `item_ids` the items whose windows occur; both are sorted, and empty for a clean document.
     Null and empty texts have no words. An item without an id hits words but is not listed. Repeated
-    items count once, and repeated documents each get their row.
+    items count once, and repeated documents each get their row. Texts are read whole however long,
+    other columns are ignored whatever their names, and an empty table gives an empty one.
 
     The set of windows is measured first. Up to `broadcast_bytes` it goes to every executor and no
     text is shuffled; beyond that the same hits come from a shuffled join.

@@ -45,6 +45,8 @@ def judge_urls(
     runs from there up to `?` or `#`. A null url, or one without `://`, has both empty. The longest
     fitting rule decides; between equally long ones `block` wins, then the later in the alphabet.
     Without any, the rule is null and the verdict is `default`. Repeated pages each get their row.
+    Urls are read whole however long, other columns are ignored whatever their names, and an empty
+    table gives an empty one.
 
     A rule's null host or path is empty, and a rule without a verdict is skipped. The rules are
     broadcast if they measure `broadcast_bytes` at most, and joined by a shuffle otherwise.
