@@ -27,7 +27,7 @@ from slatewright.operators.groups import attach
 from slatewright.session import scratch_table
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-PLACES = "piece_id long, sequence_id long, offset long"
+PLACES = "pool long, piece_id long, sequence_id long, offset long"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Large batches repeat more words; working through them in parts keeps the memory of a task low.
 TEXT_BATCH_BYTES = 16 << 20
@@ -41,16 +41,26 @@ class Packing:
     A piece has its `doc_id`, the number of that document's ids before it as `start`, its `length`,
     the document's total as `doc_tokens`, and its `ids` as little-endian unsigned 32-bit numbers.
     A place is a `sequence_id` and an `offset` there. Sequence ids are unique but not consecutive.
+    `pooled` are the pieces with the `pool` in which they were placed.
     """
 
     pieces: DataFrame
+    pooled: DataFrame
     places: DataFrame
     window: int
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
-        """One row per sequence: its padded `ids`, and its pieces' `doc_ids` and `lengths`."""
-        parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-        filled = self.pieces.join(self.places, "piece_id").groupBy("sequence_id")
+        """One row per sequence: its padded `ids`, and its pieces' `doc_ids` and `lengths`.
+
+        A sequence lies within a pool. So the ids are shuffled once, by pool, and there meet first
+        their places and then each other.
+        """
+        piece = F.struct("doc_id", "length", "ids").alias("piece")
+        both = self.pooled.select("pool", "piece_id", piece).unionByName(self.places, True)
+        halves = (F.first(name, True).alias(name) for name in ("piece", "sequence_id", "offset"))
+        placed = both.repartition("pool").groupBy("pool", "piece_id").agg(*halves)
+        filled = placed.groupBy("pool", "sequence_id")
+        parts = F.array_sort(F.collect_list(F.struct("offset", "piece.*")))
         ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
         return filled.agg(parts.alias("parts")).select(
             "sequence_id",
@@ -72,6 +82,7 @@ def pack(
     Only the submitting machine needs the tokenizer's file, by default the byte-level BPE in the
     folder `TOKENIZER_DIR`. A null or empty text is the end id alone. Repeated rows and rows without
     an id are packed like any other, and equal lengths go in order of `doc_id` and `start`.
+    Other columns are ignored whatever their names, and an empty table gives no pieces.
 
     Pieces are hashed into pools of about `pool_size`, each packed by one task from lengths alone.
     Pools of that size waste hardly more than one pool of everything would.
@@ -84,15 +95,14 @@ def pack(
     pieces = scratch_table(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
 
     n_pools = max(1, math.ceil(pieces.count() / pool_size))
-    pooled = pieces.select(
-        "piece_id", "doc_id", "start", "length", bucket_of(n_pools, "doc_id", "start").alias("pool")
-    )
+    pooled = pieces.withColumn("pool", bucket_of(n_pools, "doc_id", "start"))
     # A pool overflows only where very many rows share an id. It is then divided again.
     crowded = pooled.groupBy("pool").count().where(f"count > {2 * pool_size}")
     part = F.coalesce(bucket_of(F.ceil(F.col("count") / pool_size), "piece_id"), F.lit(0))
     pooled = attach(pooled, crowded, ["pool"]).withColumn("pool", F.col("pool") + n_pools * part)
-    pools = pooled.drop("count").groupBy("pool")
-    return Packing(pieces, pools.applyInArrow(lambda pool: _place(pool, window), PLACES), window)
+    pools = pooled.select("piece_id", "doc_id", "start", "length", "pool").groupBy("pool")
+    places = pools.applyInArrow(lambda pool: _place(pool, window), PLACES)
+    return Packing(pieces, pooled.drop("count"), places, window)
 
 
 class OpenSequences:
@@ -143,7 +153,8 @@ def _place(pool: pa.Table, window: int) -> pa.Table:
     pool = pool.sort_by([("length", "descending"), *ties])
     sequences, offsets = np.array(list(best_fit(pool["length"].to_pylist(), window))).T
     sequences = pool["pool"].to_numpy() << 32 | sequences
-    return pa.table({"piece_id": pool["piece_id"], "sequence_id": sequences, "offset": offsets})
+    placed = pool.select(["pool", "piece_id"]).append_column("sequence_id", [sequences])
+    return placed.append_column("offset", [offsets])
 
 
 def _cut_pieces(
