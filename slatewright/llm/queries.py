@@ -108,13 +108,19 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all 400-byte stretches that occur twice are removed."""
-    return repeats.cut_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """What each document loses when all 400-byte stretches that occur twice are removed.
+
+    Many repeated passages of fifty or sixty words are shorter than that. So `text` is what is left
+    when those go too, from 250 bytes on, and `n_passage_bytes` is what that removes.
+    """
+    return repeats.cut_at_two_lengths(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_bytes - nvl(octet_length(text), 0) AS n_passage_bytes",
+        "text",
     )
 
 

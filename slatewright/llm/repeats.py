@@ -24,6 +24,8 @@ from slatewright.operators.groups import attach, schema_of
 
 FRAGMENTS = "offset long, n_bytes long, route long, digest binary, data binary"
 SPANS = "array<struct<start: bigint, end: bigint>>"
+# The length of a passage of fifty words, counting five bytes to a word and its space.
+PASSAGE_BYTES = 250
 
 
 @dataclass(frozen=True)
@@ -65,16 +67,11 @@ def cut_repeats(docs: DataFrame, length: int = 400, sizes: Sizes = Sizes()) -> D
     """For each row of `docs`: its `doc_id`, `n_bytes`, the removed `spans` and the `kept` bytes.
 
     A null text is empty, and texts shorter than `length` stay whole. Repeated rows are copies of
-    each other, and rows with a null or shared id are judged like any other.
+    each other, and rows with a null or shared id are judged like any other. Texts are read whole
+    however long, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     joined, found = with_findings(docs.select("doc_id", "text"), find_repeats(docs, length, sizes))
-    data, spans = _bytes("text"), F.col(found)["spans"]
-    return joined.select(
-        "doc_id",
-        F.octet_length(data).cast("long").alias("n_bytes"),
-        F.coalesce(spans, F.array().cast(SPANS)).alias("spans"),
-        F.coalesce(_without(data, spans, b"".join, "binary"), data).alias("kept"),
-    )
+    return joined.select(*_cut_columns(F.col(found)["spans"]))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, sizes: Sizes = Sizes()) -> DataFrame:
@@ -82,13 +79,46 @@ def remove_repeats(docs: DataFrame, length: int = 400, sizes: Sizes = Sizes()) -
 
     A character that loses some of its bytes goes whole. A null text stays null.
     """
+    joined, found = with_findings(docs, find_repeats(docs, length, sizes))
+    return joined.withColumn("text", _remaining_text(F.col(found)["spans"])).drop(found)
+
+
+def cut_at_two_lengths(
+    docs: DataFrame, length: int = 400, shorter: int = PASSAGE_BYTES, sizes: Sizes = Sizes()
+) -> DataFrame:
+    """`cut_repeats` at `length`, beside the `text` that `remove_repeats` leaves at `shorter`.
 
+    Every occurrence of a long repeat lies within a span of the shorter ones, so the second search
+    needs only the documents that have such a span.
+    """
+    if shorter > length:
+        raise ValueError("The second length must not exceed the first.")
+    docs = docs.select("doc_id", "text")
+    short = find_repeats(docs, shorter, sizes)
+    suspects = short.where(f"exists(spans, span -> span.end - span.start >= {length})")
+    joined, found = with_findings(docs, suspects.select(*IDENTITY))
+    long = find_repeats(stage(joined.where(F.col(found).isNotNull()).drop(found)), length, sizes)
+    both = attach(short.withColumnRenamed("spans", "shorter"), long, IDENTITY)
+    joined, found = with_findings(docs, both)
+    rest = _remaining_text(F.col(found)["shorter"]).alias("text")
+    return joined.select(*_cut_columns(F.col(found)["spans"]), rest)
+
+
+def _cut_columns(spans: Column) -> list[Column]:
+    data = _bytes("text")
+    return [
+        F.col("doc_id"),
+        F.octet_length(data).cast("long").alias("n_bytes"),
+        F.coalesce(spans, F.array().cast(SPANS)).alias("spans"),
+        F.coalesce(_without(data, spans, b"".join, "binary"), data).alias("kept"),
+    ]
+
+
+def _remaining_text(spans: Column) -> Column:
     def whole_characters(parts: Iterator[bytes]) -> str:
         return "".join(part.decode(errors="ignore") for part in parts)
 
-    joined, found = with_findings(docs, find_repeats(docs, length, sizes))
-    rest = _without(_bytes("text"), F.col(found)["spans"], whole_characters, "string")
-    return joined.withColumn("text", F.coalesce(rest, "text")).drop(found)
+    return F.coalesce(_without(_bytes("text"), spans, whole_characters, "string"), "text")
 
 
 def _repeated_windows(

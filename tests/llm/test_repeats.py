@@ -101,4 +101,21 @@ def test_the_sample_matches_counting_every_window(spark, small_data):
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in plain_cuts(rows, 400)
     ]
+    rests = [kept.decode(errors="ignore") for *_, kept in plain_cuts(rows, 250)]
+    expected = [(*row, row[1] - len(rest.encode()), rest) for row, rest in zip(expected, rests)]
     assert rows_of(queries.repeated_passages(spark, small_data)) == rows_of(expected)
+
+
+def test_two_lengths_are_cut_as_each_would_be_alone(spark):
+    rng = random.Random(3)
+    parts = [prose(rng, n) for n in (2, 4, 6, 8, 12, 20)]
+    texts = [f"{prose(rng, 5)}{''.join(rng.sample(parts, rng.randint(0, 2)))}" for _ in range(25)]
+    rows = [*enumerate(texts), (None, None), (None, parts[5]), *[(1, prose(rng, 9))] * 2, (2, "")]
+    pairs = zip(rows, plain_cuts(rows, 40), plain_cuts(rows, 15))
+    expected = [(i, long[3], text and short[3].decode()) for (i, text), long, short in pairs]
+    result = repeats.cut_at_two_lengths(documents(spark, rows), 40, 15)
+    assert rows_of(result, "doc_id", "kept", "text") == rows_of(expected)
+
+
+def test_an_empty_table_has_no_repeats(spark):
+    assert repeats.cut_at_two_lengths(documents(spark, [])).collect() == []
