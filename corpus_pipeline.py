@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the data
 folder. All but the last return the columns that they were given. Null texts go in the first stage,
-but every stage accepts them, as it does repeated rows, null ids and an empty table.
+but every stage accepts them, as it does repeated rows, null ids, texts of any length, further
+columns of any name and an empty table. The first stage learns from a column `lang`.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.llm import decontamination, jaccard, language, packing, repeats
-from slatewright.llm.queries import piece_manifest, read_table
+from slatewright.llm.queries import read_table
 from slatewright.sources.warehouse import INPUT_FILE, Warehouse
 
-# A repeated passage is cut from about fifty words on, counting five bytes to a word and its space.
-PASSAGE_BYTES = 250
+# A task gathers the ids of this many pieces into sequences, which is 160 MB at the very most.
+POOL_SIZE = 20_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars`, if there is such a column, is counted anew.
     """
-    kept = repeats.remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
+    kept = repeats.remove_repeats(docs, repeats.PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast("long"))
@@ -45,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
-    return piece_manifest(packing.pack(docs), "ids")
+    """One row per sequence, with its 2048 padded `ids` and its pieces' `doc_ids` and `lengths`."""
+    return packing.pack(docs, pool_size=POOL_SIZE).sequences()
 
 
 STAGES = [
