@@ -36,7 +36,7 @@ def folder(tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, folder, root, monkeypatch):
-    pieces = rows_of(corpus_pipeline.run(spark, folder, root))
+    sequences = rows_of(corpus_pipeline.run(spark, folder, root))
     texts, gone = CLEAN | PLANTED, []
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = spark.read.parquet(Warehouse(spark, root).versions(f"corpus/{name}").require())
@@ -47,10 +47,12 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, folder, roo
         texts = {row.doc_id: row.text for row in rows}
     assert gone == [[100, 101], [102, 103], [], [106]]
     assert texts == CLEAN | {i: PLANTED[i].replace(PASSAGE, "") for i in (104, 105)}
-    assert [piece[0] for piece in pieces] == sorted(texts)
+    assert sorted(doc_id for _, _, doc_ids, _ in sequences for doc_id in doc_ids) == sorted(texts)
+    for _, ids, _, lengths in sequences:
+        assert ids[4 * sum(lengths) :] == bytes(4 * (2048 - sum(lengths)))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
-    assert rows_of(corpus_pipeline.run(spark, folder, root)) == pieces
+    assert rows_of(corpus_pipeline.run(spark, folder, root)) == sequences
 
 
 def test_new_input_repeats_the_stages_that_depend_on_it(spark, folder, root, tmp_path, monkeypatch):
@@ -71,7 +73,7 @@ def test_new_input_repeats_the_stages_that_depend_on_it(spark, folder, root, tmp
     assert rerun_with("documents", DOCUMENTS, [(1, "new")]) == (1, names)
 
 
-@pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 4, 4, 6, 6])])
+@pytest.mark.parametrize(("n_rows", "expected"), [(0, [0] * 5), (6, [4, 4, 4, 6, 1])])
 def test_every_stage_takes_odd_rows_or_none(spark, folder, n_rows, expected):
     rows = [(None, None), (1, "", "xx"), *[(2, "abc", "xx")] * 2, (3, "ABC"), (None, "ab")]
     docs = with_clashes(frame(spark, DOCUMENTS, rows[:n_rows]))
@@ -79,4 +81,5 @@ def test_every_stage_takes_odd_rows_or_none(spark, folder, n_rows, expected):
         stages = (stage for _, stage in corpus_pipeline.STAGES)
         results = list(threads.map(lambda stage: stage(spark, docs, folder).toArrow(), stages))
     assert list(map(len, results)) == expected
+    assert sum(map(len, results[-1]["doc_ids"])) == n_rows
     assert all(result.column_names == docs.columns for result in results[:-1])
