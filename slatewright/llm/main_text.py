@@ -76,7 +76,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 def content_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Which lines fall into the upper cluster of the smoothed text-to-tag ratios.
 
-    Dense lines weigh far more, so that the many sparse ones of a page do not drag the threshold down.
+    Dense lines weigh far more, so that a page's many sparse ones do not drag the threshold down.
     """
     smoothed = smooth(np.log1p(ratios), sigma)
     return smoothed >= two_means_threshold(smoothed, (1 + ratios) ** 2)
