@@ -19,7 +19,7 @@ from slatewright.sources.tables import Table
 # Marks a version that was written to the end.
 PUBLISHED = "_PUBLISHED"
 # How many league buckets a day of a new table gets. A prime spreads ids with a pattern evenly.
-BUCKET_SETTING, LEAGUE_BUCKETS = "spark.slatewright.leagueBuckets", 5
+BUCKET_SETTING, LEAGUE_BUCKETS = "spark.slatewright.leagueBuckets", 3
 # Files that left a table are worth keeping this many days, to undo a bad run by hand.
 RETENTION_DAYS = 7
 # What identifies an input file. One that is written anew counts as another.
