@@ -97,7 +97,7 @@ def pack(
     n_pools = max(1, math.ceil(pieces.count() / pool_size))
     pooled = pieces.withColumn("pool", bucket_of(n_pools, "doc_id", "start"))
     # A pool overflows only where very many rows share an id. It is then divided again.
-    crowded = pooled.groupBy("pool").count().where(f"count > {2 * pool_size}")
+    crowded = scratch_table(pooled.groupBy("pool").count().where(f"count > {2 * pool_size}"))
     part = F.coalesce(bucket_of(F.ceil(F.col("count") / pool_size), "piece_id"), F.lit(0))
     pooled = attach(pooled, crowded, ["pool"]).withColumn("pool", F.col("pool") + n_pools * part)
     pools = pooled.select("piece_id", "doc_id", "start", "length", "pool").groupBy("pool")
