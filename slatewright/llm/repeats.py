@@ -88,18 +88,13 @@ def cut_at_two_lengths(
 ) -> DataFrame:
     """`cut_repeats` at `length`, beside the `text` that `remove_repeats` leaves at `shorter`.
 
-    Every occurrence of a long repeat lies within a span of the shorter ones, so the second search
-    needs only the documents that have such a span.
+    The findings of both searches meet first, so the texts are joined to them only once.
     """
     if shorter > length:
         raise ValueError("The second length must not exceed the first.")
-    docs = docs.select("doc_id", "text")
-    short = find_repeats(docs, shorter, sizes)
-    suspects = short.where(f"exists(spans, span -> span.end - span.start >= {length})")
-    joined, found = with_findings(docs, suspects.select(*IDENTITY))
-    long = find_repeats(stage(joined.where(F.col(found).isNotNull()).drop(found)), length, sizes)
+    short, long = (find_repeats(docs, own, sizes) for own in (shorter, length))
     both = attach(short.withColumnRenamed("spans", "shorter"), long, IDENTITY)
-    joined, found = with_findings(docs, both)
+    joined, found = with_findings(docs.select("doc_id", "text"), both)
     rest = _remaining_text(F.col(found)["shorter"]).alias("text")
     return joined.select(*_cut_columns(F.col(found)["spans"]), rest)
 
