@@ -183,7 +183,8 @@ def test_the_network_matches_a_plain_loop_in_steps_of_any_size():
 
 def test_gradients_match_finite_differences():
     rng, labels = np.random.default_rng(6), np.array([True, False, True])
-    net = CharNet(*(own.astype(float) for own in CharNet.random(rng).arrays()))
+    # A new network's digits are all alike and tie for maxima, where the loss has no single slope.
+    net = CharNet(*(rng.normal(own, 0.05) for own in CharNet.random(rng).arrays()))
 
     def loss():
         logits = net.logits(EXAMPLES)
