@@ -13,10 +13,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from slatewright.session import scratch_table
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = "pool long, piece_id long, sequence_id long, offset long"
+SEQUENCES = "sequence_id long, ids binary, doc_ids array<long>, lengths array<long>"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Large batches repeat more words; working through them in parts keeps the memory of a task low.
 TEXT_BATCH_BYTES = 16 << 20
@@ -41,33 +44,23 @@ class Packing:
     A piece has its `doc_id`, the number of that document's ids before it as `start`, its `length`,
     the document's total as `doc_tokens`, and its `ids` as little-endian unsigned 32-bit numbers.
     A place is a `sequence_id` and an `offset` there. Sequence ids are unique but not consecutive.
-    `pooled` are the pieces with the `pool` in which they were placed.
+    `pooled` are the pieces with the `pool` in which they were placed, from 0 to below `n_pools`.
     """
 
     pieces: DataFrame
     pooled: DataFrame
     places: DataFrame
     window: int
+    n_pools: int
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """One row per sequence: its padded `ids`, and its pieces' `doc_ids` and `lengths`.
 
-        A sequence lies within a pool. So the ids are shuffled once, by pool, and there meet first
-        their places and then each other.
+        A sequence lies within a pool. So the ids are shuffled once, to one task per pool, and never
+        sorted. That task holds them once, and hands its sequences on a few at a time.
         """
-        piece = F.struct("doc_id", "length", "ids").alias("piece")
-        both = self.pooled.select("pool", "piece_id", piece).unionByName(self.places, True)
-        halves = (F.first(name, True).alias(name) for name in ("piece", "sequence_id", "offset"))
-        placed = both.repartition("pool").groupBy("pool", "piece_id").agg(*halves)
-        filled = placed.groupBy("pool", "sequence_id")
-        parts = F.array_sort(F.collect_list(F.struct("offset", "piece.*")))
-        ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-        return filled.agg(parts.alias("parts")).select(
-            "sequence_id",
-            F.rpad(ids, 4 * self.window, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+        pools = self.pooled.repartitionById(self.n_pools, F.col("pool").cast("int"))
+        return pools.mapInArrow(partial(_fill_sequences, self.window, pad_id), SEQUENCES)
 
 
 def pack(
@@ -96,13 +89,14 @@ def pack(
 
     n_pools = max(1, math.ceil(pieces.count() / pool_size))
     pooled = pieces.withColumn("pool", bucket_of(n_pools, "doc_id", "start"))
-    # A pool overflows only where very many rows share an id. It is then divided again.
+    # A pool overflows only where very many rows share an id. Its pieces then go to further pools.
     crowded = scratch_table(pooled.groupBy("pool").count().where(f"count > {2 * pool_size}"))
-    part = F.coalesce(bucket_of(F.ceil(F.col("count") / pool_size), "piece_id"), F.lit(0))
-    pooled = attach(pooled, crowded, ["pool"]).withColumn("pool", F.col("pool") + n_pools * part)
+    if n_further := math.ceil((crowded.agg(F.sum("count")).first()[0] or 0) / pool_size):
+        pool = F.nvl2("count", n_pools + bucket_of(n_further, "piece_id"), "pool")
+        pooled = attach(pooled, crowded, ["pool"]).withColumn("pool", pool).drop("count")
     pools = pooled.select("piece_id", "doc_id", "start", "length", "pool").groupBy("pool")
     places = pools.applyInArrow(lambda pool: _place(pool, window), PLACES)
-    return Packing(pieces, pooled.drop("count"), places, window)
+    return Packing(pieces, pooled, places, window, n_pools + n_further)
 
 
 class OpenSequences:
@@ -148,15 +142,45 @@ def best_fit(lengths: list[int], window: int) -> Iterator[tuple[int, int]]:
         yield sequence, window - room
 
 
-def _place(pool: pa.Table, window: int) -> pa.Table:
+def _fit(pool: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A pool's row numbers in the order of their placing, with their sequence ids and offsets."""
     ties = [(name, "ascending") for name in ("doc_id", "start", "piece_id")]
-    pool = pool.sort_by([("length", "descending"), *ties])
-    sequences, offsets = np.array(list(best_fit(pool["length"].to_pylist(), window))).T
-    sequences = pool["pool"].to_numpy() << 32 | sequences
-    placed = pool.select(["pool", "piece_id"]).append_column("sequence_id", [sequences])
+    rows = pc.sort_indices(pool, [("length", "descending"), *ties]).to_numpy()
+    sequences, offsets = np.array(list(best_fit(pool["length"].take(rows).to_pylist(), window))).T
+    return rows, pool["pool"][0].as_py() << 32 | sequences, offsets
+
+
+def _place(pool: pa.Table, window: int) -> pa.Table:
+    rows, sequences, offsets = _fit(pool, window)
+    placed = pool.select(["pool", "piece_id"]).take(rows).append_column("sequence_id", [sequences])
     return placed.append_column("offset", [offsets])
 
 
+def _fill_sequences(
+    window: int, pad_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    pool, members = pa.Table.from_batches(batches), defaultdict(list)
+    rows, sequences, _ = _fit(pool, window)
+    for row, sequence in zip(rows.tolist(), sequences.tolist()):
+        members[sequence].append(row)
+    padding, longs = pad_id.to_bytes(4, "little") * window, pa.list_(pa.int64())
+    for part in batched(members, max(1, PART_BYTES // len(padding))):
+        ids, doc_ids, lengths = (
+            [[column[row].as_py() for row in members[sequence]] for sequence in part]
+            for column in (pool["ids"], pool["doc_id"], pool["length"])
+        )
+        yield pa.record_batch(
+            {
+                "sequence_id": pa.array(part, pa.int64()),
+                "ids": [joined + padding[len(joined) :] for joined in map(b"".join, ids)],
+                "doc_ids": pa.array(doc_ids, longs),
+                "lengths": pa.array(lengths, longs),
+            }
+        )
+
+
 def _cut_pieces(
     definition: str, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
