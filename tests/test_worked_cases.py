@@ -2,7 +2,7 @@
 
 import pytest
 
-from slatewright.plans import backtests, ingest, lineups, modeling, players, upkeep
+from slatewright.plans import backtests, ingest, lineups, modeling, players, styles, upkeep
 from tests.made_up_pages import TEAMS, box_page, line, projection, projections_page, scoreboard
 from tests.made_up_rows import logged, nine_players, played, projected, saved
 from tests.support import assert_same_rows, day, moment, write_inputs
@@ -171,3 +171,27 @@ def test_reconciliation_names_the_side_that_is_missing(run):
     both = [("A", 10, 10, "match"), ("B", 10, 0, "mismatch")]
     expected = [*both, ("C", 10, None, "no_box"), ("D", None, 10, "no_log")]
     assert_same_rows(result.drop("league_id", "game_date"), expected)
+
+
+def test_features_from_pages_see_the_day_before_and_actuals_their_own(run):
+    pages = [projections_page(1, [projection("Ann", "C", 20, "$5,000")])]
+    for n, away, home, pts in [(4, 80, 100, 12), (5, 1, 2, 30)]:
+        pages += [scoreboard(n, ("Birch &amp; Bay", away, "Alder", home), game_date=day(n))]
+        pages += [box_page(10 + n, "ALD", [line("Bo", 9)], [line("Ann", pts)], game_date=day(n))]
+    features = [7, 5000, 90, 1, 6, 100, 2, 100, 8, 4, 5, 1, 20, 90, 3, 12]
+    expected = [(50, 1, 1, day(5), "page", "Ann", "ALD", "BIR", features, 30.0)]
+    assert_same_rows(run(modeling.pages_to_features, raw_pages=pages, teams=TEAMS), expected)
+
+
+def test_a_projection_shifts_by_the_median_of_earlier_games_against_its_opponent(run):
+    lines = [played("Ann", 10, 1), played("Ann", 20, 2), played("Ann", 30, 3, opp="BIR")]
+    lines += [played("Ann", 99, 20)]
+    listed = [projected(1, "Ánn", 25, on=20), projected(2, "New", 7, on=20)]
+    listed += [projected(3, "Ann", 25, on=21, slate_id=2, opp="BIR")]
+    result = run(styles.matchup_adjusted_projections, box_scores=lines, projections=listed)
+    expected = [
+        (1, "CED", 25.0, "Ann", 10.0, -1, -0.5, 20.0, 99.0),
+        (2, "ALD", 7.0, None, None, -1, None, 7.0, None),
+        (3, "BIR", 25.0, "Ann", 10.0, -1, 1.0, 35.0, None),
+    ]
+    assert_same_rows(result.drop("slate_id", "league_id"), expected)
