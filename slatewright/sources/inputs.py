@@ -31,19 +31,17 @@ class Inputs:
 
     def read(self, name: str, days: Days | date = ALL_DAYS) -> DataFrame:
         """A table under its declared schema, limited to the given game dates."""
-        file_format = self._format(name)
-        if file_format is None:
-            raise FileNotFoundError(f"{self.folder} has no {name}.parquet or {name}.csv")
-        reader = formats.reader(self.spark, file_format, INPUTS[name])
+        path = self._path(name)
+        reader = formats.reader(self.spark, self._format(name), INPUTS[name])
         # Folders such as `delivery=1` within the table would add a column.
-        rows = reader.load(self._path(name)).selectExpr(*StructType.fromDDL(INPUTS[name]).names)
+        rows = reader.load(path).selectExpr(*StructType.fromDDL(INPUTS[name]).names)
         return rows if days == ALL_DAYS else rows.where(Days.of(days).holds())
 
     def files(self, name: str) -> Files:
         """A table together with the listing of its files, for a ledger to follow."""
         if name in OPTIONAL and not self.has(name):
             return Files.none(self.spark.createDataFrame([], INPUTS[name]))
-        return Files.of(self.read(name), self._path(name))
+        return Files.of(self.spark, self._path(name), lambda: self.read(name))
 
     def stat_files(self, days: Days) -> DataFrame:
         """Archived files, one per row, including at least those of the given days."""
@@ -55,6 +53,8 @@ class Inputs:
         return self._format(name) is not None
 
     def _path(self, name: str) -> str:
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.folder} has no {name}.parquet or {name}.csv")
         return f"{self.folder}/{name}.{self._format(name)}"
 
     def _format(self, name: str) -> str | None:

@@ -4,6 +4,7 @@ A *ledger* books what each file holds per league-day, as a count and a checksum.
 listing of the files with the one booked, reads just those that differ, and books the difference.
 So an unchanged input costs a listing, and a file that is gone still tells which days it touched.
 Rows that merely move between files cancel out, as do the untouched leagues of a corrected file.
+Now and then a run carries the balance forward, so no run reads the entries of a long past.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.operators.changes import negated, summarize, unbalanced
 from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.session import checkpoint, scratch_table, side_by_side
+from slatewright.sources import folders
 from slatewright.sources.warehouse import Versions, Warehouse
 
 # An entry with a stamp books a version of a file in or out. The others book its rows.
@@ -29,6 +31,8 @@ ENTRIES = """
 ACCOUNT = ("file", "stamp", *LEAGUE_DAY)
 # Up to this many files are named in a scan's filter, which keeps Spark from opening any other.
 NAMED_FILES = 10_000
+# A run that has to read this many folders leaves their net entries in this part of its own.
+CARRY_AFTER, BALANCE = 16, "_carried"
 
 
 @dataclass(frozen=True)
@@ -36,20 +40,24 @@ class Files:
     """A table's `rows`, each with its `file`, and a `listing` of each file's `stamp`.
 
     A stamp is a file's size and time of modification, and costs no read. A file that is rewritten
-    with both kept passes for unchanged.
+    with both kept passes for unchanged, until a recount.
     """
 
     rows: DataFrame
     listing: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, path: str) -> Files:
-        """`rows` must be a plain scan of all files under `path`."""
-        spark, file = rows.sparkSession, "_metadata.file_path AS file"
+    def of(cls, spark: SparkSession, path: str, scan: Callable[[], DataFrame]) -> Files:
+        """`scan` must give a plain scan of all files under `path`.
+
+        The listing comes first. A file that lands between the two is then left for the next run,
+        whereas in the other order it would be booked as seen and empty.
+        """
+        file = "_metadata.file_path AS file"
         stamp = "concat_ws(' ', length, unix_micros(modificationTime)) AS stamp"
         listing = spark.read.format("binaryFile").load(path).selectExpr(file, stamp)
         cores = spark.sparkContext.defaultParallelism
-        return cls(rows.selectExpr("*", file), listing.coalesce(cores))
+        return cls(scan().selectExpr("*", file), listing.coalesce(cores))
 
     @classmethod
     def none(cls, like: DataFrame) -> Files:
@@ -78,19 +86,32 @@ class Files:
 
 @dataclass(frozen=True)
 class Change:
-    """The league-days whose rows have changed, their dates, and the files that now hold them."""
+    """The league-days whose rows have changed, their dates, and the entries that locate them."""
 
     league_days: DataFrame
     days: list[date]
-    holders: DataFrame
+    booked: DataFrame
+
+    @classmethod
+    def of(cls, league_days: DataFrame, booked: DataFrame) -> Change:
+        league_days = scratch_table(league_days.select(*LEAGUE_DAY).distinct())
+        dates = league_days.select("game_date").distinct().collect()
+        return cls(league_days, sorted(row.game_date for row in dates), booked)
+
+    def widened(self, n_days: int) -> Change:
+        """Each of these league-days with the `n_days` before and after it."""
+        around = f"explode(sequence(game_date - {n_days}, game_date + {n_days})) AS game_date"
+        return Change.of(self.league_days.selectExpr("league_id", around), self.booked)
 
     def within(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(F.col("game_date").isin(self.days))
         return attach(dated, self.league_days, LEAGUE_DAY, "left_semi")
 
     def rows_of(self, source: Files) -> DataFrame:
-        """All rows that the changed league-days now have."""
-        return self.within(source.rows_in(self.holders)).drop("file")
+        """All rows that the league-days now have, from only the files that hold any."""
+        held = attach(self.booked, self.league_days, LEAGUE_DAY, "left_semi")
+        holders = unbalanced(held, ["file"]).select("file")
+        return self.within(source.rows_in(holders)).drop("file")
 
 
 class Ledger:
@@ -100,12 +121,17 @@ class Ledger:
         self.spark = store.spark
         self.versions: Versions = store.versions(f"ledgers/{consumer}")
 
-    def follow(self, sources: Sequence[Files], update: Callable[[Change | None], object]) -> bool:
+    def follow(
+        self,
+        sources: Sequence[Files],
+        update: Callable[[Change | None], object],
+        recount: bool = False,
+    ) -> bool:
         """Call `update` with what has changed since it last finished, and tell if it was called.
 
         The first time it gets None, for everything. Entries are written before the update and
         count only after it. The days of a stopped update are passed again, even if the files have
-        meanwhile changed back.
+        meanwhile changed back. A `recount` trusts no stamp and reads every file.
         """
         listed = _union(source.listing for source in sources).selectExpr(
             "file", "stamp", "bigint(NULL)", "date(NULL)", "1L", "CAST(0 AS decimal(38, 0))"
@@ -118,35 +144,49 @@ class Ledger:
             )
             return True
 
-        booked, stopped = self._read(*published), self.versions.unfinished()
+        books, stopped = self._open_books(published), self.versions.unfinished()
+        booked = self._read(*books)
         known = booked.where("stamp IS NOT NULL")
         restamped = checkpoint(unbalanced(listed.union(negated(known)), ACCOUNT))
-        if restamped.isEmpty() and not stopped:
+        if not (recount or stopped) and restamped.isEmpty():
             return False
-        files = restamped.select("file").distinct()
+        files = (restamped.union(listed) if recount else restamped).select("file").distinct()
         before = booked.where("stamp IS NULL").join(files, "file", "left_semi")
         now = [_entries(source.rows_in(files)) for source in sources]
         entries = restamped.union(unbalanced(_union([*now, negated(before)]), ACCOUNT))
 
         def book_and_update(folder: str) -> bool:
             entries.write.parquet(folder)
-            change = self._change([*stopped, folder], booked.union(self._read(folder)))
+            all_entries = booked.union(self._read(folder))
+            change = Change.of(self._changed_by([*stopped, folder]), all_entries)
             if change.days:
                 update(change)
+            if len(books) >= CARRY_AFTER:
+                unbalanced(all_entries, ACCOUNT).write.parquet(_balance_in(folder))
             return bool(change.days)
 
         return self.versions.publish(book_and_update)
 
-    def _change(self, attempts: list[str], booked: DataFrame) -> Change:
+    def _open_books(self, published: list[str]) -> list[str]:
+        """The folders whose entries count: the newest published balance and all that follows."""
+        carrying = set(folders.children_holding(self.spark, self.versions.path, BALANCE))
+        books = []
+        for folder in published:
+            carries = folder.rpartition("/")[2] in carrying
+            books = [_balance_in(folder)] if carries else [*books, folder]
+        return books
+
+    def _changed_by(self, attempts: list[str]) -> DataFrame:
         held = (self._read(folder).where("stamp IS NULL") for folder in attempts)
-        changed = _union(unbalanced(entries, LEAGUE_DAY) for entries in held)
-        changed = scratch_table(changed.select(*LEAGUE_DAY).distinct())
-        days = sorted(row.game_date for row in changed.select("game_date").distinct().collect())
-        holders = attach(booked, changed, LEAGUE_DAY, "left_semi")
-        return Change(changed, days, unbalanced(holders, ["file"]).select("file"))
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ENTRIES).parquet(*folders)
+        return _union(unbalanced(entries, LEAGUE_DAY) for entries in held)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(ENTRIES).parquet(*paths)
+
+
+def _balance_in(folder: str) -> str:
+    """Spark passes over this when it reads the version's own entries."""
+    return f"{folder}/{BALANCE}/entries"
 
 
 def _entries(rows: DataFrame) -> DataFrame:

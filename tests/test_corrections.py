@@ -10,8 +10,9 @@ import pytest
 
 from slatewright.cli import jobs
 from slatewright.plans import modeling
+from slatewright.plans.rating_store import rating_store_refresh
 from slatewright.plans.syncing import corrected_files_sync, store_drift
-from slatewright.sources import ledger
+from slatewright.sources import folders, ledger
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
 from slatewright.sources.warehouse import Warehouse
@@ -38,6 +39,14 @@ class Deliveries:
     def put(self, table, name, *rows):
         pq.write_table(arrow_table(INPUTS[table], rows), self.file(table, name))
 
+    def slip_in(self, table, name, *rows):
+        """Rewrite a file under its old size and time."""
+        path = self.file(table, name)
+        before = path.stat()
+        self.put(table, name, *rows)
+        assert path.stat().st_size == before.st_size
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     def spoil(self, table, name):
         """Deliberately corrupt a file under its old size and time, so that reading it fails."""
         path = self.file(table, name)
@@ -55,7 +64,7 @@ def data(tmp_path):
 def follow(spark, data, root):
     """Run a ledger over the box scores; gives "all" or the changed league-days and their rows."""
 
-    def run(then=lambda: None):
+    def run(then=lambda: None, recount=False):
         files, seen = Inputs(spark, data.folder).files("box_scores"), []
 
         def update(change):
@@ -64,7 +73,8 @@ def follow(spark, data, root):
             seen.append((days, names) if change else "all")
             then()
 
-        assert ledger.Ledger(Warehouse(spark, root), "test").follow([files], update) == bool(seen)
+        books = ledger.Ledger(Warehouse(spark, root), "test")
+        assert books.follow([files], update, recount) == bool(seen)
         return seen[0] if seen else None
 
     return run
@@ -113,6 +123,65 @@ def test_the_days_of_a_stopped_update_come_again_even_if_the_files_changed_back(
     assert [follow(), follow()] == [([(1, 5)], []), None]
 
 
+def test_a_file_that_lands_while_a_run_starts_is_not_lost(data, follow):
+    def read_then_land(inputs, name, read=Inputs.read):
+        rows = read(inputs, name)
+        data.put("box_scores", "late", played("Bo", 2, 6))
+        return rows
+
+    data.put("box_scores", "a", played("Ann", 1))
+    follow()
+    with patch.object(Inputs, "read", read_then_land):
+        assert follow() is None
+    assert follow() == ([(1, 6)], ["Bo"])
+
+
+def test_a_recount_sees_through_an_unchanged_stamp(data, follow):
+    data.put("box_scores", "a", played("Ann", 1, 4))
+    follow()
+    data.slip_in("box_scores", "a", played("Ann", 1, 6))
+    assert [follow(), follow(recount=True)] == [None, ([(1, 4), (1, 6)], ["Ann"])]
+    data.file("box_scores", "a").unlink()
+    assert follow() == ([(1, 6)], [])
+
+
+@patch.object(ledger, "CARRY_AFTER", 2)
+def test_a_balance_replaces_earlier_entries_once_it_is_published(data, follow, root):
+    for name, n in [("a", 1), ("b", 2)]:
+        data.put("box_scores", name, played("Ann", n, n))
+        follow()
+    data.put("box_scores", "b", played("Bo", 3, 3))
+    with patch.object(folders, "touch", side_effect=OSError), pytest.raises(OSError):
+        follow()
+    assert follow() == ([(1, 2), (1, 3)], ["Bo"])
+
+    for file in Path(root).glob("ledgers/test/*/*.parquet"):
+        file.write_bytes(b"deliberately corrupted, so that reading it fails")
+    data.file("box_scores", "a").unlink()
+    assert [follow(), follow()] == [([(1, 1)], []), None]
+
+
+def test_corrections_far_apart_open_only_the_files_of_their_windows(spark, data, root):
+    def log(n, score, **more):
+        data.put("team_games", f"{n}", logged(n, n, "ALD", "CED", score, **more))
+
+    def offense():
+        rows = rating_store_refresh(spark, data.folder, warehouse=root).where("team = 'ALD'")
+        return {(row.league_id, row.as_of): row.ortg for row in rows.collect()}
+
+    for n in (1, 16, 35, 55, 70):
+        log(n, 80)
+    log(2, 60, league_id=2)
+    before = offense()
+    for name in ("2", "35"):
+        data.spoil("team_games", name)
+    log(1, 100)
+    log(70, 40)
+    after = offense()
+    assert after.keys() == before.keys() and after[2, day(2)] == 60
+    assert [after[1, day(n)] for n in (1, 16, 17, 35, 69, 70, 71)] == [100, 90, 80, 80, 80, 60, 40]
+
+
 def test_a_sync_retracts_rows_and_rewrites_only_their_buckets(spark, data, root):
     data.put("box_scores", "a", played("Ann", 10), played("Ann", 10), played("Bo", 4, league_id=2))
     data.put("box_scores", "old", played("Cy", None, 1))
