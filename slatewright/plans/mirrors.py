@@ -18,7 +18,7 @@ from slatewright.operators import changes, game_log
 from slatewright.operators.game_log import LEAGUE_DAY
 from slatewright.operators.groups import attach
 from slatewright.season import ALL_DAYS, Days
-from slatewright.session import checkpoint
+from slatewright.session import checkpoint, scratch_table
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.ledger import Change, Ledger
 from slatewright.sources.warehouse import Warehouse
@@ -54,12 +54,16 @@ class Mirror:
             self.merge_pages(inputs, store, batch, days, only)
 
     def follow_files(
-        self, inputs: Inputs, store: Warehouse, paged: DataFrame | None = None
+        self,
+        inputs: Inputs,
+        store: Warehouse,
+        paged: DataFrame | None = None,
+        recount: bool = False,
     ) -> bool:
         """Rebuild the league-days that added, rewritten or deleted input files have changed.
 
         Returns whether this was the first run, which writes the whole table. Only that one takes
-        the `paged` rows in place of those that are stored.
+        the `paged` rows in place of those that are stored. A `recount` reads all input files.
         """
         table, ledger = store.table(self.table), Ledger(store, self.table)
         is_first, files = not ledger.versions.published(), inputs.files(self.source)
@@ -73,9 +77,26 @@ class Mirror:
                 rows = self.combined(change.rows_of(files), stored.where(self.from_pages))
                 table.replace_groups(change.within(rows), change.league_days)
 
-        ledger.follow([files], rebuild)
+        ledger.follow([files], rebuild, recount)
         return is_first
 
+    def fresh(self, inputs: Inputs, store: Warehouse) -> DataFrame:
+        """What the table should hold, by the whole input and its own rows from pages."""
+        paged = store.table(self.table).read().where(self.from_pages)
+        return self.combined(inputs.read(self.source), paged)
+
+    def repair(self, inputs: Inputs, store: Warehouse) -> None:
+        """Make the ledger and then the table agree with the input, trusting neither.
+
+        A ledger that stayed wrong would retract the wrong days at a file's next change.
+        """
+        if self.follow_files(inputs, store, recount=True):
+            return
+        table = store.table(self.table)
+        fresh = self.fresh(inputs, store).to(table.schema)
+        damaged = scratch_table(changes.differing(fresh, table.read(), LEAGUE_DAY).drop("is_gone"))
+        table.replace_groups(attach(fresh, damaged, LEAGUE_DAY, "left_semi"), damaged)
+
     def merge_pages(
         self,
         inputs: Inputs,

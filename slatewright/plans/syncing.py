@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +40,41 @@ def store_drift(spark: SparkSession, data_dir: str, warehouse: str | None = None
     exposes files that changed under their old size and time, and stored files that were lost.
     """
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    expected = reduce(DataFrame.union, (_summary(own, own.fresh(inputs, store)) for own in TOTALS))
+    compared = _compared(_stored_summaries(store), expected, "stored", "input")
+    return compared.where("changed").drop("changed")
 
-    def fresh(mirror: Mirror) -> DataFrame:
-        paged = store.table(mirror.table).read().where(mirror.from_pages)
-        return _summary(mirror, mirror.combined(inputs.read(mirror.source), paged))
 
-    expected = reduce(DataFrame.union, map(fresh, TOTALS))
-    compared = _compared(_stored_summaries(store), expected, "stored", "input")
+def store_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Mend all that `store_drift` would list, and give those league-days before and after.
+
+    Unlike a sync, it reads every row. So it also catches input files that changed under their old
+    size and time, and stored files that were lost or doubled. It rewrites only the league buckets
+    that differ. Lost rows from pages are not in the input, so they need their pages loaded again.
+    """
+    inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+    before = scratch_table(_stored_summaries(store))
+    _for_each_mirror(Mirror.repair, inputs, store)
+    compared = _compared(before, _stored_summaries(store), "old", "new")
     return compared.where("changed").drop("changed")
 
 
 def follow_all_files(inputs: Inputs, store: Warehouse) -> None:
-    """The sync without its report, which has to read the whole stores twice.
+    """The sync without its report, which has to read the whole stores twice."""
+    _for_each_mirror(Mirror.follow_files, inputs, store)
+
+
+def _for_each_mirror(
+    step: Callable[[Mirror, Inputs, Warehouse], object], inputs: Inputs, store: Warehouse
+) -> None:
+    """Run a step on the three tables at once.
 
     A table that is absent altogether fails the run before any write, as a wrong path is likelier
     than the loss of all its files.
     """
     for mirror in TOTALS:
         inputs.read(mirror.source)
-    side_by_side(inputs.spark, *(partial(mirror.follow_files, inputs, store) for mirror in TOTALS))
+    side_by_side(inputs.spark, *(partial(step, mirror, inputs, store) for mirror in TOTALS))
 
 
 def _stored_summaries(store: Warehouse) -> DataFrame:
