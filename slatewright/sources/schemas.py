@@ -160,6 +160,16 @@ TABLES = {
 
 # The tables whose history is corrected league by league, and whose days are therefore in buckets.
 BY_LEAGUE = ("box_scores", "game_log", "projections", "rating_store", "page_box_scores")
+# Tables that streams rewrite. Batches are many and small, so these get buckets only on request.
+LIVE_BY_LEAGUE = (
+    "live_box_scores",
+    "live_lineups",
+    "live_game_log",
+    "live_ratings",
+    "live_team_totals",
+    "live_fp_allowed",
+    "live_matches",
+)
 
 # Tables that are replaced whole.
 SNAPSHOTS = {

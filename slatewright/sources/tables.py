@@ -147,12 +147,12 @@ class Table:
         kept = attach(self.read_partitions(touched), groups, keys, "left_anti")
         self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set:
-        """Store what `combine` makes of `rows` together with the rows of their partitions.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Store what `combine` makes of `rows` together with the stored rows of their parts.
 
-        Returns those partitions. `rows` are read twice.
+        Returns those parts. `rows` are read twice.
         """
-        touched = self.partitions_of(rows)
+        touched = self.parts_of(rows)
         stored = self.read_partitions(touched)
         self.rewrite(combine(stored.unionByName(rows, allowMissingColumns=True)), touched)
         return touched

@@ -133,9 +133,10 @@ class Warehouse:
         partition, columns = schemas.TABLES[name]
         schema, file_format = StructType.fromDDL(columns), schemas.file_format(name)
         table = Table(self.spark, f"{self.root}/{name}", partition, schema, file_format)
-        if name not in schemas.BY_LEAGUE:
+        if name not in (*schemas.BY_LEAGUE, *schemas.LIVE_BY_LEAGUE):
             return table
-        return table.by_league(int(self.spark.conf.get(BUCKET_SETTING, str(LEAGUE_BUCKETS))))
+        default = LEAGUE_BUCKETS if name in schemas.BY_LEAGUE else 0
+        return table.by_league(int(self.spark.conf.get(BUCKET_SETTING, str(default))))
 
     def expired(self, keep_days: int = RETENTION_DAYS) -> list[str]:
         """The tables' set-aside and abandoned folders that are more than `keep_days` days old.
