@@ -58,10 +58,14 @@ class Scanner:
     def probabilities(self, examples: Sequence[Example]) -> np.ndarray:
         return char_net.sigmoid(self.slope * self.net.logits(examples).astype(float) + self.shift)
 
-    def scan(self, texts: Sequence[str | None]) -> list[list[tuple]]:
-        """Each text's spans by start. Equal starts go in the order of the rules, then learned."""
+    def scan(self, texts: Sequence[str | None], secrets_only: bool = False) -> list[list[tuple]]:
+        """Each text's spans by start. Equal starts go in the order of the rules, then learned.
+
+        With `secrets_only`, an assignment's span is just its value.
+        """
         images = list(map(image, texts))
-        found = [[(*span, None) for span in secret_patterns.rule_spans(own)] for own in images]
+        by_rule = (secret_patterns.rule_spans(own, secrets_only) for own in images)
+        found = [[(*span, None) for span in spans] for spans in by_rule]
         places = [
             (row, span)
             for row, own in enumerate(images if self.net else [])
@@ -79,12 +83,12 @@ class Scanner:
 def list_candidates(docs: DataFrame) -> DataFrame:
     """Every string that the network would score, with its context: the rows to label.
 
-    Each has its `doc_id`, `start` and `end`, and `by_rule` tells if it overlaps a rule's match.
+    Each has its `doc_id`, `start` and `end`, and `by_rule` tells if it overlaps a rule's secret.
     """
 
     def listed(text: bytes) -> Iterator[tuple]:
         ruled = np.zeros(len(text), bool)
-        for _, start, end in secret_patterns.rule_spans(text):
+        for _, start, end in secret_patterns.rule_spans(text, secrets_only=True):
             ruled[start:end] = True
         for start, end in secret_patterns.candidate_spans(text):
             yield start, end, *in_context(text, start, end), ruled[start:end].any()
@@ -144,7 +148,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
 
     A span has the `kind` of its rule, or is `learned` and has a `probability`. The network never
     removes a rule's span, so spans of different kinds may overlap. They are in order of their
-    start, and equal starts go assign, access, hex, learned.
+    start, and equal starts go assign, access, hex, learned. A rule's span is its whole match, so
+    that of an assignment runs from the name to the end of the value.
 
     Null and empty texts have none. Texts and candidates are read whole however long. Each row is
     judged alone, so repeated rows and null ids are like any other, and nothing is shuffled. Other
@@ -156,7 +161,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: Scanner, mask: str = "<SECRET>") -> DataFrame:
     """All rows and columns of `docs`, with one `mask` for each run of spans in the text.
 
-    A null text stays null.
+    An assignment keeps its name and loses its value. A null text stays null.
     """
 
     def redacted(text: str, spans: list[tuple]) -> str:
@@ -168,7 +173,8 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, mask: str = "<SECRET>") ->
         return mask.join([*kept, text[done:]])
 
     def redact_each(texts: list[str | None]) -> list[str | None]:
-        return [text and redacted(text, spans) for text, spans in zip(texts, scanner.scan(texts))]
+        found = scanner.scan(texts, secrets_only=True)
+        return [text and redacted(text, spans) for text, spans in zip(texts, found)]
 
     return docs.withColumn("text", _per_text(redact_each, "string"))
 
