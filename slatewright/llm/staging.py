@@ -1,17 +1,8 @@
 """Ending one step of a long operator, so that the next starts from a table and an empty disk."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from slatewright.session import scratch_table
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_lock, _n_running, _own_settings = threading.Lock(), Counter(), {}
+from slatewright.session import scratch_table, shuffle_cleanup
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -19,22 +10,5 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Nothing reads those again, but Spark would keep them until it happens to collect garbage.
     """
-    with _shuffle_cleanup(rows.sparkSession):
+    with shuffle_cleanup(rows.sparkSession):
         return scratch_table(rows)
-
-
-@contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """The session gets its own setting back once no thread is staging any more."""
-    with _lock:
-        _own_settings.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
-        _n_running[spark] += 1
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _lock:
-            _n_running[spark] -= 1
-            if not _n_running[spark]:
-                del _n_running[spark]
-                spark.conf.set(SHUFFLE_CLEANUP, _own_settings.pop(spark))
