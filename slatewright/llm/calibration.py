@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from slatewright.llm.char_net import sigmoid
 
 
-def platt_scaling(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1
+) -> tuple[float, float]:
     """The slope and shift that turn scores into log odds of a true label.
 
     After Platt, "Probabilistic Outputs for Support Vector Machines" (1999). Its softened targets
     keep the fit finite where the scores separate the classes. Newton steps are halved until the
-    loss falls, and end when it no longer does.
+    loss falls, and end when it no longer does. Each entry stands for `counts` examples.
     """
-    n_true, n_false = labels.sum(), (~labels).sum()
+    counts = np.broadcast_to(counts, len(scores))
+    n_true, n_false = counts[labels].sum(), counts[~labels].sum()
     targets = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
     inputs = np.stack([scores, np.ones(len(scores))], axis=1)
 
     def loss(line: np.ndarray) -> float:
-        return np.mean(np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
+        logits = inputs @ line
+        return np.average(np.logaddexp(0, logits) - targets * logits, weights=counts)
 
     line, gain = np.zeros(2), np.inf
     while gain > 1e-12:
         chances = sigmoid(inputs @ line)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances))
+        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - chances)))
         while (gain := loss(line) - loss(line + step)) < 0:
             step /= 2
         line += step
     return float(line[0]), float(line[1])
 
 
-def recall_threshold(scores: np.ndarray, recall: float, confidence: float) -> float | None:
+def recall_threshold(
+    scores: np.ndarray, recall: float, confidence: float, counts: np.ndarray | int = 1
+) -> float | None:
     """The highest threshold that `recall` of all true examples reach, with that `confidence`.
 
     `scores` are those of held-out true examples. Their kth lowest is too high only if fewer than k
     of them fell among the lowest 1 - `recall` of all, which is a binomial tail whatever the scores'
-    distribution. None if they are too few for even the lowest to be safe.
+    distribution. None if they are too few for even the lowest to be safe. Each entry stands for
+    `counts` examples.
     """
-    n, misses = len(scores), np.arange(len(scores))
+    counts, order = np.broadcast_to(counts, len(scores)), np.argsort(scores)
+    n = int(counts.sum())
+    # Numbers of misses that lie further than this from their mean add nothing to the tail.
+    mean, reach = n * (1 - recall), 10 * math.sqrt(n) + 10
+    fewest = max(int(mean - reach), 0)
+    misses = np.arange(fewest, min(int(mean + reach), n))
     log_ways = np.append(0, np.cumsum(np.log((n - misses) / (misses + 1))))[:-1]
+    log_ways += math.lgamma(n + 1) - math.lgamma(fewest + 1) - math.lgamma(n - fewest + 1)
     tail = np.cumsum(np.exp(log_ways + misses * np.log1p(-recall) + (n - misses) * np.log(recall)))
-    n_safe = np.count_nonzero(tail <= 1 - confidence)
-    return float(np.sort(scores)[n_safe - 1]) if n_safe else None
+    n_safe = fewest + np.count_nonzero(tail <= 1 - confidence)
+    return float(scores[order][np.searchsorted(counts[order].cumsum(), n_safe)]) if n_safe else None

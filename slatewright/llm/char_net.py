@@ -10,7 +10,8 @@ however long it is, and a batch costs what its characters do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -27,8 +28,10 @@ REACH = WIDTH // 2
 GAP, OPEN, CLOSE = b"\x80" * REACH, b"\x81", b"\x82"
 N_SYMBOLS = 0x83
 LOWER, UPPER, DIGITS = (list(own.encode()) for own in (ascii_lowercase, ascii_uppercase, digits))
-# Scoring convolves this many characters at a time.
-STEP = 1 << 12
+# Scoring and training convolve this many characters at a time.
+STEP, TRAINING_STEP = 1 << 12, 1 << 14
+# A rare class is repeated until it fills this share of a batch, by examples up to this length.
+LEAST_SHARE, LONGEST_REPEATED = 1 / 8, 1 << 10
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,21 @@ class Strip:
         return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """Some characters of a strip, convolved, with the `pools` of the zones that they lie in."""
+
+    symbols: np.ndarray
+    windows: np.ndarray
+    active: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    pools: tuple[slice, slice]
+
+    def per_character(self, per_zone: np.ndarray) -> np.ndarray:
+        return per_zone[self.pools].repeat(self.lengths, 1)
+
+
 @dataclass(frozen=True)
 class CharNet:
     """The weights of the network, or their gradients."""
@@ -86,42 +104,53 @@ class CharNet:
     def logits(self, examples: Sequence[Example], step: int = STEP) -> np.ndarray:
         """One score per example. Pools are filled step by step, which keeps memory low."""
         strip = Strip.of(examples)
-        zones = strip.zones()
-        peaks, sums = np.zeros((2, FILTERS, len(strip.lengths)), self.filters.dtype)
-        for start in range(0, len(zones), step):
-            active = self._convolve(self._windows(strip.symbols[start : start + step + 2 * REACH]))
-            own = zones[start : start + step]
-            firsts, pools = np.flatnonzero(changes(own)), np.s_[:, own[0] : own[-1] + 1]
-            np.maximum(peaks[pools], np.maximum.reduceat(active, firsts, 1), out=peaks[pools])
-            sums[pools] += np.add.reduceat(active, firsts, 1)
+        peaks, sums = self._pool(strip, self._stretches(strip, step))
         return self._decide(_per_example(peaks, sums, strip.lengths))[1]
 
-    def gradients(self, examples: Sequence[Example], labels: np.ndarray) -> CharNet:
-        """The slope of the mean cross-entropy in every weight."""
+    def gradients(
+        self,
+        examples: Sequence[Example],
+        labels: np.ndarray,
+        shares: np.ndarray | None = None,
+        step: int = TRAINING_STEP,
+    ) -> CharNet:
+        """The slope of the mean cross-entropy in every weight. Examples may have unequal `shares`.
+
+        A strip of more than one step is convolved anew for each pass, which keeps memory low.
+        """
         strip = Strip.of(examples)
-        windows, firsts = self._windows(strip.symbols), np.cumsum(strip.lengths) - strip.lengths
-        active = self._convolve(windows)
-        peaks = np.maximum.reduceat(active, firsts, 1)
-        pooled = _per_example(peaks, np.add.reduceat(active, firsts, 1), strip.lengths)
+        whole = list(self._stretches(strip, step)) if len(strip.symbols) <= step else None
+        peaks, sums = self._pool(strip, whole or self._stretches(strip, step))
+        pooled = _per_example(peaks, sums, strip.lengths)
         hidden, logits = self._decide(pooled)
 
-        by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        shares = 1 / len(labels) if shares is None else shares
+        by_logit = ((sigmoid(logits) - labels) * shares).astype(logits.dtype)
         by_hidden = np.outer(by_logit, self.output) * (hidden > 0)
         by_peak, by_mean = np.split((by_hidden @ self.hidden.T).reshape(-1, 2 * FILTERS).T, 2)
         # Characters that tie for a maximum share its slope.
-        is_peak = active == peaks.repeat(strip.lengths, 1)
-        by_peak /= np.add.reduceat(is_peak, firsts, 1, np.int32)
+        n_tied = np.zeros(peaks.shape, np.int32)
+        for own in whole or self._stretches(strip, step):
+            is_peak = own.active == own.per_character(peaks)
+            n_tied[own.pools] += np.add.reduceat(is_peak, own.firsts, 1, np.int32)
+        by_peak /= np.maximum(n_tied, 1)
         by_mean /= strip.lengths
-        by_active = by_peak.repeat(strip.lengths, 1) * is_peak + by_mean.repeat(strip.lengths, 1)
-        by_active *= active > 0
 
-        by_embedded = np.zeros((EMBEDDING, len(strip.symbols)), logits.dtype)
-        for shift, part in enumerate(np.split(self.filters.T @ by_active, WIDTH)):
-            by_embedded[:, shift : shift + part.shape[1]] += part
+        by_embedding = by_filters = by_bias = 0
+        for own in whole or self._stretches(strip, step):
+            is_peak = is_peak if whole else own.active == own.per_character(peaks)
+            by_active = own.per_character(by_peak) * is_peak + own.per_character(by_mean)
+            by_active *= own.active > 0
+            by_embedded = np.zeros((EMBEDDING, len(own.symbols)), logits.dtype)
+            for shift, part in enumerate(np.split(self.filters.T @ by_active, WIDTH)):
+                by_embedded[:, shift : shift + part.shape[1]] += part
+            by_embedding += np.array([np.bincount(own.symbols, x, N_SYMBOLS) for x in by_embedded])
+            by_filters += by_active @ own.windows.T
+            by_bias += by_active.sum(1, keepdims=True)
         return CharNet(
-            embedding=np.array([np.bincount(strip.symbols, row, N_SYMBOLS) for row in by_embedded]),
-            filters=by_active @ windows.T,
-            filter_bias=by_active.sum(1, keepdims=True),
+            embedding=by_embedding,
+            filters=by_filters,
+            filter_bias=by_bias,
             hidden=pooled.T @ by_hidden,
             hidden_bias=by_hidden.sum(0),
             output=hidden.T @ by_logit,
@@ -131,6 +160,23 @@ class CharNet:
     def arrays(self) -> list[np.ndarray]:
         return list(vars(self).values())
 
+    def _stretches(self, strip: Strip, step: int) -> Iterator[Stretch]:
+        zones = strip.zones()
+        for start in range(0, len(zones), step):
+            own = zones[start : start + step]
+            symbols = strip.symbols[start : start + step + 2 * REACH]
+            windows, firsts = self._windows(symbols), np.flatnonzero(changes(own))
+            lengths, pools = np.diff(firsts, append=len(own)), np.s_[:, own[0] : own[-1] + 1]
+            yield Stretch(symbols, windows, self._convolve(windows), firsts, lengths, pools)
+
+    def _pool(self, strip: Strip, stretches: Iterable[Stretch]) -> tuple[np.ndarray, np.ndarray]:
+        peaks, sums = np.zeros((2, FILTERS, len(strip.lengths)), self.filters.dtype)
+        for own in stretches:
+            highest = np.maximum.reduceat(own.active, own.firsts, 1)
+            np.maximum(peaks[own.pools], highest, out=peaks[own.pools])
+            sums[own.pools] += np.add.reduceat(own.active, own.firsts, 1)
+        return peaks, sums
+
     def _windows(self, symbols: np.ndarray) -> np.ndarray:
         """One column per character that has `REACH` others on both sides."""
         embedded, count = self.embedding.take(symbols, 1), len(symbols) - 2 * REACH
@@ -147,18 +193,33 @@ class CharNet:
 def train(
     examples: Sequence[Example],
     labels: np.ndarray,
-    n_steps: int = 1000,
+    start: CharNet | None = None,
+    least_steps: int = 1000,
     batch_size: int = 64,
     rate: float = 0.01,
     seed: int = 0,
 ) -> CharNet:
-    """Adam with a falling rate, on batches in which both classes are equally likely."""
+    """Adam with a falling rate, on batches in which both classes weigh the same.
+
+    Every example is learned from at least once, however many steps that takes.
+    """
     rng = np.random.default_rng(seed)
-    net = CharNet.random(rng)
-    chances = 0.5 / np.where(labels, labels.sum(), (~labels).sum())
+    net = CharNet(*map(np.copy, start.arrays())) if start else CharNet.random(rng)
+    n_steps = max(least_steps, math.ceil(len(labels) / batch_size))
+    least_draws = int(batch_size * max(least_steps / 2, n_steps * LEAST_SHARE))
+    is_short = np.array([sum(map(len, example)) <= LONGEST_REPEATED for example in examples])
+
+    def dealt(in_class: np.ndarray) -> list[np.ndarray]:
+        members, short = np.flatnonzero(in_class), np.flatnonzero(in_class & is_short)
+        again = rng.choice(short, max(least_draws - len(members), 0)) if len(short) else short
+        return np.array_split(rng.permutation(np.append(members, again)), n_steps)
+
+    batches = filter(len, map(np.append, dealt(labels), dealt(~labels)))
     moments = [np.zeros((2, *weights.shape), np.float32) for weights in net.arrays()]
-    for step, batch in enumerate(rng.choice(len(labels), (n_steps, batch_size), p=chances), 1):
-        slopes = net.gradients([examples[i] for i in batch], labels[batch]).arrays()
+    for step, batch in enumerate(batches, 1):
+        own = labels[batch]
+        shares = 0.5 / np.where(own, own.sum(), (~own).sum())
+        slopes = net.gradients([examples[i] for i in batch], own, shares).arrays()
         size = rate * (1 - (step - 1) / n_steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(net.arrays(), slopes, moments):
             mean += 0.1 * (slope - mean)

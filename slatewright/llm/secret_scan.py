@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from slatewright.llm import char_net, secret_patterns
+from slatewright.llm import char_net, net_training, secret_patterns
 from slatewright.llm.arrays import small_batches
 from slatewright.llm.calibration import platt_scaling, recall_threshold
 from slatewright.llm.char_net import CharNet, Example
 from slatewright.llm.columns import bucket_of, or_empty
+from slatewright.llm.net_training import LOGIT_UNIT
 from slatewright.llm.secret_patterns import AFTER, BEFORE, image, in_context, is_assigned
-from slatewright.operators.groups import top_per_group
+from slatewright.llm.staging import stage
 
 # The kind of the spans that the network finds.
 LEARNED = "learned"
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 CANDIDATES = """array<struct<
     start: bigint, end: bigint, before: string, value: string, after: string, by_rule: boolean>>"""
-ZONES = ("before", "value", "after")
 BATCH_BYTES = 1 << 18
 # The network gets this many candidates at a time.
 BATCH_EXAMPLES = 1 << 12
@@ -97,18 +97,12 @@ def list_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.inline(candidates))
 
 
-def fit_scanner(
-    findings: DataFrame,
-    recall: float = 0.98,
-    confidence: float = 0.95,
-    sample_per_class: int = 20_000,
-    longest_example: int = 512,
-) -> Scanner:
+def fit_scanner(findings: DataFrame, recall: float = 0.98, confidence: float = 0.95) -> Scanner:
     """Learn from labelled findings: a `value`, the text `before` and `after` it, and `is_secret`.
 
-    At most `sample_per_class` distinct findings of each class are used, drawn by hash from those
-    whose value has at most `longest_example` characters. A quarter of the values is held out, and
-    calibrates the scores to the share of secrets among all findings.
+    Every distinct finding is used, however many and however long they are. A quarter of the values
+    is held out, and calibrates the scores to the share of secrets among all findings. The rest
+    train the network on the executors. The driver gets only weights and counts of scores.
 
     Whatever is more likely a secret than not is reported. Thresholds go below that as far as is
     needed to catch `recall` of the secrets with that `confidence`, among assigned and free strings
@@ -119,28 +113,30 @@ def fit_scanner(
     """
     if not (0 < recall < 1 and 0 < confidence < 1):
         raise ValueError("Recall and confidence must lie between 0 and 1.")
-    sample, n_findings = _sample(findings, sample_per_class, longest_example)
-    (examples, labels), (held_examples, held_labels) = (
-        _as_examples([row for row in sample if row.held_out == held]) for held in (False, True)
-    )
-    if len(set(labels)) < 2 or len(set(held_labels)) < 2:
+    rows = stage(_labelled(findings))
+    counted = rows.groupBy("held_out", "is_secret").count().collect()
+    sizes = {(held_out, label): count for held_out, label, count in counted}
+    if len(sizes) < 4:
         log.warning("There are too few labelled findings to learn from; only the rules will apply.")
         return Scanner()
 
-    net = char_net.train(examples, labels)
-    slope, shift = platt_scaling(net.logits(held_examples), held_labels)
-    odds, held_odds = n_findings[True] / n_findings[False], held_labels.sum() / (~held_labels).sum()
-    scanner = Scanner(net, slope, shift + math.log(odds / held_odds))
+    net = net_training.train(rows.where("NOT held_out"))
+    tally = net_training.tally_logits(rows.where("held_out"), net)
+    logits, is_secret, assigned, counts = map(np.array, zip(*sorted(tally.collect())))
+    slope, shift = platt_scaling(logits, is_secret, counts)
+    n_secret, n_harmless = (sizes[True, own] + sizes[False, own] for own in (True, False))
+    shift += math.log(n_secret / n_harmless) - math.log(sizes[True, True] / sizes[True, False])
 
-    secrets = [example for example, is_secret in zip(held_examples, held_labels) if is_secret]
-    chances, assigned = scanner.probabilities(secrets), np.array(list(map(is_assigned, secrets)))
+    # The least chance that rounds to each logit, so that rounding never costs recall.
+    chances = char_net.sigmoid(slope * logits + shift - abs(slope) * LOGIT_UNIT / 2)
     thresholds = []
-    for own in (chances[~assigned], chances[assigned]):
-        if (threshold := recall_threshold(own, recall, confidence)) is None:
-            log.warning("%d held-out secrets cannot assure a recall of %g.", len(own), recall)
-            threshold = float(chances.min())
+    for own in (is_secret & ~assigned, is_secret & assigned):
+        if (threshold := recall_threshold(chances[own], recall, confidence, counts[own])) is None:
+            n_held = counts[own].sum()
+            log.warning("%d held-out secrets cannot assure a recall of %g.", n_held, recall)
+            threshold = float(chances[is_secret].min())
         thresholds.append(min(threshold, 0.5))
-    return replace(scanner, thresholds=tuple(thresholds))
+    return Scanner(net, slope, shift, tuple(thresholds))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
@@ -192,27 +188,12 @@ def _per_text(work, result_type: str) -> Column:
     return F.arrow_udf(run, result_type).asNondeterministic()("text")
 
 
-def _sample(findings: DataFrame, bound: int, longest: int) -> tuple[list, dict[bool, int]]:
-    """The `bound` distinct findings of each class with the lowest hash, and each class's size.
-
-    Findings whose hash is far too high to be among those are passed over before they are ranked.
-    """
-    rows = findings.where(F.col("is_secret").isNotNull() & F.length("value").between(1, longest))
-    rows = rows.select(
+def _labelled(findings: DataFrame) -> DataFrame:
+    """The distinct findings that have a label and a value, and whether each is `held_out`."""
+    rows = findings.where(F.col("is_secret").isNotNull() & (F.length("value") > 0)).select(
         F.right(or_empty("before"), F.lit(BEFORE)).alias("before"),
         "value",
         F.left(or_empty("after"), F.lit(AFTER)).alias("after"),
         F.col("is_secret").cast("boolean"),
-    ).distinct()
-    sizes = {False: 0, True: 0, **dict(rows.groupBy("is_secret").count().collect())}
-    size, scale = F.when(F.col("is_secret"), sizes[True]).otherwise(sizes[False]), 1 << 52
-    drawn = rows.withColumn("draw", bucket_of(scale, *ZONES) / scale)
-    near = drawn.where(F.col("draw") * size < 1.5 * bound + 50)
-    sample = top_per_group(near, ["is_secret"], ["draw", *ZONES], bound)
-    sample = sample.withColumn("held_out", bucket_of(HELD_OUT_EVERY, "value") == 0)
-    return sorted(sample.collect()), sizes
-
-
-def _as_examples(rows: list) -> tuple[list[Example], np.ndarray]:
-    examples = [tuple(image(row[zone]) for zone in ZONES) for row in rows]
-    return examples, np.array([row.is_secret for row in rows], bool)
+    )
+    return rows.distinct().withColumn("held_out", bucket_of(HELD_OUT_EVERY, "value") == 0)
