@@ -7,7 +7,7 @@ warehouse, and rewrites only the league buckets of the days that differ.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from slatewright.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Mirror:
-    """A stored `table`, with the rows that `as_stored` makes of the input table `source`.
+    """A stored `table`, with the distinct rows that `as_stored` makes of the input table `source`.
 
     It may also hold rows `from_pages`. Each `unit` takes all its rows from one of the two: from the
     pages if `pages_win`, and else only where the input has none.
@@ -71,7 +71,8 @@ class Mirror:
         def rebuild(change: Change | None) -> None:
             if change is None:
                 pages = table.read().where(self.from_pages) if paged is None else paged
-                table.rewrite_all(self.combined(files.rows.drop("file"), pages))
+                given, pages = self._counting(files.rows.drop("file"), pages)
+                replace(table, once=f"NOT {self.from_pages}").rewrite_all(pages.unionByName(given))
             else:
                 stored = table.read_partitions(change.days) if self._by_day else table.read()
                 rows = self.combined(change.rows_of(files), stored.where(self.from_pages))
@@ -125,14 +126,22 @@ class Mirror:
         if any_gone and self.pages_win:
             given = inputs.read(self.source, days if self._by_day else ALL_DAYS)
             given = attach(given, differing.where("is_gone"), self.unit, "left_semi")
-            rows = rows.unionByName(self.as_stored(given))
+            rows = rows.unionByName(self.as_stored(given).distinct())
         table.replace_groups(rows, differing.select(*self.unit))
 
     def combined(self, given: DataFrame, paged: DataFrame) -> DataFrame:
         """The stored form of some input rows and some rows from pages."""
+        given, paged = self._counting(given, paged)
+        return given.distinct().unionByName(paged)
+
+    def _counting(self, given: DataFrame, paged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of either kind whose unit the other does not take. Repeats are still there."""
         given = self.as_stored(given)
-        winner, loser = (paged, given) if self.pages_win else (given, paged)
-        return winner.unionByName(self._without(loser, winner))
+        if not self.pages_win:
+            return given, self._without(paged, given)
+        # As a table, the pages' few units show their size before Spark shuffles the input for them.
+        units = scratch_table(paged.select(*self.unit).distinct())
+        return attach(given, units, self.unit, "left_anti"), paged
 
     @property
     def _by_day(self) -> bool:
@@ -143,7 +152,7 @@ class Mirror:
 
 
 def _stored_lines(box_scores: DataFrame) -> DataFrame:
-    return box_scores.distinct().withColumns({"fp": fantasy_points(), "origin": F.lit("stored")})
+    return box_scores.withColumns({"fp": fantasy_points(), "origin": F.lit("stored")})
 
 
 def _stored_entries(team_games: DataFrame) -> DataFrame:
@@ -151,7 +160,7 @@ def _stored_entries(team_games: DataFrame) -> DataFrame:
 
 
 def _stored_projections(projections: DataFrame) -> DataFrame:
-    return projections.distinct().selectExpr("*", "int(NULL) AS row_idx", "'stored' AS origin")
+    return projections.selectExpr("*", "int(NULL) AS row_idx", "'stored' AS origin")
 
 
 BOX_SCORES = Mirror("box_scores", "box_scores", _stored_lines)

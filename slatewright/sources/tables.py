@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatewright.operators.groups import attach
+from slatewright.operators.groups import attach, gather_once
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources import folders, formats
 
@@ -36,6 +36,8 @@ class Table:
 
     Spark drops a partition before it moves the new one in. So a change that keeps stored rows is
     first staged in full: after a stop, readers see it there and the next writer finishes it.
+
+    A write stores no repeats of the rows that meet the condition `once`.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class Table:
     schema: StructType
     file_format: str = "parquet"
     n_buckets: int = 0
+    once: str | None = None
 
     def by_league(self, n_buckets: int) -> Table:
         """The table with the buckets that it was first written with, or else with that many."""
@@ -199,9 +202,10 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if not self.n_buckets:
-            return rows.hint("rebalance", self.partition)
-        return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", self.partition, BUCKET)
+        place = [self.partition]
+        if self.n_buckets:
+            rows, place = rows.withColumn(BUCKET, self._bucket()), [*place, BUCKET]
+        return gather_once(rows, place, self.once) if self.once else rows.hint("rebalance", *place)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.n_buckets:

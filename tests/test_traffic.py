@@ -2,13 +2,17 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import pytest
 
-from slatewright.operators import entries, stat_lines
-from slatewright.plans import backtests
+from slatewright.operators import entries, groups, stat_lines
+from slatewright.plans import backtests, mirrors
+from slatewright.sources import formats
+from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
+from slatewright.sources.warehouse import Warehouse
 from tests.made_up_rows import logged, nine_players, played, saved
 from tests.support import frame, rows_of, settings, write_inputs
 
@@ -27,6 +31,19 @@ def times_shuffled(rows, column):
     return sum(column in columns for columns in shuffles(rows))
 
 
+@contextmanager
+def shuffles_of_writes():
+    """A list that gets the `shuffles` of all that is written to tables meanwhile."""
+    found, writer = [], formats.writer
+
+    def noting(rows, file_format):
+        found.extend(shuffles(rows))
+        return writer(rows, file_format)
+
+    with patch.object(formats, "writer", noting):
+        yield found
+
+
 @pytest.fixture
 def data(tmp_path):
     """One slate and the game before it, with every line and projection delivered twice."""
@@ -56,3 +73,14 @@ def test_narrow_lines_still_differ_by_the_columns_that_they_leave_out(spark):
     lines = [played("Ann", 3, fg=1), played("Ann", 3, fg=1), played("Ann", 3, fga=1)]
     narrow = stat_lines.distinct_lines(frame(spark, INPUTS["box_scores"], lines), "player_name")
     assert rows_of(narrow) == [("Ann", 30)] * 2
+
+
+def test_a_first_load_shuffles_its_lines_once_and_keeps_the_repeats_of_pages(spark, data, root):
+    store = Warehouse(spark, root)
+    columns = f"{INPUTS['box_scores']}, fp double, origin string"
+    paged = frame(spark, columns, [played("Ann", 1, fp=1.0, origin="page")] * 2)
+    with shuffles_of_writes() as moved, patch.object(groups, "PORTION_ROWS", 8):
+        mirrors.BOX_SCORES.follow_files(Inputs(spark, data), store, paged)
+    assert sum("fga" in columns for columns in moved) == 1
+    expected = [("Ann", "page")] * 2 + [(f"P{n}", "stored") for n in range(9)]
+    assert rows_of(store.table("box_scores").read(), "player_name", "origin") == expected
