@@ -17,11 +17,19 @@ def digest(columns: Iterable[str]) -> Column:
     return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
+def digested(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """Narrow rows that stand for `rows` in a summary: a `digest` covers all but the `keys`."""
+    return rows.select(*keys, *kept, digest(set(rows.columns) - set(keys)).alias("digest"))
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
-    """Per group: `n_rows`, the `checksum` of all other columns, and any `others` aggregates."""
-    checksum = F.sum(digest(set(rows.columns) - set(keys)).cast("decimal(38, 0)"))
-    totals = (F.expr("count(*) AS n_rows"), checksum.alias("checksum"), *map(F.expr, others))
-    return rows.groupBy(*keys).agg(*totals)
+    """Per group: `n_rows`, the `checksum` of all other columns, and any `others` aggregates.
+
+    The rows may be `digested` already.
+    """
+    each = F.col("digest") if "digest" in rows.columns else digest(set(rows.columns) - set(keys))
+    checksum = F.sum(each.cast("decimal(38, 0)")).alias("checksum")
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), checksum, *map(F.expr, others))
 
 
 def negated(summaries: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ class Mirror:
         paged = store.table(self.table).read().where(self.from_pages)
         return self.combined(inputs.read(self.source), paged)
 
+    def fresh_digests(self, inputs: Inputs, store: Warehouse, *kept: str) -> DataFrame:
+        """The `fresh` rows `digested` by league-day, whose repeats drop out in a narrow shuffle."""
+        table = store.table(self.table)
+        both = self._counting(inputs.read(self.source), table.read().where(self.from_pages))
+        given, paged = (changes.digested(own.to(table.schema), LEAGUE_DAY, *kept) for own in both)
+        return given.distinct().union(paged)
+
     def repair(self, inputs: Inputs, store: Warehouse) -> None:
         """Make the ledger and then the table agree with the input, trusting neither.
 
@@ -94,9 +101,11 @@ class Mirror:
         if self.follow_files(inputs, store, recount=True):
             return
         table = store.table(self.table)
-        fresh = self.fresh(inputs, store).to(table.schema)
-        damaged = scratch_table(changes.differing(fresh, table.read(), LEAGUE_DAY).drop("is_gone"))
-        table.replace_groups(attach(fresh, damaged, LEAGUE_DAY, "left_semi"), damaged)
+        differing = changes.differing(self.fresh_digests(inputs, store), table.read(), LEAGUE_DAY)
+        damaged = scratch_table(differing.drop("is_gone"))
+        if not damaged.isEmpty():
+            fresh = self.fresh(inputs, store).to(table.schema)
+            table.replace_groups(attach(fresh, damaged, LEAGUE_DAY, "left_semi"), damaged)
 
     def merge_pages(
         self,

@@ -22,6 +22,9 @@ STAGED, SET_ASIDE = "_staged", "_set_aside"
 READY, APPLIED = "_READY", "_APPLIED"
 # The folder level below the day, and the marker whose name ends in a table's number of buckets.
 BUCKET, BUCKETS = "league_bucket", "_BUCKETS_"
+# Rows that a change keeps are copied without a shuffle, if their files hold this many on average
+# and the changed groups are few enough to send to every task.
+FULL_FILE_ROWS, BROADCAST_GROUPS = 8192, 1_000_000
 
 log = logging.getLogger(__name__)
 
@@ -138,8 +141,8 @@ class Table:
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `groups` in its columns.
 
-        `groups` is read twice. If it lacks the partition column so are `rows`, and the stored
-        rows are first located by a scan of the matching columns.
+        `groups` is read several times. If it lacks the partition column so are `rows`, and the
+        stored rows are first located by a scan of the matching columns.
         """
         keys, groups = groups.columns, groups.distinct()
         if self.partition in keys:
@@ -147,8 +150,14 @@ class Table:
         else:
             outdated = attach(self.read(), groups, keys, "left_semi")
             touched = self.parts_of(outdated.unionByName(rows.select(*self.schema.names)))
-        kept = attach(self.read_partitions(touched), groups, keys, "left_anti")
-        self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
+        stored = self.read_partitions(touched)
+        if self._fills_its_files(stored) and groups.count() <= BROADCAST_GROUPS:
+            kept = attach(stored, F.broadcast(groups), keys, "left_anti")
+            self._finish_pending()
+            self._stage_and_apply(rows, self._parts(touched), kept)
+        else:
+            kept = attach(stored, groups, keys, "left_anti")
+            self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Store what `combine` makes of `rows` together with the stored rows of their parts.
@@ -160,11 +169,24 @@ class Table:
         self.rewrite(combine(stored.unionByName(rows, allowMissingColumns=True)), touched)
         return touched
 
-    def _stage_and_apply(self, rows: DataFrame, at_stake: set[str]) -> None:
-        """An empty folder stands for a partition that loses all its rows."""
+    def _fills_its_files(self, stored: DataFrame) -> bool:
+        """Each change adds files. Once they have become small, the next one merges them."""
+        n_files = self.n_buckets and len(stored.inputFiles())
+        return n_files > 0 and stored.count() >= n_files * FULL_FILE_ROWS
+
+    def _stage_and_apply(
+        self, rows: DataFrame, at_stake: set[str], kept: DataFrame | None = None
+    ) -> None:
+        """An empty folder stands for a partition that loses all its rows.
+
+        `kept` rows come straight from the table's files, and so need no arranging.
+        """
+        rows = self._arranged(rows)
+        if kept is not None:
+            rows = rows.drop(BUCKET).unionByName(kept)
         with folders.temporary(self.spark, f"{self.path}/{STAGED}") as folder:
             staged = replace(self, path=folder)
-            self._writer(self._arranged(rows)).save(folder)
+            self._writer(rows).save(folder)
             for value in at_stake - staged._parts(at_stake):
                 folders.make(self.spark, staged._folder(value))
             folders.touch(self.spark, f"{folder}/{READY}")

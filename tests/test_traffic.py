@@ -9,12 +9,12 @@ import pytest
 
 from slatewright.operators import entries, groups, stat_lines
 from slatewright.plans import backtests, mirrors
-from slatewright.sources import formats
+from slatewright.sources import formats, tables
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
 from slatewright.sources.warehouse import Warehouse
 from tests.made_up_rows import logged, nine_players, played, saved
-from tests.support import frame, rows_of, settings, write_inputs
+from tests.support import day, frame, rows_of, settings, write_inputs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -84,3 +84,21 @@ def test_a_first_load_shuffles_its_lines_once_and_keeps_the_repeats_of_pages(spa
     assert sum("fga" in columns for columns in moved) == 1
     expected = [("Ann", "page")] * 2 + [(f"P{n}", "stored") for n in range(9)]
     assert rows_of(store.table("box_scores").read(), "player_name", "origin") == expected
+
+
+def test_a_repair_shuffles_none_of_the_rows_that_it_keeps(spark, tmp_path, root):
+    kept = [played(f"P{n}", n, league_id=4) for n in range(6)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "data", box_scores=[played("Ann", 1), *kept]))
+    store = Warehouse(spark, root)
+    mirrors.BOX_SCORES.follow_files(inputs, store)
+    assert times_shuffled(mirrors.BOX_SCORES.fresh_digests(inputs, store), "fga") == 0
+
+    table, names = store.table("box_scores"), [(line["player_name"],) for line in kept]
+    lost = frame(spark, "league_id bigint, game_date date", [(1, day(5))])
+    with patch.object(tables, "FULL_FILE_ROWS", 2), settings(spark, NO_BROADCASTS):
+        with shuffles_of_writes() as moved:
+            table.replace_groups(table.empty(), lost)
+        assert not any("fga" in columns for columns in moved)
+        assert rows_of(table.read(), "player_name") == names
+        mirrors.BOX_SCORES.repair(inputs, store)
+    assert rows_of(table.read(), "player_name") == [("Ann",), *names]
