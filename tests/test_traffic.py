@@ -10,6 +10,7 @@ import pytest
 from slatewright.operators import entries, groups, stat_lines
 from slatewright.plans import backtests, mirrors
 from slatewright.sources import formats, tables
+from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
 from slatewright.sources.warehouse import Warehouse
@@ -102,3 +103,12 @@ def test_a_repair_shuffles_none_of_the_rows_that_it_keeps(spark, tmp_path, root)
         assert rows_of(table.read(), "player_name") == names
         mirrors.BOX_SCORES.repair(inputs, store)
     assert rows_of(table.read(), "player_name") == [("Ann",), *names]
+
+
+def test_the_tasks_of_an_import_do_not_multiply_with_its_files(spark, tmp_path):
+    for league in range(30):
+        (tmp_path / f"{league}/Lineups").mkdir(parents=True)
+        for on in range(30):
+            (tmp_path / f"{league}/Lineups/lineup_{day(on)}.csv").write_text("Name\nAnn\n")
+    files = LeagueFolders(spark, str(tmp_path)).daily("lineups")
+    assert files.rdd.getNumPartitions() == 16 and files.count() == 900
