@@ -49,7 +49,7 @@ def known_fantasy_games(results: DataFrame, lines: DataFrame) -> DataFrame:
     """`known_results` scored by the FP of the offense's known lines. Games without any drop out."""
     team_day = [*LEAGUE_DAY, "offense"]
     loads = lines.withColumnRenamed("team", "offense").groupBy(*team_day, "first_day", "last_day")
-    totals = _on_each_day(loads.agg(F.expr("sum(fp_tenths) AS fp_tenths")))
+    totals = _on_each_day(loads.agg(F.expr("sum(fp_tenths) AS fp_tenths")).repartition(*team_day))
     totals = totals.groupBy(*team_day, "contest_day").agg(F.expr("sum(fp_tenths) / 10 AS score"))
     return results.drop("score").join(totals, [*team_day, "contest_day"])
 

@@ -7,6 +7,7 @@ are stored once and then *frozen*.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slatewright.operators import arrivals, features, identity, ratings, roster, stat_lines
 from slatewright.operators.actuals import PLAYER_DAY
-from slatewright.operators.groups import attach
+from slatewright.operators.groups import attach, distinct_after_attach
 from slatewright.operators.ratings import FANTASY_ROUNDS, POINT_MISFIT_LIMIT, POINT_ROUNDS
 from slatewright.plans import views
 from slatewright.plans.modeling import CONTEXT
@@ -42,7 +43,9 @@ def season_replay(
     inputs, root = Inputs(spark, data_dir), Warehouse(spark, warehouse).root
     store = Warehouse(spark, f"{root}/replay/{season_start}_{cutoff.isoformat().replace(':', '')}")
     freeze_days(inputs, store, days, cutoff, season_start)
-    rows = views.with_actuals(inputs, frozen_features(inputs, store, days, "fp"), days)
+    rows = frozen_features(
+        inputs, store, days, "fp", per_player=lambda pool: views.with_actuals(inputs, pool, days)
+    )
     return rows.select(*PROJECTION, "fp", "player_team", "team", "opp", *CONTEXT, "actual")
 
 
@@ -73,7 +76,8 @@ def freeze_days(
         log = counting(inputs.read("team_games", window), "logged_at", RATING_LOOKBACK + 1)
         games = arrivals.known_results(log).where(is_due)
         games = scratch_table(games.withColumn("as_of", F.date_sub("contest_day", 1)))
-        lines = stat_lines.distinct_lines(inputs.read("box_scores", window))
+        box_scores = inputs.read("box_scores", window)
+        lines = stat_lines.distinct_lines(box_scores, *stat_lines.TEAM_DAY, "loaded_at")
         lines = counting(lines, "loaded_at", RATING_LOOKBACK + 1)
         side_by_side(
             inputs.spark,
@@ -87,16 +91,24 @@ def freeze_days(
             frozen.mark(str(day))
 
 
-def frozen_features(inputs: Inputs, store: Warehouse, days: Days | date, *more: str) -> DataFrame:
+def frozen_features(
+    inputs: Inputs,
+    store: Warehouse,
+    days: Days | date,
+    *more: str,
+    per_player: Callable[[DataFrame], DataFrame] = lambda pool: pool,
+) -> DataFrame:
     """Some days' projections with `more` of their columns, oriented, and with their `CONTEXT`.
 
     This reads those days' projections, the aliases and what is stored for them, but no history.
+    `per_player` may add columns while the rows are still dealt out by player and day.
     """
     eves, aliases = Days.of(days).shifted(-1, -1), inputs.read("team_aliases")
-    listed = views.projections(inputs, *MATCHUP, *more, days=days)
+    listed = inputs.read("projections", days).select(*PROJECTION, *MATCHUP, *more)
     pool = identity.with_name_key(listed, inputs.read("name_aliases"))
     teams = store.table("daily_rosters").read(days).selectExpr(*PLAYER_DAY, "team AS player_team")
     pool = attach(identity.recode_teams(pool, aliases, "team", "opp"), teams, PLAYER_DAY)
+    pool = per_player(distinct_after_attach(pool, PLAYER_DAY))
     pool = roster.orient(pool.fillna({"player_team": identity.UNKNOWN}))
     pairs = features.matchups(inputs.read("projections", days), aliases)
     rated, defense = (store.table(name).read(eves) for name in ("ratings", "fantasy_defense"))

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 # unquoted empty field is always null, and no text equals the noncharacter named as `nullValue`.
 _CSV = {"header": "true", "escape": '"'}
 _WRITING = {
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "parquet": {"compression": "zstd"},
 }
 _READING = {
     "csv": {

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors
+from slatewright.plans import backtests, mirrors, replay
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -18,6 +18,8 @@ from tests.made_up_rows import logged, nine_players, played, saved
 from tests.support import day, frame, rows_of, settings, write_inputs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Without broadcasts, the aliases of a name and of two teams take a shuffle each.
+ALIAS_JOINS = 3
 
 
 def shuffles(rows):
@@ -112,3 +114,10 @@ def test_the_tasks_of_an_import_do_not_multiply_with_its_files(spark, tmp_path):
             (tmp_path / f"{league}/Lineups/lineup_{day(on)}.csv").write_text("Name\nAnn\n")
     files = LeagueFolders(spark, str(tmp_path)).daily("lineups")
     assert files.rdd.getNumPartitions() == 16 and files.count() == 900
+
+
+def test_a_replay_deals_its_projections_out_once_by_player_and_once_by_matchup(spark, data):
+    with settings(spark, NO_BROADCASTS):
+        rows = replay.season_replay(spark, data)
+        assert times_shuffled(rows, "player_id") == ALIAS_JOINS + 2
+        assert rows_of(rows, "player_id", "actual") == [(n, n) for n in range(9)]
