@@ -40,7 +40,8 @@ def store_drift(spark: SparkSession, data_dir: str, warehouse: str | None = None
     exposes files that changed under their old size and time, and stored files that were lost.
     """
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    expected = reduce(DataFrame.union, (_summary(own, own.fresh(inputs, store)) for own in TOTALS))
+    fresh = (_summary(own, own.fresh_digests(inputs, store, TOTALS[own])) for own in TOTALS)
+    expected = reduce(DataFrame.union, fresh)
     compared = _compared(_stored_summaries(store), expected, "stored", "input")
     return compared.where("changed").drop("changed")
 

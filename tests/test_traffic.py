@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors, replay
+from slatewright.plans import backtests, mirrors, replay, syncing
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -121,3 +121,10 @@ def test_a_replay_deals_its_projections_out_once_by_player_and_once_by_matchup(s
         rows = replay.season_replay(spark, data)
         assert times_shuffled(rows, "player_id") == ALIAS_JOINS + 2
         assert rows_of(rows, "player_id", "actual") == [(n, n) for n in range(9)]
+
+
+def test_drift_is_found_without_shuffling_whole_rows(spark, data):
+    drift = syncing.store_drift(spark, data)
+    assert times_shuffled(drift, "player_name") == 0
+    expected = [("box_scores", 9, 36)] * 2 + [("projections", 9, 45_000), ("team_games", 2, 170)]
+    assert rows_of(drift, "source", "input_rows", "input_total") == expected
