@@ -61,6 +61,24 @@ def test_worked_portfolio(spark):
     ]
 
 
+def test_packed_picks_list_the_rounds_of_each_player(spark):
+    columns = "slate_id bigint, player_id bigint, pos string, salary int, fp double"
+    pools = frame(spark, columns, [(1, *player) for player in WORKED_POOL] + [(2, 1, "C", 1, 1)])
+    rounds = {}
+    for player, round_no in rows_of(pick_lineups(pools, n_lineups=4), "player_id", "round_no"):
+        rounds.setdefault(player, []).append(round_no)
+    packed = pick_lineups(pools, n_lineups=4, packed=True)
+    assert rows_of(packed, "player_id", "rounds") == list(rounds.items())
+
+
+def test_hopeless_pairs_are_not_sorted():
+    steps, cap = np.arange(100), np.array([999])
+    choices = pareto.Choices(0 * steps, steps, steps, steps[:, None])
+    with patch.object(pareto, "front", side_effect=pareto.front) as spy:
+        found = pareto.combine(choices, choices, cap, lambda i, j: i + j < 3)
+    assert found.salary.tolist() == [0, 1, 2] and len(spy.call_args.args[0]) == 6
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     quotas=st.lists(st.integers(1, 3), min_size=1, max_size=4),
