@@ -10,15 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.scoring import millionths
-from slatewright.operators.actuals import PLAYER_DAY
 from slatewright.operators.groups import attach, map_groups, schema_of
 from slatewright.operators.identity import NAME
 from slatewright.season import ROSTER_DAYS
@@ -26,6 +26,7 @@ from slatewright.season import ROSTER_DAYS
 # With this many, an estimated probability has a standard error of at most 0.004.
 SCENARIOS = 1 << 14
 QUANTILES = {"p10": 0.1, "p90": 0.9}
+OUTCOMES = "mean_fp double, outcomes array<struct<score: bigint, draws: bigint>>"
 
 
 def with_outcomes(players: DataFrame, lines: DataFrame, n_scenarios: int = SCENARIOS) -> DataFrame:
@@ -34,27 +35,19 @@ def with_outcomes(players: DataFrame, lines: DataFrame, n_scenarios: int = SCENA
     They stem from the distinct `lines` of the 28 days before, all equally likely. A player without
     any always scores their `fp`.
     """
-    daily = lines.groupBy(*NAME, F.expr("game_date AS played"), "fp_tenths").count()
-    recent = f"datediff(game_date, played) BETWEEN 1 AND {ROSTER_DAYS}"
-    history = attach(players.select(*PLAYER_DAY).distinct(), daily, NAME, "inner", recent)
-    player = Window.partitionBy(*PLAYER_DAY)
-    scenarios_until = f"(({{}}) * {n_scenarios} + total DIV 2) DIV total".format
-    draws = f"{scenarios_until('so_far')} - {scenarios_until('so_far - n')} AS draws"
-    outcome = "struct(fp_tenths * 100000 AS score, draws)"
-    spreads = (
-        history.groupBy(*PLAYER_DAY, "fp_tenths")
-        .agg(F.expr("sum(count) AS n"))
-        .withColumn("so_far", F.sum("n").over(player.orderBy("fp_tenths")))
-        .withColumn("total", F.sum("n").over(player))
-        .selectExpr("*", draws)
-        .groupBy(*PLAYER_DAY)
-        .agg(
-            F.expr("double(sum(cast(fp_tenths AS decimal(13, 0)) * n)) / sum(n) / 10 AS mean_fp"),
-            F.expr(f"sort_array(collect_list({outcome}) FILTER (WHERE draws > 0)) AS outcomes"),
-        )
-    )
+    daily = lines.dropna(subset="game_date").groupBy(*NAME, "game_date", "fp_tenths").count()
+    game = "struct(bigint(fp_tenths) AS tenths, unix_date(game_date) AS played, count)"
+    careers = daily.groupBy(*NAME).agg(F.expr(f"sort_array(collect_list({game})) AS career"))
+    schema = schema_of(players, players.columns, OUTCOMES)
+
+    def recent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = _recent_outcomes(batch["game_date"], batch["career"], n_scenarios)
+            yield pa.record_batch([*batch.columns[:-1], *added], names=schema.names)
+
+    spreads = attach(players, careers, NAME).mapInArrow(recent, schema)
     certain = F.struct(millionths("fp").alias("score"), F.expr(f"{n_scenarios}L AS draws"))
-    return attach(players, spreads, PLAYER_DAY).withColumns(
+    return spreads.withColumns(
         {
             "mean_fp": F.coalesce("mean_fp", millionths("fp") / 1e6),
             "outcomes": F.coalesce("outcomes", F.array(certain)),
@@ -72,33 +65,88 @@ def simulate(players: DataFrame, seed: int = 0) -> DataFrame:
     figures = ", ".join(f"{name} double" for name in ("mean_total", *QUANTILES, "p_best"))
     schema = schema_of(players, ["slate_id"], f"round_no int, {figures}")
 
-    def solve(table: pa.Table, _: np.ndarray) -> Iterator[pa.Table]:
-        rows = (row for batch in table.to_batches(max_chunksize=256) for row in batch.to_pylist())
-        slates = groupby(rows, lambda row: row["slate_id"])
-        yield pa.concat_tables(_one_slate(list(own), seed) for _, own in slates).combine_chunks()
+    def solve(table: pa.Table, slate: np.ndarray) -> Iterator[pa.Table]:
+        rounds, round_starts = _flat(table["rounds"])
+        (scores, starts), (draws, _) = _flat(table["score"]), _flat(table["draws"])
+        picker = np.arange(len(table)).repeat(np.diff(round_starts))
+        means, edges = table["mean_fp"].to_numpy(), np.searchsorted(slate, np.arange(slate[-1] + 2))
+        found = []
+        for first, end in pairwise(edges):
+            picks, own = slice(*round_starts[[first, end]]), slice(starts[first], starts[end])
+            lineup, player = rounds[picks] - 1, picker[picks]
+            picked = np.zeros((lineup.max() + 1, end - first), np.int64)
+            np.add.at(picked, (lineup, player - first), 1)
+            offsets = starts[first : end + 1] - starts[first]
+            estimates = _one_slate(picked, scores[own], draws[own], offsets, seed)
+            labels = np.full(len(picked), first), np.arange(1, len(picked) + 1, dtype=np.int32)
+            found.append((*labels, np.bincount(lineup, means[player]), *estimates))
+        rows, *columns = map(np.concatenate, zip(*found))
+        yield pa.table([table["slate_id"].take(rows), *columns], schema.names)
 
     columns = ("slate_id", "player_id", "rounds", "mean_fp", "outcomes.score", "outcomes.draws")
     return map_groups(players.select(*columns), ["slate_id"], solve, schema, order=["player_id"])
 
 
-def _one_slate(players: list[dict], seed: int) -> pa.Table:
-    n_rounds, n_scenarios = max(max(own["rounds"]) for own in players), sum(players[0]["draws"])
-    totals, means = np.zeros((n_rounds, n_scenarios), np.int64), np.zeros(n_rounds)
-    for place, player in enumerate(players):
-        scores = np.repeat(player["score"], player["draws"]).take(_order(seed, place, n_scenarios))
-        for round_no in player["rounds"]:
-            totals[round_no - 1] += scores
-            means[round_no - 1] += player["mean_fp"]
-    ranks = {name: math.ceil(share * n_scenarios) - 1 for name, share in QUANTILES.items()}
-    return pa.table(
-        {
-            "slate_id": np.full(n_rounds, players[0]["slate_id"]),
-            "round_no": np.arange(1, n_rounds + 1, dtype=np.int32),
-            "mean_total": means,
-            **{name: np.partition(totals, rank)[:, rank] / 1e6 for name, rank in ranks.items()},
-            "p_best": np.bincount(totals.argmax(0), minlength=n_rounds) / n_scenarios,
-        }
-    )
+def _recent_outcomes(days: pa.Array, careers: pa.Array, n_scenarios: int) -> list[pa.Array]:
+    """The `OUTCOMES` as of each day, from games that are sorted by score. Null without any."""
+    owner, rows = pc.list_parent_indices(careers).to_numpy(), np.arange(len(careers) + 1)
+    tenths, played, count = (field.to_numpy() for field in careers.flatten().flatten())
+    age = days.cast(pa.int32()).to_numpy(zero_copy_only=False)[owner] - played
+    owner, tenths, count = (x[(age >= 1) & (age <= ROSTER_DAYS)] for x in (owner, tenths, count))
+    firsts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(tenths, prepend=0))
+    owner, tenths, count = owner[firsts], tenths[firsts], np.add.reduceat(count, firsts)
+
+    running = np.append(0, count.cumsum())
+    before = running[np.searchsorted(owner, rows)]
+    total, so_far = np.diff(before), running[1:] - before[owner]
+    ends = (np.array([so_far - count, so_far]) * n_scenarios + total[owner] // 2) // total[owner]
+    drawn = np.flatnonzero(draws := ends[1] - ends[0])
+    fields = pa.StructArray.from_arrays([tenths[drawn] * 100_000, draws[drawn]], ["score", "draws"])
+    offsets, idle = np.searchsorted(owner[drawn], rows).astype(np.int32), total == 0
+    means = np.bincount(owner, tenths * count.astype(float), len(total)) / np.maximum(total, 1) / 10
+    outcomes = pa.ListArray.from_arrays(offsets, fields, mask=pa.array(idle))
+    return [pa.array(means, mask=idle), outcomes]
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values, and where each list starts among them, followed by their number."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), np.append(0, lengths.cumsum())
+
+
+def _one_slate(
+    picked: np.ndarray, scores: np.ndarray, draws: np.ndarray, offsets: np.ndarray, seed: int
+) -> list[np.ndarray]:
+    """The `QUANTILES` and `p_best` of the lineups, which are the rows of `picked`.
+
+    A total is its players' lowest scores plus some steps of a common unit. Steps are small whole
+    numbers, which floats hold exactly, so one matrix product gives all totals. Their lowest digits
+    say which lineup wins a tie, so the best one follows from a plain maximum.
+    """
+    n_rounds, n_scenarios = len(picked), int(draws[: offsets[1]].sum())
+    lowest = np.minimum.reduceat(scores, offsets[:-1])
+    above = scores - lowest.repeat(np.diff(offsets))
+    unit, base = max(np.gcd.reduce(above), 1), picked @ lowest
+    span = int((picked @ np.maximum.reduceat(above, offsets[:-1])).max() // unit) + 1
+    (whole, rest), places = np.divmod(base, unit), 1 << n_rounds.bit_length()
+    merit = np.argsort(np.lexsort((-np.arange(n_rounds), rest)))
+    lead = np.maximum(whole - whole.max(), -span) * places + merit
+
+    kind = np.float32 if span * places < 1 << 24 else np.float64
+    steps, varying = (above // unit).astype(kind), np.flatnonzero(np.diff(offsets) > 1)
+    drawn = np.empty((len(varying) + 1, n_scenarios), kind)
+    for row, place in zip(drawn, varying.tolist()):
+        own, order = slice(offsets[place], offsets[place + 1]), _order(seed, place, n_scenarios)
+        steps[own].repeat(draws[own]).take(order, out=row, mode="wrap")
+    drawn[-1] = 1
+    totals = np.column_stack([picked[:, varying] * places, lead]).astype(kind) @ drawn
+
+    wins = np.bincount(totals.max(0).astype(np.int64) & (places - 1), minlength=n_rounds)
+    quantiles = []
+    for share in QUANTILES.values():
+        totals.partition(rank := math.ceil(share * n_scenarios) - 1)
+        quantiles.append((base + (totals[:, rank].astype(np.int64) - lead) // places * unit) / 1e6)
+    return [*quantiles, wins[merit] / n_scenarios]
 
 
 @lru_cache(256)

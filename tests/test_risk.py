@@ -62,3 +62,18 @@ def test_a_name_with_very_many_scores_has_no_more_outcomes_than_scenarios(spark)
     assert [(round(score / 1e6), draws) for score, draws in row.outcomes] == [
         (fp, 1) for fp in (1250, 3750, 6250, 8750)
     ]
+
+
+@pytest.mark.parametrize("highest", [4, 900, 10**10])
+def test_totals_in_steps_equal_totals_added_up_in_millionths(highest):
+    rng, n_scenarios = np.random.default_rng(highest), 60
+    scores = [np.sort(rng.choice(highest, n, replace=False)) * 100_000 for n in (1, 2, 3, 4) * 3]
+    scores += [np.array([fixed]) for fixed in (123_456, -7, -(10**15))]
+    draws = [np.full(len(own), n_scenarios // len(own)) for own in scores]
+    picked = np.tile(rng.integers(0, 2, (9, len(scores))), (2, 1))
+    orders = (risk._order(0, place, n_scenarios) for place in range(len(scores)))
+    totals = picked @ [own.repeat(n)[order] for own, n, order in zip(scores, draws, orders)]
+    wins = np.bincount(totals.argmax(0), minlength=len(picked))
+    offsets = np.cumsum([0, *map(len, scores)])
+    found = risk._one_slate(picked, np.concatenate(scores), np.concatenate(draws), offsets, 0)
+    assert np.array_equal(found, [*np.sort(totals)[:, [5, 53]].T / 1e6, wins / n_scenarios])
