@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from slatewright.operators import actuals, entries, identity, roster, stat_lines
+from slatewright.operators.groups import distinct_after_attach
 from slatewright.season import ALL_DAYS, Days
 from slatewright.sources.inputs import Inputs
 
@@ -31,7 +32,8 @@ def keyed_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAY
 
 def oriented_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """`keyed_projections` with `player_team`, `loc`, and own `team` and `opp` as of their day."""
-    return oriented(inputs, projections(inputs, *MATCHUP, *columns, days=days), days)
+    listed = inputs.read("projections", days).select(*PROJECTION, *MATCHUP, *columns)
+    return oriented(inputs, listed, days, distinct=True)
 
 
 def oriented_picks(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
@@ -73,9 +75,16 @@ def with_position(inputs: Inputs, lines: DataFrame) -> DataFrame:
     return identity.with_usual_position(keyed, keyed_projections(inputs, "pos"))
 
 
-def oriented(inputs: Inputs, listed: DataFrame, days: Days | date) -> DataFrame:
-    """Projections of the given days, with their `MATCHUP` turned into the player's own view."""
-    keyed = identity.with_name_key(listed, inputs.read("name_aliases")).drop("player_name")
+def oriented(
+    inputs: Inputs, listed: DataFrame, days: Days | date, distinct: bool = False
+) -> DataFrame:
+    """Projections of the given days, with their `MATCHUP` turned into the player's own view.
+
+    With `distinct`, repeats drop out in the shuffle that takes the rows to their player's teams.
+    """
+    keyed = identity.with_name_key(listed, inputs.read("name_aliases"))
     recoded = identity.recode_teams(keyed, inputs.read("team_aliases"), "team", "opp")
-    history = keyed_lines(inputs, roster.roster_window(days))
-    return roster.orient(roster.with_team_at_the_time(recoded, history))
+    placed = roster.with_team_at_the_time(recoded, keyed_lines(inputs, roster.roster_window(days)))
+    if distinct:
+        placed = distinct_after_attach(placed, identity.NAME)
+    return roster.orient(placed.drop("player_name"))

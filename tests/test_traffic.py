@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors, replay, syncing
+from slatewright.plans import backtests, mirrors, replay, syncing, views
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -128,3 +128,10 @@ def test_drift_is_found_without_shuffling_whole_rows(spark, data):
     assert times_shuffled(drift, "player_name") == 0
     expected = [("box_scores", 9, 36)] * 2 + [("projections", 9, 45_000), ("team_games", 2, 170)]
     assert rows_of(drift, "source", "input_rows", "input_total") == expected
+
+
+def test_repeated_projections_drop_out_in_the_shuffle_that_orients_them(spark, data):
+    with settings(spark, NO_BROADCASTS):
+        pool = views.oriented_projections(Inputs(spark, data), "mins")
+        assert times_shuffled(pool, "mins") == ALIAS_JOINS + 1
+        assert rows_of(pool, "player_id", "loc") == [(n, "Home") for n in range(9)]
