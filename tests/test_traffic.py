@@ -135,3 +135,11 @@ def test_repeated_projections_drop_out_in_the_shuffle_that_orients_them(spark, d
         pool = views.oriented_projections(Inputs(spark, data), "mins")
         assert times_shuffled(pool, "mins") == ALIAS_JOINS + 1
         assert rows_of(pool, "player_id", "loc") == [(n, "Home") for n in range(9)]
+
+
+def test_oriented_projections_get_their_results_where_they_are(spark, data):
+    inputs = Inputs(spark, data)
+    with settings(spark, NO_BROADCASTS):
+        rows = views.with_actuals(inputs, views.oriented_projections(inputs, "mins"), by_name=True)
+        assert times_shuffled(rows, "mins") == ALIAS_JOINS + 1
+        assert rows_of(rows, "player_id", "actual") == [(n, n) for n in range(9)]
