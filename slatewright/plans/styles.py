@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from slatewright.operators import archetypes, stat_lines
 from slatewright.operators.archetypes import N_AXES, NO_ARCHETYPE, StyleModel
-from slatewright.operators.groups import attach, group_median, top_per_group
+from slatewright.operators.groups import attach, group_median, in_portions, top_per_group
 from slatewright.operators.identity import NAME, with_name_key
 from slatewright.operators.kmeans import Clustering
 from slatewright.operators.neighbors import nearest_neighbors
@@ -66,7 +66,9 @@ def pages_to_archetypes(
     store = Warehouse(spark, warehouse)
     table = upsert_box_scores(Inputs(spark, data_dir), store, days)
     from_pages = F.expr("count_if(origin = 'page') AS n_page_games")
-    players = archetypes.summaries(stat_lines.named_lines(table.read(days)), from_pages)
+    stored = table.read(days)
+    lines = in_portions(stored, [*PLAYER, "game_date", "team", "mp"], stored.count())
+    players = archetypes.summaries(stat_lines.named_lines(lines), from_pages)
     return _with_archetypes(players, store).select(
         *PLAYER, "n_games", "n_page_games", "profile", "clustered", "archetype"
     )

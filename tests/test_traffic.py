@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors, replay, syncing, views
+from slatewright.plans import backtests, mirrors, replay, styles, syncing, views
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -143,3 +143,14 @@ def test_oriented_projections_get_their_results_where_they_are(spark, data):
         rows = views.with_actuals(inputs, views.oriented_projections(inputs, "mins"), by_name=True)
         assert times_shuffled(rows, "mins") == ALIAS_JOINS + 1
         assert rows_of(rows, "player_id", "actual") == [(n, n) for n in range(9)]
+
+
+def test_the_tasks_that_profile_stored_lines_multiply_with_the_lines(spark, data):
+    with (
+        patch.object(groups, "PORTION_ROWS", 2),
+        patch.object(stat_lines, "named_lines", side_effect=stat_lines.named_lines) as spy,
+    ):
+        players = styles.pages_to_archetypes(spark, data)
+    lines = stat_lines.named_lines(*spy.call_args.args)
+    assert times_shuffled(lines, "fga") == 1 and lines.rdd.getNumPartitions() == 10
+    assert rows_of(players, "n_games") == [(2,)] * 9
