@@ -155,8 +155,8 @@ def fantasy_ratings(
     only: DataFrame | None = None,
 ) -> DataFrame:
     """Daily `drtg` in FP for each `defense`, from the rows of the days that the windows hold."""
-    scored = stat_lines.fantasy_games(games, stat_lines.distinct_lines(box_scores))
-    windows = _windows(scored, as_of, lookback, only)
+    lines = stat_lines.distinct_lines(box_scores, *stat_lines.TEAM_DAY, "pts")
+    windows = _windows(stat_lines.fantasy_games(games, lines), as_of, lookback, only)
     rated = ratings.adjust(windows, WINDOW, FANTASY_ROUNDS).where("n_against > 0")
     return rated.selectExpr(*WINDOW, "team AS defense", "drtg")
 

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors, replay, styles, syncing, views
+from slatewright.plans import backtests, mirrors, replay, styles, syncing, teams, views
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -154,3 +154,10 @@ def test_the_tasks_that_profile_stored_lines_multiply_with_the_lines(spark, data
     lines = stat_lines.named_lines(*spy.call_args.args)
     assert times_shuffled(lines, "fga") == 1 and lines.rdd.getNumPartitions() == 10
     assert rows_of(players, "n_games") == [(2,)] * 9
+
+
+def test_fantasy_ratings_shuffle_no_whole_lines(spark, data):
+    with patch.object(stat_lines, "fantasy_games", side_effect=stat_lines.fantasy_games) as spy:
+        ratings = teams.fantasy_defense(spark, data, day(4))
+    assert times_shuffled(spy.call_args.args[1], "player_name") == 0
+    assert rows_of(ratings, "defense", "drtg") == [("CED", 36)]
