@@ -39,7 +39,8 @@ def oriented_projections(inputs: Inputs, *columns: str, days: Days | date = ALL_
 def oriented_picks(inputs: Inputs, *columns: str, days: Days | date = ALL_DAYS) -> DataFrame:
     """Like `oriented_projections`, once for each saved lineup that holds the player."""
     picks = entries.distinct_picks(inputs.read("entered_lineups"))
-    listed = projections(inputs, *MATCHUP, *columns, days=days)
+    listed = inputs.read("projections", days).select(*PROJECTION, *MATCHUP, *columns)
+    listed = listed.repartition(*entries.LISTING).distinct()
     return oriented(inputs, listed.join(picks, list(entries.LISTING)), days)
 
 

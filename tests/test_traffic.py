@@ -161,3 +161,10 @@ def test_fantasy_ratings_shuffle_no_whole_lines(spark, data):
         ratings = teams.fantasy_defense(spark, data, day(4))
     assert times_shuffled(spy.call_args.args[1], "player_name") == 0
     assert rows_of(ratings, "defense", "drtg") == [("CED", 36)]
+
+
+def test_projections_meet_their_saved_picks_in_the_shuffle_that_drops_repeats(spark, data):
+    with settings(spark, NO_BROADCASTS):
+        picks = views.oriented_picks(Inputs(spark, data), "mins")
+        assert times_shuffled(picks, "mins") == ALIAS_JOINS + 2
+        assert rows_of(picks, "round_no", "player_id") == [(1, n) for n in range(9)]
