@@ -90,6 +90,13 @@ class Table:
         places = rows.select(self.partition, self._bucket()).distinct().collect()
         return {f"{value}/{BUCKET}={bucket}" for value, bucket in places}
 
+    def within(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Those of `rows` that belong to the given parts."""
+        part = F.col(self.partition).cast("string")
+        if self.n_buckets:
+            part = F.concat_ws(f"/{BUCKET}=", part, self._bucket())
+        return rows.where(part.isin(list(parts)))
+
     def leftovers(self, before: date) -> list[str]:
         """The set-aside folders and abandoned staged changes that date from before a day.
 

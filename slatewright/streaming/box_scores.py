@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slatewright.functions.scoring import MOMENTS, mean_and_deviation, moments
 from slatewright.operators.actuals import PLAYER_DAY, with_actuals
-from slatewright.operators.groups import attach
+from slatewright.operators.groups import attach, distinct_after_attach
 from slatewright.operators.identity import NAME, keyed_lines
 from slatewright.operators.ratings import in_daily_windows
 from slatewright.operators.roster import latest_teams
@@ -127,14 +127,18 @@ def stream_projection_actuals(
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(keyed_lines(batch, stream.inputs.read("name_aliases")))
-        touched = arrived.select(*PLAYER_DAY)
-        days, _ = side_by_side(
-            spark, lambda: sides.partitions_of(touched), lambda: sides.append(arrived)
+        days, parts, _ = side_by_side(
+            spark,
+            lambda: sides.partitions_of(arrived),
+            lambda: table.parts_of(arrived),
+            lambda: sides.append(arrived),
         )
-        known = attach(sides.read_partitions(days), touched.distinct(), PLAYER_DAY, "left_semi")
-        projections = known.where("slate_id IS NOT NULL").drop("fp_tenths").distinct()
-        matches = with_actuals(projections, known.where("slate_id IS NULL")).where("n_matches > 0")
-        table.replace_groups(matches.selectExpr("*", "actual - fp AS fp_error"), touched)
+        # A touched part is written whole, and matching it anew moves less than merging into it.
+        known = table.within(sides.read_partitions(days), parts)
+        projections = known.where("slate_id IS NOT NULL").drop("fp_tenths")
+        matches = with_actuals(projections, known.where("slate_id IS NULL"))
+        matches = distinct_after_attach(matches, PLAYER_DAY).where("n_matches > 0")
+        table.rewrite(matches.selectExpr("*", "actual - fp AS fp_error"), parts)
 
     projected = stream.read("projections").select(*shared, "slate_id", "player_id", "fp")
     played = with_tenths(stream.read("box_scores")).select(*shared, "fp_tenths")

@@ -2,6 +2,7 @@
 
 import io
 import re
+import shutil
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
@@ -14,6 +15,8 @@ from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
 from slatewright.sources.schemas import INPUTS
 from slatewright.sources.warehouse import Warehouse
+from slatewright.streaming.box_scores import stream_projection_actuals
+from slatewright.streaming.feeds import Feed
 from tests.made_up_rows import logged, nine_players, played, saved
 from tests.support import day, frame, rows_of, settings, write_inputs
 
@@ -168,3 +171,13 @@ def test_projections_meet_their_saved_picks_in_the_shuffle_that_drops_repeats(sp
         picks = views.oriented_picks(Inputs(spark, data), "mins")
         assert times_shuffled(picks, "mins") == ALIAS_JOINS + 2
         assert rows_of(picks, "round_no", "player_id") == [(1, n) for n in range(9)]
+
+
+def test_a_batch_shuffles_its_projections_only_to_store_and_to_match_them(spark, data, tmp_path):
+    for table in ("projections", "box_scores"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{data}/{table}.parquet", tmp_path / table)
+    with settings(spark, NO_BROADCASTS), shuffles_of_writes() as moved:
+        matches = stream_projection_actuals(spark, data, Feed(str(tmp_path)))
+    assert sum("player_id" in columns for columns in moved) == 3
+    assert rows_of(matches, "player_id", "fp_error") == [(n, n - 10) for n in range(9)]
