@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from slatewright.operators import entries, groups, stat_lines
-from slatewright.plans import backtests, mirrors, replay, styles, syncing, teams, views
+from slatewright.plans import backtests, mirrors, modeling, replay, styles, syncing, teams, views
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -181,3 +181,8 @@ def test_a_batch_shuffles_its_projections_only_to_store_and_to_match_them(spark,
         matches = stream_projection_actuals(spark, data, Feed(str(tmp_path)))
     assert sum("player_id" in columns for columns in moved) == 3
     assert rows_of(matches, "player_id", "fp_error") == [(n, n - 10) for n in range(9)]
+
+
+def test_correlations_deal_the_inputs_out_once_by_player_and_once_by_matchup(spark, data):
+    with settings(spark, NO_BROADCASTS):
+        assert times_shuffled(modeling.feature_correlations(spark, data), "mins") == ALIAS_JOINS + 2
