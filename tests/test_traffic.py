@@ -10,6 +10,7 @@ import pytest
 
 from slatewright.operators import entries, groups, stat_lines
 from slatewright.plans import backtests, mirrors, modeling, replay, styles, syncing, teams, views
+from slatewright.plans.lineups import lineup_portfolio
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -186,3 +187,10 @@ def test_a_batch_shuffles_its_projections_only_to_store_and_to_match_them(spark,
 def test_correlations_deal_the_inputs_out_once_by_player_and_once_by_matchup(spark, data):
     with settings(spark, NO_BROADCASTS):
         assert times_shuffled(modeling.feature_correlations(spark, data), "mins") == ALIAS_JOINS + 2
+
+
+def test_a_portfolio_joins_each_picked_player_once(spark, data):
+    with settings(spark, NO_BROADCASTS):
+        picks = lineup_portfolio(spark, data, n_lineups=2, save=False)
+        assert times_shuffled(picks, "round_no") == 0
+        assert rows_of(picks, "round_no", "player_id") == [(r, n) for r in (1, 2) for n in range(9)]
