@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slatewright.functions.scoring import fantasy_points
 from slatewright.operators import changes, game_log
 from slatewright.operators.game_log import LEAGUE_DAY
-from slatewright.operators.groups import attach
+from slatewright.operators.groups import attach, broadcast_if_few
 from slatewright.season import ALL_DAYS, Days
 from slatewright.session import checkpoint, scratch_table
 from slatewright.sources.inputs import Inputs
@@ -65,18 +65,19 @@ class Mirror:
         Returns whether this was the first run, which writes the whole table. Only that one takes
         the `paged` rows in place of those that are stored. A `recount` reads all input files.
         """
-        table, ledger = store.table(self.table), Ledger(store, self.table)
+        table = replace(store.table(self.table), once=f"NOT {self.from_pages}")
+        ledger = Ledger(store, self.table)
         is_first, files = not ledger.versions.published(), inputs.files(self.source)
 
         def rebuild(change: Change | None) -> None:
             if change is None:
                 pages = table.read().where(self.from_pages) if paged is None else paged
                 given, pages = self._counting(files.rows.drop("file"), pages)
-                replace(table, once=f"NOT {self.from_pages}").rewrite_all(pages.unionByName(given))
+                table.rewrite_all(pages.unionByName(given))
             else:
                 stored = table.read_partitions(change.days) if self._by_day else table.read()
-                rows = self.combined(change.rows_of(files), stored.where(self.from_pages))
-                table.replace_groups(change.within(rows), change.league_days)
+                given, pages = self._counting(change.rows_of(files), stored.where(self.from_pages))
+                table.replace_groups(given.unionByName(change.within(pages)), change.league_days)
 
         ledger.follow([files], rebuild, recount)
         return is_first
@@ -150,7 +151,7 @@ class Mirror:
             return given, self._without(paged, given)
         # As a table, the pages' few units show their size before Spark shuffles the input for them.
         units = scratch_table(paged.select(*self.unit).distinct())
-        return attach(given, units, self.unit, "left_anti"), paged
+        return attach(given, broadcast_if_few(units), self.unit, "left_anti"), paged
 
     @property
     def _by_day(self) -> bool:

@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.operators.changes import negated, summarize, unbalanced
 from slatewright.operators.game_log import LEAGUE_DAY
-from slatewright.operators.groups import attach
+from slatewright.operators.groups import attach, broadcast_if_few
 from slatewright.session import checkpoint, scratch_table, side_by_side
 from slatewright.sources import folders
 from slatewright.sources.warehouse import Versions, Warehouse
@@ -105,14 +105,18 @@ class Change:
 
     def within(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(F.col("game_date").isin(self.days))
-        return attach(dated, self.league_days, LEAGUE_DAY, "left_semi")
+        return attach(dated, self._lookup, LEAGUE_DAY, "left_semi")
 
     def rows_of(self, source: Files) -> DataFrame:
         """All rows that the league-days now have, from only the files that hold any."""
-        held = attach(self.booked, self.league_days, LEAGUE_DAY, "left_semi")
+        held = attach(self.booked, self._lookup, LEAGUE_DAY, "left_semi")
         holders = unbalanced(held, ["file"]).select("file")
         return self.within(source.rows_in(holders)).drop("file")
 
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return broadcast_if_few(self.league_days)
+
 
 class Ledger:
     """What one consumer has seen of its input files. Each run adds a version with its entries."""

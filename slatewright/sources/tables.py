@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatewright.operators.groups import attach, gather_once
+from slatewright.operators.groups import BROADCAST_ROWS, attach, gather_once
 from slatewright.season import ALL_DAYS, Days
+from slatewright.session import small_splits
 from slatewright.sources import folders, formats
 
 # Folders within a table that Spark's readers pass over: partitions on their way in, and the files
@@ -24,7 +25,7 @@ READY, APPLIED = "_READY", "_APPLIED"
 BUCKET, BUCKETS = "league_bucket", "_BUCKETS_"
 # Rows that a change keeps are copied without a shuffle, if their files hold this many on average
 # and the changed groups are few enough to send to every task.
-FULL_FILE_ROWS, BROADCAST_GROUPS = 8192, 1_000_000
+FULL_FILE_ROWS = 8192
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +159,7 @@ class Table:
             outdated = attach(self.read(), groups, keys, "left_semi")
             touched = self.parts_of(outdated.unionByName(rows.select(*self.schema.names)))
         stored = self.read_partitions(touched)
-        if self._fills_its_files(stored) and groups.count() <= BROADCAST_GROUPS:
+        if self._fills_its_files(stored) and groups.count() <= BROADCAST_ROWS:
             kept = attach(stored, F.broadcast(groups), keys, "left_anti")
             self._finish_pending()
             self._stage_and_apply(rows, self._parts(touched), kept)
@@ -193,7 +194,8 @@ class Table:
             rows = rows.drop(BUCKET).unionByName(kept)
         with folders.temporary(self.spark, f"{self.path}/{STAGED}") as folder:
             staged = replace(self, path=folder)
-            self._writer(rows).save(folder)
+            with small_splits(self.spark):
+                self._writer(rows).save(folder)
             for value in at_stake - staged._parts(at_stake):
                 folders.make(self.spark, staged._folder(value))
             folders.touch(self.spark, f"{folder}/{READY}")
@@ -210,7 +212,8 @@ class Table:
 
     def _apply(self, staged: Table) -> None:
         values = staged._stored()
-        self._swap_in(staged._scan(values), staged._parts(values))
+        with small_splits(self.spark):
+            self._swap_in(staged._scan(values), staged._parts(values))
         folders.move(self.spark, f"{staged.path}/{READY}", f"{staged.path}/{APPLIED}")
 
     def _swap_in(self, rows: DataFrame, values: set[str]) -> None:

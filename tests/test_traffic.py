@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from slatewright import session
 from slatewright.operators import entries, groups, stat_lines
 from slatewright.plans import backtests, mirrors, modeling, replay, styles, syncing, teams, views
 from slatewright.plans.lineups import lineup_portfolio
@@ -22,6 +23,8 @@ from tests.made_up_rows import logged, nine_players, played, saved
 from tests.support import day, frame, rows_of, settings, write_inputs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Every lookup is too large for Spark to broadcast it of its own accord.
+OUTGROWN = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 # Without broadcasts, the aliases of a name and of two teams take a shuffle each.
 ALIAS_JOINS = 3
 
@@ -111,6 +114,51 @@ def test_a_repair_shuffles_none_of_the_rows_that_it_keeps(spark, tmp_path, root)
     assert rows_of(table.read(), "player_name") == [("Ann",), *names]
 
 
+@pytest.mark.parametrize("broadcast_rows", [groups.BROADCAST_ROWS, 0])
+def test_a_correction_of_few_league_days_shuffles_their_lines_once(
+    spark, tmp_path, root, broadcast_rows
+):
+    def follow(*lines):
+        data = write_inputs(tmp_path / "data", box_scores=[*lines, played("Bo", 4, league_id=2)])
+        mirrors.BOX_SCORES.follow_files(Inputs(spark, data), store)
+
+    store = Warehouse(spark, root)
+    follow(played("Ann", 1))
+    with (
+        settings(spark, OUTGROWN),
+        patch.object(tables, "FULL_FILE_ROWS", 1),
+        patch.object(groups, "BROADCAST_ROWS", broadcast_rows),
+        shuffles_of_writes() as moved,
+    ):
+        follow(played("Ann", 2), played("Ann", 2), played("Cy", 3))
+    assert (sum("fga" in columns for columns in moved) == 1) == bool(broadcast_rows)
+    expected = [("Ann", 2), ("Bo", 4), ("Cy", 3)]
+    assert rows_of(store.table("box_scores").read(), "player_name", "pts") == expected
+
+
+def test_the_tasks_that_copy_kept_rows_multiply_with_their_bytes(spark, tmp_path, root):
+    lines = [played("Ann", on, on, league_id=league) for on in range(1, 13) for league in (1, 4)]
+    store, data = Warehouse(spark, root), write_inputs(tmp_path / "data", box_scores=lines)
+    mirrors.BOX_SCORES.follow_files(Inputs(spark, data), store)
+    table, n_tasks, writer = store.table("box_scores"), [], formats.writer
+
+    def noting(rows, file_format):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return writer(rows, file_format)
+
+    lost = frame(spark, "league_id bigint, game_date date", [(1, day(on)) for on in range(1, 13)])
+    own_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with (
+        patch.object(tables, "FULL_FILE_ROWS", 2),
+        patch.object(session, "SPLIT_BYTES", 8000),
+        patch.object(formats, "writer", noting),
+    ):
+        table.replace_groups(table.empty(), lost)
+    assert len(n_tasks) == 2 and min(n_tasks) >= 12
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == own_split
+    assert rows_of(table.read(), "league_id", "pts") == [(4, on) for on in range(1, 13)]
+
+
 def test_the_tasks_of_an_import_do_not_multiply_with_its_files(spark, tmp_path):
     for league in range(30):
         (tmp_path / f"{league}/Lineups").mkdir(parents=True)
