@@ -9,9 +9,10 @@ from unittest.mock import patch
 import pytest
 
 from slatewright import session
-from slatewright.operators import entries, groups, stat_lines
+from slatewright.operators import entries, game_log, groups, stat_lines
 from slatewright.plans import backtests, mirrors, modeling, replay, styles, syncing, teams, views
 from slatewright.plans.lineups import lineup_portfolio
+from slatewright.season import ALL_DAYS
 from slatewright.sources import formats, tables
 from slatewright.sources.daily_files import LeagueFolders
 from slatewright.sources.inputs import Inputs
@@ -20,7 +21,7 @@ from slatewright.sources.warehouse import Warehouse
 from slatewright.streaming.box_scores import stream_projection_actuals
 from slatewright.streaming.feeds import Feed
 from tests.made_up_rows import logged, nine_players, played, saved
-from tests.support import day, frame, rows_of, settings, write_inputs
+from tests.support import assert_same_rows, day, frame, rows_of, settings, write_inputs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Every lookup is too large for Spark to broadcast it of its own accord.
@@ -237,6 +238,48 @@ def test_correlations_deal_the_inputs_out_once_by_player_and_once_by_matchup(spa
         assert times_shuffled(modeling.feature_correlations(spark, data), "mins") == ALIAS_JOINS + 2
 
 
+def test_correlations_do_not_shuffle_the_inputs_to_meet_few_aliases(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        projections=nine_players(**dict.fromkeys(modeling.PROJECTED, 10)) * 2,
+        box_scores=[played(f"P{n}", n, on) for n in range(9) for on in (4, 5)],
+        team_games=[logged(1, 4, "ALD", "CED", 90), logged(2, 4, "CED", "ALD", 80)],
+    )
+    with settings(spark, OUTGROWN):
+        correlations = modeling.feature_correlations(spark, data)
+        assert times_shuffled(correlations, "mins") == 2
+        assert rows_of(correlations, "n_rows") == [(9,)] * 16
+
+
+@pytest.mark.parametrize(("task_rows", "n_shuffles"), [(groups.TASK_ROWS, 4), (2, 6)])
+def test_lines_are_reduced_in_a_shuffle_of_their_own_only_for_much_used_names(
+    spark, data, task_rows, n_shuffles
+):
+    inputs = Inputs(spark, data)
+    with settings(spark, OUTGROWN), patch.object(groups, "TASK_ROWS", task_rows):
+        rows = views.with_actuals(inputs, views.oriented_projections(inputs), by_name=True)
+        assert sum(times_shuffled(rows, x) for x in ("name_key", "lookup_name_key")) == n_shuffles
+        assert rows_of(rows, "player_id", "loc", "actual") == [(n, "Home", n) for n in range(9)]
+
+
+def test_games_are_shuffled_once_per_window_only_for_large_leagues(spark):
+    def rate(league_rows):
+        with patch.object(teams, "LEAGUE_ROWS", league_rows):
+            return teams.point_ratings(games, ALL_DAYS, lookback=9)
+
+    log = [
+        logged(10 * league + on, on, "ALD", ("BIR", "CED")[on % 2], 70 + league * on, league)
+        for league in range(1, 7)
+        for on in range(league)
+    ]
+    games = game_log.results(frame(spark, INPUTS["team_games"], log))
+    small, mixed, large = map(rate, (60, 30, 0))
+    assert [times_shuffled(rated, "as_of") for rated in (small, mixed, large)] == [0, 1, 1]
+    assert len(rows_of(large)) == 205
+    assert_same_rows(small, large)
+    assert_same_rows(mixed, large)
+
+
 def test_a_portfolio_joins_each_picked_player_once(spark, data):
     with settings(spark, NO_BROADCASTS):
         picks = lineup_portfolio(spark, data, n_lineups=2, save=False)
